@@ -1,0 +1,15 @@
+"""Names inside SQL expressions.
+
+Operators that repeat one expression over dozens of columns write it as SQL text, which reaches Spark in one call
+instead of one call per node of the expression.
+"""
+
+
+def quoted(name: str) -> str:
+    """``name`` as a SQL identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def string_literal(text: str) -> str:
+    """``text`` as a SQL string constant."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
