@@ -1,9 +1,14 @@
-"""Names inside SQL expressions.
+"""Aids for composing expressions.
 
 Operators that repeat one expression over dozens of columns write it as SQL text, which reaches Spark in one call
 instead of one call per node of the expression.
 """
 
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def quoted(name: str) -> str:
     """``name`` as a SQL identifier, whatever characters it holds."""
@@ -13,3 +18,8 @@ def quoted(name: str) -> str:
 def string_literal(text: str) -> str:
     """``text`` as a SQL string constant."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once per row however often ``use`` mentions it, lambdas included."""
+    return F.transform(F.array(value), use)[0]

@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablewright.functions.expressions import let
+
 # Elements are listed in document order, so the descendants of one are the next ``descendants`` entries.
 PAGE_SCHEMA = (
     "text string, elements array<struct<tag: string, attributes: map<string, string>, "
@@ -120,7 +122,7 @@ class Element:
             later = F.slice(self.page["elements"], node["position"] + 2, F.size(self.page["elements"]))
             return F.filter(later, lambda other: (other["parent"] == node["parent"]) & other["tag"].isin(*tags))
 
-        return Element(self.page, F.get(self._apply(following), nth - 1))
+        return Element(self.page, F.get(let(self.node, following), nth - 1))
 
     @property
     def exists(self) -> Column:
@@ -130,7 +132,7 @@ class Element:
     @property
     def text(self) -> Column:
         """The text of the element and its descendants, entities decoded."""
-        return self._apply(lambda node: self.page["text"].substr(node["text_start"] + 1, node["text_length"]))
+        return let(self.node, lambda node: self.page["text"].substr(node["text_start"] + 1, node["text_length"]))
 
     def attribute(self, name: str) -> Column:
         """The decoded value of an attribute, named in lower case; null if the element lacks it."""
@@ -148,8 +150,4 @@ class Element:
         elements = self.page["elements"]
         if self.node is None:
             return F.filter(elements, test)
-        return F.filter(self._apply(lambda node: F.slice(elements, node["position"] + 2, node["descendants"])), test)
-
-    def _apply(self, use: Callable[[Column], Column]) -> Column:
-        """``use(node)``, with the search for the node evaluated once however often ``use`` mentions it."""
-        return F.transform(F.array(self.node), use)[0]
+        return F.filter(let(self.node, lambda node: F.slice(elements, node["position"] + 2, node["descendants"])), test)

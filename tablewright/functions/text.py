@@ -1,12 +1,14 @@
 """Cleaning text and cutting it into words and tokens."""
 
 from collections.abc import Callable, Sequence
-from functools import cache
+from functools import cache, partial
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablewright.functions.expressions import let
+
 NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 
 # Regular-expression class of all Unicode white space, no-break spaces included.
@@ -63,6 +65,20 @@ def remove_stop_words(tokens: Column | str, stop_words: Sequence[str] | None = N
     return F.filter(tokens, lambda token: ~token.isin(dropped))
 
 
+def term_counts(tokens: Column | str) -> Column:
+    """An array with one ``(term, tf)`` struct per distinct token. It is counted within the row, with no shuffle."""
+
+    def runs(terms: Column) -> Column:
+        ends = F.transform(terms, lambda term, at: F.when(~term.eqNullSafe(F.get(terms, at + 1)), at))
+        return let(F.array_compact(ends), lambda ends: F.transform(ends, partial(run, terms, ends)))
+
+    def run(terms: Column, ends: Column, end: Column, number: Column) -> Column:
+        previous_end = F.coalesce(F.get(ends, number - 1), F.lit(-1))
+        return F.struct(terms[end].alias("term"), (end - previous_end).alias("tf"))
+
+    return let(F.sort_array(tokens), runs)
+
+
 def count_matching(items: Column | str, test: Callable[[Column], Column]) -> Column:
     """How many items of an array pass ``test``; 0 for a null array."""
     return F.coalesce(F.array_size(F.filter(items, test)), F.lit(0))

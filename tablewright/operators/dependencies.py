@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import quoted
+from tablewright.functions.expressions import quoted
 from tablewright.operators.column_sets import Candidates, is_subset, members
 from tablewright.operators.sizing import spread
 from tablewright.sources.tables import values_table

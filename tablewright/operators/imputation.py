@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import quoted
+from tablewright.functions.expressions import quoted
 from tablewright.operators.joins import measured_join
 
 Test = Callable[[Column], Column]

@@ -10,7 +10,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import quoted, string_literal
+from tablewright.functions.expressions import quoted, string_literal
 from tablewright.functions.numbers import equal_width_bin
 from tablewright.operators.ordering import number_rows
 

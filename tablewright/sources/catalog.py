@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.functions.names import quoted, string_literal
+from tablewright.functions.expressions import quoted, string_literal
 from tablewright.session import map_concurrently
 from tablewright.sources.scratch import scratch_folder
 from tablewright.sources.tables import values_table
