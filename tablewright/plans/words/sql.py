@@ -1,18 +1,9 @@
 """What the word reports return, in DuckDB's SQL."""
 
-_WORDS = r"(SELECT unnest(regexp_extract_all(text, '[^ \n\r]+')) AS word FROM documents)"
-
-WORD_COUNTS = f"""
-SELECT word, count(*) AS n, lower(word) AS word_lower, (sum(n) OVER (PARTITION BY lower(word)))::BIGINT AS n_lower
-FROM {_WORDS}
+TOP_WORDS = r"""
+SELECT (row_number() OVER (ORDER BY count(*) DESC, word))::INT AS position, word, count(*) AS n
+FROM (SELECT unnest(regexp_extract_all(lower(text), '[^ \n\r]+')) AS word FROM documents)
 GROUP BY word
-"""
-
-LOWER_CASE_WORD_COUNTS = f"SELECT lower(word) AS word, count(*) AS n FROM {_WORDS} GROUP BY ALL"
-
-TOP_WORDS = f"""
-SELECT (row_number() OVER (ORDER BY n DESC, word))::INT AS position, word, n
-FROM ({LOWER_CASE_WORD_COUNTS})
 QUALIFY position <= 20
 """
 

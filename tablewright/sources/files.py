@@ -42,3 +42,10 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Replace ``path`` with a Parquet folder of the rows, and return the stored table."""
     df.write.parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the subfolders of ``path`` that Spark has finished writing."""
+    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
+    return [marker.getPath().getParent().getName() for marker in found or []]
