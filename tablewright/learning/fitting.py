@@ -1,19 +1,51 @@
-"""Fitting an MLlib classifier on rows that may lack some of the classes, or be none at all."""
+"""Feeding MLlib's iterative classifiers: a repeatable layout of the rows, and fits that survive odd inputs."""
+
+import math
+from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.sources.scratch import checkpoint
+
+MAX_ROWS_PER_PARTITION = 1_000_000
+
+# Every gradient step is a job of its own and does little per row, so a task needs this many rows to be worth it.
+MIN_ROWS_PER_GRADIENT_TASK = 50_000
+
+
+@dataclass(frozen=True)
+class VectorTable:
+    """Checkpointed ``rows`` with the vectors in ``features`` and the classes, counted from 0, in ``label``."""
+
+    rows: DataFrame
+    n_rows: int
+    n_features: int
+    n_classes: int
+
+    @classmethod
+    def store(cls, rows: DataFrame, id_column: str, n_rows: int, n_features: int, n_classes: int) -> "VectorTable":
+        """Lay the rows out in partitions, and an order, that only their ids and ``n_rows`` decide.
+
+        MLlib seeds its sampling per partition, so this makes its fits repeatable on any cluster.
+        """
+        partitions = max(2 ** math.isqrt(n_rows // 1_000).bit_length(), math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
+        stored = checkpoint(rows.repartition(partitions, id_column).sortWithinPartitions(id_column))
+        return cls(stored, n_rows, n_features, n_classes)
 
-def fit_classifier(classifier: Estimator, rows: DataFrame, n_classes: int, n_features: int) -> Model:
-    """Fit on the vectors in ``features`` and the classes in ``label``, which count from 0.
+    def fit(self, classifier: Estimator, on: Column | bool = True) -> Model:
+        """Fit on the rows where ``on`` is true.
 
-    The model knows all ``n_classes`` even if some never occur. Without any rows it always predicts class 0.
-    """
-    if rows.isEmpty():
-        rows = rows.sparkSession.createDataFrame([(Vectors.sparse(n_features, []), 0)], ["features", "label"])
-    classes = {"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}}
-    width = {"ml_attr": {"num_attrs": n_features}}
-    label = F.col("label").cast("double").alias("label", metadata=classes)
-    return classifier.fit(rows.select(F.col("features").alias("features", metadata=width), label))
+        The model knows all classes even if some never occur. Without any rows it always predicts class 0.
+        """
+        rows = self.rows.where(F.lit(on))
+        if rows.isEmpty():
+            rows = rows.sparkSession.createDataFrame([(Vectors.sparse(self.n_features, []), 0)], ["features", "label"])
+        if isinstance(classifier, LogisticRegression):
+            rows = rows.coalesce(self.n_rows // MIN_ROWS_PER_GRADIENT_TASK + 1)
+        features = F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": self.n_features}})
+        classes = {"ml_attr": {"type": "nominal", "num_vals": max(self.n_classes, 2)}}
+        return classifier.fit(rows.select(features, F.col("label").cast("double").alias("label", metadata=classes)))

@@ -1,14 +1,9 @@
-"""Splits and layouts that depend on row ids alone, never on row order, file layout or cluster size."""
-
-import math
+"""Splits that depend on row ids alone, never on row order, file layout or cluster size."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.ordering import number_rows
-from tablewright.sources.scratch import checkpoint
-
-MAX_ROWS_PER_PARTITION = 1_000_000
 
 
 def uniform_draw(id_column: str, seed: int) -> Column:
@@ -25,13 +20,3 @@ def stratified_folds(df: DataFrame, id_column: str, label: str, folds: int, seed
     """Add ``fold``, from 1. Each class is shuffled and dealt in turn, so its folds differ by one row at most."""
     dealt = number_rows(df, [uniform_draw(id_column, seed), id_column], by=[label], name="fold")
     return dealt.withColumn("fold", ((F.col("fold") - 1) % folds + 1).cast("int"))
-
-
-def training_layout(df: DataFrame, id_column: str, n_rows: int) -> DataFrame:
-    """Checkpoint the rows in partitions, and an order, that only their ids and their number decide.
-
-    MLlib seeds its sampling per partition, so this makes its fits repeatable. Every iteration of a fit is a job of
-    its own, which is why small tables get few partitions.
-    """
-    partitions = max(1, math.isqrt(n_rows // 1_000), math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
-    return checkpoint(df.repartition(partitions, id_column).sortWithinPartitions(id_column))

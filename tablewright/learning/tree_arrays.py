@@ -63,7 +63,7 @@ def grow_trees(
         if not len(nodes):
             break
 
-        tried = subsets[:, rng.integers(FEATURE_SUBSETS, size=len(nodes))]
+        tried = subsets.take(rng.integers(FEATURE_SUBSETS, size=len(nodes)), axis=1)
         chosen, cut, goes_right, n_right = _best_random_splits(x, rows, labels[in_open], sizes, tried, rng)
         # A node whose drawn features are all constant keeps its rows and draws again in the next step.
         splits = n_right > 0
@@ -86,7 +86,9 @@ def _best_random_splits(
 ) -> tuple[np.ndarray, ...]:
     """Draw one cut for every node and tried feature, and keep the one that leaves the least entropy."""
     starts = np.cumsum(sizes) - sizes
-    values = x.take(np.repeat(tried, sizes, axis=1) + rows * x.shape[1])
+    cells = np.repeat(tried, sizes, axis=1)
+    cells += rows * x.shape[1]
+    values = x.take(cells)
     low, high = np.minimum.reduceat(values, starts, axis=1), np.maximum.reduceat(values, starts, axis=1)
     cuts = low + rng.random(low.shape, np.float32) * (high - low)
     cuts = np.where(cuts < high, cuts, low)
@@ -105,7 +107,8 @@ def _best_random_splits(
     purity = np.add.reduceat(n_log_n[run_right] + n_log_n[run_sizes - run_right], first_runs, axis=1)
     entropy = np.where(n_right > 0, n_log_n[n_right] + n_log_n[sizes - n_right] - purity, np.inf)
     best = entropy.argmin(axis=0), np.arange(len(sizes))
-    return tried[best], cuts[best], above[np.repeat(best[0], sizes), np.arange(len(rows))], n_right[best]
+    goes_right = above.take(np.repeat(best[0] * len(rows), sizes) + np.arange(len(rows)))
+    return tried[best], cuts[best], goes_right, n_right[best]
 
 
 def leaf_votes(

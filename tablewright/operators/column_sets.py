@@ -6,6 +6,14 @@ of ``A`` determines anything outside ``A``. One agreement rules out many sets at
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
+
+
+class Claim(NamedTuple):
+    """The columns ``lhs`` determine all the columns ``rhs``."""
+
+    lhs: int
+    rhs: int
 
 
 def members(columns: int) -> Iterator[int]:
@@ -19,17 +27,24 @@ def is_subset(columns: int, of: int) -> bool:
 
 
 class Candidates:
-    """For each target set, the minimal non-empty column sets that may still determine it.
-
-    A target of one column is never part of its own determinants. The target of all columns asks for keys.
-    """
+    """For each target set of columns, the column sets that may still determine it."""
 
-    def __init__(self, width: int, targets: Sequence[int]):
-        everything = 2**width - 1
-        self._usable = {target: everything if target == everything else everything & ~target for target in targets}
-        self.by_target = {target: {1 << at for at in members(usable)} for target, usable in self._usable.items()}
+    def __init__(self, by_target: dict[int, set[int]], extensions: dict[int, int]):
+        self.by_target, self._extensions = by_target, extensions
         self.agreements: set[int] = set()
 
+    @classmethod
+    def minimal(cls, everything: int, targets: Sequence[int]) -> "Candidates":
+        """Look for all minimal non-empty determinants outside each target. The target ``everything`` asks for keys."""
+        usable = {target: everything if target == everything else everything & ~target for target in targets}
+        return cls({target: {1 << at for at in members(usable[target])} for target in targets}, usable)
+
+    @classmethod
+    def fixed(cls, everything: int, column_sets: Iterable[int]) -> "Candidates":
+        """Find out which single columns each of the given sets determines."""
+        targets, given = [1 << at for at in members(everything)], set(column_sets)
+        return cls({target: set(given) for target in targets}, dict.fromkeys(targets, 0))
+
     def refute(self, agreements: Iterable[int]) -> None:
         """Replace the candidates that these agreements rule out by their smallest extensions that survive."""
         for agreement in sorted(set(agreements) - self.agreements, key=int.bit_count, reverse=True):
@@ -39,22 +54,24 @@ class Candidates:
                     continue
                 refuted = {candidate for candidate in candidates if is_subset(candidate, agreement)}
                 candidates -= refuted
-                grown = {old | 1 << at for old in refuted for at in members(self._usable[target] & ~agreement)}
-                candidates |= {new for new in grown if not any(is_subset(kept, new) for kept in candidates)}
+                grown = {old | 1 << at for old in refuted for at in members(self._extensions[target] & ~agreement)}
+                candidates |= {new for new in grown if not any(kept & new == kept for kept in candidates)}
 
-    def discard(self, column_sets: Iterable[int]) -> None:
+    def discard(self, column_sets: set[int]) -> None:
         """Give up on some candidates without extending them."""
-        unwanted = set(column_sets)
         for candidates in self.by_target.values():
-            candidates -= unwanted
+            candidates -= column_sets
 
-    def settle(self, find_agreements: Callable[[list[int]], Iterable[int]]) -> None:
-        """Test candidates until all have passed.
-
-        ``find_agreements`` receives untested candidates. For each of them and each column that it fails to
-        determine, it must return an agreement that holds the candidate and lacks that column.
-        """
-        tested: set[int] = set()
-        while untested := set().union(*self.by_target.values()) - tested:
+    def settle(self, find_agreements: Callable[[list[Claim]], Iterable[int]]) -> None:
+        """Test until every candidate has passed. ``find_agreements`` must refute each false claim at least in part."""
+        tested: set[Claim] = set()
+        while untested := self._claims() - tested:
             tested |= untested
             self.refute(find_agreements(sorted(untested)))
+
+    def _claims(self) -> set[Claim]:
+        claimed: dict[int, int] = {}
+        for target, candidates in self.by_target.items():
+            for lhs in candidates:
+                claimed[lhs] = claimed.get(lhs, 0) | target & ~lhs
+        return {Claim(lhs, rhs) for lhs, rhs in claimed.items() if rhs}

@@ -2,10 +2,11 @@
 
 ``X -> y`` holds when any two rows that are equal on the columns ``X`` are equal on ``y``. Null is a value that
 equals itself, and repeated rows change nothing. Every verdict comes from grouping all rows on their true values;
-only sets of column names are ever collected.
+no row is ever collected.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from copy import deepcopy
 from functools import partial, reduce
 from itertools import batched, combinations, permutations
 from typing import NamedTuple
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import quoted
-from tablewright.operators.column_sets import Candidates, is_subset, members
+from tablewright.operators.column_sets import Candidates, Claim, members
 from tablewright.operators.sizing import spread
 from tablewright.sources.tables import values_table
 
@@ -26,11 +27,15 @@ Columns = tuple[str, ...]
 # Column sets are 64-bit integers inside Spark.
 MAX_COLUMNS = 62
 
-# Each column set under test adds one copy of the table to a shuffle; this bounds the copies of one job.
-SETS_PER_JOB = 32
+# Each claim under test adds a copy of its columns to a shuffle; this bounds the copies of one job.
+CLAIMS_PER_JOB = 32
 
-# Rows that a task compares with each other when it looks for quick counterexamples.
-ROWS_PER_BLOCK = 50_000
+# One violating group refutes a claim. Up to this many are inspected, since each may rule out other claims too.
+GROUPS_PER_CLAIM = 128
+
+# A task looks for quick counterexamples within blocks of this size, trying the first rows of a block first.
+BLOCK_BYTES = 32 * 2**20
+WARM_UP_ROWS = (2_000, 20_000)
 
 # Distinct counts are estimated with 2 ** 14 registers, for a standard error below 1%.
 SKETCH_BITS = 14
@@ -69,12 +74,8 @@ def _check(df: DataFrame, lhs: Columns, dependents: Sequence[str]) -> DataFrame:
 def attribute_closures(df: DataFrame, column_sets: Sequence[Columns]) -> dict[Columns, Columns]:
     """For each given set of columns, all the columns that it determines, its own included, in table order."""
     encoded = {columns: _encode(df, columns) for columns in column_sets}
-    agreements = _agreements_within_groups(df, sorted(set(encoded.values())))
-    closures = {}
-    for columns, bits in encoded.items():
-        shared = (agreement for agreement in agreements if is_subset(bits, agreement))
-        closures[columns] = _decode(df, reduce(int.__and__, shared, _all_columns(df)))
-    return closures
+    found = _settle(df, Candidates.fixed(_all_columns(df), encoded.values()))
+    return {columns: _decode(df, sum(y for y in found if x in found[y])) for columns, x in encoded.items()}
 
 
 def discover_dependencies(df: DataFrame, min_rows_per_value: float | None = None) -> list[Dependency]:
@@ -85,7 +86,8 @@ def discover_dependencies(df: DataFrame, min_rows_per_value: float | None = None
     """
     if len(df.columns) < 2:
         return []
-    found = _minimal_determinants(df, [1 << at for at in range(len(df.columns))], min_rows_per_value)
+    candidates = Candidates.minimal(_all_columns(df), [1 << at for at in range(len(df.columns))])
+    found = _settle(df, candidates, min_rows_per_value)
     pairs = sorted((lhs.bit_count(), lhs, target) for target, determinants in found.items() for lhs in determinants)
     return [Dependency(_decode(df, lhs), *_decode(df, target)) for _, lhs, target in pairs]
 
@@ -125,78 +127,103 @@ def screen_dependencies(df: DataFrame) -> DataFrame:
 
 def _keys(df: DataFrame) -> list[int]:
     everything = _all_columns(df)
-    return sorted(_minimal_determinants(df, [everything])[everything])
+    return sorted(_settle(df, Candidates.minimal(everything, [everything]))[everything])
 
 
-def _minimal_determinants(
-    df: DataFrame, targets: Sequence[int], min_rows_per_value: float | None = None
-) -> dict[int, set[int]]:
-    """Rule out most column sets within blocks of rows, without a shuffle, then test the rest on the whole table."""
-    everything = _all_columns(df)
-    candidates = Candidates(len(df.columns), targets)
-    nearby = df.mapInArrow(partial(_agreements_within_blocks, targets), "agreement bigint")
+def _settle(df: DataFrame, candidates: Candidates, min_rows_per_value: float | None = None) -> dict[int, set[int]]:
+    """Rule out most candidates within blocks of rows, without a shuffle, then test the rest on the whole table."""
+    nearby = df.mapInArrow(partial(_agreements_within_blocks, candidates), "agreement bigint")
     candidates.refute(row.agreement for row in nearby.distinct().collect())
+    rows = spread(df).toDF(*(f"c{at}" for at in range(len(df.columns))))
 
-    def test(column_sets: list[int]) -> set[int]:
+    def test(claims: list[Claim]) -> list[int]:
         if min_rows_per_value:
-            distinct = _estimate_distinct(df, [*column_sets, everything])
-            too_unique = {x for x in column_sets if distinct[x] * min_rows_per_value > distinct[everything]}
+            distinct = _estimate_distinct(df, [*(lhs for lhs, _ in claims), _all_columns(df)])
+            too_unique = {lhs for lhs, _ in claims if distinct[lhs] * min_rows_per_value > distinct[_all_columns(df)]}
             candidates.discard(too_unique)
-            column_sets = [x for x in column_sets if x not in too_unique]
-        return _agreements_within_groups(df, column_sets)
+            claims = [claim for claim in claims if claim.lhs not in too_unique]
+        return [agreement for some in batched(claims, CLAIMS_PER_JOB) for agreement in _counterexamples(rows, some)]
 
     candidates.settle(test)
     return candidates.by_target
 
 
-def _agreements_within_groups(df: DataFrame, column_sets: Sequence[int]) -> set[int]:
-    """Group all rows by each column set, and return every set of columns that is constant in some group."""
-    positions = list(members(_all_columns(df)))
-    rows = spread(df).toDF(*(f"c{at}" for at in positions))
-    keys = [F.expr(f"IF((grouped_by & {1 << at}L) != 0, c{at}, NULL) AS k{at}") for at in positions]
-    constant = F.expr(" + ".join(f"IF({_is_constant(f'c{at}')}, {1 << at}L, 0L)" for at in positions))
-    agreements = set()
-    for some in batched(column_sets, SETS_PER_JOB):
-        copies = rows.withColumn("grouped_by", F.explode(F.expr(f"array({', '.join(f'{x}L' for x in some)})")))
-        groups = copies.groupBy("grouped_by", *keys).agg(constant.alias("agreement"))
-        agreements.update(row.agreement for row in groups.select("agreement").distinct().collect())
-    return agreements
+def _counterexamples(rows: DataFrame, claims: Sequence[Claim]) -> list[int]:
+    """Test the claims on all rows in one shuffle. Returns the constant columns of some groups that violate them."""
+    violations = (
+        _copy_per_claim(rows, claims)
+        .groupBy("group_hash", "lhs", "rhs", "lhs_values")
+        .agg((F.min("rhs_values") != F.max("rhs_values")).alias("violates"))
+        .where("violates")
+        .groupBy("lhs", "rhs", F.pmod("group_hash", F.lit(GROUPS_PER_CLAIM)))
+        .agg(F.min("group_hash").alias("group_hash"))
+        .collect()
+    )
+    if not violations:
+        return []
+    constant = " + ".join(f"IF({_is_constant(name)}, {1 << at}L, 0L)" for at, name in enumerate(rows.columns))
+    inspected = (
+        _copy_per_claim(rows, sorted({Claim(row.lhs, row.rhs) for row in violations}))
+        .where(f"group_hash IN ({', '.join(f'{row.group_hash}L' for row in violations)})")
+        .groupBy("group_hash", "lhs", "lhs_values")
+        .agg(F.expr(constant).alias("agreement"))
+    )
+    return [row.agreement for row in inspected.select("agreement").collect()]
+
+
+def _copy_per_claim(rows: DataFrame, claims: Sequence[Claim]) -> DataFrame:
+    """The hash names a group and lets the sort tell most groups apart by one number; the values still decide."""
+
+    def only(side: str) -> str:
+        values = (f"IF(({side} & {1 << at}L) != 0, {name}, NULL)" for at, name in enumerate(rows.columns))
+        return f"struct({', '.join(values)}) AS {side}_values"
+
+    listed = ", ".join(f"struct({lhs}L AS lhs, {rhs}L AS rhs)" for lhs, rhs in claims)
+    copies = rows.selectExpr("*", f"inline(array({listed}))").selectExpr("*", only("lhs"), only("rhs"))
+    return copies.withColumn("group_hash", F.xxhash64("lhs", "lhs_values"))
 
 
 def _is_constant(column: str) -> str:
     return f"(count({column}) = 0 OR count({column}) = count(*) AND min({column}) = max({column}))"
 
 
-def _agreements_within_blocks(targets: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _agreements_within_blocks(start: Candidates, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Search one task's rows block by block. What one block has ruled out is not tried on the next."""
-    candidates = None
+    candidates = deepcopy(start)
     for block in _blocks(batches):
-        candidates = candidates or Candidates(block.num_columns, targets)
-        codes = np.stack([pc.rank(column, tiebreaker="dense").to_numpy() for column in block.columns])
-        candidates.settle(partial(_agreements_of_neighbours, codes.astype(np.uint32)))
-    yield pa.record_batch({"agreement": pa.array(candidates.agreements if candidates else [], pa.int64())})
+        codes = np.stack([_value_codes(column.combine_chunks()) for column in block.columns])
+        for n_rows in sorted({min(size, len(block)) for size in (*WARM_UP_ROWS, len(block))}):
+            candidates.settle(partial(_agreements_of_neighbours, codes[:, :n_rows]))
+    yield pa.record_batch({"agreement": pa.array(candidates.agreements, pa.int64())})
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     pending: list[pa.RecordBatch] = []
     for batch in batches:
         pending.append(batch)
-        if sum(map(len, pending)) >= ROWS_PER_BLOCK:
+        if sum(part.nbytes for part in pending) >= BLOCK_BYTES:
             yield pa.Table.from_batches(pending)
             pending = []
     if pending:
         yield pa.Table.from_batches(pending)
 
 
-def _agreements_of_neighbours(codes: np.ndarray, column_sets: Sequence[int]) -> Iterator[int]:
-    """Sort the rows so that those equal on a column set are adjacent, and compare each with the next."""
+def _value_codes(values: pa.Array) -> np.ndarray:
+    """Equal numbers for values that Spark holds equal, 0 for null. Ranking merges the two zeros and all NaNs."""
+    encoded = values.dictionary_encode()
+    ranks = pc.rank(encoded.dictionary, tiebreaker="dense").cast(pa.uint32())
+    return ranks.take(encoded.indices).fill_null(0).to_numpy()
+
+
+def _agreements_of_neighbours(codes: np.ndarray, claims: Sequence[Claim]) -> Iterator[int]:
+    """Sort the rows so that those equal on a left side are adjacent, and compare each with the next."""
     bits = 1 << np.arange(len(codes))
     mixers = np.random.default_rng(0).integers(2**63, size=len(codes), dtype=np.uint64)
-    for column_set in column_sets:
-        mixed = sum(codes[at] * mixers[at] for at in members(column_set))
+    for lhs, _ in claims:
+        mixed = sum(codes[at] * mixers[at] for at in members(lhs))
         order = np.argsort(mixed)
         tied = np.flatnonzero(np.diff(mixed[order]) == 0)
-        yield from np.unique(bits @ (codes[:, order[tied]] == codes[:, order[tied + 1]])).tolist()
+        yield from np.unique(bits @ (codes.take(order[tied], axis=1) == codes.take(order[tied + 1], axis=1))).tolist()
 
 
 def _estimate_distinct(df: DataFrame, column_sets: Sequence[int]) -> dict[int, int]:

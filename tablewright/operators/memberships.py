@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import SALT, Salting, measured_join, skew_join
+from tablewright.operators.subqueries import only_matching
 from tablewright.sources.scratch import checkpoint
 from tablewright.sources.tables import values_table
 
@@ -41,18 +42,17 @@ def hop_counts(links: DataFrame, group: Sequence[str], member: str, origin: int
     links = links.select(*group, member).where(F.col(member).isNotNull())
     by_group, by_member = _Neighbours(links, group, [member]), _Neighbours(links, [member], group)
     try:
-        start = links.where(F.col(member) == origin).select(*group, F.lit(1).alias("hops"))
-        levels = [checkpoint(start.distinct())]
+        levels = [checkpoint(links.where(F.col(member) == origin).select(*group).distinct())]
         while not levels[-1].isEmpty():
-            hops = len(levels) + 1
-            touched = by_member.of(by_group.of(levels[-1]).distinct()).withColumn("hops", F.lit(hops))
+            touched = by_member.of(by_group.of(levels[-1]).distinct()).withColumn("is_new", F.lit(True))
             # Links have no direction, so a group that was seen before lies in one of the last two levels.
-            nearest = reduce(DataFrame.unionByName, levels[-2:], touched).groupBy(*group).agg(F.min("hops").alias("hops"))
-            levels.append(checkpoint(nearest.where(F.col("hops") == hops)))
+            seen = reduce(DataFrame.union, levels[-2:]).withColumn("is_new", F.lit(False))
+            levels.append(checkpoint(only_matching(touched.union(seen), group, F.col("is_new"))))
     finally:
         by_group.release()
         by_member.release()
-    reached = skew_join(links, reduce(DataFrame.unionByName, levels), group, "left")
+    numbered = (level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels, 1))
+    reached = skew_join(links, reduce(DataFrame.union, numbered), group, "left")
     return reached.groupBy(member).agg(F.min(F.when(F.col(member) == origin, 0).otherwise(F.col("hops"))).alias("hops"))
 
 
@@ -83,20 +83,20 @@ def partner_counts(
     * Every other group is packed into short lists of names. A member merges the lists of its groups, leaving out
       the names that the first part already counted.
     """
-    named = links.select(F.col(group).alias("group"), F.col(member).alias("member"))
-    edges = checkpoint(named.where(F.col("member").isNotNull()).distinct())
+    edges = links.select(F.col(group).alias("group"), F.col(member).alias("member")).dropna(subset=["member"])
+    # Sizes only choose between exact methods, so repeated links may count in them.
     sizes = edges.dropna().groupBy("group").agg(F.count("*").alias("size"))
     largest = sizes.where(F.col("size") > roster_length).orderBy(F.desc("size"), "group").take(MASKED_GROUPS)
     masked = [row.group for row in largest]
-    is_masked = F.col("group").isin(masked)
 
     parts = [edges.select("member", F.lit(0).alias("reach"))]
-    listed = edges.dropna().withColumn("mask", F.lit(0))
+    listed = edges.withColumn("mask", F.lit(0))
     if masked:
+        is_masked = F.col("group").isin(masked)
         bit = F.pow(2, F.array_position(F.lit(masked), F.col("group")) - 1).cast("int")
         masks = checkpoint(edges.where(is_masked).groupBy("member").agg(F.bit_or(bit).alias("mask")))
         parts.append(masks.join(F.broadcast(_reach_by_mask(masks, len(masked))), "mask").select("member", "reach"))
-        listed = skew_join(edges.where(~is_masked), masks, ["member"], "left").fillna({"mask": 0})
+        listed = checkpoint(skew_join(edges.where(~is_masked), masks, ["member"], "left").fillna({"mask": 0}))
     parts.append(_reach_by_rosters(skew_join(listed, sizes, ["group"]), roster_length, names_per_task))
 
     partners = F.greatest(F.sum("reach") - 1, F.lit(0)).alias("partners")
@@ -117,7 +117,7 @@ def _reach_by_mask(masks: DataFrame, bits: int) -> DataFrame:
 
 def _reach_by_rosters(edges: DataFrame, roster_length: int, names_per_task: int) -> DataFrame:
     """For each member, the different names in its groups whose masks do not overlap its own."""
-    edges = checkpoint(edges.withColumn("pages", F.ceil(F.col("size") / roster_length)))
+    edges = checkpoint(edges.distinct().withColumn("pages", F.ceil(F.col("size") / roster_length)))
     rosters = (
         edges.groupBy("group", F.pmod(F.xxhash64("member"), "pages").alias("page"))
         .agg(F.collect_list(F.struct("member", "mask")).alias("roster"))

@@ -120,7 +120,7 @@ def synthesize_design(name: str, columns: Sequence[str], dependencies: Sequence[
 
     # Columns that determine least are given up first, which keeps identifiers rather than descriptions.
     key = list(columns)
-    for column in sorted(columns, key=lambda column: len(_implied_columns([column], cover))):
+    for column in sorted(reversed(columns), key=lambda column: len(_implied_columns([column], cover))):
         shorter = [other for other in key if other != column]
         if column in _implied_columns(shorter, cover):
             key = shorter

@@ -7,6 +7,7 @@ from tablewright.functions.numbers import lenient_int
 from tablewright.functions.text import remove_stop_words, tokenize
 from tablewright.learning.features import encode_categories, tf_idf
 from tablewright.operators.profiling import profile_numbers, value_counts
+from tablewright.operators.sizing import spread
 from tablewright.plans.campaigns import training
 from tablewright.plans.campaigns.cleaning import ID, SLIPPED_COUNTRY, clean_campaigns, distinct_campaigns, repaired_codes
 from tablewright.plans.campaigns.training import CATEGORIES, FAMILIES, MIN_DFS, MODEL_INPUTS
@@ -111,7 +112,7 @@ def tune_campaign_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_campaign_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the prepared table, then tune, test and save the logistic regression. One row per labelled campaign."""
     folder = scratch_folder(spark, "campaign-training")
-    write_parquet(_model_inputs(spark, data_dir), f"{folder}/prepared")
+    write_parquet(spread(_model_inputs(spark, data_dir)), f"{folder}/prepared")
     return training.run_training(spark, f"{folder}/prepared", f"{folder}/model")
 
 
@@ -136,7 +137,7 @@ def score_open_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_campaigns(load_table(spark, data_dir, "campaigns").select(ID, "text"))
+    return spread(distinct_campaigns(load_table(spark, data_dir, "campaigns").select(ID, "text")))
 
 
 def _prepared(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

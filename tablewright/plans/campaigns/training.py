@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tablewright.learning.evaluation import Evaluation
 from tablewright.learning.features import FeatureEncoder, FeatureEncoderModel, FeatureLister
-from tablewright.learning.fitting import fit_classifier
-from tablewright.learning.splits import held_out, training_layout
+from tablewright.learning.fitting import VectorTable
+from tablewright.learning.splits import held_out
+from tablewright.operators.sizing import spread
 from tablewright.plans.campaigns.cleaning import ID
 from tablewright.session import map_concurrently
 from tablewright.sources.files import write_parquet
@@ -56,7 +57,7 @@ def decision_tree() -> Estimator:
 
 def random_forest(n_trees: int) -> Estimator:
     """A forest of bootstrapped trees with Gini splits."""
-    return RandomForestClassifier(numTrees=n_trees, maxDepth=TREE_DEPTH, seed=SEED)
+    return RandomForestClassifier(numTrees=n_trees, maxDepth=TREE_DEPTH, seed=SEED, cacheNodeIds=True)
 
 
 @dataclass(frozen=True)
@@ -93,7 +94,8 @@ def is_test() -> Column:
 def list_examples(prepared: DataFrame) -> DataFrame:
     """The decided campaigns whose numbers are all known, checkpointed as id, ``label`` and feature ``entries``."""
     decided = prepared.where(F.col("final_status").isin(0, 1)).dropna(subset=NUMBERS)
-    return checkpoint(_feature_lister().transform(decided.select(ID, F.col("final_status").alias("label"), *MODEL_INPUTS)))
+    labelled = decided.select(ID, F.col("final_status").alias("label"), *MODEL_INPUTS)
+    return checkpoint(_feature_lister().transform(spread(labelled)))
 
 
 def learn_features(examples: DataFrame, min_df: int = MIN_DFS[0]) -> FeatureEncoderModel:
@@ -108,11 +110,11 @@ def run_trials(training: DataFrame, family: Family) -> list[Trial]:
 
     def try_cut_off(min_df: int) -> list[Trial]:
         encoder = widest.with_min_df(min_df)
-        vectors, vocabulary_size = training_layout(encoder.transform(training), ID, n_fit), encoder.vocabulary_size()
+        vectors, vocabulary_size = _vectorize(training, encoder, n_fit), encoder.vocabulary_size()
 
         def try_setting(setting: Mapping[str, float]) -> Trial:
-            model = fit_classifier(family.build(**setting), vectors.where(~validates), 2, encoder.numFeatures)
-            validation = Evaluation.of(model.transform(vectors.where(validates)), "label")
+            model = vectors.fit(family.build(**setting), on=~validates)
+            validation = Evaluation.of(model.transform(vectors.rows.where(validates)), "label")
             return Trial(min_df, setting, n_fit, vocabulary_size, validation)
 
         return map_concurrently(spark, try_setting, family.settings)
@@ -131,9 +133,8 @@ def fit_model(
     """Learn features and classifier from the examples in ``fit_on``. Also returns the vectors of all examples."""
     fitting = examples.where(F.lit(fit_on))
     encoder = learn_features(fitting, min_df)
-    vectors = training_layout(encoder.transform(examples), ID, fitting.count())
-    fitted = fit_classifier(classifier, vectors.where(F.lit(fit_on)), 2, encoder.numFeatures)
-    return PipelineModel([_feature_lister(), encoder, fitted]), vectors
+    vectors = _vectorize(examples, encoder, fitting.count())
+    return PipelineModel([_feature_lister(), encoder, vectors.fit(classifier, fit_on)]), vectors.rows
 
 
 def describe_weights(model: PipelineModel, examples: DataFrame) -> DataFrame:
@@ -188,5 +189,9 @@ def _feature_lister() -> FeatureLister:
     return FeatureLister(textCol="text", numberCols=NUMBERS, categoryCols=CATEGORIES)
 
 
+def _vectorize(examples: DataFrame, encoder: FeatureEncoderModel, n_fit: int) -> VectorTable:
+    return VectorTable.store(encoder.transform(examples), ID, n_fit, encoder.numFeatures, n_classes=2)
+
+
 def _outputs() -> list[Column]:
     return [vector_to_array(F.col("probability"))[1].alias("probability"), F.col("prediction").cast("int")]

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tablewright.learning.evaluation import Evaluation
 from tablewright.learning.extra_trees import ExtraTreesClassifier, ExtraTreesModel
-from tablewright.learning.fitting import fit_classifier
-from tablewright.learning.splits import held_out, stratified_folds, training_layout
+from tablewright.learning.fitting import VectorTable
+from tablewright.learning.splits import held_out, stratified_folds
 from tablewright.operators.imputation import column_means
 from tablewright.operators.sizing import spread
 from tablewright.plans.forest.plots import ID, LABEL, PLAIN, RAW_FEATURES, REPAIRED, WITH_DISTANCE, FeatureSet, training_plots
@@ -33,7 +33,7 @@ log = logging.getLogger(__name__)
 SEED = 42
 TEST_SHARE = 0.2
 FOLDS = 2
-FOREST_DEPTH = 10
+FOREST_DEPTH = 7
 
 # More distinct labels than this mean that the wrong column was loaded.
 MAX_CLASSES = 1_000
@@ -50,8 +50,14 @@ def logistic_regression() -> Estimator:
 
 
 def random_forest(n_trees: int) -> Estimator:
-    """Bootstrapped trees that take the best Gini split among a random subset of features."""
-    return RandomForestClassifier(numTrees=n_trees, maxDepth=FOREST_DEPTH, seed=SEED)
+    """Bootstrapped trees that take the best Gini split among a random third of the features.
+
+    Most features are rare indicators. Offered a third instead of the usual square root, shallow trees are more
+    accurate than much deeper ones, and every level costs a pass over the rows.
+    """
+    return RandomForestClassifier(
+        numTrees=n_trees, maxDepth=FOREST_DEPTH, featureSubsetStrategy="onethird", seed=SEED, cacheNodeIds=True
+    )
 
 
 def extra_trees(n_trees: int, max_depth: int = 350, **params) -> Estimator:
@@ -92,11 +98,12 @@ class TrainingSet:
     def fit(self, recipe: Recipe) -> "CoverModel":
         """Train the recipe's classifier on all rows."""
         classifier, features = recipe.classifier(), recipe.features
-        plots = self.plots.withColumn("label", F.array_position(self.class_array(), F.col(LABEL)) - 1)
+        label = F.array_position(self.class_array(), F.col(LABEL)) - 1
+        rows = features.assemble(self.plots, self.means).withColumn("label", label)
         if isinstance(classifier, ExtraTreesClassifier):
-            return CoverModel(self, features, classifier.fit(features.assemble(plots, self.means)))
-        rows = _with_vectors(features.assemble(training_layout(plots, ID, self.n_rows), self.means))
-        return CoverModel(self, features, fit_classifier(classifier, rows, len(self.classes), len(features.names)))
+            return CoverModel(self, features, classifier.fit(rows))
+        vectors = VectorTable.store(_with_vectors(rows), ID, self.n_rows, len(features.names), len(self.classes))
+        return CoverModel(self, features, vectors.fit(classifier))
 
     def class_array(self) -> Column:
         """The cover types in the order in which classifiers number them."""

@@ -74,7 +74,7 @@ def rank_by_mean_stars(responses: DataFrame) -> DataFrame:
         )
         .where("is_listed")
     )
-    is_read = F.col("page_no") <= F.col("last_page")
+    is_read = F.col("page_no").between(1, F.col("last_page"))
     totals = (
         skew_join(pages, ends, ["login"], "right")
         .groupBy("login")
