@@ -7,6 +7,7 @@ to cutting out an element's text, is an ordinary Spark expression over that list
 import re
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import cache
 from html import unescape
 
 import pyarrow as pa
@@ -26,14 +27,16 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 
 # A construct that is cut off runs to the end of the page, so no character is scanned twice.
 MARKUP = re.compile(
-    r"""<(?:
-          (?:script(?=[\s/>]).*?(?:</script\b[^>]*>?|\Z) | style(?=[\s/>]).*?(?:</style\b[^>]*>?|\Z))
-        | (/?)([a-z][^\s/>]*+)((?:[^>=]++ | =\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)(>?)
-        | !--.*?(?:-->|\Z)
-        | [!?][^>]*+>?
-    )""",
+    r"""(<(?:
+          script(?=[\s/>]) .*? (?:</script\b[^>]*>?|\Z)
+        | style(?=[\s/>]) .*? (?:</style\b[^>]*>?|\Z)
+        | /?[a-z] (?:[^>=]++ | =\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+ >?
+        | !-- .*? (?:-->|\Z)
+        | [!?] [^>]*+ >?
+    ))""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+TAG = re.compile(r"(?ais)<(/?)(?!script[\s/>]|style[\s/>])([a-z][^\s/>]*+)(.*)>")
 ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
 
@@ -46,19 +49,37 @@ def parse_html(html: Column | str, tags: Collection[str]) -> Column:
         numbers = [(name, pa.int32()) for name in ("position", "parent", "descendants", "text_start", "text_length")]
         element = pa.struct([("tag", pa.string()), ("attributes", pa.map_(pa.string(), pa.string())), *numbers])
         page = pa.struct([("text", pa.string()), ("elements", pa.list_(element))])
-        return pa.array([flatten_page(markup or "", wanted) for markup in pages.to_pylist()], page)
+        # The pages of a site repeat the same tags, so each different one is read once per batch.
+        read = cache(read_tag)
+        return pa.array([flatten_page(markup or "", wanted, read) for markup in pages.to_pylist()], page)
 
     # Otherwise the optimizer copies the call into filters that it moves, and pages are parsed more than once.
     return flatten_pages.asNondeterministic()(html)
 
 
-def flatten_page(markup: str, tags: Collection[str]) -> tuple[str, list[tuple]]:
+def read_tag(markup: str) -> tuple[str, list[tuple[str, str]], bool, bool]:
+    """A tag's name, its attributes, and whether it opens and closes an element. Other markup does neither."""
+    match = TAG.fullmatch(markup)
+    if not match:
+        return "", [], False, False
+    is_end, tag, inside = bool(match[1]), match[2].lower(), match[3]
+    attributes = {name.lower(): _decode("".join(value)) for name, *value in reversed(ATTRIBUTE.findall(inside))}
+    is_empty = tag in VOID_TAGS or inside[-2:] in ("/", " /", '"/', "'/")
+    return tag, list(attributes.items()), not is_end, is_end or is_empty
+
+
+def _decode(value: str) -> str:
+    """Inside an attribute a named entity needs its semicolon, or ``&region=1`` would start with a ® sign."""
+    return re.sub(r"&(?:\w+;|#\w+;?)", lambda entity: unescape(entity[0]), value)
+
+
+def flatten_page(markup: str, tags: Collection[str], read: Callable = read_tag) -> tuple[str, list[tuple]]:
     """A page's decoded text and its elements. Comments, scripts and styles hold neither.
 
     An element that is not closed ends with its parent, and an end tag that closes nothing is ignored.
     """
     pieces = MARKUP.split(markup)
-    texts = [unescape(text) for text in pieces[::5]]
+    texts = list(map(unescape, pieces[::2]))
     elements, open_tags, open_counts = [], [], {}
     offset, parent = 0, -1
 
@@ -67,27 +88,21 @@ def flatten_page(markup: str, tags: Collection[str]) -> tuple[str, list[tuple]]:
         tag = open_tags.pop()
         open_counts[tag] -= 1
         if tag in tags:
-            *head, position, parent, start = elements[parent]
-            elements[position] = (*head, position, parent, len(elements) - position - 1, start, offset - start)
+            attributes, position, parent, start = elements[parent]
+            descendants = len(elements) - position - 1
+            elements[position] = (tag, attributes, position, parent, descendants, start, offset - start)
         return tag
 
-    for text, slash, name, inside, bracket in zip(texts, *(pieces[at::5] for at in range(1, 5))):
+    for text, (tag, attributes, opens, closes) in zip(texts, map(read, pieces[1::2])):
         offset += len(text)
-        if not bracket:
-            continue
-        tag = name.lower()
-        if not slash:
+        if opens:
             open_tags.append(tag)
             open_counts[tag] = open_counts.get(tag, 0) + 1
             if tag in tags:
-                attributes = {key.lower(): unescape("".join(value)) for key, *value in ATTRIBUTE.findall(inside)[::-1]}
-                elements.append((tag, list(attributes.items()), len(elements), parent, offset))
+                elements.append((attributes, len(elements), parent, offset))
                 parent = len(elements) - 1
-            if tag in VOID_TAGS or inside[-2:] in ("/", " /", '"/', "'/"):
-                close_innermost()
-        elif open_counts.get(tag):
-            while close_innermost() != tag:
-                pass
+        while closes and open_counts.get(tag):
+            closes = close_innermost() != tag
     offset += len(texts[-1])
     while open_tags:
         close_innermost()
@@ -115,14 +130,15 @@ class Element:
         """An array of what ``read`` gives for every matching descendant, in document order."""
         return F.transform(self._matches(selector, where), lambda node: read(Element(self.page, node)))
 
-    def sibling(self, tags: Collection[str], nth: int = 1) -> "Element":
-        """The ``nth`` element with one of ``tags`` that follows this one under the same listed ancestor."""
+    def each_later_sibling(self, tags: Collection[str], read: Callable[["Element"], Column]) -> Column:
+        """What ``read`` gives for the elements with one of ``tags`` that follow under the same listed ancestor."""
+        elements = self.page["elements"]
 
-        def following(node: Column) -> Column:
-            later = F.slice(self.page["elements"], node["position"] + 2, F.size(self.page["elements"]))
+        def siblings(node: Column) -> Column:
+            later = F.slice(elements, node["position"] + 2, F.size(elements))
             return F.filter(later, lambda other: (other["parent"] == node["parent"]) & other["tag"].isin(*tags))
 
-        return Element(self.page, F.get(let(self.node, following), nth - 1))
+        return F.transform(let(self.node, siblings), lambda node: read(Element(self.page, node)))
 
     @property
     def exists(self) -> Column:

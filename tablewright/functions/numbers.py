@@ -37,14 +37,17 @@ def parse_figure(text: Column | str) -> Column:
 def rounded_quotient(dividend: Column, divisor: Column | int, digits: int = 0) -> Column:
     """The exact quotient of two whole numbers as a decimal with ``digits`` places, halves away from zero.
 
-    Negative ``digits`` round to tens, hundreds and so on. Only integer arithmetic is used, since a floating-point
-    or decimal quotient is itself rounded and can land on the wrong side of a half. A zero divisor gives null.
+    Negative ``digits`` round to tens, hundreds and so on. A zero divisor gives null. A floating-point quotient is
+    itself rounded, so where it is huge or close to a half the slower exact arithmetic decides.
     """
+    estimate = F.try_divide(dividend.cast("double") * 10.0**digits, F.lit(divisor))
+    is_clear = (F.abs(estimate) < 1e9) & (F.abs(estimate - F.rint(estimate)) < 0.49999)
+
     top = dividend.cast("decimal(24,0)") * 10 ** max(digits, 0)
     bottom = F.nullif(F.lit(divisor).cast("decimal(20,0)"), F.lit(0)) * 10 ** max(-digits, 0)
     nudged = 2 * top + F.signum(top).cast("int") * F.abs(bottom)
-    steps = ((nudged - nudged % (2 * bottom)) / (2 * bottom)).cast("decimal(30,0)")
-    return steps * F.lit(Decimal(10) ** -digits)
+    exact = ((nudged - nudged % (2 * bottom)) / (2 * bottom)).cast("decimal(30,0)")
+    return F.when(is_clear, F.rint(estimate).cast("bigint")).otherwise(exact) * F.lit(Decimal(10) ** -digits)
 
 
 def equal_width_bin(value: Column, low: float | None, high: float | None, bins: int) -> Column:

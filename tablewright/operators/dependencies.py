@@ -125,6 +125,21 @@ def screen_dependencies(df: DataFrame) -> DataFrame:
     return pairs.withColumn("is_candidate", 100 * F.col("pair_distinct") <= 111 * F.col("lhs_distinct") + 500)
 
 
+def nearly_determined(
+    df: DataFrame, column_sets: Sequence[Columns], others: Sequence[str], surplus: float = 0.1
+) -> dict[Columns, Columns]:
+    """For each column set, those of the ``others`` that add at most a ``surplus`` to its estimated distinct values."""
+    if not column_sets:
+        return {}
+    extended = {(lhs, name): _encode(df, (*lhs, name)) for lhs in column_sets for name in (lhs[0], *others)}
+    distinct = _estimate_distinct(df, sorted(set(extended.values())))
+
+    def is_near(lhs: Columns, name: str) -> bool:
+        return name not in lhs and distinct[extended[lhs, name]] <= (1 + surplus) * distinct[_encode(df, lhs)]
+
+    return {lhs: tuple(name for name in others if is_near(lhs, name)) for lhs in column_sets}
+
+
 def _keys(df: DataFrame) -> list[int]:
     everything = _all_columns(df)
     return sorted(_settle(df, Candidates.minimal(everything, [everything]))[everything])

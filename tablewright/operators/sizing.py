@@ -5,9 +5,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Compressed input below the first size is not worth a task of its own; above the second, scans split well alone.
+# Less compressed input than this is not worth a task of its own.
 MIN_BYTES_PER_TASK = 256 * 2**10
-MAX_SPREAD_BYTES_PER_TASK = 64 * 2**20
+
+# By default Spark cuts files into splits between these two sizes, one per core if it can.
+MIN_SPLIT_BYTES, MAX_SPLIT_BYTES = 4 * 2**20, 128 * 2**20
 
 
 def input_bytes(df: DataFrame) -> int:
@@ -33,11 +35,20 @@ def is_small(df: DataFrame) -> bool:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Share a few small files among the cores ahead of costly per-row work. Large inputs are not shuffled."""
-    if df.isStreaming:
-        return df
+    """Shuffle the rows among the cores ahead of costly per-row work, but only if their scan leaves most cores idle.
+
+    That happens to a few small files and to Parquet files with few row groups, never to a large table.
+    """
     cores, size = df.sparkSession.sparkContext.defaultParallelism, input_bytes(df)
-    tasks = min(cores, math.ceil(size / MIN_BYTES_PER_TASK))
-    if size > cores * MAX_SPREAD_BYTES_PER_TASK or tasks <= max(len(df.inputFiles()), 1):
+    if size > cores * MAX_SPLIT_BYTES:
         return df
-    return df.repartition(tasks)
+    wanted, files = min(cores, math.ceil(size / MIN_BYTES_PER_TASK)), df.inputFiles()
+    busy = max(len(files), 1)
+    if 2 * busy <= wanted and size > cores * MIN_SPLIT_BYTES:
+        busy = _splits_with_rows(df.sparkSession, files) if files and files[0].endswith(".parquet") else wanted
+    return df.repartition(wanted) if 2 * busy <= wanted else df
+
+
+def _splits_with_rows(spark: SparkSession, parquet_files: list[str]) -> int:
+    """No column is selected, so only the files' footers are read."""
+    return spark.read.parquet(*parquet_files).select(F.spark_partition_id()).distinct().count()

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The five components of a URL. Each keeps its delimiter, so an absent one differs from an empty one.
-COMPONENTS = ("scheme", "authority", "path", "query", "fragment")
-URL_PATTERN = r"(?s)^([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?"
+SCHEME = "(?:[A-Za-z][A-Za-z0-9+.-]*+:)?"
+AUTHORITY = "(?://[^/?#]*+)?"
 
 
 def resolve_urls(df: DataFrame, base: str, link: str, name: str) -> DataFrame:
@@ -14,24 +13,19 @@ def resolve_urls(df: DataFrame, base: str, link: str, name: str) -> DataFrame:
     Dot segments are removed and nothing else is normalized. The result is null if neither URL has a scheme, or if
     the host has an unpaired square bracket.
     """
-    page, target = (
-        {part: F.regexp_extract(url, URL_PATTERN, group) for group, part in enumerate(COMPONENTS, 1)}
-        for url in (base, link)
-    )
-    # Only the link's parts are stored. Each of the page's is needed by some links only, and extracted for those.
-    split = df.withColumns({f"_{part}": value for part, value in target.items()})
-    scheme, authority, path, query, fragment = (F.col(f"_{part}") for part in COMPONENTS)
-
-    same_host = (scheme == "") & (authority == "")
+    page, parts = _components(base), _components(link)
+    origin, path, query, fragment = (F.col(f"_{part}") for part in parts)
+    same_host = origin == ""
     same_path = same_host & (path == "")
-    folder = F.when((page["path"] == "") & (page["authority"] != ""), "/").otherwise(
+    folder = F.when((page["path"] == "") & page["origin"].contains("//"), "/").otherwise(
         F.regexp_extract(page["path"], "(?s)^.*/", 0)
     )
-    merged = split.withColumns(
+    merged = df.withColumns({f"_{part}": value for part, value in parts.items()}).withColumns(
         {
             "_same_path": same_path,
-            "_scheme": F.when(scheme == "", page["scheme"]).otherwise(scheme),
-            "_authority": F.when(same_host, page["authority"]).otherwise(authority),
+            "_origin": F.when(same_host, page["origin"])
+            .when(origin.startswith("//"), F.concat(F.regexp_extract(base, f"^{SCHEME}", 0), origin))
+            .otherwise(origin),
             "_path": F.when(same_path, page["path"])
             .when(same_host & ~path.startswith("/"), F.concat(folder, path))
             .otherwise(path),
@@ -40,9 +34,21 @@ def resolve_urls(df: DataFrame, base: str, link: str, name: str) -> DataFrame:
     )
     has_dots = ~F.col("_same_path") & (path.startswith(".") | path.contains("/."))
     plain_path = F.when(has_dots, _remove_dot_segments(path)).otherwise(path)
-    resolvable = (scheme != "") & (authority.contains("[") == authority.contains("]"))
-    url = F.when(resolvable, F.concat(scheme, authority, plain_path, query, fragment))
-    return merged.select(*df.columns, url.alias(name))
+    resolvable = (origin != "") & ~origin.startswith("//") & (origin.contains("[") == origin.contains("]"))
+    return merged.select(*df.columns, F.when(resolvable, F.concat(origin, plain_path, query, fragment)).alias(name))
+
+
+def _components(url: str) -> dict[str, Column]:
+    """The origin is scheme plus authority. Each part keeps its delimiter, so an absent one differs from an empty one."""
+    origin = F.regexp_extract(url, f"^{SCHEME}{AUTHORITY}", 0)
+    through_query = F.substring_index(url, "#", 1)
+    through_path = F.substring_index(through_query, "?", 1)
+    return {
+        "origin": origin,
+        "path": F.substr(through_path, F.length(origin) + 1),
+        "query": F.substr(through_query, F.length(through_path) + 1),
+        "fragment": F.substr(url, F.length(through_query) + 1),
+    }
 
 
 def _remove_dot_segments(path: Column) -> Column:

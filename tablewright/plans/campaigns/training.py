@@ -145,9 +145,10 @@ def describe_weights(model: PipelineModel, examples: DataFrame) -> DataFrame:
     squares = F.var_pop("feature_value") * n_set + F.avg("feature_value") ** 2 * n_set * (n_rows - n_set) / n_rows
     spreads = encoder.explode(examples).groupBy("position").agg(F.sqrt(squares / max(n_rows - 1, 1)).alias("stddev_value"))
     weights = values_table(spark, enumerate(regression.coefficients.toArray().tolist()), "position int, weight double")
-    features = encoder.table.join(weights, "position").join(spreads, "position", "left").fillna({"stddev_value": 0})
+    features = encoder.table.join(weights, "position").join(spreads, "position", "left")
+    stddev = F.when(F.lit(n_rows > 1), F.coalesce("stddev_value", F.lit(0))).alias("stddev_value")
     intercept = values_table(spark, [("intercept", regression.intercept)], "feature string, weight double")
-    return features.select("feature", "stddev_value", "weight").unionByName(intercept, allowMissingColumns=True)
+    return features.select("feature", stddev, "weight").unionByName(intercept, allowMissingColumns=True)
 
 
 def tune_and_test(prepared: DataFrame, family: Family) -> tuple[PipelineModel, DataFrame]:

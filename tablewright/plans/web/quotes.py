@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.markup import Element, parse_html
@@ -26,22 +26,25 @@ def parse_quotes(pages: DataFrame) -> DataFrame:
     """The figures on each quote page. One that is missing or unreadable is null and leaves the others intact."""
     page = Element(F.col("page"))
 
-    def label(text: str) -> Element:
-        return page.find("td", where=lambda cell: trim_white_space(cell.text) == text)
+    def cells_after(label: str) -> Column:
+        def holds_label(cell: Element) -> Column:
+            return cell.text.contains(label) & (trim_white_space(cell.text) == label)
+
+        return page.find("td", where=holds_label).each_later_sibling(CELL_TAGS, lambda cell: cell.text)
 
-    yields = label("Dividend Yield")
     figures = {
-        "stock_value": page.find("div.sectionQuoteDetail").find("span", 2),
-        "stock_change": page.find("div.sectionQuoteDetail", 2).find("span.valueContentPercent"),
-        "sales_q4": page.find("table").find("tr.stripe").find("td.data", 2),
-        "shares_owned": label("% Shares Owned:").sibling(CELL_TAGS),
-        "yield_company": yields.sibling(CELL_TAGS, 1),
-        "yield_industry": yields.sibling(CELL_TAGS, 2),
-        "yield_sector": yields.sibling(CELL_TAGS, 3),
+        "stock_value": page.find("div.sectionQuoteDetail").find("span", 2).text,
+        "stock_change": page.find("div.sectionQuoteDetail", 2).find("span.valueContentPercent").text,
+        "sales_q4": page.find("table").find("tr.stripe").find("td.data", 2).text,
+        "shares_owned": F.get(cells_after("% Shares Owned:"), 0),
+        "yield_company": F.get("yields", 0),
+        "yield_industry": F.get("yields", 1),
+        "yield_sector": F.get("yields", 2),
     }
-    return pages.withColumn("page", parse_html("body", ("div", "span", "table", "tr", *CELL_TAGS))).select(
+    parsed = pages.withColumn("page", parse_html("body", ("div", "span", "table", "tr", *CELL_TAGS)))
+    return parsed.withColumn("yields", cells_after("Dividend Yield")).select(
         QUOTE.part(1).alias("ticker"),
         "fetched_at",
         "fetch_id",
-        *(parse_figure(element.text).alias(name) for name, element in figures.items()),
+        *(parse_figure(text).alias(name) for name, text in figures.items()),
     )

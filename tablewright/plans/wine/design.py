@@ -8,9 +8,9 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from tablewright.operators.dependencies import discover_dependencies
+from tablewright.operators.dependencies import discover_dependencies, nearly_determined
 from tablewright.operators.normalization import Design, Relation, repeated_keys, stack_tables, synthesize_design
-from tablewright.sources.catalog import Database
+from tablewright.sources.catalog import Database, expose
 from tablewright.sources.files import write_parquet
 from tablewright.sources.tables import values_table
 
@@ -44,6 +44,7 @@ def normalize(wide: DataFrame, design: Design, database: Database) -> dict[str,
     Keys that occur more than once in their dimension are listed in the folder ``repeated_keys`` beside the tables.
     """
     tables = database.replace_tables(design.split(wide))
+    expose(tables)
     report_path = f"{database.location}/repeated_keys"
     report = write_parquet(repeated_keys(design, tables), report_path)
     log.info("Stored %s in the database %s", ", ".join(tables), database.name)
@@ -60,21 +61,27 @@ def design_and_store(wide: DataFrame, name: str, database: Database) -> DataFram
     """Derive a third-normal-form design from the rows alone, store its tables and describe each in one row.
 
     Only dependencies without any exception are used, so joining the tables back, null-safely, gives the wide table
-    exactly. An attribute that has conflicting values for even one key stays in the fact table.
+    exactly. A column that has conflicting values for even one key stays in the fact table; if they are rare it is
+    listed under ``nearly_dependent_columns``, as a hint of what to clean.
     """
     dependencies = discover_dependencies(wide, min_rows_per_value=MIN_ROWS_PER_KEY)
     design = synthesize_design(name, wide.columns, dependencies)
     tables = database.replace_tables(design.split(wide))
     sizes = dict(stack_tables(tables).groupBy("table_name").count().collect())
+    near_misses = nearly_determined(wide, [dimension.key for dimension in design.dimensions], design.fact.columns)
     rows = [
         (
             relation.name,
             "fact" if relation is design.fact else "dimension",
             ",".join(relation.key),
             ",".join(relation.attributes),
+            ",".join(near_misses.get(relation.key, ())),
             sizes.get(relation.name, 0),
         )
         for relation in design.relations
     ]
-    schema = "table_name string, role string, key_columns string, dependent_columns string, n_rows bigint"
+    schema = (
+        "table_name string, role string, key_columns string, dependent_columns string, "
+        "nearly_dependent_columns string, n_rows bigint"
+    )
     return values_table(wide.sparkSession, rows, schema)

@@ -67,6 +67,12 @@ class Database:
         return f"{quoted(self.name)}.{quoted(table)}"
 
 
+def expose(tables: Mapping[str, DataFrame]) -> None:
+    """Let SQL in this session find the tables under their plain names."""
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
+
+
 def run_sql(
     spark: SparkSession, text: str, tables: Mapping[str, DataFrame], parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:
@@ -74,6 +80,5 @@ def run_sql(
 
     Markers such as ``:buyer`` are bound to ``parameters`` as values; nothing is pasted into the text.
     """
-    for name, table in tables.items():
-        table.createOrReplaceTempView(name)
+    expose(tables)
     return spark.sql(text, args=dict(parameters or {}))

@@ -36,6 +36,10 @@ def test_a_construct_that_is_cut_off_adds_nothing(tail):
     assert divs(f"<div>kept{tail}") == [({}, "kept", 0)]
 
 
+def test_a_bare_ampersand_in_an_attribute_is_no_entity():
+    assert divs("<div href='?a=1&region=2&amp;copy=3&#38;b'>") == [({"href": "?a=1&region=2&copy=3&b"}, "", 0)]
+
+
 @pytest.mark.parametrize("piece", ["<div ", '<a href="', "<!--", "<script>", "<div>", "</p>", "<p></b>", "<"])
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
@@ -53,8 +57,8 @@ def test_elements_are_found_by_class_position_and_neighbour(table):
     advert, cell = page.find("div.ad"), page.find("td")
     parsed = table(pages, "id int, html string").withColumn("page", parse_html("html", ("div", "b", "tr", "td", "th")))
     fields = [advert.text, advert.find("b", 2).attribute("title"), advert.each("b", lambda bold: bold.text)]
-    fields += [cell.sibling(("td", "th"), nth).text for nth in (2, 3)]
-    expected = [(1, "🎲ab", "<", ["a", "b"], None, None), (2, "", None, [], "2", None), (3, *[None] * 5)]
+    fields.append(cell.each_later_sibling(("td", "th"), lambda other: other.text))
+    expected = [(1, "🎲ab", "<", ["a", "b"], None), (2, "", None, [], ["1", "2"]), (3, *[None] * 4)]
     assert_rows(parsed.select("id", *fields), expected)
     assert physical_plan(parsed.select(advert.text.alias("text")).dropna()).count("ArrowEvalPython") == 1
 

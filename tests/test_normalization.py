@@ -79,5 +79,5 @@ def test_a_discovered_design_joins_back_to_the_wide_table(spark, table, tmp_path
 
 def test_wines_buyers_and_places_are_discovered_in_the_purchases(spark, medium_dir):
     described = design_third_normal_form(spark, medium_dir).where("role = 'dimension'")
-    found = dict(described.select("key_columns", "dependent_columns").collect())
-    assert found == {"nv": "cru,mill", "nb": "nom,prenom", "lieu": "admin_region"}
+    expected = [("nv", "cru,mill", "degre"), ("nb", "nom,prenom", "buyer_type"), ("lieu", "admin_region", "")]
+    assert_rows(described.select("key_columns", "dependent_columns", "nearly_dependent_columns"), expected)

@@ -15,7 +15,7 @@ from tests.support import assert_rows
 # Made up to hold every character that a delimited file has to escape.
 AWKWARD_TEXTS = [
     *('say "hi"', '"', '""', "back\\slash\\", '\\"', "a;b,c", " padded ", " ", "\t", "#note", "été ★", "text"),
-    *("line\nfeed", "\n", "carriage\rreturn", "both\r\nends\r\n", "null", "x" * 100_000),
+    *("line\nfeed", "\n", "carriage\rreturn", "both\r\nends\r\n", "null", "nul\0byte", "\ufeffmark", "x" * 100_000),
 ]
 
 
