@@ -43,9 +43,12 @@ class VectorTable:
         """
         rows = self.rows.where(F.lit(on))
         if rows.isEmpty():
-            rows = rows.sparkSession.createDataFrame([(Vectors.sparse(self.n_features, []), 0)], ["features", "label"])
+            blank = rows.sparkSession.createDataFrame([(Vectors.sparse(self.n_features, []), 0)], ["features", "label"])
+            rows = rows.unionByName(blank, allowMissingColumns=True)
         if isinstance(classifier, LogisticRegression):
             rows = rows.coalesce(self.n_rows // MIN_ROWS_PER_GRADIENT_TASK + 1)
-        features = F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": self.n_features}})
-        classes = {"ml_attr": {"type": "nominal", "num_vals": max(self.n_classes, 2)}}
-        return classifier.fit(rows.select(features, F.col("label").cast("double").alias("label", metadata=classes)))
+        return classifier.fit(
+            rows.withColumn("label", F.col("label").cast("double"))
+            .withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": max(self.n_classes, 2)}})
+            .withMetadata("features", {"ml_attr": {"num_attrs": self.n_features}})
+        )

@@ -1,0 +1,220 @@
+"""Shallow Gini trees and random forests on sparse vectors, as an MLlib estimator.
+
+MLlib's trees store every row densely, which for text takes a thousand times the space of its words. These look at
+non-zero entries only. All trees grow together, one level per Spark job, after Panda et al., "PLANET" (2009): tasks
+count classes per node, feature and bin where the rows lie, only those counts are shuffled, and only the best split
+of each node is collected. Every tree sees all rows, and the model does not depend on their partitioning.
+"""
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol, HasProbabilityCol, HasSeed
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.learning.split_search import BIN_LIMIT, Block, Forest, cell_keys, score_splits, sum_by_key
+from tablewright.learning.tree_arrays import VOTE_UNITS
+from tablewright.operators.sizing import blocks
+
+# The model reserves every possible node, and it is sent to each task.
+MAX_NODES = 2**20
+
+# Rows are counted together in blocks of this size, and partial counts are merged as often.
+BLOCK_BYTES = 32 * 2**20
+
+# 4,096 evenly spaced quantiles of the Poisson distribution with mean 1: how often a bootstrap draws a row.
+POISSON_QUANTILES = np.searchsorted(
+    np.cumsum([1 / math.e / math.factorial(count) for count in range(10)]), (np.arange(2**12) + 0.5) / 2**12
+).astype(np.uint8)
+
+
+class _ForestParams(HasFeaturesCol, HasPredictionCol, HasProbabilityCol, DefaultParamsReadable, DefaultParamsWritable):
+    balanced = Param(
+        Params._dummy(),
+        "balanced",
+        "predict the class that is most above its share in training, rather than the likeliest one",
+        TypeConverters.toBoolean,
+    )
+
+
+class SparseForestClassifier(Estimator, _ForestParams, HasLabelCol, HasSeed):
+    """One tree is a plain decision tree. Several are bootstrapped, and try ``sqrt(n)`` random features per node."""
+
+    idCol = Param(Params._dummy(), "idCol", "column that identifies a row", TypeConverters.toString)
+    numTrees = Param(Params._dummy(), "numTrees", "number of trees", TypeConverters.toInt)
+    maxDepth = Param(Params._dummy(), "maxDepth", "most splits between root and leaf", TypeConverters.toInt)
+
+    def __init__(self, **params):
+        super().__init__()
+        self._setDefault(idCol="id", numTrees=1, maxDepth=5, balanced=False, seed=0)._set(**params)
+
+    def _fit(self, dataset: DataFrame) -> "SparseForestModel":
+        n_trees, max_depth = self.getOrDefault(self.numTrees), self.getOrDefault(self.maxDepth)
+        shape = (n_trees, 2 ** (max_depth + 1))
+        if math.prod(shape) > MAX_NODES:
+            raise ValueError(f"{n_trees} trees of depth {max_depth} may have more than {MAX_NODES} nodes.")
+        rows = dataset.select(
+            F.xxhash64(self.getOrDefault(self.idCol), F.lit(self.getSeed())).alias("draw"),
+            F.col(self.getLabelCol()).cast("int").alias("label"),
+            *_vector_parts(self.getFeaturesCol()),
+        )
+        last_class, size = rows.agg(F.max("label"), F.max("size")).first()
+        n_classes, n_features = max(last_class or 0, 1) + 1, size or 1
+
+        forest = Forest(np.full(shape, -1, np.int32), np.zeros(shape, np.int32), np.zeros((*shape, n_classes), np.int64))
+        forest.counts[:, 1] = _count_roots(rows, n_trees, n_classes)
+        nodes = np.arange(n_trees) * shape[1] + 1
+        for depth in range(max_depth):
+            nodes = nodes[np.count_nonzero(forest.counts.reshape(-1, n_classes)[nodes], axis=1) > 1]
+            if len(nodes):
+                nodes = _Level(forest, nodes, n_features, seed=(abs(self.getSeed()), depth)).split(rows)
+        return self._copyValues(SparseForestModel(arrays=[array.tolist() for array in forest]))
+
+
+class SparseForestModel(Model, _ForestParams):
+    """Adds the mean class shares of the leaves that a row reaches, and the predicted class."""
+
+    arrays = Param(Params._dummy(), "arrays", "split features, thresholds and class counts, by tree")
+
+    def __init__(self, **params):
+        super().__init__()
+        self._set(**params)
+
+    def first_trees(self, n_trees: int) -> "SparseForestModel":
+        """The smaller forest that the first trees form."""
+        return self.copy({self.arrays: [array[:n_trees] for array in self.getOrDefault(self.arrays)]})
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        forest = Forest(*map(np.array, self.getOrDefault(self.arrays)))
+        counts = forest.counts.reshape(-1, forest.counts.shape[2])
+        votes = np.rint(VOTE_UNITS * counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)).astype(np.int64)
+
+        @F.arrow_udf("array<double>")
+        def class_shares(indices: pa.Array, values: pa.Array) -> pa.Array:
+            block = _block(indices, values, np.zeros(len(indices), np.int32))
+            total = sum(votes.take(leaves, axis=0).sum(axis=0) for _, leaves in block.route(forest))
+            return _list_array(total / np.maximum(total.sum(axis=1, keepdims=True), 1))
+
+        shares = F.col(self.getProbabilityCol())
+        usual = forest.counts[:, 1].sum(axis=0) + 1.0 if self.getOrDefault(self.balanced) else np.ones(counts.shape[1])
+        scores = F.zip_with(shares, F.lit(usual.tolist()), lambda share, divisor: share / divisor)
+        winner = (F.array_position(scores, F.array_max(scores)) - 1).cast("double")
+        scored = dataset.withColumn(self.getProbabilityCol(), class_shares(*_vector_parts(self.getFeaturesCol())[1:]))
+        return scored.withColumns({self.getPredictionCol(): winner, self.getProbabilityCol(): array_to_vector(shares)})
+
+
+@dataclass(frozen=True)
+class _Level:
+    """The open ``nodes`` of one level, in rising order. Trials are numbered node by node."""
+
+    forest: Forest
+    nodes: np.ndarray
+    n_features: int
+    seed: tuple[int, int]
+
+    def split(self, rows: DataFrame) -> np.ndarray:
+        """Find each node's best split with one job, write it into the forest and return the new nodes."""
+        features, reducers = self._features(), rows.sparkSession.sparkContext.defaultParallelism
+        best = (
+            rows.mapInArrow(lambda batches: self._count(batches, reducers), "reducer int, keys binary, weights binary")
+            .repartition("reducer")
+            .mapInArrow(self._score, "trial bigint, threshold bigint, gain double, left array<bigint>")
+            .groupBy(F.expr(f"trial DIV {features.shape[1]}"))
+            .agg(F.max_by(F.struct("trial", "threshold", "left"), F.struct("gain", -F.col("trial"))).alias("best"))
+            .select("best.*")
+            .toArrow()
+        )
+        trials, counts = best["trial"].to_numpy(), self._counts()
+        nodes = self.nodes[trials // features.shape[1]]
+        children = nodes + nodes % self.forest.feature.shape[1]
+        self.forest.feature.flat[nodes] = features.flat[trials]
+        self.forest.threshold.flat[nodes] = best["threshold"].to_numpy()
+        counts[children] = np.reshape(best["left"].to_pylist(), (-1, counts.shape[1]))
+        counts[children + 1] = counts[nodes] - counts[children]
+        return np.union1d(children, children + 1)
+
+    def _count(self, batches: Iterator[pa.RecordBatch], reducers: int) -> Iterator[pa.RecordBatch]:
+        """The weight in each cell, per block of rows. Each reducer gets an equal range of the trials."""
+        features, (n_trees, width, n_classes) = self._features(), self.forest.counts.shape
+        for table in blocks(batches, BLOCK_BYTES):
+            block, cells = _block(table["indices"], table["values"], table["label"].to_numpy()), []
+            for trees, node_of in block.route(self.forest):
+                first, stop = np.searchsorted(self.nodes, [trees[0] * width, (trees[-1] + 1) * width])
+                nodes = np.repeat(self.nodes[first:stop], features.shape[1])
+                asked, entry, pair = block.entries(node_of, nodes // width - trees[0], nodes, features[first:stop].ravel())
+                keys = cell_keys(first * features.shape[1] + asked, block.bin[entry], block.labels[block.row[entry]], n_classes)
+                cells.append(sum_by_key(keys, _row_weights(table["draw"].to_numpy(), trees, n_trees).take(pair)))
+            keys, weights = map(np.concatenate, zip(*cells))
+            keys, weights = keys[weights > 0], weights[weights > 0]
+            first_trials = np.arange(1, reducers) * features.size // reducers
+            cuts = np.searchsorted(keys, cell_keys(first_trials, -BIN_LIMIT, 0, n_classes))
+            packed = [[part.tobytes() for part in np.split(array, cuts)] for array in (keys, weights)]
+            yield pa.record_batch([pa.array(range(reducers), pa.int32()), *packed], ["reducer", "keys", "weights"])
+
+    def _score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = weights = np.zeros(0, np.int64)
+        for table in blocks(batches, BLOCK_BYTES):
+            more = (np.frombuffer(b"".join(table[name].to_pylist()), np.int64) for name in ("keys", "weights"))
+            keys, weights = sum_by_key(*map(np.concatenate, zip((keys, weights), more)))
+        best = score_splits(keys, weights, self._counts()[self.nodes], self._features().shape[1])
+        yield pa.record_batch(best | {"left": _list_array(best["left"])})
+
+    def _features(self) -> np.ndarray:
+        """The features that each node tries. Every task draws the same ones, so they need not be sent."""
+        if len(self.forest.feature) == 1:
+            return np.tile(np.arange(self.n_features, dtype=np.int32), (len(self.nodes), 1))
+        shape = (len(self.nodes), math.ceil(math.sqrt(self.n_features)))
+        return np.random.default_rng(self.seed).integers(self.n_features, size=shape, dtype=np.int32)
+
+    def _counts(self) -> np.ndarray:
+        return self.forest.counts.reshape(-1, self.forest.counts.shape[2])
+
+
+def _count_roots(rows: DataFrame, n_trees: int, n_classes: int) -> np.ndarray:
+    """The weight of each class in each tree's sample of the rows."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((n_trees, n_classes))
+        for batch in batches:
+            draws, labels = batch["draw"].to_numpy(), batch["label"].to_numpy()
+            for trees in np.array_split(np.arange(n_trees), n_trees // 16 + 1):
+                totals[trees] += [np.bincount(labels, tree, n_classes) for tree in _row_weights(draws, trees, n_trees)]
+        yield pa.record_batch({"cell": np.arange(totals.size), "weight": totals.ravel().astype(np.int64)})
+
+    partial_totals = rows.select("draw", "label").mapInArrow(count, "cell bigint, weight bigint")
+    totals = partial_totals.groupBy("cell").agg(F.sum("weight").alias("weight")).toArrow().sort_by("cell")
+    return np.resize(totals["weight"].to_numpy(), (n_trees, n_classes))
+
+
+def _row_weights(draws: np.ndarray, trees: np.ndarray, n_trees: int) -> np.ndarray:
+    """How often each tree samples each row, as ``[tree, row]``: Poisson counts that are the same in every pass."""
+    if n_trees == 1:
+        return np.ones((1, len(draws)), np.uint8)
+    multipliers = np.power(np.uint64(0x9E3779B97F4A7C15), trees.astype(np.uint64) + 1)
+    return POISSON_QUANTILES.take((multipliers[:, None] * draws.view(np.uint64) >> 52).view(np.int64))
+
+
+def _vector_parts(features: str) -> list[Column]:
+    """``size``, ``indices`` and ``values`` of a sparse or dense vector column."""
+    vector = F.unwrap_udt(features)
+    return [
+        F.coalesce(vector["size"], F.size(vector["values"])).alias("size"),
+        F.coalesce(vector["indices"], F.transform(vector["values"], lambda _, at: at)).alias("indices"),
+        vector["values"].alias("values"),
+    ]
+
+
+def _block(indices: pa.Array, values: pa.Array, labels: np.ndarray) -> Block:
+    return Block(indices.value_lengths().to_numpy(), indices.flatten().to_numpy(), values.flatten().to_numpy(), labels)
+
+
+def _list_array(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())

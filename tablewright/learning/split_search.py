@@ -1,0 +1,117 @@
+"""The part of the sparse forest that runs inside tasks: routing rows, counting classes and scoring splits."""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+
+# Values are compared by their sign, exponent and first five binary digits, so to within 3%. Such bins need no pass
+# over the data, and their numbers lie within +-BIN_LIMIT.
+DROPPED_BITS = 18
+BIN_LIMIT = 2**14
+
+# Arrays are processed in pieces of about this many items, which fit a processor's cache.
+PIECE = 2**17
+
+
+class Forest(NamedTuple):
+    """Trees as arrays of ``[tree, place]``. The root has place 1, and the children of ``p`` are ``2p`` and ``2p + 1``.
+
+    Rows whose ``feature`` lies in a bin above ``threshold`` go to the second child. A leaf has feature -1.
+    ``counts`` has a third axis for the classes. A node is named by its index in the flattened arrays.
+    """
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    counts: np.ndarray
+
+
+class Block:
+    """Some sparse rows. Their non-zero entries are sorted by feature, then bin, then the row's label."""
+
+    def __init__(self, lengths: np.ndarray, features: np.ndarray, values: np.ndarray, labels: np.ndarray):
+        rows = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+        magnitudes = np.abs(np.nan_to_num(values)).astype(np.float32).view(np.int32) >> DROPPED_BITS
+        bins = np.sign(np.nan_to_num(values)).astype(np.int32) * (magnitudes + 1)
+        order = np.lexsort((labels[rows], bins, features))
+        order = order[bins[order] != 0]
+        self.n_rows, self.labels = len(lengths), labels
+        self.row, self.feature, self.bin = rows[order], features[order], bins[order]
+
+    def route(self, forest: Forest) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For a few trees at a time: their numbers, and the node at which each row ends, as ``[tree, row]``.
+
+        All rows first move as if the split feature were zero. Only those that have a value are then corrected.
+        """
+        n_trees, width = forest.feature.shape
+        feature, threshold, every_node = forest.feature.ravel(), forest.threshold.ravel(), np.arange(n_trees * width)
+        first_child = every_node + every_node % width
+        after_zero = np.where(feature >= 0, first_child + (threshold < 0), every_node).astype(np.int32)
+        for trees in np.array_split(np.arange(n_trees), min(n_trees, n_trees * self.n_rows // PIECE + 1)):
+            nodes = trees * width + 1
+            node_of = np.repeat(nodes.astype(np.int32), self.n_rows)
+            while len(nodes := nodes[feature[nodes] >= 0]):
+                asked, entry, pair = self.entries(node_of, nodes // width - trees[0], nodes, feature[nodes])
+                node_of = after_zero.take(node_of)
+                node_of[pair] = first_child[nodes][asked] + (self.bin[entry] > threshold[nodes][asked])
+                nodes = np.concatenate([first_child[nodes], first_child[nodes] + 1])
+            yield trees, node_of.reshape(len(trees), self.n_rows)
+
+    def entries(
+        self, node_of: np.ndarray, trees: np.ndarray, nodes: np.ndarray, features: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """The entries of ``features[i]`` whose rows lie in ``nodes[i]``: ``i``, the entry and its place in ``node_of``."""
+        firsts = np.searchsorted(self.feature, features)
+        lengths = np.searchsorted(self.feature, features, side="right") - firsts
+        found = []
+        for part in np.split(np.arange(len(nodes)), np.flatnonzero(np.diff(np.cumsum(lengths) // PIECE)) + 1):
+            sizes = lengths[part]
+            ends = np.cumsum(sizes)
+            entry = np.repeat(firsts[part] - (ends - sizes), sizes) + np.arange(sizes.sum())
+            pair = np.repeat(trees[part] * self.n_rows, sizes) + self.row.take(entry)
+            kept = np.flatnonzero(node_of.take(pair) == np.repeat(nodes[part].astype(np.int32), sizes))
+            asked = np.repeat(part, np.diff(np.searchsorted(kept, ends), prepend=0))
+            found.append((asked, entry.take(kept), pair.take(kept)))
+        return tuple(map(np.concatenate, zip(*found)))
+
+
+def cell_keys(trials: np.ndarray, bins: np.ndarray, labels: np.ndarray, n_classes: int) -> np.ndarray:
+    """One sortable number per trial, bin and class. A trial is one feature that is tried at one node."""
+    return (trials * 2 * BIN_LIMIT + BIN_LIMIT + bins) * n_classes + labels
+
+
+def sum_by_key(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the total weight of each. It is fastest on keys that come in sorted runs."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys.take(order)
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[starts], np.add.reduceat(weights.take(order), starts, dtype=np.int64)
+
+
+def score_splits(keys: np.ndarray, weights: np.ndarray, totals: np.ndarray, trials_per_node: int) -> dict[str, np.ndarray]:
+    """For each node with cells, the split that lowers Gini impurity most; none if no split does.
+
+    ``totals`` holds the class counts of each open node. Rows without a cell are zeros, which lie between the
+    negative and the positive bins.
+    """
+    n_classes = totals.shape[1]
+    cells, cell_of_key = np.unique(keys // n_classes, return_inverse=True)
+    counts = np.zeros((len(cells), n_classes), np.int64)
+    counts[cell_of_key, keys % n_classes] = weights
+    trial, bins = cells // (2 * BIN_LIMIT), cells % (2 * BIN_LIMIT) - BIN_LIMIT
+    node = trial // trials_per_node
+
+    running = np.vstack([np.zeros(n_classes, np.int64), np.cumsum(counts, axis=0)])
+    up_to_here = running[1:] - running[np.searchsorted(trial, trial)]
+    from_here = running[np.searchsorted(trial, trial, side="right")] - running[:-1]
+    left = np.where(bins[:, None] < 0, up_to_here, totals[node] - from_here)
+    gain = (_purity(left) + _purity(totals[node] - left)) / _purity(totals)[node] - 1
+
+    order = np.lexsort((-gain, node))
+    best = order[np.flatnonzero(np.diff(node[order], prepend=-1))]
+    best = best[gain[best] > 1e-12]
+    return {"trial": trial[best], "threshold": bins[best] - (bins[best] > 0), "gain": gain[best], "left": left[best]}
+
+
+def _purity(counts: np.ndarray) -> np.ndarray:
+    return np.square(counts, dtype=float).sum(axis=1) / np.maximum(counts.sum(axis=1), 1)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import quoted
 from tablewright.operators.column_sets import Candidates, Claim, members
-from tablewright.operators.sizing import spread
+from tablewright.operators.sizing import blocks, spread
 from tablewright.sources.tables import values_table
 
 Columns = tuple[str, ...]
@@ -205,24 +205,13 @@ def _is_constant(column: str) -> str:
 def _agreements_within_blocks(start: Candidates, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Search one task's rows block by block. What one block has ruled out is not tried on the next."""
     candidates = deepcopy(start)
-    for block in _blocks(batches):
-        codes = np.stack([_value_codes(column.combine_chunks()) for column in block.columns])
+    for block in blocks(batches, BLOCK_BYTES):
+        codes = np.stack([_value_codes(column) for column in block.columns])
         for n_rows in sorted({min(size, len(block)) for size in (*WARM_UP_ROWS, len(block))}):
             candidates.settle(partial(_agreements_of_neighbours, codes[:, :n_rows]))
     yield pa.record_batch({"agreement": pa.array(candidates.agreements, pa.int64())})
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    pending: list[pa.RecordBatch] = []
-    for batch in batches:
-        pending.append(batch)
-        if sum(part.nbytes for part in pending) >= BLOCK_BYTES:
-            yield pa.Table.from_batches(pending)
-            pending = []
-    if pending:
-        yield pa.Table.from_batches(pending)
-
-
 def _value_codes(values: pa.Array) -> np.ndarray:
     """Equal numbers for values that Spark holds equal, 0 for null. Ranking merges the two zeros and all NaNs."""
     encoded = values.dictionary_encode()

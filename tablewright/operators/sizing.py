@@ -1,7 +1,9 @@
 """Decisions that depend on how much data a table is computed from."""
 
 import math
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +51,19 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(wanted) if 2 * busy <= wanted else df
 
 
+def blocks(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Inside a task, join its Arrow batches into ones that just reach ``min_bytes``; the last may be smaller."""
+    pending, size = [], 0
+    for batch in batches:
+        pending.append(batch)
+        size += batch.nbytes
+        if size >= min_bytes:
+            yield pa.concat_batches(pending)
+            pending, size = [], 0
+    if pending:
+        yield pa.concat_batches(pending)
+
+
 def _splits_with_rows(spark: SparkSession, parquet_files: list[str]) -> int:
     """No column is selected, so only the files' footers are read."""
     return spark.read.parquet(*parquet_files).select(F.spark_partition_id()).distinct().count()

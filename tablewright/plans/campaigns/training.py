@@ -9,8 +9,8 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tablewright.learning.evaluation import Evaluation
 from tablewright.learning.features import FeatureEncoder, FeatureEncoderModel, FeatureLister
 from tablewright.learning.fitting import VectorTable
+from tablewright.learning.sparse_forest import SparseForestClassifier, SparseForestModel
 from tablewright.learning.splits import held_out
 from tablewright.operators.sizing import spread
 from tablewright.plans.campaigns.cleaning import ID
@@ -52,26 +53,45 @@ def logistic_regression(reg_param: float = DEFAULT_PENALTY) -> Estimator:
 
 def decision_tree() -> Estimator:
     """One tree with Gini splits."""
-    return DecisionTreeClassifier(maxDepth=TREE_DEPTH, seed=SEED)
+    return SparseForestClassifier(idCol=ID, numTrees=1, maxDepth=TREE_DEPTH)
 
 
 def random_forest(n_trees: int) -> Estimator:
-    """A forest of bootstrapped trees with Gini splits."""
-    return RandomForestClassifier(numTrees=n_trees, maxDepth=TREE_DEPTH, seed=SEED, cacheNodeIds=True)
+    """A forest of bootstrapped trees with Gini splits.
+
+    Most words say nothing, so the mean of many shallow trees stays close to the overall share of funded campaigns
+    and seldom reaches a half. A campaign is therefore predicted as funded when it lies above that share.
+    """
+    return SparseForestClassifier(idCol=ID, numTrees=n_trees, maxDepth=TREE_DEPTH, balanced=True, seed=SEED)
 
 
 @dataclass(frozen=True)
 class Family:
-    """A kind of classifier and the ``settings`` to try, each one the keyword arguments of ``build``."""
+    """A kind of classifier and the ``settings`` to try, each one the keyword arguments of ``build``.
+
+    With ``shrink``, only the last setting is fitted and the other models are cut out of that one.
+    """
 
     build: Callable[..., Estimator]
     settings: Sequence[Mapping[str, float]]
+    shrink: Callable[..., Model] | None = None
+
+    def fit_all(self, vectors: VectorTable, on: Column) -> list[Model]:
+        """One model per setting, fitted on the rows where ``on`` is true."""
+
+        def fit(setting: Mapping[str, float]) -> Model:
+            return vectors.fit(self.build(**setting), on)
+
+        if self.shrink is None:
+            return map_concurrently(vectors.rows.sparkSession, fit, self.settings)
+        largest = fit(self.settings[-1])
+        return [self.shrink(largest, **setting) for setting in self.settings]
 
 
 FAMILIES = {
     "logistic": Family(logistic_regression, [{"reg_param": penalty} for penalty in (1e-7, 1e-5, 1e-3, 1e-1)]),
     "tree": Family(decision_tree, [{}]),
-    "forest": Family(random_forest, [{"n_trees": n_trees} for n_trees in (10, 100, 1000)]),
+    "forest": Family(random_forest, [{"n_trees": size} for size in (10, 100, 1000)], SparseForestModel.first_trees),
 }
 
 
@@ -112,12 +132,11 @@ def run_trials(training: DataFrame, family: Family) -> list[Trial]:
         encoder = widest.with_min_df(min_df)
         vectors, vocabulary_size = _vectorize(training, encoder, n_fit), encoder.vocabulary_size()
 
-        def try_setting(setting: Mapping[str, float]) -> Trial:
-            model = vectors.fit(family.build(**setting), on=~validates)
-            validation = Evaluation.of(model.transform(vectors.rows.where(validates)), "label")
-            return Trial(min_df, setting, n_fit, vocabulary_size, validation)
+        def validate(model: Model) -> Evaluation:
+            return Evaluation.of(model.transform(vectors.rows.where(validates)), "label")
 
-        return map_concurrently(spark, try_setting, family.settings)
+        scores = map_concurrently(spark, validate, family.fit_all(vectors, on=~validates))
+        return [Trial(min_df, setting, n_fit, vocabulary_size, score) for setting, score in zip(family.settings, scores)]
 
     return list(chain.from_iterable(map_concurrently(spark, try_cut_off, MIN_DFS)))
 

@@ -1,0 +1,76 @@
+"""Gini trees on sparse vectors, against an exhaustive tree."""
+
+from fractions import Fraction
+
+import numpy as np
+import pytest
+from pyspark.ml.linalg import Vectors
+
+from tablewright.learning.evaluation import Evaluation
+from tablewright.learning.sparse_forest import SparseForestClassifier, SparseForestModel
+
+
+def exhaustive_shares(x, y, depth):
+    """Each row's class shares in a tree that tries every feature and cut."""
+
+    def purity(labels):
+        return Fraction(int(np.sum(np.bincount(labels) ** 2)), len(labels))
+
+    sides = [column > cut for column in x.T for cut in np.unique(column)[:-1]] if depth else []
+    best = max(sides, key=lambda side: purity(y[side]) + purity(y[~side]), default=None)
+    shares = np.tile(np.bincount(y, minlength=3) / len(y), (len(y), 1))
+    if best is not None and purity(y[best]) + purity(y[~best]) > purity(y):
+        for side in (best, ~best):
+            shares[side] = exhaustive_shares(x[side], y[side], depth - 1)
+    return shares
+
+
+@pytest.fixture(scope="module")
+def examples(spark):
+    """Mostly zeros, with negative values, an all-zero row, three classes and a mix of sparse and dense vectors."""
+    rng = np.random.default_rng(1)
+    x = rng.choice([-2, -0.5, 0, 0, 0, 0, 1, 3.5, 1e6], size=(900, 12))
+    x[0] = 0
+    y = np.where(rng.random(900) < 0.15, rng.integers(3, size=900), (x[:, 0] < 0) * 1 + (x[:, 5] > 1))
+    sparse = [Vectors.sparse(12, np.flatnonzero(row), row[row != 0]) for row in x]
+    records = [(n, Vectors.dense(x[n]) if n % 2 else sparse[n], int(y[n])) for n in range(900)]
+    return x, y, spark.createDataFrame(records, ["id", "features", "label"])
+
+
+def test_one_tree_equals_the_exhaustive_tree(examples):
+    x, y, rows = examples
+    scored = SparseForestClassifier(maxDepth=4).fit(rows).transform(rows).orderBy("id").collect()
+    expected = exhaustive_shares(x, y, depth=4)
+    assert np.array([row.probability for row in scored]) == pytest.approx(expected, abs=1e-4)
+    assert [row.prediction for row in scored] == expected.argmax(axis=1).tolist()
+
+
+def test_a_forest_is_bootstrapped_repeatable_and_can_be_saved(examples, tmp_path):
+    *_, rows = examples
+    training, held_back = rows.where("id < 700"), rows.where("id >= 700")
+    classifier = SparseForestClassifier(numTrees=200, seed=3)
+    model = classifier.fit(training)
+    assert classifier.fit(training.repartition(3)).getOrDefault("arrays") == model.getOrDefault("arrays")
+
+    features, _, counts = map(np.array, model.getOrDefault("arrays"))
+    sample_sizes = counts[:, 1].sum(axis=1)
+    assert (sample_sizes.mean(), sample_sizes.std()) == pytest.approx((700, 700**0.5), abs=6)
+    assert len(set(features[:, 1])) > 5
+
+    model.first_trees(50).save(str(tmp_path / "forest"))
+    loaded = SparseForestModel.load(str(tmp_path / "forest"))
+    assert loaded.transform(held_back).collect() == model.first_trees(50).transform(held_back).collect()
+    assert Evaluation.of(loaded.transform(held_back), "label").accuracy > 0.8
+
+
+@pytest.mark.parametrize(("balanced", "expected"), [(False, [0, 0]), (True, [0, 1])])
+def test_balanced_models_predict_a_class_that_is_above_its_usual_share(spark, balanced, expected):
+    records = [(n, Vectors.dense([n % 2]), int(n % 2 and n < 30)) for n in range(100)]
+    rows = spark.createDataFrame(records, ["id", "features", "label"])
+    scored = SparseForestClassifier(balanced=balanced).fit(rows).transform(rows.where("id < 2"))
+    assert [row.prediction for row in scored.collect()] == expected
+
+
+def test_a_model_too_large_to_send_to_tasks_is_refused(examples):
+    with pytest.raises(ValueError, match="nodes"):
+        SparseForestClassifier(numTrees=1_000, maxDepth=20).fit(examples[2])
