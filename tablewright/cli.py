@@ -1,10 +1,10 @@
 """The command line: ``python -m tablewright JOB --input ... --output ...``."""
 
-import argparse
 import importlib
 import inspect
 import logging
 import pkgutil
+from argparse import ArgumentParser, Namespace, RawTextHelpFormatter
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -24,8 +24,6 @@ from tablewright.sources.files import finished_folders, write_parquet
 from tablewright.streaming import jobs as streaming_jobs
 from tablewright.streaming.feed import FORMAT_OPTIONS, Feed
 
-Arguments = argparse.Namespace
-
 STREAMING_JOBS = {
     "stream_word_count": streaming_jobs.maintain_word_counts,
     "stream_latest_quotes": streaming_jobs.maintain_quotes,
@@ -52,13 +50,13 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return found
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser() -> ArgumentParser:
     """One subcommand per job."""
-    parser = argparse.ArgumentParser(prog="tablewright", description="Spark jobs for messy tables.")
+    parser = ArgumentParser(prog="tablewright", description="Spark jobs for messy tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
 
-    def add_job(name: str, run: Callable, summary: str, reads: str, writes: str) -> argparse.ArgumentParser:
-        job = commands.add_parser(name, help=summary, description=summary, formatter_class=argparse.RawTextHelpFormatter)
+    def add_job(name: str, run: Callable, summary: str, reads: str, writes: str) -> ArgumentParser:
+        job = commands.add_parser(name, help=summary, description=summary, formatter_class=RawTextHelpFormatter)
         job.add_argument("--input", required=True, help=reads)
         job.add_argument("--output", required=True, help=writes)
         job.set_defaults(run=run)
@@ -111,49 +109,49 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].split(". ")[0].rstrip(".") + "."
 
 
-def _report(spark: SparkSession, args: Arguments) -> None:
+def _report(spark: SparkSession, args: Namespace) -> None:
     write_parquet(reports()[args.name](spark, args.input), args.output)
 
 
-def _word_count(spark: SparkSession, args: Arguments) -> None:
+def _word_count(spark: SparkSession, args: Namespace) -> None:
     run_word_count(spark, args.input, args.output)
 
 
-def _prepare(spark: SparkSession, args: Arguments) -> None:
+def _prepare(spark: SparkSession, args: Namespace) -> None:
     campaign_cleaning.run_preparation(spark, args.input, args.output)
 
 
-def _train(spark: SparkSession, args: Arguments) -> None:
+def _train(spark: SparkSession, args: Namespace) -> None:
     predictions = campaign_training.run_training(spark, args.input, args.output, args.family)
     if args.predictions:
         write_parquet(predictions, args.predictions)
 
 
-def _score(spark: SparkSession, args: Arguments) -> None:
+def _score(spark: SparkSession, args: Namespace) -> None:
     campaign_training.run_scoring(spark.read.parquet(args.input), args.model, args.output)
 
 
-def _submit(spark: SparkSession, args: Arguments) -> None:
+def _submit(spark: SparkSession, args: Namespace) -> None:
     run_submission(spark, args.input, args.scoring, args.output)
 
 
-def _quotes(spark: SparkSession, args: Arguments) -> None:
+def _quotes(spark: SparkSession, args: Namespace) -> None:
     write_parquet(latest_quotes(spark.read.parquet(args.input), args.companies), args.output)
 
 
-def _normalize(design: Design, spark: SparkSession, args: Arguments) -> None:
+def _normalize(design: Design, spark: SparkSession, args: Namespace) -> None:
     wine_design.normalize(spark.read.parquet(args.input), design, Database(spark, args.database, args.output))
 
 
-def _design(spark: SparkSession, args: Arguments) -> None:
+def _design(spark: SparkSession, args: Namespace) -> None:
     database = Database(spark, args.database, args.output)
     wine_design.design_and_store(spark.read.parquet(args.input), args.database, database).show(truncate=False)
 
 
-def _sql(spark: SparkSession, args: Arguments) -> None:
+def _sql(spark: SparkSession, args: Namespace) -> None:
     tables = {name: spark.read.parquet(f"{args.input}/{name}") for name in finished_folders(spark, args.input)}
     write_parquet(run_sql(spark, args.text, tables, dict(args.param)), args.output)
 
 
-def _stream(maintain: Callable[[SparkSession, Feed], DataFrame], spark: SparkSession, args: Arguments) -> None:
+def _stream(maintain: Callable[[SparkSession, Feed], DataFrame], spark: SparkSession, args: Namespace) -> None:
     maintain(spark, Feed(args.input, args.output, args.files_per_batch, args.format, args.poll_seconds))

@@ -60,9 +60,9 @@ def equal_width_bin(value: Column, low: float | None, high: float | None, bins:
     return F.when(value >= high, bins - 1).otherwise(((value - float(low)) * bins / (high - low)).cast("int"))
 
 
-def sum_of_squares(*columns: str) -> Column:
-    """The squared length of the vector that the columns form; null if any of them is."""
-    return reduce(add, (F.col(name).cast("double") * F.col(name) for name in columns))
+def sum_of_squares(*values: Column) -> Column:
+    """The squared length of the vector that the values form; null if any of them is."""
+    return reduce(add, (value.cast("double") * value for value in values))
 
 
 def utc_days_between(start: Column, end: Column) -> Column:

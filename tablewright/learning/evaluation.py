@@ -1,5 +1,6 @@
 """Scoring predictions. Everything follows from one count per true and predicted class."""
 
+import math
 from collections import Counter
 from dataclasses import dataclass
 
@@ -39,13 +40,14 @@ class Evaluation:
         for (actual, predicted), n in self.counts.items():
             support[actual] += n
             predictions[predicted] += n
-        weighted = (n * 2 * self.counts[label, label] / (n + predictions[label]) for label, n in sorted(support.items()))
-        return sum(weighted) / max(self.n_rows, 1)
+        f1 = {label: 2 * self.counts[label, label] / (n + predictions[label]) for label, n in support.items()}
+        return math.fsum(support[label] * score for label, score in f1.items()) / max(self.n_rows, 1)
 
     def __str__(self) -> str:
         """The confusion matrix with its zero cells: a line per true class and a column per predicted one."""
         classes = sorted({label for cell in self.counts for label in cell}, key=lambda label: (label is None, label))
-        lines = [["true/pred", *classes], *([row, *(self.counts[row, column] for column in classes)] for row in classes)]
+        lines = [["true/pred", *classes]]
+        lines += [[actual, *(self.counts[actual, predicted] for predicted in classes)] for actual in classes]
         return "\n".join(" ".join(f"{cell!s:>9}" for cell in line) for line in lines)
 
 

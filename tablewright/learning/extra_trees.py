@@ -169,7 +169,8 @@ def _count_leaves(trees: Trees, rows: DataFrame, patches: int) -> Trees:
 
     counts = rows.drop("id").mapInArrow(reach_leaves, "leaf int, label int").groupBy("leaf", "label").count().toArrow()
     arrays.unpersist()
-    outcome, votes = leaf_votes(len(trees.left), trees.votes.shape[1], *(column.to_numpy() for column in counts.columns))
+    leaves, labels, n_rows = (column.to_numpy() for column in counts.columns)
+    outcome, votes = leaf_votes(len(trees.left), trees.votes.shape[1], leaves, labels, n_rows)
     return trees._replace(outcome=outcome, votes=votes)
 
 

@@ -72,7 +72,7 @@ class FeatureLister(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         text, numbers, categories = map(self.getOrDefault, (self.textCol, self.numberCols, self.categoryCols))
 
         def entry(feature: Column, block: int, amount: Column) -> Column:
-            return F.struct(feature.alias("feature"), F.lit(block).alias("block"), amount.cast("double").alias("amount"))
+            return F.struct(feature, F.lit(block), amount).cast("struct<feature: string, block: int, amount: double>")
 
         terms = F.transform(_terms(text), lambda item: entry(F.concat(F.lit(TERM_PREFIX), item["term"]), 0, item["tf"]))
         fields = [(F.lit(name), F.col(name)) for name in numbers]
@@ -195,5 +195,6 @@ def _inverse_document_frequency(n_documents: int) -> Column:
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """An MLlib vector, built inside the JVM. Spark has no function for sparse ones, but reads them from JSON."""
-    stored = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
-    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(stored)), StructType().add("vector", VectorUDT()))["vector"]

@@ -20,7 +20,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.learning.split_search import BIN_LIMIT, Block, Forest, cell_keys, score_splits, sum_by_key
+from tablewright.learning.split_search import BIN_LIMIT, Block, Forest, best_splits, cell_keys, sum_by_key
 from tablewright.learning.tree_arrays import VOTE_UNITS
 from tablewright.operators.sizing import blocks
 
@@ -69,13 +69,14 @@ class SparseForestClassifier(Estimator, _ForestParams, HasLabelCol, HasSeed):
         last_class, size = rows.agg(F.max("label"), F.max("size")).first()
         n_classes, n_features = max(last_class or 0, 1) + 1, size or 1
 
-        forest = Forest(np.full(shape, -1, np.int32), np.zeros(shape, np.int32), np.zeros((*shape, n_classes), np.int64))
-        forest.counts[:, 1] = _count_roots(rows, n_trees, n_classes)
-        nodes = np.arange(n_trees) * shape[1] + 1
+        forest = Forest(np.full(shape, -1), np.zeros(shape, int), np.zeros((*shape, n_classes), int))
+        nodes, counts = forest.roots(np.arange(n_trees)), forest.counts_by_node()
+        counts[nodes] = _count_roots(rows, n_trees, n_classes)
         for depth in range(max_depth):
-            nodes = nodes[np.count_nonzero(forest.counts.reshape(-1, n_classes)[nodes], axis=1) > 1]
-            if len(nodes):
-                nodes = _Level(forest, nodes, n_features, seed=(abs(self.getSeed()), depth)).split(rows)
+            impure = nodes[np.count_nonzero(counts[nodes], axis=1) > 1]
+            if not len(impure):
+                break
+            nodes = _Level(forest, impure, n_features, seed=(abs(self.getSeed()), depth)).split(rows)
         return self._copyValues(SparseForestModel(arrays=[array.tolist() for array in forest]))
 
 
@@ -94,7 +95,7 @@ class SparseForestModel(Model, _ForestParams):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         forest = Forest(*map(np.array, self.getOrDefault(self.arrays)))
-        counts = forest.counts.reshape(-1, forest.counts.shape[2])
+        counts = forest.counts_by_node()
         votes = np.rint(VOTE_UNITS * counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)).astype(np.int64)
 
         @F.arrow_udf("array<double>")
@@ -132,9 +133,9 @@ class _Level:
             .select("best.*")
             .toArrow()
         )
-        trials, counts = best["trial"].to_numpy(), self._counts()
+        trials, counts = best["trial"].to_numpy(), self.forest.counts_by_node()
         nodes = self.nodes[trials // features.shape[1]]
-        children = nodes + nodes % self.forest.feature.shape[1]
+        children = self.forest.first_child(nodes)
         self.forest.feature.flat[nodes] = features.flat[trials]
         self.forest.threshold.flat[nodes] = best["threshold"].to_numpy()
         counts[children] = np.reshape(best["left"].to_pylist(), (-1, counts.shape[1]))
@@ -142,41 +143,44 @@ class _Level:
         return np.union1d(children, children + 1)
 
     def _count(self, batches: Iterator[pa.RecordBatch], reducers: int) -> Iterator[pa.RecordBatch]:
-        """The weight in each cell, per block of rows. Each reducer gets an equal range of the trials."""
-        features, (n_trees, width, n_classes) = self._features(), self.forest.counts.shape
-        for table in blocks(batches, BLOCK_BYTES):
-            block, cells = _block(table["indices"], table["values"], table["label"].to_numpy()), []
-            for trees, node_of in block.route(self.forest):
-                first, stop = np.searchsorted(self.nodes, [trees[0] * width, (trees[-1] + 1) * width])
-                nodes = np.repeat(self.nodes[first:stop], features.shape[1])
-                asked, entry, pair = block.entries(node_of, nodes // width - trees[0], nodes, features[first:stop].ravel())
-                keys = cell_keys(first * features.shape[1] + asked, block.bin[entry], block.labels[block.row[entry]], n_classes)
-                cells.append(sum_by_key(keys, _row_weights(table["draw"].to_numpy(), trees, n_trees).take(pair)))
-            keys, weights = map(np.concatenate, zip(*cells))
-            keys, weights = keys[weights > 0], weights[weights > 0]
-            first_trials = np.arange(1, reducers) * features.size // reducers
-            cuts = np.searchsorted(keys, cell_keys(first_trials, -BIN_LIMIT, 0, n_classes))
+        """Before the shuffle: count each block of rows, and pack an equal range of the trials for each reducer."""
+        features = self._features()
+        first_trials = np.arange(1, reducers) * features.size // reducers
+        first_keys = cell_keys(first_trials, -BIN_LIMIT, 0, self.forest.counts.shape[2])
+        for rows in blocks(batches, BLOCK_BYTES):
+            keys, weights = map(np.concatenate, zip(*self._cells(rows, features)))
+            cuts = np.searchsorted(keys, first_keys)
             packed = [[part.tobytes() for part in np.split(array, cuts)] for array in (keys, weights)]
             yield pa.record_batch([pa.array(range(reducers), pa.int32()), *packed], ["reducer", "keys", "weights"])
 
+    def _cells(self, rows: pa.RecordBatch, features: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The keys and weights of the cells that these rows fill, in rising order, a few trees at a time."""
+        (n_trees, _, n_classes), trials_per_node = self.forest.counts.shape, features.shape[1]
+        block = _block(rows["indices"], rows["values"], rows["label"].to_numpy())
+        owners = self.forest.tree_of(self.nodes)
+        for trees, node_of in block.route(self.forest):
+            trials = np.arange(*np.searchsorted(owners, [trees[0], trees[-1] + 1]) * trials_per_node)
+            at = trials // trials_per_node
+            asked, entry, place = block.entries(node_of, owners[at] - trees[0], self.nodes[at], features.take(trials))
+            keys = cell_keys(trials[asked], block.bin[entry], block.label[entry], n_classes)
+            keys, weights = sum_by_key(keys, _row_weights(rows["draw"].to_numpy(), trees, n_trees).take(place))
+            yield keys[weights > 0], weights[weights > 0]
+
     def _score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """After the shuffle: add up the counts as they come, and pass on the best of these trials for each node."""
         keys = weights = np.zeros(0, np.int64)
-        for table in blocks(batches, BLOCK_BYTES):
-            more = (np.frombuffer(b"".join(table[name].to_pylist()), np.int64) for name in ("keys", "weights"))
-            keys, weights = sum_by_key(*map(np.concatenate, zip((keys, weights), more)))
-        best = score_splits(keys, weights, self._counts()[self.nodes], self._features().shape[1])
+        for packed in blocks(batches, BLOCK_BYTES):
+            keys, weights = sum_by_key(np.r_[keys, _unpack(packed["keys"])], np.r_[weights, _unpack(packed["weights"])])
+        best = best_splits(keys, weights, self.forest.counts_by_node()[self.nodes], self._features().shape[1])
         yield pa.record_batch(best | {"left": _list_array(best["left"])})
 
     def _features(self) -> np.ndarray:
         """The features that each node tries. Every task draws the same ones, so they need not be sent."""
         if len(self.forest.feature) == 1:
-            return np.tile(np.arange(self.n_features, dtype=np.int32), (len(self.nodes), 1))
+            return np.tile(np.arange(self.n_features), (len(self.nodes), 1))
         shape = (len(self.nodes), math.ceil(math.sqrt(self.n_features)))
         return np.random.default_rng(self.seed).integers(self.n_features, size=shape, dtype=np.int32)
 
-    def _counts(self) -> np.ndarray:
-        return self.forest.counts.reshape(-1, self.forest.counts.shape[2])
-
 
 def _count_roots(rows: DataFrame, n_trees: int, n_classes: int) -> np.ndarray:
     """The weight of each class in each tree's sample of the rows."""
@@ -216,5 +220,9 @@ def _block(indices: pa.Array, values: pa.Array, labels: np.ndarray) -> Block:
     return Block(indices.value_lengths().to_numpy(), indices.flatten().to_numpy(), values.flatten().to_numpy(), labels)
 
 
+def _unpack(parts: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(parts.to_pylist()), np.int64)
+
+
 def _list_array(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())

@@ -25,57 +25,73 @@ class Forest(NamedTuple):
     threshold: np.ndarray
     counts: np.ndarray
 
+    def roots(self, trees: np.ndarray) -> np.ndarray:
+        return trees * self.feature.shape[1] + 1
+
+    def tree_of(self, nodes: np.ndarray) -> np.ndarray:
+        return nodes // self.feature.shape[1]
+
+    def first_child(self, nodes: np.ndarray) -> np.ndarray:
+        return nodes + nodes % self.feature.shape[1]
+
+    def counts_by_node(self) -> np.ndarray:
+        """A writable ``[node, class]`` view of the counts."""
+        return self.counts.reshape(-1, self.counts.shape[2])
+
 
 class Block:
     """Some sparse rows. Their non-zero entries are sorted by feature, then bin, then the row's label."""
 
     def __init__(self, lengths: np.ndarray, features: np.ndarray, values: np.ndarray, labels: np.ndarray):
-        rows = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
-        magnitudes = np.abs(np.nan_to_num(values)).astype(np.float32).view(np.int32) >> DROPPED_BITS
-        bins = np.sign(np.nan_to_num(values)).astype(np.int32) * (magnitudes + 1)
+        rows, values = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths), np.nan_to_num(values)
+        magnitudes = np.abs(values).astype(np.float32).view(np.int32) >> DROPPED_BITS
+        bins = np.sign(values).astype(np.int32) * (magnitudes + 1)
         order = np.lexsort((labels[rows], bins, features))
         order = order[bins[order] != 0]
-        self.n_rows, self.labels = len(lengths), labels
-        self.row, self.feature, self.bin = rows[order], features[order], bins[order]
+        self.n_rows = len(lengths)
+        self.row, self.feature, self.bin, self.label = rows[order], features[order], bins[order], labels[rows[order]]
 
     def route(self, forest: Forest) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For a few trees at a time: their numbers, and the node at which each row ends, as ``[tree, row]``.
 
         All rows first move as if the split feature were zero. Only those that have a value are then corrected.
         """
-        n_trees, width = forest.feature.shape
-        feature, threshold, every_node = forest.feature.ravel(), forest.threshold.ravel(), np.arange(n_trees * width)
-        first_child = every_node + every_node % width
-        after_zero = np.where(feature >= 0, first_child + (threshold < 0), every_node).astype(np.int32)
+        n_trees, feature, threshold = len(forest.feature), forest.feature.ravel(), forest.threshold.ravel()
+        every_node = np.arange(len(feature), dtype=np.int32)
+        after_zero = np.where(feature >= 0, forest.first_child(every_node) + (threshold < 0), every_node)
         for trees in np.array_split(np.arange(n_trees), min(n_trees, n_trees * self.n_rows // PIECE + 1)):
-            nodes = trees * width + 1
+            nodes = forest.roots(trees)
             node_of = np.repeat(nodes.astype(np.int32), self.n_rows)
             while len(nodes := nodes[feature[nodes] >= 0]):
-                asked, entry, pair = self.entries(node_of, nodes // width - trees[0], nodes, feature[nodes])
+                asked, entry, place = self.entries(node_of, forest.tree_of(nodes) - trees[0], nodes, feature[nodes])
+                children = forest.first_child(nodes)
                 node_of = after_zero.take(node_of)
-                node_of[pair] = first_child[nodes][asked] + (self.bin[entry] > threshold[nodes][asked])
-                nodes = np.concatenate([first_child[nodes], first_child[nodes] + 1])
+                node_of[place] = children[asked] + (self.bin[entry] > threshold[nodes][asked])
+                nodes = np.concatenate([children, children + 1])
             yield trees, node_of.reshape(len(trees), self.n_rows)
 
     def entries(
         self, node_of: np.ndarray, trees: np.ndarray, nodes: np.ndarray, features: np.ndarray
     ) -> tuple[np.ndarray, ...]:
-        """The entries of ``features[i]`` whose rows lie in ``nodes[i]``: ``i``, the entry and its place in ``node_of``."""
-        firsts = np.searchsorted(self.feature, features)
-        lengths = np.searchsorted(self.feature, features, side="right") - firsts
+        """Find the entries of ``features[i]`` whose rows lie in ``nodes[i]``, a node of ``node_of[trees[i]]``.
+
+        Returns three arrays: ``i``, the entry, and the flat index of its row in ``node_of``.
+        """
+        firsts = np.searchsorted(self.feature, features.astype(np.int32))
+        lengths = np.searchsorted(self.feature, features.astype(np.int32), side="right") - firsts
         found = []
         for part in np.split(np.arange(len(nodes)), np.flatnonzero(np.diff(np.cumsum(lengths) // PIECE)) + 1):
             sizes = lengths[part]
             ends = np.cumsum(sizes)
             entry = np.repeat(firsts[part] - (ends - sizes), sizes) + np.arange(sizes.sum())
-            pair = np.repeat(trees[part] * self.n_rows, sizes) + self.row.take(entry)
-            kept = np.flatnonzero(node_of.take(pair) == np.repeat(nodes[part].astype(np.int32), sizes))
+            place = np.repeat(trees[part] * self.n_rows, sizes) + self.row.take(entry)
+            kept = np.flatnonzero(node_of.take(place) == np.repeat(nodes[part].astype(np.int32), sizes))
             asked = np.repeat(part, np.diff(np.searchsorted(kept, ends), prepend=0))
-            found.append((asked, entry.take(kept), pair.take(kept)))
+            found.append((asked, entry.take(kept), place.take(kept)))
         return tuple(map(np.concatenate, zip(*found)))
 
 
-def cell_keys(trials: np.ndarray, bins: np.ndarray, labels: np.ndarray, n_classes: int) -> np.ndarray:
+def cell_keys(trials: np.ndarray, bins: np.ndarray | int, labels: np.ndarray | int, n_classes: int) -> np.ndarray:
     """One sortable number per trial, bin and class. A trial is one feature that is tried at one node."""
     return (trials * 2 * BIN_LIMIT + BIN_LIMIT + bins) * n_classes + labels
 
@@ -88,11 +104,11 @@ def sum_by_key(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.nd
     return keys[starts], np.add.reduceat(weights.take(order), starts, dtype=np.int64)
 
 
-def score_splits(keys: np.ndarray, weights: np.ndarray, totals: np.ndarray, trials_per_node: int) -> dict[str, np.ndarray]:
-    """For each node with cells, the split that lowers Gini impurity most; none if no split does.
+def best_splits(keys: np.ndarray, weights: np.ndarray, totals: np.ndarray, trials_per_node: int) -> dict:
+    """For each node, the ``trial`` and ``threshold`` with the highest Gini ``gain``, and the counts that go ``left``.
 
     ``totals`` holds the class counts of each open node. Rows without a cell are zeros, which lie between the
-    negative and the positive bins.
+    negative and the positive bins. A node that no split improves is left out.
     """
     n_classes = totals.shape[1]
     cells, cell_of_key = np.unique(keys // n_classes, return_inverse=True)
@@ -114,4 +130,5 @@ def score_splits(keys: np.ndarray, weights: np.ndarray, totals: np.ndarray, tria
 
 
 def _purity(counts: np.ndarray) -> np.ndarray:
+    """The rows times one minus their Gini impurity."""
     return np.square(counts, dtype=float).sum(axis=1) / np.maximum(counts.sum(axis=1), 1)

@@ -129,7 +129,8 @@ def join_trees(parts: Sequence[Trees], numbers: Sequence[int]) -> Trees:
     """One set of arrays for the trees of all parts, in the order of their ``numbers``."""
     shifted, n_nodes, n_outcomes = [], 0, 0
     for part in parts:
-        shifted.append(part._replace(roots=part.roots + n_nodes, left=part.left + n_nodes, outcome=part.outcome + n_outcomes))
+        roots, left, outcome = part.roots + n_nodes, part.left + n_nodes, part.outcome + n_outcomes
+        shifted.append(part._replace(roots=roots, left=left, outcome=outcome))
         n_nodes, n_outcomes = n_nodes + len(part.left), n_outcomes + len(part.votes)
     trees, order = Trees(*map(np.concatenate, zip(*shifted))), np.argsort(numbers)
     return trees._replace(roots=trees.roots[order], depths=trees.depths[order])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import quoted
 from tablewright.operators.column_sets import Candidates, Claim, members
-from tablewright.operators.sizing import blocks, spread
+from tablewright.operators.sizing import blocks, for_sketching, spread
 from tablewright.sources.tables import values_table
 
 Columns = tuple[str, ...]
@@ -131,11 +131,11 @@ def nearly_determined(
     """For each column set, those of the ``others`` that add at most a ``surplus`` to its estimated distinct values."""
     if not column_sets:
         return {}
-    extended = {(lhs, name): _encode(df, (*lhs, name)) for lhs in column_sets for name in (lhs[0], *others)}
-    distinct = _estimate_distinct(df, sorted(set(extended.values())))
+    extended = {_encode(df, (*lhs, name)) for lhs in column_sets for name in others}
+    distinct = _estimate_distinct(df, [*extended, *(_encode(df, lhs) for lhs in column_sets)])
 
     def is_near(lhs: Columns, name: str) -> bool:
-        return name not in lhs and distinct[extended[lhs, name]] <= (1 + surplus) * distinct[_encode(df, lhs)]
+        return name not in lhs and distinct[_encode(df, (*lhs, name))] <= (1 + surplus) * distinct[_encode(df, lhs)]
 
     return {lhs: tuple(name for name in others if is_near(lhs, name)) for lhs in column_sets}
 
@@ -234,7 +234,7 @@ def _estimate_distinct(df: DataFrame, column_sets: Sequence[int]) -> dict[int, i
     hashes = [f"xxhash64({name}, {name} IS NULL) AS h{at}" for at, name in enumerate(map(quoted, df.columns))]
     values = (f"xxhash64({', '.join(f'h{at}' for at in members(x))})" for x in column_sets)
     estimates = (f"hll_sketch_estimate(hll_sketch_agg({value}, {SKETCH_BITS}))" for value in values)
-    return dict(zip(column_sets, spread(df).selectExpr(*hashes).selectExpr(*estimates).first()))
+    return dict(zip(column_sets, for_sketching(spread(df)).selectExpr(*hashes).selectExpr(*estimates).first()))
 
 
 def _all_columns(df: DataFrame) -> int:

@@ -17,8 +17,13 @@ def is_negative(value: Column) -> Column:
 
 
 def column_means(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """The mean of each column, from one scan; None for a column without values."""
-    return dict(zip(columns, df.selectExpr(*(f"avg({quoted(name)})" for name in columns)).first()))
+    """The mean of each column, from one scan; None for a column without values.
+
+    The columns are stacked first. Dozens of aggregates side by side generate a method too long for the JVM to compile.
+    """
+    stacked = df.selectExpr(f"posexplode(array({', '.join(map(quoted, columns))})) AS (place, value)")
+    means = dict(stacked.groupBy("place").avg("value").collect())
+    return {name: means.get(place) for place, name in enumerate(columns)}
 
 
 def impute_global_mean(

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.sizing import broadcast_limit, is_small, measured_bytes
+from tablewright.operators.sizing import broadcast_limit, for_sketching, is_small, measured_bytes
 from tablewright.sources.scratch import checkpoint
 
 SALT = "_salt"
@@ -35,8 +35,8 @@ class Salting:
             return cls(F.lit(False), 1)
         pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType.simpleString()) for name in on))
-        hot = rows.select(key.alias("key")).freqItems(["key"], max(0.5 / pieces, MIN_HOT_SHARE)).first()[0]
-        return cls(key.isin(hot), pieces)
+        frequent = for_sketching(rows.select(key.alias("key"))).freqItems(["key"], max(0.5 / pieces, MIN_HOT_SHARE))
+        return cls(key.isin(frequent.first()[0]), pieces)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Deal the rows of hot keys to the pieces. Nothing is random, so a retried task deals them alike."""
@@ -69,11 +69,13 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
 def measured_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """A :func:`skew_join` for a lookup that is usually far smaller than its source, such as group totals.
 
-    The lookup is computed first and measured. If it is within the session's broadcast limit it is broadcast, and
-    ``rows`` is not shuffled at all.
+    Unless its source is small already, the lookup is computed first and measured. Within the session's broadcast
+    limit it is broadcast, and ``rows`` is not shuffled at all.
     """
-    if not is_small(rows) and not is_small(lookup):
+    if how == "right":
+        return skew_join(rows, lookup, on, how)
+    fits = is_small(lookup)
+    if not fits and not is_small(rows):
         lookup = checkpoint(lookup)
-        if how != "right" and measured_bytes(lookup) <= broadcast_limit(rows.sparkSession):
-            return rows.join(F.broadcast(lookup), list(on), how)
-    return skew_join(rows, lookup, on, how)
+        fits = measured_bytes(lookup) <= broadcast_limit(rows.sparkSession)
+    return rows.join(F.broadcast(lookup), list(on), how) if fits else skew_join(rows, lookup, on, how)

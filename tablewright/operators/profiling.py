@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.expressions import quoted, string_literal
 from tablewright.functions.numbers import equal_width_bin
 from tablewright.operators.ordering import number_rows
+from tablewright.operators.sizing import for_sketching
 
 # Approximate quantiles are off by at most 1 / QUANTILE_ACCURACY of the rows in rank.
 QUANTILE_ACCURACY = 2_000
@@ -40,7 +41,11 @@ def count_violations(
     """One row per group and column: ``n_rows``, ``n_invalid`` and ``n_null``."""
 
     def describe(value: Column) -> Mapping[str, Column]:
-        return {"n_rows": F.count("*"), "n_invalid": F.count_if(is_invalid(value)), "n_null": F.count_if(value.isNull())}
+        return {
+            "n_rows": F.count("*"),
+            "n_invalid": F.count_if(is_invalid(value)),
+            "n_null": F.count_if(value.isNull()),
+        }
 
     return _per_column(df, columns, describe, by)
 
@@ -52,7 +57,8 @@ def approx_quantiles(df: DataFrame, columns: Sequence[str], percents: Sequence[i
     def describe(value: Column) -> Mapping[str, Column]:
         return {"n_values": F.count(value), "quantiles": F.percentile_approx(value, fractions, QUANTILE_ACCURACY)}
 
-    exploded = _per_column(df, columns, describe, by).select("*", F.posexplode("quantiles").alias("at", "quantile_value"))
+    sketched = _per_column(for_sketching(df), columns, describe, by)
+    exploded = sketched.select("*", F.posexplode("quantiles").alias("at", "quantile_value"))
     percent = F.lit(list(percents))[F.col("at")].alias("pct")
     return exploded.select(*by, "column_name", percent, "n_values", "quantile_value")
 

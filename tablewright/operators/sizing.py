@@ -13,6 +13,9 @@ MIN_BYTES_PER_TASK = 256 * 2**10
 # By default Spark cuts files into splits between these two sizes, one per core if it can.
 MIN_SPLIT_BYTES, MAX_SPLIT_BYTES = 4 * 2**20, 128 * 2**20
 
+# Partial sketches are merged by one task, so their number is bounded.
+MAX_SKETCHES = 4_096
+
 
 def input_bytes(df: DataFrame) -> int:
     """The total size that Spark reports for the files and stored results behind ``df``. No job is run."""
@@ -51,6 +54,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(wanted) if 2 * busy <= wanted else df
 
 
+def for_sketching(df: DataFrame) -> DataFrame:
+    """All rows in at most ``MAX_SKETCHES`` partitions, without a shuffle, so that one sketch covers many files."""
+    return df.coalesce(MAX_SKETCHES)
+
+
 def blocks(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     """Inside a task, join its Arrow batches into ones that just reach ``min_bytes``; the last may be smaller."""
     pending, size = [], 0

@@ -39,7 +39,7 @@ def resolve_urls(df: DataFrame, base: str, link: str, name: str) -> DataFrame:
 
 
 def _components(url: str) -> dict[str, Column]:
-    """The origin is scheme plus authority. Each part keeps its delimiter, so an absent one differs from an empty one."""
+    """The origin is scheme plus authority. Parts keep their delimiters, so an absent one differs from an empty one."""
     origin = F.regexp_extract(url, f"^{SCHEME}{AUTHORITY}", 0)
     through_query = F.substring_index(url, "#", 1)
     through_path = F.substring_index(through_query, "?", 1)

@@ -9,9 +9,15 @@ from tablewright.learning.features import encode_categories, tf_idf
 from tablewright.operators.profiling import profile_numbers, value_counts
 from tablewright.operators.sizing import spread
 from tablewright.plans.campaigns import training
-from tablewright.plans.campaigns.cleaning import ID, SLIPPED_COUNTRY, clean_campaigns, distinct_campaigns, repaired_codes
+from tablewright.plans.campaigns.cleaning import (
+    ID,
+    SLIPPED_COUNTRY,
+    clean_campaigns,
+    distinct_campaigns,
+    repaired_codes,
+)
 from tablewright.plans.campaigns.training import CATEGORIES, FAMILIES, MIN_DFS, MODEL_INPUTS
-from tablewright.sources.files import write_parquet
+from tablewright.sources.files import write_model, write_parquet
 from tablewright.sources.scratch import checkpoint, scratch_folder
 from tablewright.sources.tables import load_table, values_table
 
@@ -132,7 +138,7 @@ def score_open_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on all decided campaigns, save the model, and score the undecided ones from the saved copy."""
     prepared, folder = checkpoint(_model_inputs(spark, data_dir)), scratch_folder(spark, "campaign-scoring")
     model, _ = training.fit_model(training.list_examples(prepared), training.logistic_regression())
-    model.save(f"{folder}/model")
+    write_model(spark, model, f"{folder}/model")
     return training.run_scoring(prepared, f"{folder}/model", f"{folder}/scores")
 
 

@@ -13,7 +13,8 @@ than too very s t can will just don should now cannot could ought would
 
 def _integer(field: str) -> str:
     text = f"regexp_replace({field}, '^ +| +$', '', 'g')"
-    return f"if(regexp_full_match({text}, '[+-]?[0-9]+([.][0-9]+)?'), TRY_CAST(split_part({text}, '.', 1) AS INT), NULL)"
+    is_number = f"regexp_full_match({text}, '[+-]?[0-9]+([.][0-9]+)?')"
+    return f"if({is_number}, TRY_CAST(split_part({text}, '.', 1) AS INT), NULL)"
 
 
 _CODES = """

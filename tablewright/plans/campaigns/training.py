@@ -23,7 +23,7 @@ from tablewright.learning.splits import held_out
 from tablewright.operators.sizing import spread
 from tablewright.plans.campaigns.cleaning import ID
 from tablewright.session import map_concurrently
-from tablewright.sources.files import write_parquet
+from tablewright.sources.files import write_model, write_parquet
 from tablewright.sources.scratch import checkpoint
 from tablewright.sources.tables import values_table
 
@@ -135,8 +135,8 @@ def run_trials(training: DataFrame, family: Family) -> list[Trial]:
         def validate(model: Model) -> Evaluation:
             return Evaluation.of(model.transform(vectors.rows.where(validates)), "label")
 
-        scores = map_concurrently(spark, validate, family.fit_all(vectors, on=~validates))
-        return [Trial(min_df, setting, n_fit, vocabulary_size, score) for setting, score in zip(family.settings, scores)]
+        scores = zip(family.settings, map_concurrently(spark, validate, family.fit_all(vectors, on=~validates)))
+        return [Trial(min_df, setting, n_fit, vocabulary_size, score) for setting, score in scores]
 
     return list(chain.from_iterable(map_concurrently(spark, try_cut_off, MIN_DFS)))
 
@@ -162,10 +162,10 @@ def describe_weights(model: PipelineModel, examples: DataFrame) -> DataFrame:
     n_rows, n_set = examples.count(), F.count("*")
     # Only non-zero values are listed; the second term is what the zeros add to the squared deviations.
     squares = F.var_pop("feature_value") * n_set + F.avg("feature_value") ** 2 * n_set * (n_rows - n_set) / n_rows
-    spreads = encoder.explode(examples).groupBy("position").agg(F.sqrt(squares / max(n_rows - 1, 1)).alias("stddev_value"))
+    spreads = encoder.explode(examples).groupBy("position").agg(squares.alias("squares"))
     weights = values_table(spark, enumerate(regression.coefficients.toArray().tolist()), "position int, weight double")
     features = encoder.table.join(weights, "position").join(spreads, "position", "left")
-    stddev = F.when(F.lit(n_rows > 1), F.coalesce("stddev_value", F.lit(0))).alias("stddev_value")
+    stddev = F.sqrt(F.try_divide(F.coalesce("squares", F.lit(0)), F.lit(n_rows - 1))).alias("stddev_value")
     intercept = values_table(spark, [("intercept", regression.intercept)], "feature string, weight double")
     return features.select("feature", stddev, "weight").unionByName(intercept, allowMissingColumns=True)
 
@@ -178,8 +178,8 @@ def tune_and_test(prepared: DataFrame, family: Family) -> tuple[PipelineModel, D
     examples = list_examples(prepared)
     best = best_trial(run_trials(examples.where(~is_test()), family))
     model, vectors = fit_model(examples, family.build(**best.setting), best.min_df, fit_on=~is_test())
-    scored = model.stages[-1].transform(vectors)
-    predictions = checkpoint(scored.select(ID, F.col("label").alias("final_status"), is_test().alias("is_test"), *_outputs()))
+    scored = model.stages[-1].transform(vectors).withColumns({"final_status": F.col("label"), "is_test": is_test()})
+    predictions = checkpoint(scored.select(ID, "final_status", "is_test", *_outputs()))
     test = Evaluation.of(predictions.where("is_test"), "final_status")
     summary = {"min_df": best.min_df, **best.setting, "test_f1": test.weighted_f1}
     log.info("Best candidate and its test F1: %s. Test rows by final_status and prediction:\n%s", summary, test)
@@ -189,7 +189,7 @@ def tune_and_test(prepared: DataFrame, family: Family) -> tuple[PipelineModel, D
 def run_training(spark: SparkSession, input_path: str, model_path: str, family: str = "logistic") -> DataFrame:
     """Tune on the prepared Parquet table, replace the model at ``model_path`` and return the predictions."""
     model, predictions = tune_and_test(spark.read.parquet(input_path), FAMILIES[family])
-    model.write().overwrite().save(model_path)
+    write_model(spark, model, model_path)
     return predictions
 
 

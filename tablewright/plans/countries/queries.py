@@ -9,6 +9,7 @@ from tablewright.operators.joins import measured_join
 from tablewright.operators.subqueries import AgainstAll, compare_all, extreme_per_group, rows_of_groups
 from tablewright.sources.tables import load_table
 
+# The name searches, as LIKE patterns: % stands for any run of characters and _ for exactly one.
 NAME_PATTERNS = ("Y%", "%y", "%x%", "%land", "C%ia", "%oo%", "%a%a%a%", "_t%", "%o__o%", "____")
 CASELESS_NAME_PATTERNS = ("%united%",)
 

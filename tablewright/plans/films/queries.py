@@ -96,7 +96,8 @@ def co_stars(spark: SparkSession, data_dir: str, actor: str = DEFAULT_ACTOR) ->
     """Everyone who has shared a film with an actor of the given name, and in how many films."""
     actors, is_named = load_table(spark, data_dir, "actors"), F.col("actor_name").eqNullSafe(actor)
     colleagues = one_hop(load_table(spark, data_dir, "castings"), ["movie_id"], "actor_id", actors.where(is_named))
-    return actors.where(~is_named).join(colleagues.groupBy("actor_id").agg(F.count("*").alias("shared_films")), "actor_id")
+    shared = colleagues.groupBy("actor_id").agg(F.count("*").alias("shared_films"))
+    return actors.where(~is_named).join(shared, "actor_id")
 
 
 def co_star_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def dataset_name() -> Column:
 
 def with_distance_to_water(plots: DataFrame) -> DataFrame:
     """Add the squared straight-line distance to water."""
-    return plots.withColumn(DISTANCE_TO_WATER, sum_of_squares(*WATER_DISTANCES))
+    return plots.withColumn(DISTANCE_TO_WATER, sum_of_squares(*map(F.col, WATER_DISTANCES)))
 
 
 @dataclass(frozen=True)
@@ -58,14 +58,15 @@ class FeatureSet:
 
     def assemble(self, plots: DataFrame, means: Mapping[str, float | None]) -> DataFrame:
         """Replace the raw columns by the array ``features``. A column that has no mean is filled with 0."""
-
-        def filled(name: str) -> str:
-            value = f"IF({name} < 0, NULL, {name})" if self.repairs_negatives and name in REPAIRED_MEASURES else name
-            return f"coalesce({value}, {means[name] or 0.0!r}D) AS {name}"
-
-        others = [name for name in plots.columns if name not in RAW_FEATURES]
-        complete = with_distance_to_water(plots.selectExpr(*others, *map(filled, RAW_FEATURES)))
-        return complete.selectExpr(*others, f"array({', '.join(self.names)}) AS features")
+        repaired = REPAIRED_MEASURES if self.repairs_negatives else ()
+        values = ", ".join(f"IF({name} < 0, NULL, {name})" if name in repaired else name for name in RAW_FEATURES)
+        fills = ", ".join(f"{means[name] or 0.0!r}D" for name in RAW_FEATURES)
+        filled = F.expr(f"zip_with(array({values}), array({fills}), (value, fill) -> coalesce(value, fill))")
+        assembled = plots.withColumn("features", filled).drop(*RAW_FEATURES)
+        if not self.adds_distance:
+            return assembled
+        distance = sum_of_squares(*(F.col("features")[RAW_FEATURES.index(name)] for name in WATER_DISTANCES))
+        return assembled.withColumn("features", F.array_append("features", distance))
 
 
 PLAIN = FeatureSet()

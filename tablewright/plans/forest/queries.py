@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tablewright.functions.numbers import equal_width_bin
 from tablewright.operators.imputation import impute_global_mean, impute_group_mean, is_negative
 from tablewright.operators.profiling import approx_quantiles, count_violations, histogram, pair_profile, value_ranges
-from tablewright.plans.forest import plots, training
+from tablewright.plans.forest import plots, training, tuning
+from tablewright.plans.forest.models import CANDIDATES, TrainingSet
 from tablewright.plans.forest.plots import ID, LABEL, REPAIRED_MEASURES
-from tablewright.plans.forest.training import CANDIDATES, TrainingSet
 from tablewright.sources.tables import PLOT_MEASURES, load_table, values_table
 
 # The measures in which negative values occur.
@@ -122,7 +122,7 @@ def forest_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-fold accuracy of every size, depth and bootstrap choice of the extra trees; the best is refitted."""
-    trials, best, refitted = training.cross_validate(_training_plots(spark, data_dir))
+    trials, best, refitted = tuning.cross_validate(_training_plots(spark, data_dir))
     n_rows = refitted.training.n_rows
     rows = [
         (trial.n_trees, trial.max_depth, trial.bootstrap, n_rows, *trial.accuracies, trial.mean_accuracy, trial is best)

@@ -1,28 +1,15 @@
-"""Training, comparing and tuning the models that predict a plot's cover type.
-
-Whatever is learned, means included, comes from the fitting rows alone.
-"""
+"""Testing cover type models on held-out plots, and the job that writes the final predictions."""
 
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial
-from itertools import product
-from statistics import fmean
-
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.learning.evaluation import Evaluation
-from tablewright.learning.extra_trees import ExtraTreesClassifier, ExtraTreesModel
-from tablewright.learning.fitting import VectorTable
-from tablewright.learning.splits import held_out, stratified_folds
-from tablewright.operators.imputation import column_means
-from tablewright.operators.sizing import spread
-from tablewright.plans.forest.plots import ID, LABEL, PLAIN, RAW_FEATURES, REPAIRED, WITH_DISTANCE, FeatureSet, training_plots
+from tablewright.learning.splits import held_out
+from tablewright.plans.forest.models import SEED, SUBMISSION, Recipe, TrainingSet
+from tablewright.plans.forest.plots import ID, LABEL, training_plots
 from tablewright.session import map_concurrently
 from tablewright.sources.files import read_csv, write_csv
 from tablewright.sources.scratch import checkpoint
@@ -30,122 +17,7 @@ from tablewright.sources.tables import SCHEMAS, UNLABELLED_PLOT_SCHEMA
 
 log = logging.getLogger(__name__)
 
-SEED = 42
 TEST_SHARE = 0.2
-FOLDS = 2
-FOREST_DEPTH = 7
-
-# More distinct labels than this mean that the wrong column was loaded.
-MAX_CLASSES = 1_000
-
-# The extra-trees settings that cross-validation chooses among.
-TREE_COUNTS = (425, 450)
-DEPTH_LIMITS = (350, 400, 450)
-BOOTSTRAP_CHOICES = (True, False)
-
-
-def logistic_regression() -> Estimator:
-    """One joint model over all classes, with a light L2 penalty."""
-    return LogisticRegression(family="multinomial", regParam=1e-3, tol=1e-4)
-
-
-def random_forest(n_trees: int) -> Estimator:
-    """Bootstrapped trees that take the best Gini split among a random third of the features.
-
-    Most features are rare indicators. Offered a third instead of the usual square root, shallow trees are more
-    accurate than much deeper ones, and every level costs a pass over the rows.
-    """
-    return RandomForestClassifier(
-        numTrees=n_trees, maxDepth=FOREST_DEPTH, featureSubsetStrategy="onethird", seed=SEED, cacheNodeIds=True
-    )
-
-
-def extra_trees(n_trees: int, max_depth: int = 350, **params) -> Estimator:
-    """Extremely randomized trees with entropy splits."""
-    return ExtraTreesClassifier(idCol=ID, numTrees=n_trees, maxDepth=max_depth, seed=SEED, **params)
-
-
-@dataclass(frozen=True)
-class Recipe:
-    """A classifier and the features that it is given."""
-
-    classifier: Callable[[], Estimator]
-    features: FeatureSet = PLAIN
-
-
-CANDIDATES = {
-    "logistic": Recipe(logistic_regression),
-    "forest_10": Recipe(partial(random_forest, 10)),
-    "forest_100": Recipe(partial(random_forest, 100)),
-    "extra_100": Recipe(partial(extra_trees, 100)),
-    "extra_100_distance": Recipe(partial(extra_trees, 100), WITH_DISTANCE),
-    "extra_400_repaired": Recipe(partial(extra_trees, 400), REPAIRED),
-}
-SUBMISSION = Recipe(partial(extra_trees, 450), REPAIRED)
-
-
-class TrainingSet:
-    """Fitting rows with what every model needs to know about them: column means, classes and size."""
-
-    def __init__(self, plots: DataFrame):
-        self.plots = plots
-        self.means = column_means(plots, RAW_FEATURES)
-        sizes = dict(plots.groupBy(LABEL).count().orderBy(LABEL).take(MAX_CLASSES + 1))
-        if len(sizes) > MAX_CLASSES:
-            raise ValueError(f"{LABEL} has more than {MAX_CLASSES} distinct values.")
-        self.classes, self.n_rows = list(sizes), sum(sizes.values())
-
-    def fit(self, recipe: Recipe) -> "CoverModel":
-        """Train the recipe's classifier on all rows."""
-        classifier, features = recipe.classifier(), recipe.features
-        label = F.array_position(self.class_array(), F.col(LABEL)) - 1
-        rows = features.assemble(self.plots, self.means).withColumn("label", label)
-        if isinstance(classifier, ExtraTreesClassifier):
-            return CoverModel(self, features, classifier.fit(rows))
-        vectors = VectorTable.store(_with_vectors(rows), ID, self.n_rows, len(features.names), len(self.classes))
-        return CoverModel(self, features, vectors.fit(classifier))
-
-    def class_array(self) -> Column:
-        """The cover types in the order in which classifiers number them."""
-        return F.lit(self.classes).cast("array<int>")
-
-
-@dataclass(frozen=True)
-class CoverModel:
-    """A fitted classifier together with the means and classes that it was trained with."""
-
-    training: TrainingSet
-    features: FeatureSet
-    classifier: Model
-
-    def assemble(self, plots: DataFrame) -> DataFrame:
-        """The plots with their ``features`` prepared as in training."""
-        rows = self.features.assemble(spread(plots), self.training.means)
-        return rows if isinstance(self.classifier, ExtraTreesModel) else _with_vectors(rows)
-
-    def cover_type(self, index: Column) -> Column:
-        """The cover type that a class number stands for."""
-        return F.get(self.training.class_array(), index.cast("int"))
-
-    def predict(self, plots: DataFrame) -> DataFrame:
-        """Replace the measures and indicators by the predicted cover type, ``prediction``."""
-        others = [name for name in plots.columns if name not in RAW_FEATURES]
-        prediction = self.cover_type(F.col("prediction")).alias("prediction")
-        return self.classifier.transform(self.assemble(plots)).select(*others, prediction)
-
-
-@dataclass(frozen=True)
-class Trial:
-    """One extra-trees setting and its accuracy on each fold, when fitted on the other rows."""
-
-    n_trees: int
-    max_depth: int
-    bootstrap: bool
-    accuracies: Sequence[float]
-
-    @property
-    def mean_accuracy(self) -> float:
-        return fmean(self.accuracies)
 
 
 def is_test() -> Column:
@@ -171,45 +43,6 @@ def compare(training: TrainingSet, test_plots: DataFrame, recipes: Sequence[Reci
     return map_concurrently(test_plots.sparkSession, evaluate, recipes)
 
 
-def cross_validate(plots: DataFrame) -> tuple[list[Trial], Trial, CoverModel]:
-    """Score every extra-trees setting on stratified folds. Returns all trials, the best, and its refit on all rows."""
-    dealt, folds = stratified_folds(plots, ID, LABEL, FOLDS, SEED), range(1, FOLDS + 1)
-
-    def score_fold(fold: int) -> dict[tuple, float]:
-        training, held_back = TrainingSet(dealt.where(F.col("fold") != fold)), dealt.where(F.col("fold") == fold)
-        parts = map_concurrently(plots.sparkSession, partial(_score_settings, training, held_back), BOOTSTRAP_CHOICES)
-        return {setting: accuracy for part in parts for setting, accuracy in part.items()}
-
-    scores = map_concurrently(plots.sparkSession, score_fold, folds)
-    settings = product(TREE_COUNTS, DEPTH_LIMITS, BOOTSTRAP_CHOICES)
-    trials = [Trial(*setting, [fold[setting] for fold in scores]) for setting in settings]
-    best = max(trials, key=lambda trial: trial.mean_accuracy)
-    winner = Recipe(partial(extra_trees, best.n_trees, best.max_depth, bootstrap=best.bootstrap), REPAIRED)
-    return trials, best, TrainingSet(plots).fit(winner)
-
-
-def _score_settings(training: TrainingSet, held_back: DataFrame, bootstrap: bool) -> dict[tuple, float]:
-    """The accuracy of every tree count and depth limit, from as few forests as give the same answer.
-
-    A smaller forest is the first trees of the largest, and a depth limit that no tree reached changes nothing.
-    """
-    scores, depth_reached = {}, None
-    for max_depth in sorted(DEPTH_LIMITS, reverse=True):
-        if depth_reached is None or depth_reached > max_depth:
-            largest = partial(extra_trees, max(TREE_COUNTS), max_depth, bootstrap=bootstrap, maxPatches=min(TREE_COUNTS))
-            model = training.fit(Recipe(largest, REPAIRED))
-            depth_reached, accuracies = model.classifier.depth, _staged_accuracies(model, held_back)
-        scores |= {(n_trees, max_depth, bootstrap): accuracy for n_trees, accuracy in zip(TREE_COUNTS, accuracies)}
-    return scores
-
-
-def _staged_accuracies(model: CoverModel, plots: DataFrame) -> list[float]:
-    rows = model.assemble(plots)
-    staged = rows.select(LABEL, model.classifier.staged_predictions(rows, TREE_COUNTS).alias("stages"))
-    hits = ((model.cover_type(F.col("stages")[at]) == F.col(LABEL)).cast("int") for at in range(len(TREE_COUNTS)))
-    return [accuracy or 0.0 for accuracy in staged.agg(*map(F.avg, hits)).first()]
-
-
 def run_submission(spark: SparkSession, training_path: str, scoring_path: str, output_path: str) -> DataFrame:
     """Train the final ensemble on one CSV table, and replace ``output_path`` with its predictions for another.
 
@@ -220,7 +53,3 @@ def run_submission(spark: SparkSession, training_path: str, scoring_path: str, o
     model = TrainingSet(checkpoint(training_plots(labelled))).fit(SUBMISSION)
     write_csv(model.predict(unlabelled).toDF("Id", "Cover_Type"), output_path)
     return read_csv(spark, output_path, f"{ID} bigint, {LABEL} int", multi_line=False)
-
-
-def _with_vectors(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.col("features")))

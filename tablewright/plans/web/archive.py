@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.sizing import spread
+
 HTTP_OK = 200
 
 
@@ -46,4 +48,4 @@ def latest_pages(responses: DataFrame, wanted: Column) -> DataFrame:
     """
     successes = responses.where((F.col("http_status") == HTTP_OK) & wanted)
     latest = F.max(F.struct("fetched_at", "fetch_id", "body")).alias("latest")
-    return successes.groupBy("url").agg(latest).select("url", "latest.*")
+    return spread(successes.groupBy("url").agg(latest).select("url", "latest.*"))

@@ -114,8 +114,9 @@ def describe_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_alcohol_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the known alcohol contents as a lookup table without nulls or repeats, and return it."""
+    levels = load_table(spark, data_dir, HARVESTS).select("degre").dropna().distinct()
     database = Database.scratch(spark, "wine_lookups")
-    database.create_table_as("alcohol_levels", load_table(spark, data_dir, HARVESTS).select("degre").dropna().distinct())
+    database.create_table_as("alcohol_levels", levels)
     return database["alcohol_levels"]
 
 

@@ -39,8 +39,8 @@ def bottles_sold(tables: Tables) -> DataFrame:
 
 def shared_wines(tables: Tables, more_than: int) -> DataFrame:
     """The wines that more than ``more_than`` different producers make."""
-    wines = tables["bottles"].groupBy("nv").agg(F.count_distinct("np").alias("producers"), F.count("*").alias("harvests"))
-    return wines.where(F.col("producers") > more_than)
+    counts = [F.count_distinct("np").alias("producers"), F.count("*").alias("harvests")]
+    return tables["bottles"].groupBy("nv").agg(*counts).where(F.col("producers") > more_than)
 
 
 def producers_without_bottles(tables: Tables) -> DataFrame:

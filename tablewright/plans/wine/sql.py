@@ -75,8 +75,9 @@ CHECK_DEPENDENCIES = " UNION ALL ".join(
 
 
 def _closure(attrs: str) -> str:
+    groups = f"SELECT 1 FROM wine_purchases GROUP BY {attrs}"
     determined = ", ".join(
-        f"if(EXISTS (SELECT 1 FROM wine_purchases GROUP BY {attrs} HAVING count(DISTINCT [{name}]) > 1), NULL, '{name}')"
+        f"if(EXISTS ({groups} HAVING count(DISTINCT [{name}]) > 1), NULL, '{name}')"
         for name in _COLUMNS["wine_purchases"]
     )
     return f"""

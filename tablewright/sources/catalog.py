@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.functions.expressions import quoted, string_literal
 from tablewright.session import map_concurrently
+from tablewright.sources.files import require_replaceable
 from tablewright.sources.scratch import scratch_folder
 from tablewright.sources.tables import values_table
 
@@ -32,8 +33,10 @@ class Database:
 
         The table is given its folder explicitly, so files that a stopped run left there are replaced too.
         """
+        folder = f"{self.location}/{table}"
+        require_replaceable(self.spark, folder)
         self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(table)}")
-        df.write.saveAsTable(self._qualified(table), "parquet", "overwrite", path=f"{self.location}/{table}")
+        df.write.saveAsTable(self._qualified(table), "parquet", "overwrite", path=folder)
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store several tables anew at the same time, and return the stored ones by name."""

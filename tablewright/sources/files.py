@@ -1,5 +1,8 @@
 """Delimited, plain-text and Parquet files."""
 
+from collections.abc import Sequence
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 # RFC 4180 quoting: a quote is doubled, a backslash is ordinary text and padding belongs to the value.
@@ -15,6 +18,11 @@ CSV_DIALECT = {
 # A file whose fields may hold line breaks is read by a single task, so written files are kept short.
 CSV_ROWS_PER_FILE = 1_000_000
 
+# How the names begin in a folder that Spark wrote, for a table and for a model; and how many names are checked.
+TABLE_ENTRIES = ("part-", "_", ".")
+MODEL_ENTRIES = ("metadata", "stages", "_", ".")
+ENTRIES_CHECKED = 100
+
 
 def read_csv(
     spark: SparkSession, path: str, schema: str | None = None, sep: str = ",", multi_line: bool = True
@@ -30,6 +38,7 @@ def read_csv(
 
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
     """Replace ``path`` with a folder of delimited files that :func:`read_csv` reads back unchanged."""
+    require_replaceable(df.sparkSession, path)
     df.write.options(**CSV_DIALECT, sep=sep, maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(path, mode="overwrite")
 
 
@@ -40,12 +49,34 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Replace ``path`` with a Parquet folder of the rows, and return the stored table."""
+    require_replaceable(df.sparkSession, path)
     df.write.parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    """Replace ``path`` with the saved model."""
+    require_replaceable(spark, path, MODEL_ENTRIES)
+    model.write().overwrite().save(path)
+
+
+def require_replaceable(spark: SparkSession, path: str, prefixes: Sequence[str] = TABLE_ENTRIES) -> None:
+    """Refuse an output location that holds anything but an earlier output, so that a mistyped path loses no data."""
+    file_system, location = hadoop_path(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    for at in range(min(len(entries), ENTRIES_CHECKED)):
+        name = entries[at].getPath().getName()
+        if not name.startswith(tuple(prefixes)):
+            raise FileExistsError(f"{path} holds {name}, which is no earlier output. Choose another location.")
+
+
 def finished_folders(spark: SparkSession, path: str) -> list[str]:
     """The names of the subfolders of ``path`` that Spark has finished writing."""
-    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
-    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
-    return [marker.getPath().getParent().getName() for marker in found or []]
+    file_system, markers = hadoop_path(spark, f"{path}/*/_SUCCESS")
+    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or []]
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's ``FileSystem`` and ``Path`` for a location in any storage that Spark can reach."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

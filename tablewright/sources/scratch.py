@@ -9,6 +9,8 @@ from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.sources.files import hadoop_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
@@ -23,8 +25,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder in shared storage. It is removed when the application ends."""
     folder = f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system, path = hadoop_path(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder

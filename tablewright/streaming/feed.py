@@ -48,7 +48,8 @@ class Feed:
     def append(self, spark: SparkSession, streams: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Append each stream to the Parquet table of its name exactly once, and return the tables."""
         paths = {table: self.table_path(table) for table in streams}
-        self.run(spark, {name: streams[name].writeStream.format("parquet").option("path", paths[name]) for name in streams})
+        sinks = {table: streams[table].writeStream.format("parquet").option("path", paths[table]) for table in streams}
+        self.run(spark, sinks)
         return {table: spark.read.schema(stream.schema).parquet(paths[table]) for table, stream in streams.items()}
 
     def run(self, spark: SparkSession, writers: Mapping[str, DataStreamWriter]) -> None:

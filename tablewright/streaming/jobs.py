@@ -44,7 +44,8 @@ def maintain_word_counts(spark: SparkSession, feed: Feed) -> DataFrame:
     def update(documents: DataFrame, batch_id: int) -> None:
         table.upsert(count_lower_case_words(documents), batch_id)
 
-    feed.run(spark, {"word_counts": feed.read(spark, SCHEMAS["documents"]).select("text").writeStream.foreachBatch(update)})
+    texts = feed.read(spark, SCHEMAS["documents"]).select("text")
+    feed.run(spark, {"word_counts": texts.writeStream.foreachBatch(update)})
     return table.read(spark)
 
 

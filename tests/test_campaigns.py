@@ -1,5 +1,7 @@
 """Cleaning the campaign export, and the models trained on it."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -64,7 +66,7 @@ def test_logistic_weights_minimize_the_penalized_loss(spark, medium_dir, prepare
 
 def test_tuning_scores_all_twelve_candidates_on_one_split(spark, medium_dir):
     trials = queries.tune_campaign_holdout(spark, medium_dir).orderBy("candidate").collect()
-    assert [trial[1:3] for trial in trials] == [(df, penalty) for df in (55, 75, 95) for penalty in (1e-7, 1e-5, 1e-3, 0.1)]
+    assert [trial[1:3] for trial in trials] == list(product((55, 75, 95), (1e-7, 1e-5, 1e-3, 0.1)))
     ((n_fit, n_validation),) = {(trial.n_fit, trial.n_validation) for trial in trials}
     assert n_fit / (n_fit + n_validation) == pytest.approx(0.7, abs=0.04)
     sizes = [trial.vocabulary_size for trial in trials]
@@ -75,7 +77,11 @@ def test_tuning_scores_all_twelve_candidates_on_one_split(spark, medium_dir):
 
 @pytest.mark.parametrize(
     ("report", "floor"),
-    [(queries.train_campaign_classifier, 0.64), (queries.campaign_decision_tree, 0.6), (queries.campaign_random_forest, 0.58)],
+    [
+        (queries.train_campaign_classifier, 0.64),
+        (queries.campaign_decision_tree, 0.6),
+        (queries.campaign_random_forest, 0.58),
+    ],
 )
 def test_tuned_models_do_well_on_held_out_campaigns(spark, medium_dir, prepared, report, floor):
     predictions = report(spark, medium_dir)

@@ -40,7 +40,8 @@ def test_words_are_counted_and_the_commonest_reported(spark, run, tmp_path, capl
     (tmp_path / "text.txt").write_text("Été  été,\nété été\tx été", encoding="utf-8")
     with caplog.at_level(logging.INFO, "tablewright"):
         counts = spark.read.parquet(run("word_count", tmp_path / "text.txt"))
-    assert_rows(counts, [("Été", 1, "été", 3), ("été", 2, "été", 3), ("été,", 1, "été,", 1), ("été\tx", 1, "été\tx", 1)])
+    expected = [("Été", 1, "été", 3), ("été", 2, "été", 3), ("été,", 1, "été,", 1), ("été\tx", 1, "été\tx", 1)]
+    assert_rows(counts, expected)
     assert "as written: été (2)" in caplog.text and "in lower case: été (3)" in caplog.text
 
 

@@ -95,11 +95,12 @@ def test_rows_beyond_the_size_bound_still_decide_the_leaves(spark, monkeypatch):
 def test_missing_and_extreme_values_end_the_growth(table):
     values = [0.0, -0.0, None, float("nan"), float("inf"), -3e38, 3e38]
     rows = table([(n, [value], n % 2) for n, value in enumerate(values)], SCHEMA)
-    assert ExtraTreesClassifier(numTrees=2).fit(rows).transform(rows).where("id > 3 AND label = prediction").count() == 3
+    predicted = ExtraTreesClassifier(numTrees=2).fit(rows).transform(rows)
+    assert predicted.where("id > 3 AND label = prediction").count() == 3
 
 
 def test_mllib_can_tune_it_on_vectors(board):
-    classifier = ExtraTreesClassifier(numTrees=5)
+    classifier, evaluator = ExtraTreesClassifier(numTrees=5), MulticlassClassificationEvaluator()
     grid = [{classifier.maxDepth: 1}, {classifier.maxDepth: 50}]
-    tuning = TrainValidationSplit(estimator=classifier, estimatorParamMaps=grid, evaluator=MulticlassClassificationEvaluator())
+    tuning = TrainValidationSplit(estimator=classifier, estimatorParamMaps=grid, evaluator=evaluator, seed=1)
     assert tuning.fit(board(600, seed=1).withColumn("features", array_to_vector(F.col("features")))).bestModel.depth > 1

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.learning.evaluation import Evaluation
-from tablewright.plans.forest import plots, queries, training
+from tablewright.plans.forest import models, plots, queries, training, tuning
 from tablewright.sources.files import write_csv
 from tablewright.sources.tables import load_table
 from tests.support import assert_rows, write_tables
@@ -38,7 +38,9 @@ def test_features_are_filled_and_repaired_with_the_given_means(spark, tmp_path):
     assert features(plots.REPAIRED) == [3, 3, 0, -7, 25]
 
 
-@pytest.mark.parametrize("report", [queries.forest_logistic_baseline, queries.forest_random_forest, queries.forest_extra_trees])
+@pytest.mark.parametrize(
+    "report", [queries.forest_logistic_baseline, queries.forest_random_forest, queries.forest_extra_trees]
+)
 def test_models_beat_the_commonest_class(spark, medium_dir, labelled, floor, report, caplog):
     with caplog.at_level(logging.INFO, "tablewright"):
         predictions = report(spark, medium_dir)
@@ -51,9 +53,10 @@ def test_models_beat_the_commonest_class(spark, medium_dir, labelled, floor, rep
 
 def test_a_forest_ignores_file_layout_and_held_out_rows(spark, messy_dir):
     original = plots.training_plots(load_table(spark, messy_dir, "forest_plots"))
-    tampered = original.withColumns({k: F.when(training.is_test(), 99).otherwise(F.col(k)) for k in ("cover_type", "slope")})
+    changes = {name: F.when(training.is_test(), 99).otherwise(F.col(name)) for name in ("cover_type", "slope")}
+    tampered = original.withColumns(changes)
     first, second = (
-        training.train_and_test(rows, training.CANDIDATES["forest_10"]).where("NOT is_test").drop("test_accuracy")
+        training.train_and_test(rows, models.CANDIDATES["forest_10"]).where("NOT is_test").drop("test_accuracy")
         for rows in (original, tampered.repartition(5))
     )
     assert_rows(first, second)
@@ -69,7 +72,8 @@ def test_importances_are_ranked_and_sum_to_one(spark, small_dir):
 def test_candidates_are_compared_on_one_split(spark, medium_dir, labelled, floor):
     results = queries.forest_compare_models(spark, medium_dir).collect()
     assert [row.n_features for row in results] == [54] * 4 + [55] * 2
-    assert {(row.n_rows, row.n_test) for row in results} == {(labelled.count(), labelled.where(training.is_test()).count())}
+    assert {row.n_rows for row in results} == {labelled.count()}
+    assert {row.n_test for row in results} == {labelled.where(training.is_test()).count()}
     assert all(row.accuracy == row.n_correct / row.n_test > floor for row in results)
     assert all(row.is_best == (row.accuracy == max(other.accuracy for other in results)) for row in results)
 
@@ -84,9 +88,9 @@ def test_cross_validation_scores_the_whole_grid(spark, medium_dir, labelled, flo
 
 
 def test_a_depth_limit_that_trees_reach_gets_its_own_forest(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(training, "TREE_COUNTS", (20,))
-    monkeypatch.setattr(training, "DEPTH_LIMITS", (1, 350))
-    trials, best, _ = training.cross_validate(plots.training_plots(load_table(spark, small_dir, "forest_plots")))
+    monkeypatch.setattr(tuning, "TREE_COUNTS", (20,))
+    monkeypatch.setattr(tuning, "DEPTH_LIMITS", (1, 350))
+    trials, best, _ = tuning.cross_validate(plots.training_plots(load_table(spark, small_dir, "forest_plots")))
     assert best.max_depth == 350
     assert all(trial.mean_accuracy < best.mean_accuracy for trial in trials if trial.max_depth == 1)
 
@@ -107,5 +111,5 @@ def test_the_submission_predicts_unseen_plots_and_replaces_an_older_one(spark, l
 def test_models_survive_degenerate_training_sets(spark, tmp_path, name, labels):
     records = [{"plot_id": n, "cover_type": label} for n, label in enumerate([*labels, None])]
     everything = load_table(spark, write_tables(tmp_path, forest_plots=records), "forest_plots")
-    model = training.TrainingSet(plots.training_plots(everything)).fit(training.CANDIDATES[name])
+    model = models.TrainingSet(plots.training_plots(everything)).fit(models.CANDIDATES[name])
     assert_rows(model.predict(plots.scoring_plots(everything)), [(len(labels), -4 if labels else None)])

@@ -29,7 +29,7 @@ def test_salted_joins_equal_the_plain_join(facts, lookup, join, how):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_hot_key_is_cut_into_pieces_even_if_its_rows_are_copies(spark):
-    rows = spark.range(90_000, numPartitions=60).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
+    rows = spark.range(90_000, numPartitions=60).selectExpr("IF(id % 3 = 0, 0, id) AS key")
     pieces = Salting.measure(rows, ["key"]).scatter(rows).groupBy("key", SALT).count()
     assert pieces.agg(F.max("count")).first()[0] < 30_000 / 3
 

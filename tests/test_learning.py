@@ -16,7 +16,7 @@ from tablewright.sources.tables import load_table
 from tests.support import assert_rows
 
 SCHEMA = "id int, text string, size double, town string"
-TRAINING = [(1, "Red red kite", 2.0, "b"), (2, "the red fox", 0.0, "b"), (3, None, 1.0, "a"), (4, "kite, red", 3.0, "c")]
+TRAINING = [(1, "Red red kite", 2.0, "b"), (2, "the red fox", 0.0, "b"), (3, None, 1.0, "a"), (4, "kite,red", 3.0, "c")]
 
 
 def vectors(model, df):
@@ -24,7 +24,8 @@ def vectors(model, df):
 
 
 def fit_features(training, min_df):
-    return Pipeline(stages=[FeatureLister(numberCols=["size"], categoryCols=["town"]), FeatureEncoder(minDF=min_df)]).fit(training)
+    lister = FeatureLister(numberCols=["size"], categoryCols=["town"])
+    return Pipeline(stages=[lister, FeatureEncoder(minDF=min_df)]).fit(training)
 
 
 def test_a_split_depends_on_id_and_seed_only(spark):
@@ -84,7 +85,8 @@ def test_raising_the_cut_off_equals_fitting_again(table, min_df):
 
 def test_a_single_category_has_an_empty_indicator_vector(table):
     values = table([(1, "x", None), (2, None, None)], "id int, one string, none string")
-    expected = [(1, "one", "x", 0, 0, None), *((id_, name, None, None, 0, None) for id_, name in ((2, "one"), (1, "none"), (2, "none")))]
+    expected = [(1, "one", "x", 0, 0, None), (2, "one", None, None, 0, None)]
+    expected += [(1, "none", None, None, 0, None), (2, "none", None, None, 0, None)]
     assert_rows(encode_categories(values, "id", ["one", "none"]), expected)
 
 
@@ -92,7 +94,8 @@ def test_a_single_category_has_an_empty_indicator_vector(table):
 def predictions(table):
     """Class 1 is never predicted and class 4 never true."""
     rng = random.Random(4)
-    return table([(rng.choice([1, 2, 2, 3]), rng.choice([2, 3, 4])) for _ in range(200)], "label double, prediction double")
+    outcomes = [(rng.choice([1, 2, 2, 3]), rng.choice([2, 3, 4])) for _ in range(200)]
+    return table(outcomes, "label double, prediction double")
 
 
 def test_scores_equal_mllib(predictions):
@@ -103,7 +106,8 @@ def test_scores_equal_mllib(predictions):
     by_class = {row.class_label: row for row in class_scores(predictions, "label", "prediction").collect()}
     assert (evaluation.accuracy, evaluation.weighted_f1) == overall
     assert all((row.accuracy, row.weighted_f1) == overall for row in by_class.values())
-    assert by_class[2][4:7] == pytest.approx([mllib(f"{name}ByLabel", 2.0) for name in ("precision", "recall", "fMeasure")])
+    for_class_two = [mllib(f"{name}ByLabel", 2.0) for name in ("precision", "recall", "fMeasure")]
+    assert by_class[2][4:7] == pytest.approx(for_class_two)
     assert by_class[1][4:7] == by_class[4][4:7] == (0, 0, 0)
 
 

@@ -22,7 +22,10 @@ FRAGMENTS = [
 
 def divs(markup):
     text, elements = flatten_page(markup, {"div"})
-    return [(dict(attributes), text[start : start + length], inside) for _, attributes, _, _, inside, start, length in elements]
+    return [
+        (dict(attributes), text[start : start + length], descendants)
+        for _, attributes, _, _, descendants, start, length in elements
+    ]
 
 
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))

@@ -34,7 +34,7 @@ def test_conflicting_variants_are_kept_and_reported(spark, tmp_path):
     harvests = [{"nv": 1, "cru": "A", "np": 7, "nom": "Ann"}, {"nv": 1, "cru": "A", "np": 7, "nom": "ANN"}, {"np": 8}]
     wide = load_table(spark, write_tables(tmp_path, wine_harvests=harvests), "wine_harvests")
     tables = normalize(wide, PRODUCTION, Database(spark, "conflicts", str(tmp_path / "db")))
-    assert {name: table.count() for name, table in tables.items()} == {"wines_produced": 1, "producers": 3, "bottles": 2}
+    assert [tables[name].count() for name in ("wines_produced", "producers", "bottles")] == [1, 3, 2]
     assert_rows(spark.read.parquet(str(tmp_path / "db" / "repeated_keys")), [("producers", '{"np":7}', 2)])
 
 

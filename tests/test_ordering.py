@@ -31,7 +31,7 @@ def test_numbering_equals_a_window(table, history, by):
 
 def test_copies_of_one_row_are_numbered_by_several_tasks(spark):
     numbered = ordering.number_rows(spark.range(40_000, numPartitions=16).select(F.lit("same").alias("v")), ["v"])
-    assert numbered.agg(F.min("position"), F.max("position"), F.count_distinct("position")).first() == (1, 40_000, 40_000)
+    assert sorted(numbered.toArrow()["position"].to_pylist()) == list(range(1, 40_001))
     assert numbered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 10_000
 
 

@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tablewright.sources.catalog import Database, run_sql
-from tablewright.sources.files import read_csv, read_lines, write_csv
+from tablewright.sources.files import read_csv, read_lines, write_csv, write_parquet
 from tablewright.sources.scratch import checkpoint, scratch_folder
 from tests.support import assert_rows
 
@@ -35,6 +35,15 @@ def test_csv_types_are_inferred_or_enforced_field_by_field(spark, tmp_path):
     assert_rows(typed, [("Aa", 1200, 7), ("Bb", None, None)])
 
 
+@pytest.mark.parametrize("write", [write_csv, write_parquet])
+@pytest.mark.parametrize("target", ["", "notes.txt"], ids=["folder", "file"])
+def test_only_an_earlier_output_is_replaced(spark, tmp_path, write, target):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_lines_end_at_any_line_break(spark, tmp_path):
     (tmp_path / "poem.txt").write_bytes("un\ndeux\r\ntrois\rété".encode())
     assert_rows(read_lines(spark, str(tmp_path)), [("un",), ("deux",), ("trois",), ("été",)])

@@ -46,7 +46,7 @@ def forget_commit(tmp_path, batch_id):
 
 
 @pytest.mark.parametrize(("job", "name", "batch_version"), JOBS, ids=[name for _, name, _ in JOBS])
-def test_a_restart_with_a_replayed_batch_gives_the_batch_result(spark, messy_dir, tmp_path, feed, job, name, batch_version):
+def test_restart_and_replay_give_the_batch_result(spark, messy_dir, tmp_path, feed, job, name, batch_version):
     first, second, third = shuffled_thirds(messy_dir, name)
     pq.write_table(first, f"{feed.input_path}/first.parquet")
     pq.write_table(second, f"{feed.input_path}/second.parquet")
@@ -68,12 +68,16 @@ def test_tables_catch_up_after_a_stop_between_them(spark, small_dir, feed):
     feed.append(spark, {"purchases": SALES.fact.project(feed.read(spark, SCHEMAS["wine_purchases"]))})
     for number, part in enumerate(later):
         pq.write_table(part, f"{feed.input_path}/later-{number}.parquet")
-    assert_rows(jobs.maintain_sales(spark, feed), stack_sales(SALES.split(load_table(spark, small_dir, "wine_purchases"))))
+    expected = stack_sales(SALES.split(load_table(spark, small_dir, "wine_purchases")))
+    assert_rows(jobs.maintain_sales(spark, feed), expected)
 
 
 def test_snapshots_bound_what_a_reader_merges(spark, table, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
     schema = "key int, n bigint"
-    totals = KeyedTable(str(tmp_path), schema, lambda df: df.groupBy("key").agg(F.sum("n").alias("n")), snapshot_every=2)
+    totals = KeyedTable(str(tmp_path), schema, add_up, snapshot_every=2)
     for batch_id in (0, 1, 2, 2, 3, 4, 5, 5):
         totals.upsert(table([(0, 1), (batch_id + 1, 10)], schema), batch_id)
     (tmp_path / "batch-6").mkdir()

@@ -94,10 +94,12 @@ class Archive:
         return [(*row, position) for position, row in enumerate(developers, 1)]
 
     def extract_adverts(self):
-        for url, match, page in self.pages(CARS + r"/listing\?brand=(.*)&model=(.*)&versions=(.*)&regions=(\w*)(&page=\d+)?"):
+        listing = CARS + r"/listing\?brand=(.*)&model=(.*)&versions=(.*)&regions=(\w*)(&page=\d+)?"
+        for url, match, page in self.pages(listing):
             for position, advert in enumerate(page.one("div.resultListContainer").all("div.adContainer"), 1):
                 link, search = advert.one("a"), (value or None for value in match.groups()[:4])
-                amounts = (digits(link.one(f"div.field{name}").text, r"\s|km|€") for name in ("Year", "Mileage", "Price"))
+                fields = (link.one(f"div.field{name}").text for name in ("Year", "Mileage", "Price"))
+                amounts = (digits(text, ignoring=r"\s|km|€") for text in fields)
                 vendor = first_word(link.one("div.typeSellerGaranty").text)
                 yield url, position, *search, link.attributes.get("href") or None, *amounts, vendor
 
@@ -116,7 +118,8 @@ class Archive:
         for url, position, brand, model, version, _, href, year, km, price, vendor in self.extract_adverts():
             if value_range := ranges.get((brand, model, year, version)):
                 phone = clean(parse(self.body(f"{CARS}{href}")).one("div.phoneNumberContent").one("span.bold").text)
-                yield url, position, href, brand, model, version, year, km, price, vendor, phone and phone[:14], *value_range
+                tel = phone and phone[:14]
+                yield url, position, href, brand, model, version, year, km, price, vendor, tel, *value_range
 
     def expand_listing_pages(self):
         for url, _, page in self.pages(CARS + r"/listing\?.*&regions=\w*"):
@@ -133,7 +136,8 @@ class Archive:
     def extract_page_fields(self):
         for record in pq.read_table(f"{self.data_dir}/pages.parquet").to_pylist():
             page = parse(record["html"])
-            title, advert, link = (clean(node.text) for node in (page.one("title"), page.one("div.ad"), page.one("nav").one("a", 2)))
+            nodes = page.one("title"), page.one("div.ad"), page.one("nav").one("a", 2)
+            title, advert, link = (clean(node.text) for node in nodes)
             yield record["page_id"], title, advert, advert and advert.lower()[:14], link
 
 
@@ -148,6 +152,8 @@ def damaged_dir(spark, tmp_path_factory):
         return f"<div class='sectionQuoteDetail'><span>x</span><span>{value}</span></div>"
 
     full_page, logins = json.dumps([{"stargazers_count": 1}] * 100), "gap stale junk lone odd none empty Odd".split()
+    ranking = "".join(f"<tr><th scope=row>#</th><td> {name} (A B)</td></tr>" for name in logins)
+    heading = "<h2 class='titleNbAds'> 160&nbsp;017 adverts</h2>"
     listed = [
         advert("href='/advert/1.html'", 2020, "<div class='fieldPrice'>9&nbsp;900 &euro;</div>") * 2,
         advert("href='/advert/2.html'", " 2020 ", "<div class='fieldMileage'>1234567890 km</div>"),
@@ -162,7 +168,7 @@ def damaged_dir(spark, tmp_path_factory):
         (QUOTES + "NULL", price(3)),
         (QUOTES + "NULL", None),
         (QUOTES + "TIE/news", price(4)),
-        ("https://code.example/top/1", "".join(f"<tr><th scope=row>#</th><td> {name} (A B)</td></tr>" for name in logins)),
+        ("https://code.example/top/1", ranking),
         ("https://code.example/top/2", "<tr><th scope=row></th><td></td></tr><tr><th scope=row></th><td>gap"),
         *((repository_url("gap", page), full_page) for page in (0, 1, 3)),
         *((repository_url("stale", page), body) for page, body in enumerate([full_page, "[{}]", full_page], 1)),
@@ -171,7 +177,7 @@ def damaged_dir(spark, tmp_path_factory):
         (repository_url("odd", 1), json.dumps([None, 7, *({"stargazers_count": n} for n in (2.5, "9", True, [1], 4))])),
         (repository_url("empty", 1), " [] "),
         (repository_url("unlisted", 1), full_page),
-        (SEARCH, "<h2 class='titleNbAds'> 160&nbsp;017 adverts</h2><div class='resultListContainer'>" + "".join(listed)),
+        (SEARCH, f"{heading}<div class='resultListContainer'>" + "".join(listed)),
         (f"{SEARCH}&page=2", f"<div class='resultListContainer'></div>{listed[0]}"),
         (f"{SEARCH}2", "<h2 class='titleNbAds'>0 adverts</h2><a href=' ../x?a=1&amp;b '>x<A HREF>y"),
         (f"{CARS}/advert/1.html", "<div class='phoneNumberContent'><span class='bold'> 00&nbsp;11 22 33 44 (late)"),
@@ -185,7 +191,8 @@ def damaged_dir(spark, tmp_path_factory):
     noon, earlier, later = (datetime(2024, 3, 1, hour, tzinfo=UTC) for hour in (12, 11, 13))
     responses = [(url, noon, 200, body) for url, body in bodies]
     responses += [(QUOTES + "TIE", earlier, 200, price(5)), (QUOTES + "TIE", later, 500, price(6))]
-    pages = [(1, "u", None), (2, "u", "<TITLE></title><nav><a>1<li><a> É&nbsp;2 </nav><div class='x ad'>ÉTÉ 🎲" + "a" * 20)]
+    unclosed = "<TITLE></title><nav><a>1<li><a> É&nbsp;2 </nav><div class='x ad'>ÉTÉ 🎲" + "a" * 20
+    pages = [(1, "u", None), (2, "u", unclosed)]
     numbered = [(fetch_id, *response) for fetch_id, response in enumerate(responses)]
     return write_tables(tmp_path_factory.mktemp("damaged"), web_responses=numbered, pages=pages)
 
