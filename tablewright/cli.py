@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright import plans
+from tablewright.learning.evaluation import class_scores, confusion_matrix
 from tablewright.operators.normalization import Design
 from tablewright.plans.campaigns import cleaning as campaign_cleaning
 from tablewright.plans.campaigns import training as campaign_training
@@ -81,6 +82,10 @@ def build_parser() -> ArgumentParser:
     job = add_job("forest_cover_submission", _submit, "Predict cover types.", "CSV training set", "CSV to replace")
     job.add_argument("--scoring", required=True, help="CSV scoring set, without the label column")
 
+    job = add_job("evaluate", _evaluate, "Score predictions.", table, "folder for class_scores and confusion_matrix")
+    job.add_argument("--label", required=True, help="column of true classes")
+    job.add_argument("--prediction", default="prediction", help="column of predicted classes")
+
     job = add_job("quote_snapshot", _quotes, "Read the latest quotes.", "Parquet table of responses", replaced)
     job.add_argument("--companies", nargs="+", metavar="TICKER", help="default: all")
 
@@ -135,6 +140,12 @@ def _submit(spark: SparkSession, args: Namespace) -> None:
     run_submission(spark, args.input, args.scoring, args.output)
 
 
+def _evaluate(spark: SparkSession, args: Namespace) -> None:
+    predictions = spark.read.parquet(args.input).dropna(subset=[args.label, args.prediction])
+    write_parquet(class_scores(predictions, args.label, args.prediction), f"{args.output}/class_scores")
+    write_parquet(confusion_matrix(predictions, args.label, args.prediction), f"{args.output}/confusion_matrix")
+
+
 def _quotes(spark: SparkSession, args: Namespace) -> None:
     write_parquet(latest_quotes(spark.read.parquet(args.input), args.companies), args.output)
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import SALT, Salting, measured_join, skew_join
+from tablewright.operators.sizing import is_small
 from tablewright.operators.subqueries import only_matching
 from tablewright.sources.scratch import checkpoint
 from tablewright.sources.tables import values_table
@@ -44,7 +45,7 @@ def hop_counts(links: DataFrame, group: Sequence[str], member: str, origin: int
     try:
         levels = [checkpoint(links.where(F.col(member) == origin).select(*group).distinct())]
         while not levels[-1].isEmpty():
-            touched = by_member.of(by_group.of(levels[-1]).distinct()).withColumn("is_new", F.lit(True))
+            touched = by_member.of(by_group.of(levels[-1])).withColumn("is_new", F.lit(True))
             # Links have no direction, so a group that was seen before lies in one of the last two levels.
             seen = reduce(DataFrame.union, levels[-2:]).withColumn("is_new", F.lit(False))
             levels.append(checkpoint(only_matching(touched.union(seen), group, F.col("is_new"))))
@@ -57,15 +58,21 @@ def hop_counts(links: DataFrame, group: Sequence[str], member: str, origin: int
 
 
 class _Neighbours:
-    """Links that are salted, partitioned and cached by their ``source`` side, to be followed many times."""
+    """Links to be followed many times from their ``source`` side. Unless small, they are cached in that order."""
 
     def __init__(self, links: DataFrame, source: Sequence[str], target: Sequence[str]):
         self._keys, self._target = [*source, SALT], target
         self._salting = Salting.measure(links, source)
-        self._links = self._salting.scatter(links).repartition(*self._keys).sortWithinPartitions(*self._keys).persist()
+        self._links = self._salting.scatter(links)
+        if not is_small(links):
+            self._links = self._links.repartition(*self._keys).sortWithinPartitions(*self._keys).persist()
 
     def of(self, nodes: DataFrame) -> DataFrame:
-        return self._links.join(self._salting.replicate(nodes), self._keys, "left_semi").select(*self._target)
+        """The targets of the links that leave ``nodes``, with repeats."""
+        wanted = self._salting.replicate(nodes)
+        if self._links.is_cached:
+            wanted = wanted.distinct()
+        return self._links.join(wanted, self._keys, "left_semi").select(*self._target)
 
     def release(self) -> None:
         self._links.unpersist()

@@ -56,6 +56,13 @@ def test_normalized_tables_answer_sql_with_parameters(spark, run, small_dir):
     assert_rows(spark.read.parquet(answer), vintage_wines_by_sql(spark, small_dir))
 
 
+def test_stored_predictions_are_scored(spark, run, table, tmp_path):
+    table([(0, 0), (1, 0), (None, 1)], "truth int, prediction int").write.parquet(str(tmp_path / "predictions"))
+    folder = run("evaluate", tmp_path / "predictions", "--label", "truth")
+    assert_rows(spark.read.parquet(f"{folder}/confusion_matrix"), [(0, 0, 1), (0, 1, 0), (1, 0, 1), (1, 1, 0)])
+    assert {row.accuracy for row in spark.read.parquet(f"{folder}/class_scores").collect()} == {0.5}
+
+
 def test_campaigns_go_from_csv_to_scores(spark, run, small_dir, tmp_path):
     write_csv(load_table(spark, small_dir, "campaigns"), str(tmp_path / "export"))
     prepared = run("prepare_campaigns", tmp_path / "export")

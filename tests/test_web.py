@@ -227,7 +227,9 @@ def test_empty_archive(spark, empty_dir, report):
     assert report(spark, empty_dir).collect() == []
 
 
-@pytest.mark.parametrize(("companies", "tickers"), [("TIE", {"TIE"}), (["NULL", "TIE", "?"], {"NULL", "TIE"}), ([], set())])
+@pytest.mark.parametrize(
+    ("companies", "tickers"), [("TIE", {"TIE"}), (["NULL", "TIE", "?"], {"NULL", "TIE"}), ([], set())]
+)
 def test_quotes_can_be_limited_to_some_companies(spark, damaged_dir, companies, tickers):
     assert {row.ticker for row in queries.quote_snapshot(spark, damaged_dir, companies).collect()} == tickers
 
