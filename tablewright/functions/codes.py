@@ -28,7 +28,7 @@ def first_keyword(text: Column, keywords: Sequence[str]) -> Column:
 
 def passed_tests(tests: Mapping[str, Column]) -> Column:
     """The names of the conditions that are true, as an array. Exploding it runs many filters in one scan."""
-    return F.array_compact(F.array(*(F.when(condition, name) for name, condition in tests.items())))
+    return F.array_remove(F.array(*(F.when(condition, name).otherwise("") for name, condition in tests.items())), "")
 
 
 def repair_from_column(value: Column, sentinel: Any, fallback: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.functions.expressions import quoted, string_literal
 from tablewright.session import map_concurrently
-from tablewright.sources.files import require_replaceable
+from tablewright.sources.files import hadoop_path, require_replaceable
 from tablewright.sources.scratch import scratch_folder
 from tablewright.sources.tables import values_table
 
@@ -17,8 +17,10 @@ class Database:
     """A catalog database whose tables are Parquet folders under one location. ``database[name]`` reads one."""
 
     def __init__(self, spark: SparkSession, name: str, location: str):
-        self.spark, self.name, self.location = spark, name, location
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {string_literal(location)}")
+        # The catalog would read a relative location from its own warehouse folder, unlike every other writer.
+        file_system, path = hadoop_path(spark, location)
+        self.spark, self.name, self.location = spark, name, file_system.makeQualified(path).toString()
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {string_literal(self.location)}")
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Database":

@@ -1,5 +1,6 @@
 """Files, catalog tables and the scratch folder."""
 
+import os
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -61,6 +62,11 @@ def test_appends_match_columns_by_name_and_creating_again_empties_the_table(spar
     assert_rows(database.describe(), [("stock", 0, "item", "bigint", True), ("stock", 1, "amount", "int", True)])
 
 
+def test_a_relative_database_location_starts_at_the_working_folder(spark, tmp_path):
+    Database(spark, "relative", os.path.relpath(tmp_path / "Ann's wines")).create_table_as("ids", spark.range(2))
+    assert_rows(spark.read.parquet(str(tmp_path / "Ann's wines" / "ids")), [(0,), (1,)])
+
+
 def test_sql_parameters_are_values_and_never_text(spark, table):
     tables, text = {"people": table([("O'Neill",), ("Ann",)], "name string")}, "SELECT * FROM people WHERE name = :name"
     assert_rows(run_sql(spark, text, tables, {"name": "O'Neill"}), [("O'Neill",)])
