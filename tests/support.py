@@ -65,7 +65,7 @@ def rows(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
         result = result.toArrow()
     if isinstance(result, pa.Table):
         result = zip(*(column.to_pylist() for column in result.columns))
-    return sorted(map(tuple, result), key=lambda row: [f"{v:.6g}" if isinstance(v, float) else str(v) for v in row])
+    return sorted(map(tuple, result), key=lambda row: [f"{v:.6g}" if isinstance(v, float) else repr(v) for v in row])
 
 
 def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[Sequence]) -> None:

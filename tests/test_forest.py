@@ -1,4 +1,4 @@
-"""The cover type models, judged by held-out accuracy."""
+"""The cover type models, checked by held-out accuracy."""
 
 import logging
 from itertools import product
