@@ -9,8 +9,8 @@ import numpy as np
 # A tree's vote is divided into this many units. Sums of integers do not depend on how rows are batched.
 VOTE_UNITS = 2**15
 
-# Nodes choose their random features from this many subsets that are drawn in advance.
-FEATURE_SUBSETS = 1_024
+# Nodes take their random features in one of this many orders that are drawn in advance.
+FEATURE_ORDERS = 1_024
 
 # Rows that have reached a leaf are set aside after every so many steps.
 STEPS_PER_SWEEP = 5
@@ -41,7 +41,7 @@ def grow_trees(
     """
     rng = np.random.default_rng(seed)
     n_rows, width = x.shape
-    subsets = rng.random((FEATURE_SUBSETS, width)).argsort()[:, : max(math.isqrt(width), 1)].T.copy()
+    lottery = _FeatureLottery(x, rng)
     point = np.unique(x.view(f"V{x.itemsize * width}").ravel(), return_inverse=True)[1]
 
     capacity = n_trees * 2 * n_rows
@@ -63,7 +63,7 @@ def grow_trees(
         if not len(nodes):
             break
 
-        tried = subsets.take(rng.integers(FEATURE_SUBSETS, size=len(nodes)), axis=1)
+        tried = lottery.draw(rows, sizes)
         chosen, cut, goes_right, n_right = _best_random_splits(x, rows, labels[in_open], sizes, tried, rng)
         # A node whose drawn features are all constant keeps its rows and draws again in the next step.
         splits = n_right > 0
@@ -81,6 +81,33 @@ def grow_trees(
     return Trees(roots, depths, feature[:n_nodes], threshold[:n_nodes], left[:n_nodes], outcome, votes)
 
 
+class _FeatureLottery:
+    """Draws ``sqrt(n)`` of the ``n`` features for each node, passing over those that plainly cannot split it.
+
+    These are the features that lie at their minimum, or at their maximum, in all of the node's rows, as most
+    indicators do deep in a tree. With one bit per feature, that takes two words per row to find out.
+    """
+
+    def __init__(self, x: np.ndarray, rng: np.random.Generator):
+        self._rng, self._width = rng, x.shape[1]
+        padding = ((0, 0), (0, -self._width % 64))
+        self._off_extremes = [
+            np.packbits(np.pad(x != extreme, padding), axis=1).view(np.uint64) for extreme in (x.min(0), x.max(0))
+        ]
+        # A ticket sorts by its rank in a random order, and its remainder names the feature.
+        ranks = rng.random((FEATURE_ORDERS, self._width)).argsort()
+        self._tickets = ranks * self._width + np.arange(self._width)
+
+    def draw(self, rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The features to try, with one column per node."""
+        starts = np.cumsum(sizes) - sizes
+        off_minimum, off_maximum = (np.bitwise_or.reduceat(bits.take(rows, 0), starts) for bits in self._off_extremes)
+        useless = np.unpackbits((~(off_minimum & off_maximum)).view(np.uint8), axis=1, count=self._width)
+        tickets = self._tickets.take(self._rng.integers(FEATURE_ORDERS, size=len(sizes)), axis=0)
+        winners = np.sort(tickets + useless * np.int64(self._width**2))[:, : math.isqrt(self._width)]
+        return np.ascontiguousarray(winners.T % self._width)
+
+
 def _best_random_splits(
     x: np.ndarray, rows: np.ndarray, labels: np.ndarray, sizes: np.ndarray, tried: np.ndarray, rng: np.random.Generator
 ) -> tuple[np.ndarray, ...]:

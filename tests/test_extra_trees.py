@@ -65,6 +65,13 @@ def test_the_split_with_the_least_entropy_wins():
     assert np.mean(stumps.feature[stumps.roots] == 0) == pytest.approx(2 / 4, abs=0.1)
 
 
+def test_constant_features_take_no_place_among_those_tried():
+    y = np.arange(40) % 2
+    x = np.column_stack([np.zeros((40, 70)), np.arange(40) // 20, y]).astype(np.float32)
+    stumps = grow_trees(x, y, 2, 50, max_depth=1, bootstrap=False, seed=[1])
+    assert set(stumps.feature[stumps.roots]) == {71}
+
+
 def test_patches_learn_and_do_not_depend_on_partitioning(board):
     training, held_back = board(3_000, seed=1), board(500, seed=2)
     classifier = ExtraTreesClassifier(numTrees=30, patchRows=1_000)
