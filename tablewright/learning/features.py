@@ -101,17 +101,20 @@ class FeatureEncoder(Estimator, DefaultParamsReadable, DefaultParamsWritable):
         ranked = number_rows(frequent, ["block", F.desc("df"), "feature"], name="rank")
         is_category = ((F.col("block") > 0) & F.col("feature").contains(":")).alias("is_category")
         blocks = ranked.groupBy("block", is_category).agg(F.max("rank").alias("last")).collect()
-        left_out = [block.last for block in blocks if block.is_category]
+        last_ranks = {row.block: row.last for row in blocks}
+        left_out = [row.last for row in blocks if row.is_category]
 
-        rank = F.col("rank")
+        rank, n_rows = F.col("rank"), dataset.count()
         table = ranked.where(~rank.isin(left_out)).select(
             "feature",
             "block",
             "df",
             (rank - 1 - sum((rank > gap).cast("int") for gap in left_out)).cast("int").alias("position"),
-            F.when(F.col("block") == 0, _inverse_document_frequency(dataset.count())).otherwise(1.0).alias("scale"),
+            F.when(F.col("block") == 0, _inverse_document_frequency(n_rows)).otherwise(1.0).alias("scale"),
         )
-        return FeatureEncoderModel(table, size=max((block.last for block in blocks), default=0) - len(left_out))
+        n_terms = last_ranks.get(0, 0)
+        n_others = max(last_ranks.values(), default=0) - n_terms - len(left_out)
+        return FeatureEncoderModel(table, numTerms=n_terms, numOthers=n_others, numRows=n_rows)
 
 
 class FeatureEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
@@ -120,28 +123,34 @@ class FeatureEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     ``table`` holds each feature's ``position`` and ``scale``. A feature that it lacks adds nothing to a row.
     """
 
-    size = Param(Params._dummy(), "size", "number of features", TypeConverters.toInt)
+    numTerms = Param(Params._dummy(), "numTerms", "size of the vocabulary", TypeConverters.toInt)
+    numOthers = Param(Params._dummy(), "numOthers", "number and category features", TypeConverters.toInt)
+    numRows = Param(Params._dummy(), "numRows", "rows that the model was learned from", TypeConverters.toInt)
 
     def __init__(self, table: DataFrame | None = None, **params):
         super().__init__()
         self.table = table
         self._set(**params)
 
-    @property
-    def numFeatures(self) -> int:
-        """The length of the vectors. MLlib accepts none of length 0."""
-        return max(self.getOrDefault(self.size), 1)
-
     def vocabulary_size(self) -> int:
         """How many of the features are terms."""
-        return self.table.where(F.col("block") == 0).count()
+        return self.getOrDefault(self.numTerms)
+
+    def vector_size(self) -> int:
+        """The length of the vectors. MLlib accepts none of length 0."""
+        return max(self.vocabulary_size() + self.getOrDefault(self.numOthers), 1)
+
+    def fitted_rows(self) -> int:
+        """How many rows the model was learned from."""
+        return self.getOrDefault(self.numRows)
 
     def with_min_df(self, min_df: int) -> "FeatureEncoderModel":
         """The model that a higher ``minDF`` would have given, without reading the rows again."""
         dropped = self.table.where(_is_rare_term(min_df)).count()
         position = F.col("position") - F.when(F.col("block") > 0, dropped).otherwise(0)
-        table = self.table.where(~_is_rare_term(min_df)).withColumn("position", position)
-        return FeatureEncoderModel(table, size=self.getOrDefault(self.size) - dropped)
+        narrowed = self.copy({self.numTerms: self.vocabulary_size() - dropped})
+        narrowed.table = self.table.where(~_is_rare_term(min_df)).withColumn("position", position)
+        return narrowed
 
     def explode(self, dataset: DataFrame) -> DataFrame:
         """The vectors in long form: ``feature``, ``position`` and ``feature_value`` for each value that is not 0."""
@@ -151,7 +160,7 @@ class FeatureEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         kept = [name for name in dataset.columns if name != "entries"]
         cell = F.when(F.col("feature_value") != 0, F.struct("position", "feature_value"))
         rows = self._look_up(dataset).groupBy(*kept).agg(F.sort_array(F.collect_list(cell)).alias("cells"))
-        vector = _sparse_vector(self.numFeatures, F.col("cells.position"), F.col("cells.feature_value"))
+        vector = _sparse_vector(self.vector_size(), F.col("cells.position"), F.col("cells.feature_value"))
         return rows.select(*kept, vector.alias("features"))
 
     def _look_up(self, dataset: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Shallow Gini trees and random forests on sparse vectors, as an MLlib estimator.
 
-MLlib's trees store every row densely, which for text takes a thousand times the space of its words. These look at
+MLlib's trees store every row densely, so a short text takes as much space as the whole vocabulary. These look at
 non-zero entries only. All trees grow together, one level per Spark job, after Panda et al., "PLANET" (2009): tasks
 count classes per node, feature and bin where the rows lie, only those counts are shuffled, and only the best split
 of each node is collected. Every tree sees all rows, and the model does not depend on their partitioning.
@@ -20,13 +20,16 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.learning.split_search import BIN_LIMIT, Block, Forest, best_splits, cell_keys, sum_by_key
+from tablewright.learning.split_search import BIN_LIMIT, Block, Forest, best_splits, cell_keys, sum_by_key, sum_in_turn
 from tablewright.learning.tree_arrays import VOTE_UNITS
 from tablewright.operators.sizing import blocks
 
 # The model reserves every possible node, and it is sent to each task.
 MAX_NODES = 2**20
 
+# Every level starts its tasks anew, which is only worth it for this many rows times trees.
+MIN_TREE_ROWS_PER_TASK = 50_000
+
 # Rows are counted together in blocks of this size, and partial counts are merged as often.
 BLOCK_BYTES = 32 * 2**20
 
@@ -66,8 +69,9 @@ class SparseForestClassifier(Estimator, _ForestParams, HasLabelCol, HasSeed):
             F.col(self.getLabelCol()).cast("int").alias("label"),
             *_vector_parts(self.getFeaturesCol()),
         )
-        last_class, size = rows.agg(F.max("label"), F.max("size")).first()
+        n_rows, last_class, size = rows.agg(F.count("*"), F.max("label"), F.max("size")).first()
         n_classes, n_features = max(last_class or 0, 1) + 1, size or 1
+        rows = rows.coalesce(min(n_rows * n_trees // MIN_TREE_ROWS_PER_TASK + 1, 2**30))
 
         forest = Forest(np.full(shape, -1), np.zeros(shape, int), np.zeros((*shape, n_classes), int))
         nodes, counts = forest.roots(np.arange(n_trees)), forest.counts_by_node()
@@ -124,15 +128,15 @@ class _Level:
     def split(self, rows: DataFrame) -> np.ndarray:
         """Find each node's best split with one job, write it into the forest and return the new nodes."""
         features, reducers = self._features(), rows.sparkSession.sparkContext.defaultParallelism
-        best = (
+        proposals = (
             rows.mapInArrow(lambda batches: self._count(batches, reducers), "reducer int, keys binary, weights binary")
             .repartition("reducer")
             .mapInArrow(self._score, "trial bigint, threshold bigint, gain double, left array<bigint>")
-            .groupBy(F.expr(f"trial DIV {features.shape[1]}"))
-            .agg(F.max_by(F.struct("trial", "threshold", "left"), F.struct("gain", -F.col("trial"))).alias("best"))
-            .select("best.*")
             .toArrow()
+            .sort_by([("gain", "descending"), ("trial", "ascending")])
         )
+        # A node has several proposals only if its trials were shared among reducers.
+        best = proposals.take(np.unique(proposals["trial"].to_numpy() // features.shape[1], return_index=True)[1])
         trials, counts = best["trial"].to_numpy(), self.forest.counts_by_node()
         nodes = self.nodes[trials // features.shape[1]]
         children = self.forest.first_child(nodes)
@@ -143,34 +147,32 @@ class _Level:
         return np.union1d(children, children + 1)
 
     def _count(self, batches: Iterator[pa.RecordBatch], reducers: int) -> Iterator[pa.RecordBatch]:
-        """Before the shuffle: count each block of rows, and pack an equal range of the trials for each reducer."""
+        """Before the shuffle: count all the task's rows, and pack an equal range of the trials for each reducer."""
         features = self._features()
+        keys, weights = sum_in_turn(self._cells(rows, features) for rows in blocks(batches, BLOCK_BYTES))
         first_trials = np.arange(1, reducers) * features.size // reducers
-        first_keys = cell_keys(first_trials, -BIN_LIMIT, 0, self.forest.counts.shape[2])
-        for rows in blocks(batches, BLOCK_BYTES):
-            keys, weights = map(np.concatenate, zip(*self._cells(rows, features)))
-            cuts = np.searchsorted(keys, first_keys)
-            packed = [[part.tobytes() for part in np.split(array, cuts)] for array in (keys, weights)]
-            yield pa.record_batch([pa.array(range(reducers), pa.int32()), *packed], ["reducer", "keys", "weights"])
-
-    def _cells(self, rows: pa.RecordBatch, features: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The keys and weights of the cells that these rows fill, in rising order, a few trees at a time."""
+        cuts = np.searchsorted(keys, cell_keys(first_trials, -BIN_LIMIT, 0, self.forest.counts.shape[2]))
+        packed = [[part.tobytes() for part in np.split(array, cuts)] for array in (keys, weights)]
+        yield pa.record_batch([pa.array(range(reducers), pa.int32()), *packed], ["reducer", "keys", "weights"])
+
+    def _cells(self, rows: pa.RecordBatch, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The keys and weights of the cells that these rows fill, in rising order."""
         (n_trees, _, n_classes), trials_per_node = self.forest.counts.shape, features.shape[1]
         block = _block(rows["indices"], rows["values"], rows["label"].to_numpy())
-        owners = self.forest.tree_of(self.nodes)
+        owners, parts = self.forest.tree_of(self.nodes), []
         for trees, node_of in block.route(self.forest):
             trials = np.arange(*np.searchsorted(owners, [trees[0], trees[-1] + 1]) * trials_per_node)
             at = trials // trials_per_node
             asked, entry, place = block.entries(node_of, owners[at] - trees[0], self.nodes[at], features.take(trials))
             keys = cell_keys(trials[asked], block.bin[entry], block.label[entry], n_classes)
-            keys, weights = sum_by_key(keys, _row_weights(rows["draw"].to_numpy(), trees, n_trees).take(place))
-            yield keys[weights > 0], weights[weights > 0]
+            parts.append(sum_by_key(keys, _row_weights(rows["draw"].to_numpy(), trees, n_trees).take(place)))
+        keys, weights = map(np.concatenate, zip(*parts))
+        return keys[weights > 0], weights[weights > 0]
 
     def _score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """After the shuffle: add up the counts as they come, and pass on the best of these trials for each node."""
-        keys = weights = np.zeros(0, np.int64)
-        for packed in blocks(batches, BLOCK_BYTES):
-            keys, weights = sum_by_key(np.r_[keys, _unpack(packed["keys"])], np.r_[weights, _unpack(packed["weights"])])
+        received = blocks(batches, BLOCK_BYTES)
+        keys, weights = sum_in_turn((_unpack(packed["keys"]), _unpack(packed["weights"])) for packed in received)
         best = best_splits(keys, weights, self.forest.counts_by_node()[self.nodes], self._features().shape[1])
         yield pa.record_batch(best | {"left": _list_array(best["left"])})
 
@@ -202,6 +204,7 @@ def _row_weights(draws: np.ndarray, trees: np.ndarray, n_trees: int) -> np.ndarr
     """How often each tree samples each row, as ``[tree, row]``: Poisson counts that are the same in every pass."""
     if n_trees == 1:
         return np.ones((1, len(draws)), np.uint8)
+    # Each tree multiplies the row's draw by its own odd number, and the top twelve bits pick the quantile.
     multipliers = np.power(np.uint64(0x9E3779B97F4A7C15), trees.astype(np.uint64) + 1)
     return POISSON_QUANTILES.take((multipliers[:, None] * draws.view(np.uint64) >> 52).view(np.int64))
 

@@ -1,6 +1,6 @@
 """The part of the sparse forest that runs inside tasks: routing rows, counting classes and scoring splits."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -104,6 +104,14 @@ def sum_by_key(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.nd
     return keys[starts], np.add.reduceat(weights.take(order), starts, dtype=np.int64)
 
 
+def sum_in_turn(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`sum_by_key` over all parts, holding only the running totals and one part at a time."""
+    keys = weights = np.zeros(0, np.int64)
+    for more_keys, more_weights in parts:
+        keys, weights = sum_by_key(np.concatenate([keys, more_keys]), np.concatenate([weights, more_weights]))
+    return keys, weights
+
+
 def best_splits(keys: np.ndarray, weights: np.ndarray, totals: np.ndarray, trials_per_node: int) -> dict:
     """For each node, the ``trial`` and ``threshold`` with the highest Gini ``gain``, and the counts that go ``left``.
 

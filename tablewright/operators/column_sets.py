@@ -26,6 +26,15 @@ def is_subset(columns: int, of: int) -> bool:
     return columns & of == columns
 
 
+def implied_columns(columns: int, claims: Sequence[Claim]) -> int:
+    """All that ``columns`` determine if the claims are true, themselves included."""
+    known = columns
+    for lhs, rhs in claims:
+        if lhs & known == lhs:
+            known |= rhs
+    return known if known == columns else implied_columns(known, claims)
+
+
 class Candidates:
     """For each target set of columns, the column sets that may still determine it."""
 
@@ -70,8 +79,13 @@ class Candidates:
             self.refute(find_agreements(sorted(untested)))
 
     def _claims(self) -> set[Claim]:
-        claimed: dict[int, int] = {}
+        """What the candidates assert, less whatever follows from claims with a smaller left side."""
+        asserted: dict[int, int] = {}
         for target, candidates in self.by_target.items():
             for lhs in candidates:
-                claimed[lhs] = claimed.get(lhs, 0) | target & ~lhs
-        return {Claim(lhs, rhs) for lhs, rhs in claimed.items() if rhs}
+                asserted[lhs] = asserted.get(lhs, 0) | target
+        claims: list[Claim] = []
+        for lhs in sorted(sorted(asserted), key=int.bit_count):
+            if rhs := asserted[lhs] & ~implied_columns(lhs, claims):
+                claims.append(Claim(lhs, rhs))
+        return set(claims)

@@ -126,17 +126,17 @@ def learn_features(examples: DataFrame, min_df: int = MIN_DFS[0]) -> FeatureEnco
 def run_trials(training: DataFrame, family: Family) -> list[Trial]:
     """Fit every cut-off with every setting on about 70% of the training examples, and score it on the others."""
     spark, validates = training.sparkSession, held_out(ID, VALIDATION_SHARE, SEED + 1)
-    widest, n_fit = learn_features(training.where(~validates), min(MIN_DFS)), training.where(~validates).count()
+    widest = learn_features(training.where(~validates), min(MIN_DFS))
 
     def try_cut_off(min_df: int) -> list[Trial]:
         encoder = widest.with_min_df(min_df)
-        vectors, vocabulary_size = _vectorize(training, encoder, n_fit), encoder.vocabulary_size()
+        vectors, sizes = _vectorize(training, encoder), (encoder.fitted_rows(), encoder.vocabulary_size())
 
         def validate(model: Model) -> Evaluation:
             return Evaluation.of(model.transform(vectors.rows.where(validates)), "label")
 
         scores = zip(family.settings, map_concurrently(spark, validate, family.fit_all(vectors, on=~validates)))
-        return [Trial(min_df, setting, n_fit, vocabulary_size, score) for setting, score in scores]
+        return [Trial(min_df, setting, *sizes, score) for setting, score in scores]
 
     return list(chain.from_iterable(map_concurrently(spark, try_cut_off, MIN_DFS)))
 
@@ -150,9 +150,8 @@ def fit_model(
     examples: DataFrame, classifier: Estimator, min_df: int = MIN_DFS[0], fit_on: Column | bool = True
 ) -> tuple[PipelineModel, DataFrame]:
     """Learn features and classifier from the examples in ``fit_on``. Also returns the vectors of all examples."""
-    fitting = examples.where(F.lit(fit_on))
-    encoder = learn_features(fitting, min_df)
-    vectors = _vectorize(examples, encoder, fitting.count())
+    encoder = learn_features(examples.where(F.lit(fit_on)), min_df)
+    vectors = _vectorize(examples, encoder)
     return PipelineModel([_feature_lister(), encoder, vectors.fit(classifier, fit_on)]), vectors.rows
 
 
@@ -209,8 +208,8 @@ def _feature_lister() -> FeatureLister:
     return FeatureLister(textCol="text", numberCols=NUMBERS, categoryCols=CATEGORIES)
 
 
-def _vectorize(examples: DataFrame, encoder: FeatureEncoderModel, n_fit: int) -> VectorTable:
-    return VectorTable.store(encoder.transform(examples), ID, n_fit, encoder.numFeatures, n_classes=2)
+def _vectorize(examples: DataFrame, encoder: FeatureEncoderModel) -> VectorTable:
+    return VectorTable.store(encoder.transform(examples), ID, encoder.fitted_rows(), encoder.vector_size(), n_classes=2)
 
 
 def _outputs() -> list[Column]:
