@@ -16,7 +16,7 @@ class Evaluation:
 
     @classmethod
     def of(cls, df: DataFrame, label: str, prediction: str = "prediction") -> "Evaluation":
-        """Count the outcomes with one Spark job."""
+        """Count the outcomes with one Spark job. Only one row per pair of classes is collected."""
         cells = df.groupBy(label, prediction).count().collect()
         return cls(Counter({(actual, predicted): n for actual, predicted, n in cells}))
 

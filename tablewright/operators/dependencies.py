@@ -231,8 +231,9 @@ def _agreements_of_neighbours(codes: np.ndarray, claims: Sequence[Claim]) -> Ite
 
 
 def _estimate_distinct(df: DataFrame, column_sets: Sequence[int]) -> dict[int, int]:
-    hashes = [f"xxhash64({name}, {name} IS NULL) AS h{at}" for at, name in enumerate(map(quoted, df.columns))]
-    values = (f"xxhash64({', '.join(f'h{at}' for at in members(x))})" for x in column_sets)
+    """One HyperLogLog sketch per column set. Each column is hashed once, with its own seed, for all the sets."""
+    hashes = [f"xxhash64({at}, {name}, {name} IS NULL) AS h{at}" for at, name in enumerate(map(quoted, df.columns))]
+    values = (" ^ ".join(f"h{at}" for at in members(x)) for x in column_sets)
     estimates = (f"hll_sketch_estimate(hll_sketch_agg({value}, {SKETCH_BITS}))" for value in values)
     return dict(zip(column_sets, for_sketching(spread(df)).selectExpr(*hashes).selectExpr(*estimates).first()))
 

@@ -45,6 +45,7 @@ def _number_table(df: DataFrame, order: SortKeys, name: str) -> DataFrame:
         .sortWithinPartitions(*order)
         .select(*df.columns, F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_row"))
     )
+    # One row per partition is collected.
     extents = sorted(ranges.groupBy("_range").agg(F.min("_row"), F.count("*")).collect())
     first_positions = accumulate((size for _, _, size in extents), initial=1)
     shifts = {index: position - first_row for (index, first_row, _), position in zip(extents, first_positions)}

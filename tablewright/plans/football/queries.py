@@ -1,6 +1,6 @@
 """Reports on ``games`` and ``goals``. Every goal row counts, repeats too; goals of unknown games are ignored."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import skew_join
@@ -61,23 +61,18 @@ def goals_per_stadium(spark: SparkSession, data_dir: str) -> DataFrame:
         load_table(spark, data_dir, "games")
         .join(per_game, "game_id", "left")
         .groupBy("stadium")
-        .agg(F.count("*").alias("n_games"), *(_total(F.col(name)).alias(name) for name in ("n_goals", "n_early")))
+        .agg(F.count("*").alias("n_games"), F.sum("n_goals").alias("n_goals"), F.sum("n_early").alias("n_early"))
+        .fillna(0, ["n_goals", "n_early"])
     )
 
 
 def _scores(games: DataFrame, goals: DataFrame) -> DataFrame:
-    team, count = F.col("team"), F.col("count")
+    """Goals are counted first, so each join has one row per key on both sides, however many goals a game has."""
+    per_team = goals.groupBy("game_id", "team").count()
     return (
-        skew_join(goals.groupBy("game_id", "team").count(), games, ["game_id"], "right")
-        .groupBy("game_id", "mdate", "team1", "team2")
-        .agg(
-            _total(F.when(team == F.col("team1"), count)).alias("score1"),
-            _total(F.when(team == F.col("team2"), count)).alias("score2"),
-            _total(count).alias("n_goals"),
-        )
+        games.join(per_team.toDF("game_id", "team1", "score1"), ["game_id", "team1"], "left")
+        .join(per_team.toDF("game_id", "team2", "score2"), ["game_id", "team2"], "left")
+        .join(goals.groupBy("game_id").agg(F.count("*").alias("n_goals")), "game_id", "left")
+        .fillna(0, ["score1", "score2", "n_goals"])
         .select("game_id", "mdate", "team1", "score1", "team2", "score2", "n_goals")
     )
-
-
-def _total(counts: Column) -> Column:
-    return F.coalesce(F.sum(counts), F.lit(0))

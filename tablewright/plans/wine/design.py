@@ -42,6 +42,7 @@ def normalize(wide: DataFrame, design: Design, database: Database) -> dict[str,
     """Replace the design's tables in the database and return them. Each is rebuilt whole, so any rerun is safe.
 
     Keys that occur more than once in their dimension are listed in the folder ``repeated_keys`` beside the tables.
+    SQL in this session also finds the tables by their plain names.
     """
     tables = database.replace_tables(design.split(wide))
     expose(tables)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablewright.sources.files import finished_folders
+from tablewright.sources.files import finished_folders, write_parquet
 
 
 @dataclass(frozen=True)
@@ -29,7 +29,7 @@ class KeyedTable:
         if batch_id and batch_id % self.snapshot_every == 0:
             earlier = range(batch_id - self.snapshot_every, batch_id)
             rows = self.merge(rows.unionByName(self._stored(rows.sparkSession, earlier)))
-        rows.write.parquet(self._folder(batch_id), mode="overwrite")
+        write_parquet(rows, self._folder(batch_id))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as of the last batch that was stored completely."""
