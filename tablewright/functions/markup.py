@@ -13,6 +13,8 @@ from html import unescape
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from tablewright.functions.expressions import let
 
@@ -42,16 +44,13 @@ ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""
 
 def parse_html(html: Column | str, tags: Collection[str]) -> Column:
     """The page as a ``PAGE_SCHEMA`` struct that lists the elements with one of ``tags``. Null gives an empty page."""
-    wanted = frozenset(tags)
+    wanted, page_type = frozenset(tags), to_arrow_type(StructType.fromDDL(PAGE_SCHEMA))
 
     @F.arrow_udf(PAGE_SCHEMA)
     def flatten_pages(pages: pa.Array) -> pa.Array:
-        numbers = [(name, pa.int32()) for name in ("position", "parent", "descendants", "text_start", "text_length")]
-        element = pa.struct([("tag", pa.string()), ("attributes", pa.map_(pa.string(), pa.string())), *numbers])
-        page = pa.struct([("text", pa.string()), ("elements", pa.list_(element))])
         # The pages of a site repeat the same tags, so each different one is read once per batch.
         read = cache(read_tag)
-        return pa.array([flatten_page(markup or "", wanted, read) for markup in pages.to_pylist()], page)
+        return pa.array([flatten_page(markup or "", wanted, read) for markup in pages.to_pylist()], page_type)
 
     # Otherwise the optimizer copies the call into filters that it moves, and pages are parsed more than once.
     return flatten_pages.asNondeterministic()(html)
@@ -63,14 +62,23 @@ def read_tag(markup: str) -> tuple[str, list[tuple[str, str]], bool, bool]:
     if not match:
         return "", [], False, False
     is_end, tag, inside = bool(match[1]), match[2].lower(), match[3]
-    attributes = {name.lower(): _decode("".join(value)) for name, *value in reversed(ATTRIBUTE.findall(inside))}
+    last_to_first = reversed(ATTRIBUTE.findall(inside))
+    attributes = {name.lower(): _decode_attribute("".join(value)) for name, *value in last_to_first}
     is_empty = tag in VOID_TAGS or inside[-2:] in ("/", " /", '"/', "'/")
     return tag, list(attributes.items()), not is_end, is_end or is_empty
 
 
-def _decode(value: str) -> str:
+def _decode_text(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # Python refuses a character number with thousands of digits, which must not stop a job.
+        return unescape(re.sub("&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", text))
+
+
+def _decode_attribute(value: str) -> str:
     """Inside an attribute a named entity needs its semicolon, or ``&region=1`` would start with a ® sign."""
-    return re.sub(r"&(?:\w+;|#\w+;?)", lambda entity: unescape(entity[0]), value)
+    return re.sub(r"&(?:\w+;|#\w+;?)", lambda entity: _decode_text(entity[0]), value)
 
 
 def flatten_page(markup: str, tags: Collection[str], read: Callable = read_tag) -> tuple[str, list[tuple]]:
@@ -79,7 +87,7 @@ def flatten_page(markup: str, tags: Collection[str], read: Callable = read_tag)
     An element that is not closed ends with its parent, and an end tag that closes nothing is ignored.
     """
     pieces = MARKUP.split(markup)
-    texts = list(map(unescape, pieces[::2]))
+    texts = list(map(_decode_text, pieces[::2]))
     elements, open_tags, open_counts = [], [], {}
     offset, parent = 0, -1
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.session import get_session
 from tablewright.sources.tables import SCHEMAS, values_table
+from tests import made_up
 from tests.support import write_messy_copy, write_tables
 
 
@@ -70,6 +71,12 @@ def messy_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("learnable")
+    return write_tables(folder, campaigns=made_up.campaigns(), forest_plots=made_up.plots())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))

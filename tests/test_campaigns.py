@@ -16,8 +16,8 @@ from tests.support import assert_matches_sql, assert_rows, write_tables
 
 
 @pytest.fixture(scope="module")
-def prepared(spark, medium_dir):
-    return distinct_campaigns(clean_campaigns(load_table(spark, medium_dir, "campaigns")))
+def prepared(spark, learnable_dir):
+    return distinct_campaigns(clean_campaigns(load_table(spark, learnable_dir, "campaigns")))
 
 
 def test_preparation_reads_csv_and_replaces_its_output(spark, small_dir, messy_dir, tmp_path):
@@ -34,18 +34,18 @@ def test_slipped_and_empty_codes_are_repaired(spark, tmp_path):
     assert_rows(cleaned.select("country2", "currency2"), [("US", None), ("FR", "EUR"), *[(None, None)] * 3])
 
 
-def test_a_tenth_of_each_class_is_held_out(spark, medium_dir):
-    split = queries.split_train_test(spark, medium_dir).toArrow().to_pandas()
+def test_a_tenth_of_each_class_is_held_out(spark, learnable_dir):
+    split = queries.split_train_test(spark, learnable_dir).toArrow().to_pandas()
     assert split.project_id.is_unique
     for part in (split, split[split.final_status == 0], split[split.final_status == 1]):
         assert abs(part.is_test.sum() - len(part) / 10) <= 1.2 * len(part) ** 0.5 + 1
 
 
-def test_logistic_weights_minimize_the_penalized_loss(spark, medium_dir, prepared):
-    cells = queries.campaign_feature_vectors(spark, medium_dir).toArrow().to_pandas()
+def test_logistic_weights_minimize_the_penalized_loss(spark, learnable_dir, prepared):
+    cells = queries.campaign_feature_vectors(spark, learnable_dir).toArrow().to_pandas()
     matrix = cells.pivot(index="project_id", columns="feature", values="feature_value").fillna(0)
     y = prepared.toArrow().to_pandas().set_index("project_id").final_status[matrix.index].to_numpy()
-    fitted = queries.campaign_logistic_weights(spark, medium_dir).toArrow().to_pandas().set_index("feature")
+    fitted = queries.campaign_logistic_weights(spark, learnable_dir).toArrow().to_pandas().set_index("feature")
     spreads = matrix.std()
     assert fitted.stddev_value[matrix.columns].to_numpy() == pytest.approx(spreads.to_numpy())
 
@@ -64,8 +64,8 @@ def test_logistic_weights_minimize_the_penalized_loss(spark, medium_dir, prepare
     assert objective(found) == pytest.approx(objective(best), rel=1e-4)
 
 
-def test_tuning_scores_all_twelve_candidates_on_one_split(spark, medium_dir):
-    trials = queries.tune_campaign_holdout(spark, medium_dir).orderBy("candidate").collect()
+def test_tuning_scores_all_twelve_candidates_on_one_split(spark, learnable_dir):
+    trials = queries.tune_campaign_holdout(spark, learnable_dir).orderBy("candidate").collect()
     assert [trial[1:3] for trial in trials] == list(product((55, 75, 95), (1e-7, 1e-5, 1e-3, 0.1)))
     ((n_fit, n_validation),) = {(trial.n_fit, trial.n_validation) for trial in trials}
     assert n_fit / (n_fit + n_validation) == pytest.approx(0.7, abs=0.04)
@@ -83,8 +83,8 @@ def test_tuning_scores_all_twelve_candidates_on_one_split(spark, medium_dir):
         (queries.campaign_random_forest, 0.58),
     ],
 )
-def test_tuned_models_do_well_on_held_out_campaigns(spark, medium_dir, prepared, report, floor):
-    predictions = report(spark, medium_dir)
+def test_tuned_models_do_well_on_held_out_campaigns(spark, learnable_dir, prepared, report, floor):
+    predictions = report(spark, learnable_dir)
     labelled = prepared.where("final_status IN (0, 1)").dropna(subset=training.NUMBERS)
     columns = ("project_id", "final_status", "is_test")
     assert_rows(predictions.select(*columns), labelled.withColumn("is_test", training.is_test()).select(*columns))

@@ -97,9 +97,11 @@ def test_refuting_leaves_the_minimal_sets_that_no_agreement_holds(agreements):
     assert candidates.by_target[63] == {x for x in unrefuted if not any(y != x and y & x == y for y in unrefuted)}
 
 
-def test_the_screen_is_close_and_misses_no_dependency(spark, medium_dir):
-    columns = load_table(spark, medium_dir, "wine_purchases").toArrow().to_pydict()
-    screened = approx_dependency_screen(spark, medium_dir).collect()
+@pytest.mark.parametrize("folder", ["medium_dir", "messy_dir"])
+def test_the_screen_is_close_and_misses_no_dependency(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    columns = load_table(spark, data_dir, "wine_purchases").toArrow().to_pydict()
+    screened = approx_dependency_screen(spark, data_dir).collect()
     assert {(row.lhs, row.rhs) for row in screened} == set(permutations(columns, 2))
     for row in screened:
         singles, pairs = len(set(columns[row.lhs])), len(set(zip(columns[row.lhs], columns[row.rhs])))

@@ -14,8 +14,8 @@ from tests.support import assert_rows, write_tables
 
 
 @pytest.fixture(scope="module")
-def labelled(spark, medium_dir):
-    return plots.training_plots(load_table(spark, medium_dir, "forest_plots"))
+def labelled(spark, learnable_dir):
+    return plots.training_plots(load_table(spark, learnable_dir, "forest_plots"))
 
 
 @pytest.fixture(scope="module")
@@ -41,9 +41,9 @@ def test_features_are_filled_and_repaired_with_the_given_means(spark, tmp_path):
 @pytest.mark.parametrize(
     "report", [queries.forest_logistic_baseline, queries.forest_random_forest, queries.forest_extra_trees]
 )
-def test_models_beat_the_commonest_class(spark, medium_dir, labelled, floor, report, caplog):
+def test_models_beat_the_commonest_class(spark, learnable_dir, labelled, floor, report, caplog):
     with caplog.at_level(logging.INFO, "tablewright"):
-        predictions = report(spark, medium_dir)
+        predictions = report(spark, learnable_dir)
     assert_rows(predictions.select("plot_id", "cover_type"), labelled.select("plot_id", "cover_type"))
     test = Evaluation.of(predictions.where("is_test"), "cover_type")
     assert test.accuracy > floor and {row.test_accuracy for row in predictions.collect()} == {test.accuracy}
@@ -62,15 +62,16 @@ def test_a_forest_ignores_file_layout_and_held_out_rows(spark, messy_dir):
     assert_rows(first, second)
 
 
-def test_importances_are_ranked_and_sum_to_one(spark, small_dir):
-    ranked = queries.forest_feature_importance(spark, small_dir).orderBy("position").collect()
+def test_importances_are_ranked_and_sum_to_one(spark, learnable_dir):
+    ranked = queries.forest_feature_importance(spark, learnable_dir).orderBy("position").collect()
     assert {row.feature for row in ranked} == set(plots.RAW_FEATURES) and ranked[0].feature == "elevation"
     assert ranked == sorted(ranked, key=lambda row: (-row.importance, row.feature))
     assert sum(row.importance for row in ranked) == pytest.approx(1)
+    assert {row.importance for row in ranked if row.feature.startswith("wilderness")} == {0}
 
 
-def test_candidates_are_compared_on_one_split(spark, medium_dir, labelled, floor):
-    results = queries.forest_compare_models(spark, medium_dir).collect()
+def test_candidates_are_compared_on_one_split(spark, learnable_dir, labelled, floor):
+    results = queries.forest_compare_models(spark, learnable_dir).collect()
     assert [row.n_features for row in results] == [54] * 4 + [55] * 2
     assert {row.n_rows for row in results} == {labelled.count()}
     assert {row.n_test for row in results} == {labelled.where(training.is_test()).count()}
@@ -78,8 +79,8 @@ def test_candidates_are_compared_on_one_split(spark, medium_dir, labelled, floor
     assert all(row.is_best == (row.accuracy == max(other.accuracy for other in results)) for row in results)
 
 
-def test_cross_validation_scores_the_whole_grid(spark, medium_dir, labelled, floor):
-    trials = queries.forest_cross_validation(spark, medium_dir).collect()
+def test_cross_validation_scores_the_whole_grid(spark, learnable_dir, labelled, floor):
+    trials = queries.forest_cross_validation(spark, learnable_dir).collect()
     assert {trial[:3] for trial in trials} == set(product((425, 450), (350, 400, 450), (True, False)))
     assert all(trial.mean_accuracy == pytest.approx((trial.accuracy_1 + trial.accuracy_2) / 2) for trial in trials)
     (best,) = (trial for trial in trials if trial.is_best)

@@ -1,4 +1,4 @@
-"""Column functions, on the inputs that tend to go wrong."""
+"""Column functions, on made-up inputs of the kinds that tend to go wrong."""
 
 import math
 from collections import Counter

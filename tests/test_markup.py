@@ -43,6 +43,10 @@ def test_a_bare_ampersand_in_an_attribute_is_no_entity():
     assert divs("<div href='?a=1&region=2&amp;copy=3&#38;b'>") == [({"href": "?a=1&region=2&copy=3&b"}, "", 0)]
 
 
+def test_impossible_character_numbers_become_replacement_characters():
+    assert divs(f"<div>&#xD800;&#{'9' * 5_000};&amp;") == [({}, "\ufffd\ufffd&", 0)]
+
+
 @pytest.mark.parametrize("piece", ["<div ", '<a href="', "<!--", "<script>", "<div>", "</p>", "<p></b>", "<"])
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()

@@ -33,9 +33,9 @@ def test_null_and_empty_text_are_counted_apart(table):
     assert_rows(profiling.value_counts(values, ["v"]), expected)
 
 
-def test_quantiles_are_values_within_a_thousandth_in_rank(spark, medium_dir):
-    plots = load_table(spark, medium_dir, "forest_plots").toArrow().to_pandas()
-    quantiles = approx_forest_quantiles(spark, medium_dir).collect()
+def test_quantiles_are_values_within_a_thousandth_in_rank(spark, learnable_dir):
+    plots = load_table(spark, learnable_dir, "forest_plots").toArrow().to_pandas()
+    quantiles = approx_forest_quantiles(spark, learnable_dir).collect()
     assert len(quantiles) == 2 * 10 * 5
     for dataset, column, percent, n_values, quantile in quantiles:
         values = plots.loc[plots.cover_type.isna() == (dataset == "score"), column].dropna().to_numpy()

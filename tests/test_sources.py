@@ -70,6 +70,7 @@ def test_a_relative_database_location_starts_at_the_working_folder(spark, tmp_pa
 def test_sql_parameters_are_values_and_never_text(spark, table):
     tables, text = {"people": table([("O'Neill",), ("Ann",)], "name string")}, "SELECT * FROM people WHERE name = :name"
     assert_rows(run_sql(spark, text, tables, {"name": "O'Neill"}), [("O'Neill",)])
+    # A made-up injection attempt.
     assert_rows(run_sql(spark, text, tables, {"name": "' OR '1' = '1"}), [])
 
 
