@@ -30,7 +30,8 @@ class VectorTable:
     def store(cls, rows: DataFrame, id_column: str, n_rows: int, n_features: int, n_classes: int) -> "VectorTable":
         """Lay the rows out in partitions, and an order, that only their ids and ``n_rows`` decide.
 
-        MLlib seeds its sampling per partition, so this makes its fits repeatable on any cluster.
+        MLlib seeds its sampling per partition, so this makes its fits repeatable on any cluster. Partitions grow
+        in number with the square root of the rows, in powers of two, until each holds ``MAX_ROWS_PER_PARTITION``.
         """
         partitions = max(2 ** math.isqrt(n_rows // 1_000).bit_length(), math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
         stored = checkpoint(rows.repartition(partitions, id_column).sortWithinPartitions(id_column))

@@ -20,6 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.buffer.pageSize": "2m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

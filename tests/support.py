@@ -76,13 +76,14 @@ def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | I
         assert all(_close(a, b) for a, b in zip(row, other, strict=True)), (row, other)
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """The same column names, types and rows as DuckDB gives for ``sql`` over the tables of the folder."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
+            if path.stem in sql:
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         expected = connection.sql(sql).to_arrow_table()
-    found = actual.toArrow()
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert _column_types(found) == _column_types(expected)
     assert_rows(found, expected)
 

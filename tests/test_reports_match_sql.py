@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -11,29 +12,41 @@ from tests.support import assert_matches_sql, physical_plan
 FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def stated_reports() -> list:
-    cases = []
+def stated_reports() -> dict[str, str]:
+    """The SQL of each report that has some: the constant of its name in the ``sql`` module beside it."""
+    stated = {}
     for name, report in reports().items():
         module = report.__module__.replace(".queries", ".sql")
         if importlib.util.find_spec(module) and (sql := getattr(importlib.import_module(module), name.upper(), None)):
-            cases.append(pytest.param(report, sql, id=name))
-    return cases
+            stated[name] = sql
+    return stated
 
 
-@pytest.mark.parametrize(("report", "sql"), stated_reports())
-def test_supplied_tables(spark, medium_dir, report, sql):
-    assert_matches_sql(report(spark, medium_dir), sql, medium_dir)
+STATED = stated_reports()
 
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize(("report", "sql"), stated_reports())
-def test_nulls_repeats_and_hot_keys_on_the_large_data_path(spark, messy_dir, report, sql):
-    result = report(spark, messy_dir)
-    plan = physical_plan(result)
-    assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
-    assert_matches_sql(result, sql, messy_dir)
+@pytest.fixture(scope="module", params=["medium_dir", "messy_dir", "empty_dir"])
+def outcomes(request, spark):
+    """A data folder, and the future plan and rows of each selected report on it. Running them together saves time.
+
+    On the messy tables nothing counts as small, so the salted and shuffled paths for large data are taken.
+    """
+    data_dir, session = request.getfixturevalue(request.param), spark.newSession()
+    if request.param == "messy_dir":
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def run(report):
+        result = report(session, data_dir)
+        return physical_plan(result), result.toArrow()
 
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with ThreadPoolExecutor(4) as pool:
+        return data_dir, {name: pool.submit(run, report) for name, report in reports().items() if name in selected}
 
-@pytest.mark.parametrize(("report", "sql"), stated_reports())
-def test_empty_tables(spark, empty_dir, report, sql):
-    assert_matches_sql(report(spark, empty_dir), sql, empty_dir)
+
+@pytest.mark.parametrize("name", STATED)
+def test_report_matches_sql(outcomes, name):
+    data_dir, futures = outcomes
+    plan, rows = futures[name].result()
+    assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
+    assert_matches_sql(rows, STATED[name], data_dir)
