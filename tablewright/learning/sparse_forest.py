@@ -161,13 +161,15 @@ class _Level:
         block = _block(rows["indices"], rows["values"], rows["label"].to_numpy())
         owners, parts = self.forest.tree_of(self.nodes), []
         for trees, node_of in block.route(self.forest):
+            weights = _row_weights(rows["draw"].to_numpy(), trees, n_trees)
+            # Rows that a tree did not sample are sent to node 0, which does not exist.
+            node_of *= weights > 0
             trials = np.arange(*np.searchsorted(owners, [trees[0], trees[-1] + 1]) * trials_per_node)
             at = trials // trials_per_node
             asked, entry, place = block.entries(node_of, owners[at] - trees[0], self.nodes[at], features.take(trials))
             keys = cell_keys(trials[asked], block.bin[entry], block.label[entry], n_classes)
-            parts.append(sum_by_key(keys, _row_weights(rows["draw"].to_numpy(), trees, n_trees).take(place)))
-        keys, weights = map(np.concatenate, zip(*parts))
-        return keys[weights > 0], weights[weights > 0]
+            parts.append(sum_by_key(keys, weights.take(place)))
+        return tuple(map(np.concatenate, zip(*parts)))
 
     def _score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """After the shuffle: add up the counts as they come, and pass on the best of these trials for each node."""

@@ -1,6 +1,7 @@
 """Company figures from stock quote pages."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,27 +25,31 @@ def latest_quotes(responses: DataFrame, companies: str | Sequence[str] | None =
 
 def parse_quotes(pages: DataFrame) -> DataFrame:
     """The figures on each quote page. One that is missing or unreadable is null and leaves the others intact."""
-    page = Element(F.col("page"))
-
-    def cells_after(label: str) -> Column:
-        def holds_label(cell: Element) -> Column:
-            return cell.text.contains(label) & (trim_white_space(cell.text) == label)
+    parsed = pages.withColumn("page", parse_html("body", ("div", "span", "table", "tr", *CELL_TAGS)))
+    with_yields = parsed.withColumn("yields", _cells_after("Dividend Yield"))
+    return with_yields.select(QUOTE.part(1).alias("ticker"), "fetched_at", "fetch_id", *_figures())
 
-        return page.find("td", where=holds_label).each_later_sibling(CELL_TAGS, lambda cell: cell.text)
 
-    figures = {
+@cache
+def _figures() -> tuple[Column, ...]:
+    """Where each figure lies on a page. A stream asks for these expressions in every batch, so they are built once."""
+    page = Element(F.col("page"))
+    texts = {
         "stock_value": page.find("div.sectionQuoteDetail").find("span", 2).text,
         "stock_change": page.find("div.sectionQuoteDetail", 2).find("span.valueContentPercent").text,
         "sales_q4": page.find("table").find("tr.stripe").find("td.data", 2).text,
-        "shares_owned": F.get(cells_after("% Shares Owned:"), 0),
+        "shares_owned": F.get(_cells_after("% Shares Owned:"), 0),
         "yield_company": F.get("yields", 0),
         "yield_industry": F.get("yields", 1),
         "yield_sector": F.get("yields", 2),
     }
-    parsed = pages.withColumn("page", parse_html("body", ("div", "span", "table", "tr", *CELL_TAGS)))
-    return parsed.withColumn("yields", cells_after("Dividend Yield")).select(
-        QUOTE.part(1).alias("ticker"),
-        "fetched_at",
-        "fetch_id",
-        *(parse_figure(text).alias(name) for name, text in figures.items()),
-    )
+    return tuple(parse_figure(text).alias(name) for name, text in texts.items())
+
+
+def _cells_after(label: str) -> Column:
+    """The texts of the cells that follow, in its row, the first cell that reads exactly ``label``."""
+
+    def holds_label(cell: Element) -> Column:
+        return cell.text.contains(label) & (trim_white_space(cell.text) == label)
+
+    return Element(F.col("page")).find("td", where=holds_label).each_later_sibling(CELL_TAGS, lambda cell: cell.text)
