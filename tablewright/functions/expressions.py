@@ -6,7 +6,7 @@ instead of one call per node of the expression.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,6 +15,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """A name for a working column that no column of ``df`` has, in any case."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def string_literal(text: str) -> str:
     """``text`` as a SQL string constant."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.expressions import unused_name
 from tablewright.operators.sizing import broadcast_limit, for_sketching, is_small, measured_bytes
 from tablewright.sources.scratch import checkpoint
 
@@ -38,15 +39,15 @@ class Salting:
         frequent = for_sketching(rows.select(key.alias("key"))).freqItems(["key"], max(0.5 / pieces, MIN_HOT_SHARE))
         return cls(key.isin(frequent.first()[0]), pieces)
 
-    def scatter(self, rows: DataFrame) -> DataFrame:
+    def scatter(self, rows: DataFrame, salt: str = SALT) -> DataFrame:
         """Deal the rows of hot keys to the pieces. Nothing is random, so a retried task deals them alike."""
         piece = F.pmod(F.xxhash64(F.spark_partition_id(), "*"), F.lit(self.pieces)).cast("int")
-        return rows.withColumn(SALT, F.when(self.is_hot, piece).otherwise(0))
+        return rows.withColumn(salt, F.when(self.is_hot, piece).otherwise(0))
 
-    def replicate(self, lookup: DataFrame) -> DataFrame:
+    def replicate(self, lookup: DataFrame, salt: str = SALT) -> DataFrame:
         """Copy the rows of hot keys to every piece."""
         last_piece = F.when(self.is_hot, self.pieces - 1).otherwise(0)
-        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_piece)))
+        return lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), last_piece)))
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -62,20 +63,18 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
     if how == "right":
         unmatched = lookup.join(rows.select(*on).distinct(), on, "left_anti")
         return skew_join(rows, lookup, on).unionByName(unmatched, allowMissingColumns=True)
-    salting = Salting.measure(rows, on)
-    return salting.scatter(rows).join(salting.replicate(lookup), [*on, SALT], how).drop(SALT)
+    salting, salt = Salting.measure(rows, on), unused_name(rows.join(lookup, on), SALT)
+    return salting.scatter(rows, salt).join(salting.replicate(lookup, salt), [*on, salt], how).drop(salt)
 
 
 def measured_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """A :func:`skew_join` for a lookup that is usually far smaller than its source, such as group totals.
 
-    Unless its source is small already, the lookup is computed first and measured. Within the session's broadcast
-    limit it is broadcast, and ``rows`` is not shuffled at all.
+    The lookup is computed first and measured. Within the session's broadcast limit it is broadcast, and ``rows`` is
+    not shuffled at all. Where a side comes from a small source anyway, the choice is left to Spark.
     """
-    if how == "right":
+    if how == "right" or is_small(rows) or is_small(lookup):
         return skew_join(rows, lookup, on, how)
-    fits = is_small(lookup)
-    if not fits and not is_small(rows):
-        lookup = checkpoint(lookup)
-        fits = measured_bytes(lookup) <= broadcast_limit(rows.sparkSession)
+    lookup = checkpoint(lookup)
+    fits = measured_bytes(lookup) <= broadcast_limit(rows.sparkSession)
     return rows.join(F.broadcast(lookup), list(on), how) if fits else skew_join(rows, lookup, on, how)

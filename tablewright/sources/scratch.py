@@ -22,6 +22,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Like :func:`checkpoint`, but as a Parquet table: compressed, of known size, and readable column by column."""
+    folder = f"{scratch_folder(df.sparkSession, label)}/rows"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder in shared storage. It is removed when the application ends."""
     folder = f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
