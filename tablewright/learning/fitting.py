@@ -1,10 +1,11 @@
 """Feeding MLlib's iterative classifiers: a repeatable layout of the rows, and fits that survive odd inputs."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,12 @@ MAX_ROWS_PER_PARTITION = 1_000_000
 MIN_ROWS_PER_GRADIENT_TASK = 50_000
 
 
+def partition_by_id(rows: DataFrame, id_column: str, n_rows: int) -> DataFrame:
+    """Partitions grow in number with the square root of the rows, in powers of two, until each is full."""
+    partitions = max(2 ** math.isqrt(n_rows // 1_000).bit_length(), math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
+    return rows.repartition(partitions, id_column)
+
+
 @dataclass(frozen=True)
 class VectorTable:
     """Checkpointed ``rows`` with the vectors in ``features`` and the classes, counted from 0, in ``label``."""
@@ -30,13 +37,20 @@ class VectorTable:
     def store(cls, rows: DataFrame, id_column: str, n_rows: int, n_features: int, n_classes: int) -> "VectorTable":
         """Lay the rows out in partitions, and an order, that only their ids and ``n_rows`` decide.
 
-        MLlib seeds its sampling per partition, so this makes its fits repeatable on any cluster. Partitions grow
-        in number with the square root of the rows, in powers of two, until each holds ``MAX_ROWS_PER_PARTITION``.
+        MLlib seeds its sampling per partition, so this makes its fits repeatable on any cluster.
         """
-        partitions = max(2 ** math.isqrt(n_rows // 1_000).bit_length(), math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
-        stored = checkpoint(rows.repartition(partitions, id_column).sortWithinPartitions(id_column))
+        stored = checkpoint(partition_by_id(rows, id_column, n_rows).sortWithinPartitions(id_column))
         return cls(stored, n_rows, n_features, n_classes)
 
+    def without(self, positions: range) -> "VectorTable":
+        """The same rows with a range of features cut out of their vectors, which must keep at least one."""
+        if not positions:
+            return self
+        kept = [*range(positions.start), *range(positions.stop, self.n_features)]
+        slicer = VectorSlicer(inputCol="all_features", outputCol="features", indices=kept)
+        rows = self._described(self.rows).withColumnRenamed("features", "all_features")
+        return replace(self, rows=slicer.transform(rows).drop("all_features"), n_features=len(kept))
+
     def fit(self, classifier: Estimator, on: Column | bool = True) -> Model:
         """Fit on the rows where ``on`` is true.
 
@@ -48,8 +62,9 @@ class VectorTable:
             rows = rows.unionByName(blank, allowMissingColumns=True)
         if isinstance(classifier, LogisticRegression):
             rows = rows.coalesce(self.n_rows // MIN_ROWS_PER_GRADIENT_TASK + 1)
-        return classifier.fit(
-            rows.withColumn("label", F.col("label").cast("double"))
-            .withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": max(self.n_classes, 2)}})
-            .withMetadata("features", {"ml_attr": {"num_attrs": self.n_features}})
-        )
+        classes = {"ml_attr": {"type": "nominal", "num_vals": max(self.n_classes, 2)}}
+        labelled = rows.withColumn("label", F.col("label").cast("double")).withMetadata("label", classes)
+        return classifier.fit(self._described(labelled))
+
+    def _described(self, rows: DataFrame) -> DataFrame:
+        return rows.withMetadata("features", {"ml_attr": {"num_attrs": self.n_features}})

@@ -1,7 +1,7 @@
 """Tuning, training, saving and applying the model that predicts whether a campaign gets funded.
 
 A saved model is one MLlib ``PipelineModel``: feature lister, feature encoder and classifier. Texts are tokenized
-once per job, and all candidates with the same vocabulary cut-off share their feature vectors.
+once per job, and encoded once per split: a higher vocabulary cut-off only slices the vectors of the lowest.
 """
 
 import logging
@@ -10,15 +10,14 @@ from dataclasses import dataclass
 from itertools import chain
 
 from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.learning.evaluation import Evaluation
 from tablewright.learning.features import FeatureEncoder, FeatureEncoderModel, FeatureLister
-from tablewright.learning.fitting import VectorTable
-from tablewright.learning.sparse_forest import SparseForestClassifier, SparseForestModel
+from tablewright.learning.fitting import VectorTable, partition_by_id
 from tablewright.learning.splits import held_out
 from tablewright.operators.sizing import spread
 from tablewright.plans.campaigns.cleaning import ID
@@ -53,45 +52,40 @@ def logistic_regression(reg_param: float = DEFAULT_PENALTY) -> Estimator:
 
 def decision_tree() -> Estimator:
     """One tree with Gini splits."""
-    return SparseForestClassifier(idCol=ID, numTrees=1, maxDepth=TREE_DEPTH)
+    return DecisionTreeClassifier(maxDepth=TREE_DEPTH, seed=SEED)
 
 
 def random_forest(n_trees: int) -> Estimator:
-    """A forest of bootstrapped trees with Gini splits.
+    """A forest of bootstrapped trees with Gini splits."""
+    return RandomForestClassifier(numTrees=n_trees, maxDepth=TREE_DEPTH, seed=SEED)
+
+
+def fit_classifier(vectors: VectorTable, classifier: Estimator, on: Column | bool = True) -> Model:
+    """Fit on the rows where ``on`` is true.
 
     Most words say nothing, so the mean of many shallow trees stays close to the overall share of funded campaigns
-    and seldom reaches a half. A campaign is therefore predicted as funded when it lies above that share.
+    and seldom reaches a half. A forest therefore predicts a campaign as funded when it lies above that share.
     """
-    return SparseForestClassifier(idCol=ID, numTrees=n_trees, maxDepth=TREE_DEPTH, balanced=True, seed=SEED)
+    model = vectors.fit(classifier, on)
+    if isinstance(classifier, RandomForestClassifier):
+        funded, n_rows = vectors.rows.where(F.lit(on)).agg(F.count_if(F.col("label") == 1), F.count("*")).first()
+        share = (funded + 1) / (n_rows + 2)
+        model.setThresholds([1 - share, share])
+    return model
 
 
 @dataclass(frozen=True)
 class Family:
-    """A kind of classifier and the ``settings`` to try, each one the keyword arguments of ``build``.
-
-    With ``shrink``, only the last setting is fitted and the other models are cut out of that one.
-    """
+    """A kind of classifier and the ``settings`` to try, each one the keyword arguments of ``build``."""
 
     build: Callable[..., Estimator]
     settings: Sequence[Mapping[str, float]]
-    shrink: Callable[..., Model] | None = None
-
-    def fit_all(self, vectors: VectorTable, on: Column) -> list[Model]:
-        """One model per setting, fitted on the rows where ``on`` is true."""
-
-        def fit(setting: Mapping[str, float]) -> Model:
-            return vectors.fit(self.build(**setting), on)
-
-        if self.shrink is None:
-            return map_concurrently(vectors.rows.sparkSession, fit, self.settings)
-        largest = fit(self.settings[-1])
-        return [self.shrink(largest, **setting) for setting in self.settings]
 
 
 FAMILIES = {
     "logistic": Family(logistic_regression, [{"reg_param": penalty} for penalty in (1e-7, 1e-5, 1e-3, 1e-1)]),
     "tree": Family(decision_tree, [{}]),
-    "forest": Family(random_forest, [{"n_trees": size} for size in (10, 100, 1000)], SparseForestModel.first_trees),
+    "forest": Family(random_forest, [{"n_trees": size} for size in (10, 100, 1000)]),
 }
 
 
@@ -127,16 +121,18 @@ def run_trials(training: DataFrame, family: Family) -> list[Trial]:
     """Fit every cut-off with every setting on about 70% of the training examples, and score it on the others."""
     spark, validates = training.sparkSession, held_out(ID, VALIDATION_SHARE, SEED + 1)
     widest = learn_features(training.where(~validates), min(MIN_DFS))
+    encoded = _vectorize(training, widest)
 
     def try_cut_off(min_df: int) -> list[Trial]:
-        encoder = widest.with_min_df(min_df)
-        vectors, sizes = _vectorize(training, encoder), (encoder.fitted_rows(), encoder.vocabulary_size())
+        n_terms = widest.terms_within(min_df)
+        vectors = encoded.without(range(n_terms, widest.vocabulary_size()))
 
-        def validate(model: Model) -> Evaluation:
-            return Evaluation.of(model.transform(vectors.rows.where(validates)), "label")
+        def try_setting(setting: Mapping[str, float]) -> Trial:
+            model = fit_classifier(vectors, family.build(**setting), on=~validates)
+            validation = Evaluation.of(model.transform(vectors.rows.where(validates)), "label")
+            return Trial(min_df, setting, widest.fitted_rows(), n_terms, validation)
 
-        scores = zip(family.settings, map_concurrently(spark, validate, family.fit_all(vectors, on=~validates)))
-        return [Trial(min_df, setting, *sizes, score) for setting, score in scores]
+        return map_concurrently(spark, try_setting, family.settings)
 
     return list(chain.from_iterable(map_concurrently(spark, try_cut_off, MIN_DFS)))
 
@@ -152,7 +148,7 @@ def fit_model(
     """Learn features and classifier from the examples in ``fit_on``. Also returns the vectors of all examples."""
     encoder = learn_features(examples.where(F.lit(fit_on)), min_df)
     vectors = _vectorize(examples, encoder)
-    return PipelineModel([_feature_lister(), encoder, vectors.fit(classifier, fit_on)]), vectors.rows
+    return PipelineModel([_feature_lister(), encoder, fit_classifier(vectors, classifier, fit_on)]), vectors.rows
 
 
 def describe_weights(model: PipelineModel, examples: DataFrame) -> DataFrame:
@@ -209,7 +205,9 @@ def _feature_lister() -> FeatureLister:
 
 
 def _vectorize(examples: DataFrame, encoder: FeatureEncoderModel) -> VectorTable:
-    return VectorTable.store(encoder.transform(examples), ID, encoder.fitted_rows(), encoder.vector_size(), n_classes=2)
+    # Partitioned first, the rows need no further exchange for encoding and storing if the vocabulary is broadcast.
+    encoded = encoder.transform(partition_by_id(examples, ID, encoder.fitted_rows()))
+    return VectorTable.store(encoded, ID, encoder.fitted_rows(), encoder.vector_size(), n_classes=2)
 
 
 def _outputs() -> list[Column]:

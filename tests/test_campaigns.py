@@ -92,6 +92,15 @@ def test_tuned_models_do_well_on_held_out_campaigns(spark, learnable_dir, prepar
     assert score > floor and {row.test_f1 for row in predictions.collect()} == {score}
 
 
+@pytest.mark.parametrize("classifier", [training.decision_tree, lambda: training.random_forest(10)])
+def test_trees_tell_close_goals_apart(spark, tmp_path, classifier):
+    times = {"deadline": "900000", "created_at": "0", "launched_at": "3600"}
+    export = [{"project_id": n, "goal": str(5_000 + n % 2 * 100), "final_status": n % 2, **times} for n in range(60)]
+    campaigns = clean_campaigns(load_table(spark, write_tables(tmp_path, campaigns=export), "campaigns"))
+    model, vectors = training.fit_model(training.list_examples(campaigns), classifier())
+    assert Evaluation.of(model.stages[-1].transform(vectors), "label").accuracy == 1
+
+
 def test_held_out_rows_do_not_influence_the_model(prepared):
     def fitted(campaigns):
         examples = training.list_examples(campaigns)

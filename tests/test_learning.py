@@ -11,6 +11,7 @@ from pyspark.ml.feature import IDF, CountVectorizer, RegexTokenizer, StopWordsRe
 
 from tablewright.learning.evaluation import Evaluation, class_scores, confusion_matrix
 from tablewright.learning.features import FeatureEncoder, FeatureLister, encode_categories, tf_idf
+from tablewright.learning.fitting import VectorTable
 from tablewright.learning.splits import held_out, stratified_folds
 from tablewright.sources.tables import load_table
 from tests.support import assert_rows
@@ -78,9 +79,11 @@ def test_vectors_hold_terms_then_numbers_then_all_but_the_last_category(table):
 @pytest.mark.parametrize("min_df", [3, 99])
 def test_raising_the_cut_off_equals_fitting_again(table, min_df):
     training = table(TRAINING, SCHEMA)
-    lister, widest = fit_features(training, min_df=1).stages
-    narrowed = PipelineModel([lister, widest.with_min_df(min_df)])
-    assert vectors(narrowed, training) == vectors(fit_features(training, min_df), training)
+    model = fit_features(training, min_df=1)
+    widest = model.stages[-1]
+    encoded = VectorTable.store(model.transform(training), "id", len(TRAINING), widest.vector_size(), n_classes=2)
+    sliced = encoded.without(range(widest.terms_within(min_df), widest.vocabulary_size())).rows.collect()
+    assert {row.id: row.features.toArray().tolist() for row in sliced} == vectors(fit_features(training, min_df), training)
 
 
 def test_a_single_category_has_an_empty_indicator_vector(table):
