@@ -1,14 +1,15 @@
 """Named tables in Spark's catalog, and SQL text over them."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.functions.expressions import quoted, string_literal
 from tablewright.session import map_concurrently
-from tablewright.sources.files import hadoop_path, require_replaceable
+from tablewright.sources.files import finished_folders, hadoop_path, require_replaceable
 from tablewright.sources.scratch import scratch_folder
 from tablewright.sources.tables import values_table
 
@@ -20,12 +21,22 @@ class Database:
         # The catalog would read a relative location from its own warehouse folder, unlike every other writer.
         file_system, path = hadoop_path(spark, location)
         self.spark, self.name, self.location = spark, name, file_system.makeQualified(path).toString()
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {string_literal(self.location)}")
+        # Dropping a database deletes its own folder, so that one lies beside the tables rather than above them.
+        own_folder = string_literal(f"{self.location}/_catalog")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {own_folder}")
 
     @classmethod
-    def scratch(cls, spark: SparkSession, label: str) -> "Database":
-        """A new, empty database whose files last as long as the application."""
-        return cls(spark, f"{label}_{uuid.uuid4().hex[:12]}", scratch_folder(spark, label))
+    @contextmanager
+    def scratch(cls, spark: SparkSession, label: str) -> Iterator["Database"]:
+        """A new, empty database that the catalog lists only within the block.
+
+        Its files, and so the tables that were read from it, last as long as the application.
+        """
+        database = cls(spark, f"{label}_{uuid.uuid4().hex[:12]}", scratch_folder(spark, label))
+        try:
+            yield database
+        finally:
+            spark.sql(f"DROP DATABASE {quoted(database.name)} CASCADE")
 
     def __getitem__(self, table: str) -> DataFrame:
         return self.spark.table(self._qualified(table))
@@ -72,6 +83,11 @@ class Database:
         return f"{quoted(self.name)}.{quoted(table)}"
 
 
+def stored_tables(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+    """The finished tables under a database's location, by name. No catalog has to know them."""
+    return {name: spark.read.parquet(f"{location}/{name}") for name in finished_folders(spark, location)}
+
+
 def expose(tables: Mapping[str, DataFrame]) -> None:
     """Let SQL in this session find the tables under their plain names."""
     for name, table in tables.items():

@@ -1,9 +1,15 @@
 """Delimited, plain-text and Parquet files."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType
+
+from tablewright.functions.expressions import quoted
 
 # RFC 4180 quoting: a quote is doubled, a backslash is ordinary text and padding belongs to the value.
 CSV_DIALECT = {
@@ -18,10 +24,9 @@ CSV_DIALECT = {
 # A file whose fields may hold line breaks is read by a single task, so written files are kept short.
 CSV_ROWS_PER_FILE = 1_000_000
 
-# How the names begin in a folder that Spark wrote, for a table and for a model; and how many names are checked.
+# How the names begin in a folder that Spark wrote, for a table and for a model.
 TABLE_ENTRIES = ("part-", "_", ".")
 MODEL_ENTRIES = ("metadata", "stages", "_", ".")
-ENTRIES_CHECKED = 100
 
 
 def read_csv(
@@ -32,8 +37,36 @@ def read_csv(
     An empty field, or one that does not fit its type, becomes null. Pass ``multi_line=False`` when no field
     holds a line break: Spark can then split one large file among many tasks.
     """
-    reader = spark.read.options(**CSV_DIALECT, sep=sep, multiLine=multi_line, mode="PERMISSIVE")
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+
+    def reader() -> DataFrameReader:
+        return spark.read.options(**CSV_DIALECT, sep=sep, multiLine=multi_line, mode="PERMISSIVE")
+
+    rows = reader().csv(path, schema=schema, inferSchema=schema is None)
+    if not multi_line:
+        return rows
+    if rows.dtypes[-1][1] == "string":
+        # A final CR may be part of such a value, so it is only taken for a line end if the header has one too.
+        first_file = rows.inputFiles()[:1]
+        header = reader().csv(unquote(first_file[0]), lineSep="\n").columns if first_file else []
+        if not "".join(header).endswith("\r"):
+            return rows
+    return read_records(reader(), path, rows.schema)
+
+
+def read_records(reader: DataFrameReader | DataStreamReader, path: str, schema: StructType) -> DataFrame:
+    """Read delimited records that end in LF or CRLF, leaving the line breaks inside quotes as they are.
+
+    Where Spark detects CRLF line ends it also rewrites CRLF within fields. So records are cut at LF, and the CR that
+    this leaves on the last field, or alone on a blank line, is removed before those fields get their types.
+    """
+    first, last = schema[0], schema[-1]
+    as_text = StructType([StructField(field.name, StringType()) if field in (first, last) else field for field in schema])
+    rows = reader.option("lineSep", "\n").csv(path, schema=as_text)
+    first_text, last_text = F.col(quoted(first.name)), F.col(quoted(last.name))
+    is_blank = first_text.eqNullSafe("\r") & (F.concat_ws("", *map(quoted, schema.names)) == "\r")
+    trimmed = F.nullif(F.regexp_replace(last_text, r"\r\z", ""), F.lit(""))
+    typed = {first.name: first_text.try_cast(first.dataType), last.name: trimmed.try_cast(last.dataType)}
+    return rows.where(~is_blank).withColumns(typed)
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
@@ -62,14 +95,19 @@ def write_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
 
 def require_replaceable(spark: SparkSession, path: str, prefixes: Sequence[str] = TABLE_ENTRIES) -> None:
     """Refuse an output location that holds anything but an earlier output, so that a mistyped path loses no data."""
-    file_system, location = hadoop_path(spark, path)
-    entries = file_system.listStatus(location) if file_system.exists(location) else []
-    for at in range(min(len(entries), ENTRIES_CHECKED)):
-        name = entries[at].getPath().getName()
+    for name in entry_names(spark, path):
         if not name.startswith(tuple(prefixes)):
             raise FileExistsError(f"{path} holds {name}, which is no earlier output. Choose another location.")
 
 
+def entry_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of all that a folder holds; a file's own name; nothing for a missing path."""
+    file_system, location = hadoop_path(spark, path)
+    if not file_system.exists(location):
+        return []
+    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+
+
 def finished_folders(spark: SparkSession, path: str) -> list[str]:
     """The names of the subfolders of ``path`` that Spark has finished writing."""
     file_system, markers = hadoop_path(spark, f"{path}/*/_SUCCESS")

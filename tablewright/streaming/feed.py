@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from tablewright.operators.sizing import blocks
-from tablewright.sources.files import CSV_DIALECT
+from tablewright.sources.files import CSV_DIALECT, read_records
 
 # RocksDB keeps state on disk, so the state may outgrow the executors' memory.
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -31,6 +32,7 @@ class Feed:
 
     Without ``poll_seconds`` a run ends once it has read the files that were there at its start.
     ``state_partitions`` overrides the session's shuffle partitions; the first run fixes it for good.
+    ``table_buckets`` is the number of buckets of a keyed table, and must stay the same from run to run too.
     """
 
     input_path: str
@@ -39,10 +41,13 @@ class Feed:
     file_format: str = "parquet"
     poll_seconds: int | None = None
     state_partitions: int | None = None
+    table_buckets: int = 16
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The arriving rows, with the declared schema."""
         reader = spark.readStream.options(**FORMAT_OPTIONS[self.file_format], maxFilesPerTrigger=self.files_per_batch)
+        if self.file_format == "csv":
+            return read_records(reader, self.input_path, StructType.fromDDL(schema))
         return reader.load(self.input_path, self.file_format, schema)
 
     def table_path(self, table: str) -> str:

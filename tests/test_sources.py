@@ -45,13 +45,36 @@ def test_only_an_earlier_output_is_replaced(spark, tmp_path, write, target):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_one_foreign_file_among_thousands_of_parts_is_refused(spark, tmp_path):
+    for name in (*(f"part-{number:05d}" for number in range(3_000)), "results.xlsx"):
+        (tmp_path / name).touch()
+    with pytest.raises(FileExistsError, match="results.xlsx"):
+        write_parquet(spark.range(1), str(tmp_path))
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"], ids=["LF", "CRLF"])
+@pytest.mark.parametrize(("last_type", "kind"), [("int", int), ("string", str)])
+def test_line_breaks_inside_quotes_survive_either_record_end(spark, tmp_path, end, last_type, kind):
+    lines = ["id,text,n", '1,"a\r\nb",7', "", '2,"c\nd\re","8"', "3,plain,", ""]
+    (tmp_path / "an export.csv").write_bytes(end.join(lines).encode())
+    found = read_csv(spark, str(tmp_path), f"id int, text string, n {last_type}")
+    assert_rows(found, [(1, "a\r\nb", kind(7)), (2, "c\nd\re", kind(8)), (3, "plain", None)])
+
+
 def test_lines_end_at_any_line_break(spark, tmp_path):
     (tmp_path / "poem.txt").write_bytes("un\ndeux\r\ntrois\rété".encode())
     assert_rows(read_lines(spark, str(tmp_path)), [("un",), ("deux",), ("trois",), ("été",)])
 
 
-def test_appends_match_columns_by_name_and_creating_again_empties_the_table(spark, table):
-    database = Database.scratch(spark, "appends")
+def test_a_scratch_database_leaves_its_rows_but_no_catalog_entry(spark):
+    with Database.scratch(spark, "passing") as database:
+        tables = database.replace_tables({"ids": spark.range(2)})
+    assert not spark.catalog.databaseExists(database.name)
+    assert_rows(tables["ids"], [(0,), (1,)])
+
+
+def test_appends_match_columns_by_name_and_creating_again_empties_the_table(spark, table, tmp_path):
+    database = Database(spark, "appends", str(tmp_path))
     for _ in range(2):
         database.create_table("Stock", "item bigint, amount int")
         database.insert_into("stock", table([(5, 1), (5, 1)], "amount int, item int"))
