@@ -24,7 +24,7 @@ def word_count_table(feed: Feed) -> KeyedTable:
     def add_up(counts: DataFrame) -> DataFrame:
         return counts.groupBy("word").agg(F.sum("n").alias("n"))
 
-    return KeyedTable(feed.table_path("word_counts"), "word string, n bigint", add_up)
+    return KeyedTable(feed.table_path("word_counts"), "word string, n bigint", "word", add_up, feed.table_buckets)
 
 
 def quote_table(feed: Feed) -> KeyedTable:
@@ -34,7 +34,7 @@ def quote_table(feed: Feed) -> KeyedTable:
         latest = F.max_by(F.struct("*"), F.struct("fetched_at", "fetch_id"))
         return quotes.groupBy("ticker").agg(latest.alias("latest")).select("latest.*")
 
-    return KeyedTable(feed.table_path("quotes"), QUOTE_SCHEMA, keep_latest)
+    return KeyedTable(feed.table_path("quotes"), QUOTE_SCHEMA, "ticker", keep_latest, feed.table_buckets)
 
 
 def maintain_word_counts(spark: SparkSession, feed: Feed) -> DataFrame:

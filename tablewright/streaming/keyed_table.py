@@ -1,45 +1,62 @@
-"""A sink that merges micro-batches into a table with one row per key, on plain Parquet."""
+"""A sink that keeps a plain Parquet table with one row per key up to date."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
-from tablewright.sources.files import finished_folders, write_parquet
+from tablewright.sources.files import entry_names
+from tablewright.sources.tables import values_table
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """``merge`` reduces rows to one per key, and must give the same result however they were grouped before.
+    """A table partitioned into ``buckets`` by a hash of ``key``. ``merge`` reduces rows to one per key.
 
-    Parquet cannot be updated in place, and rewriting the table for each batch would cost more as it grows. So a
-    batch stores only its own rows, in a folder named after it, and readers merge the folders. Every
-    ``snapshot_every``-th batch stores the whole merged table instead; older folders are not read again and may be
-    expired. A replayed batch rewrites its own folder with the same rows, which changes nothing.
+    A batch rewrites only the buckets that it touches, in two steps: their new contents are staged under the batch's
+    id, and then replace the old ones. A batch that is replayed, also after a stop between or within the steps, finds
+    its staged rows and only repeats the replacement. Staging a batch replaces the one before, so no versions pile up.
     """
 
     path: str
-    schema: StructType | str
+    schema: str
+    key: str
     merge: Callable[[DataFrame], DataFrame]
-    snapshot_every: int = 16
+    buckets: int
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge in the rows of one batch."""
-        if batch_id and batch_id % self.snapshot_every == 0:
-            earlier = range(batch_id - self.snapshot_every, batch_id)
-            rows = self.merge(rows.unionByName(self._stored(rows.sparkSession, earlier)))
-        write_parquet(rows, self._folder(batch_id))
+        spark = rows.sparkSession
+        if self._staged_batch(spark) < batch_id:
+            self._stage(rows, batch_id)
+        if self._staged_batch(spark) == batch_id:
+            staged = spark.read.schema(f"{self.schema}, bucket int").parquet(f"{self.path}/_staged/batch={batch_id}")
+            staged.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", "bucket")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The table as of the last batch that was stored completely."""
-        last = max((int(name.removeprefix("batch-")) for name in finished_folders(spark, self.path)), default=None)
-        if last is None:
-            return spark.createDataFrame([], self.schema)
-        return self.merge(self._stored(spark, range(last - last % self.snapshot_every, last + 1)))
-
-    def _stored(self, spark: SparkSession, batch_ids: range) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(*map(self._folder, batch_ids))
-
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch-{batch_id}"
+        """The stored rows, just as any Parquet reader finds them between batches."""
+        return self._by_bucket(spark).drop("bucket")
+
+    def _by_bucket(self, spark: SparkSession) -> DataFrame:
+        schema = f"{self.schema}, bucket int"
+        is_stored = any(name.startswith("bucket=") for name in entry_names(spark, self.path))
+        return spark.read.schema(schema).parquet(self.path) if is_stored else values_table(spark, [], schema)
+
+    def _stage(self, rows: DataFrame, batch_id: int) -> None:
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+        rows.persist()
+        try:
+            if touched := rows.agg(F.collect_set(bucket)).first()[0]:
+                earlier = self._by_bucket(rows.sparkSession).where(F.col("bucket").isin(touched)).drop("bucket")
+                merged = self.merge(rows.unionByName(earlier)).withColumns({"batch": F.lit(batch_id), "bucket": bucket})
+                writer = merged.hint("rebalance", "bucket").write.option("partitionOverwriteMode", "static")
+                writer.parquet(f"{self.path}/_staged", "overwrite", ["batch", "bucket"])
+        finally:
+            rows.unpersist()
+
+    def _staged_batch(self, spark: SparkSession) -> int:
+        """The id of the batch that is staged completely, or -1."""
+        names = entry_names(spark, f"{self.path}/_staged")
+        ids = [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
+        return ids[0] if ids and "_SUCCESS" in names else -1

@@ -1,6 +1,7 @@
 """Streaming jobs equal their batch versions, across restarts and replayed batches."""
 
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -72,14 +73,28 @@ def test_tables_catch_up_after_a_stop_between_them(spark, small_dir, feed):
     assert_rows(jobs.maintain_sales(spark, feed), expected)
 
 
-def test_snapshots_bound_what_a_reader_merges(spark, table, tmp_path):
+@pytest.fixture
+def totals(tmp_path):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
-    schema = "key int, n bigint"
-    totals = KeyedTable(str(tmp_path), schema, add_up, snapshot_every=2)
-    for batch_id in (0, 1, 2, 2, 3, 4, 5, 5):
-        totals.upsert(table([(0, 1), (batch_id + 1, 10)], schema), batch_id)
-    (tmp_path / "batch-6").mkdir()
-    assert_rows(totals.read(spark), [(0, 6), *((key, 10) for key in range(1, 7))])
-    assert {file.split("/")[-2] for file in totals.read(spark).inputFiles()} == {"batch-4", "batch-5"}
+    return KeyedTable(str(tmp_path / "totals"), "key int, n bigint", "key", add_up, buckets=4)
+
+
+def test_the_files_hold_one_row_per_key_after_every_batch_and_replay(spark, table, totals):
+    for batch_id in (0, 1, 1, 2):
+        totals.upsert(table([(0, 1), (batch_id + 1, 10)], totals.schema), batch_id)
+        expected = [(0, batch_id + 1), *((key + 1, 10) for key in range(batch_id + 1))]
+        assert_rows(spark.read.parquet(totals.path).drop("bucket"), expected)
+    assert [folder.name for folder in Path(totals.path).glob("_staged/batch=*")] == ["batch=2"]
+
+
+def test_only_touched_buckets_are_rewritten_and_a_replay_repairs_a_torn_one(spark, table, totals):
+    totals.upsert(table([(key, 1) for key in range(20)], totals.schema), 0)
+    before = set(Path(totals.path).glob("bucket=*/part-*"))
+    totals.upsert(table([], totals.schema), 1)
+    totals.upsert(table([(7, 1)], totals.schema), 2)
+    (rewritten,) = set(Path(totals.path).glob("bucket=*/part-*")) - before
+    rewritten.unlink()
+    totals.upsert(table([(7, 1)], totals.schema), 2)
+    assert_rows(totals.read(spark), [(key, 1 + (key == 7)) for key in range(20)])
