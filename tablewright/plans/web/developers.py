@@ -1,6 +1,6 @@
 """Developers from ranking pages, and their stars from paged JSON lists of repositories."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.markup import Element, parse_html
@@ -12,12 +12,17 @@ from tablewright.sources.scratch import checkpoint
 
 REPOSITORIES_PER_PAGE = 100
 
-# A payload is parsed between two fields of an envelope. The second is reached only if the payload is exactly one
-# JSON array; on its own, a lone object or an array followed by junk would be accepted too.
-ENVELOPE_SCHEMA = "items array<string>, closed boolean"
+# Spark's parser accepts a lone object or trailing junk for an array. So a payload is parsed as the first of two
+# arrays, of which the second holds its digest: no text but exactly one array leaves that digest in that place.
+ENVELOPE_SCHEMA = "array<array<string>>"
 REPOSITORY_SCHEMA = "stargazers_count bigint"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Without its escaped quotes, a JSON string cannot pass for an object when the items are read one by one.
+ESCAPED_QUOTE = r'\\(?:["\\]|u0022)'
+
+EXACT_SUM = "decimal(28,0)"
+
 
 def ranked_logins(responses: DataFrame) -> DataFrame:
     """Every distinct ``login`` that starts the first data cell of a numbered row on a ranking page."""
@@ -32,23 +37,25 @@ def ranked_logins(responses: DataFrame) -> DataFrame:
 
 def repository_pages(responses: DataFrame) -> DataFrame:
     """The ``repos`` and ``stars`` on each readable page of each login. A count that is no integer adds no stars."""
-    envelope = F.concat(F.lit('{"items":'), "body", F.lit(',"closed":true}'))
-    stars = F.aggregate(
-        "payload.items",
-        F.lit(0).cast("bigint"),
-        lambda total, item: total + F.coalesce(F.from_json(item, REPOSITORY_SCHEMA)["stargazers_count"], F.lit(0)),
-    )
+    body, digest = F.regexp_replace("body", ESCAPED_QUOTE, "_"), F.md5("body")
+    envelope = F.concat(F.lit("["), body, F.lit(',["'), digest, F.lit('"]]'))
+    items = F.get("payload", 0)
+
+    def add_stars(total: Column, item: Column) -> Column:
+        count = F.from_json(item, REPOSITORY_SCHEMA, STRICT_JSON)["stargazers_count"]
+        return (total + F.coalesce(count, F.lit(0))).cast(EXACT_SUM)
+
     # Exploding a one-item array keeps the optimizer from repeating the parse inside the filter.
     payload = F.explode(F.array(F.from_json(envelope, ENVELOPE_SCHEMA, STRICT_JSON))).alias("payload")
     return (
         latest_pages(responses, REPOSITORY.matches())
-        .select("url", payload)
-        .where(F.col("payload.closed") & F.col("payload.items").isNotNull())
+        .select("url", digest.alias("digest"), payload)
+        .where(items.isNotNull() & (F.get("payload", 1) == F.array("digest")))
         .select(
             REPOSITORY.part(1).alias("login"),
             REPOSITORY.part(2).try_cast("int").cast("bigint").alias("page_no"),
-            F.array_size("payload.items").alias("repos"),
-            stars.alias("stars"),
+            F.array_size(items).alias("repos"),
+            F.aggregate(items, F.lit(0).cast(EXACT_SUM), add_stars).alias("stars"),
         )
     )
 
@@ -58,7 +65,7 @@ def rank_by_mean_stars(responses: DataFrame) -> DataFrame:
 
     A login's pages count from the first through the first that is not full, and the list is then ``complete``.
     They stop earlier at a page that is missing or unreadable. The stopping page is found as a minimum, so no task
-    has to walk through one login's pages.
+    has to walk through one login's pages. A sum of stars beyond 64 bits is null, but still gives its mean.
     """
     pages = checkpoint(repository_pages(responses))
     is_full = F.col("repos") >= REPOSITORIES_PER_PAGE
@@ -82,6 +89,7 @@ def rank_by_mean_stars(responses: DataFrame) -> DataFrame:
             *(F.sum(F.when(is_read, F.col(name)).otherwise(0)).alias(name) for name in ("repos", "stars")),
             F.bool_or(F.col("page_no").eqNullSafe(F.col("last_page"))).alias("complete"),
         )
-        .select("login", "repos", "stars", F.try_divide("stars", "repos").alias("mean_stars"), "complete")
+        .withColumn("mean_stars", F.try_divide(F.col("stars").cast("double"), "repos"))
+        .select("login", "repos", F.col("stars").try_cast("bigint"), "mean_stars", "complete")
     )
     return number_rows(totals, [F.desc_nulls_last("mean_stars"), "login"])

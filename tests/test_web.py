@@ -232,3 +232,23 @@ def test_empty_archive(spark, empty_dir, report):
 )
 def test_quotes_can_be_limited_to_some_companies(spark, damaged_dir, companies, tickers):
     assert {row.ticker for row in queries.quote_snapshot(spark, damaged_dir, companies).collect()} == tickers
+
+
+def test_only_whole_arrays_count_and_only_objects_have_stars(spark, tmp_path):
+    # Broken and hostile payloads, made up for the test.
+    five, most = '[{"stargazers_count":5}]', 2**63 - 1
+    cases = {
+        "extra": (five + ',"x":1', (0, 0, None, False)),
+        "closing": (five + ',"closed":true} junk', (0, 0, None, False)),
+        "twice": (f"{five},{five}", (0, 0, None, False)),
+        "early": (five + ',["x"]] junk', (0, 0, None, False)),
+        "quoted": (json.dumps(['{"stargazers_count": 7}', "{'stargazers_count': 7}"]), (2, 0, 0.0, True)),
+        "escapes": (json.dumps([{"name": 'a"\\', "stargazers_count": 3}, json.loads(five)]), (2, 3, 1.5, True)),
+        "huge": (json.dumps([{"stargazers_count": n} for n in (most, 1)]), (2, None, 2.0**62, True)),
+    }
+    bodies = {repository_url(login, 1): body for login, (body, _) in cases.items()}
+    bodies["https://code.example/top/1"] = "".join(f"<tr><th scope=row></th><td>{login}</td></tr>" for login in cases)
+    noon = datetime(2024, 3, 1, 12, tzinfo=UTC)
+    responses = [(number, url, noon, 200, body) for number, (url, body) in enumerate(bodies.items())]
+    ranked = queries.rank_developers_by_stars(spark, write_tables(tmp_path, web_responses=responses))
+    assert_rows(ranked.drop("position"), [(login, *expected) for login, (_, expected) in cases.items()])
