@@ -4,24 +4,24 @@ Two members are partners when they share a group. No operator here joins the tab
 would square the largest group.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import SALT, Salting, measured_join, skew_join
-from tablewright.operators.sizing import is_small
+from tablewright.operators.sizing import MIN_SPLIT_BYTES, input_bytes
 from tablewright.operators.subqueries import only_matching
+from tablewright.session import in_session
 from tablewright.sources.scratch import checkpoint
-from tablewright.sources.tables import values_table
 
-# A group's members travel as lists of about this length at most.
+# A group's members travel as lists of about this length at most, and a group that outgrows one list is large.
 ROSTER_LENGTH = 1_000
 
-# This many of the groups that outgrow one list are counted by bit masks instead: 65,536 masks at most.
-MASKED_GROUPS = 16
+# After this many steps a search folds its levels into one table and drops the links that it has used up.
+LEVELS_PER_FOLD = 16
 
 # A member whose lists hold more names than this in all has them merged by many tasks rather than by one.
 NAMES_PER_TASK = 100_000
@@ -40,38 +40,65 @@ def hop_counts(links: DataFrame, group: Sequence[str], member: str, origin: int
     This is a breadth-first search over the groups that runs until no new one is found. The links are partitioned
     once by each side, so a step shuffles only its frontier, and every frontier is checkpointed.
     """
-    links = links.select(*group, member).where(F.col(member).isNotNull())
-    by_group, by_member = _Neighbours(links, group, [member]), _Neighbours(links, [member], group)
+    links = unused = links.select(*group, member).where(F.col(member).isNotNull())
+    frontier = checkpoint(links.where(F.col(member) == origin).select(*group).distinct())
+    reached, hops = frontier.withColumn("hops", F.lit(1)), 1
+    session = _fixed_plan_session(links)
+    while True:
+        levels = _next_levels(unused, group, member, frontier, session)
+        numbered = (level.withColumn("hops", F.lit(number)) for number, level in enumerate(levels, hops + 1))
+        reached, hops = checkpoint(reduce(DataFrame.union, numbered, reached).hint("rebalance")), hops + len(levels)
+        if len(levels) < LEVELS_PER_FOLD:
+            break
+        frontier, settled = levels[-1], reached.where(F.col("hops") < hops).select(*group)
+        unused = skew_join(links, settled, group, "left_anti")
+    own_hops = F.when(F.col(member) == origin, 0).otherwise(F.col("hops"))
+    return skew_join(links, reached, group, "left").groupBy(member).agg(F.min(own_hops).alias("hops"))
+
+
+def _fixed_plan_session(links: DataFrame) -> SparkSession:
+    """Every step of a search has the same plan. Without adaptive planning and broadcasts, each is a single job."""
+    spark, session = links.sparkSession, links.sparkSession.newSession()
+    tasks = min(math.ceil(input_bytes(links) / MIN_SPLIT_BYTES), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", max(tasks, 1))
+    return session
+
+
+def _next_levels(
+    links: DataFrame, group: Sequence[str], member: str, frontier: DataFrame, session: SparkSession
+) -> list[DataFrame]:
+    """Up to ``LEVELS_PER_FOLD`` levels after ``frontier``. ``links`` must hold no group of an earlier level."""
+    by_group, by_member = _Neighbours(links, group, [member], session), _Neighbours(links, [member], group, session)
+    levels = [in_session(frontier, session)]
     try:
-        levels = [checkpoint(links.where(F.col(member) == origin).select(*group).distinct())]
-        while not levels[-1].isEmpty():
+        while len(levels) <= LEVELS_PER_FOLD:
             touched = by_member.of(by_group.of(levels[-1])).withColumn("is_new", F.lit(True))
             # Links have no direction, so a group that was seen before lies in one of the last two levels.
             seen = reduce(DataFrame.union, levels[-2:]).withColumn("is_new", F.lit(False))
-            levels.append(checkpoint(only_matching(touched.union(seen), group, F.col("is_new"))))
+            level = checkpoint(only_matching(touched.union(seen), group, F.col("is_new")))
+            if level.isEmpty():
+                break
+            levels.append(level)
     finally:
         by_group.release()
         by_member.release()
-    numbered = (level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels, 1))
-    reached = skew_join(links, reduce(DataFrame.union, numbered), group, "left")
-    return reached.groupBy(member).agg(F.min(F.when(F.col(member) == origin, 0).otherwise(F.col("hops"))).alias("hops"))
+    return [in_session(level, links.sparkSession) for level in levels[1:]]
 
 
 class _Neighbours:
-    """Links to be followed many times from their ``source`` side. Unless small, they are cached in that order."""
+    """Links that are cached in the order of their ``source`` side, to be followed from there many times."""
 
-    def __init__(self, links: DataFrame, source: Sequence[str], target: Sequence[str]):
+    def __init__(self, links: DataFrame, source: Sequence[str], target: Sequence[str], session: SparkSession):
         self._keys, self._target = [*source, SALT], target
         self._salting = Salting.measure(links, source)
-        self._links = self._salting.scatter(links)
-        if not is_small(links):
-            self._links = self._links.repartition(*self._keys).sortWithinPartitions(*self._keys).persist()
+        scattered = in_session(self._salting.scatter(links), session)
+        self._links = scattered.repartition(*self._keys).sortWithinPartitions(*self._keys).persist()
 
     def of(self, nodes: DataFrame) -> DataFrame:
         """The targets of the links that leave ``nodes``, with repeats."""
-        wanted = self._salting.replicate(nodes)
-        if self._links.is_cached:
-            wanted = wanted.distinct()
+        wanted = self._salting.replicate(nodes).distinct()
         return self._links.join(wanted, self._keys, "left_semi").select(*self._target)
 
     def release(self) -> None:
@@ -85,59 +112,66 @@ def partner_counts(
 
     The answer is the size of the union of the member's groups, less one. It is the sum of two parts:
 
-    * The largest groups are never expanded. Each member gets a bit mask of those it belongs to, and the members
-      whose masks overlap it are counted from a histogram of the masks.
-    * Every other group is packed into short lists of names. A member merges the lists of its groups, leaving out
-      the names that the first part already counted.
+    * Large groups, however many, are never expanded. Members who belong to the same ones form a class, and each class
+      adds up, once, the sizes of the classes that it meets in them.
+    * Every other group is one short list of names. A member merges the lists of its groups, leaving out the names
+      that the first part already counted.
     """
     edges = links.select(F.col(group).alias("group"), F.col(member).alias("member")).dropna(subset=["member"])
     # Sizes only choose between exact methods, so repeated links may count in them.
     sizes = edges.dropna().groupBy("group").agg(F.count("*").alias("size"))
-    largest = sizes.where(F.col("size") > roster_length).orderBy(F.desc("size"), "group").take(MASKED_GROUPS)
-    masked = [row.group for row in largest]
+    sized, is_large = checkpoint(skew_join(edges, sizes, ["group"]).distinct()), F.col("size") > roster_length
+    limits = roster_length, names_per_task
 
     parts = [edges.select("member", F.lit(0).alias("reach"))]
-    listed = edges.withColumn("mask", F.lit(0))
-    if masked:
-        is_masked = F.col("group").isin(masked)
-        bit = F.pow(2, F.array_position(F.lit(masked), F.col("group")) - 1).cast("int")
-        masks = checkpoint(edges.where(is_masked).groupBy("member").agg(F.bit_or(bit).alias("mask")))
-        parts.append(masks.join(F.broadcast(_reach_by_mask(masks, len(masked))), "mask").select("member", "reach"))
-        listed = checkpoint(skew_join(edges.where(~is_masked), masks, ["member"], "left").fillna({"mask": 0}))
-    parts.append(_reach_by_rosters(skew_join(listed, sizes, ["group"]), roster_length, names_per_task))
+    if sized.where(is_large).isEmpty():
+        parts.append(_reach(sized, *limits))
+    else:
+        its_groups = F.sort_array(F.collect_set("group")).alias("large")
+        classed = checkpoint(sized.where(is_large).groupBy("member").agg(its_groups))
+        parts.append(skew_join(classed, _reach_of_classes(classed, *limits), ["large"]).select("member", "reach"))
+        listed = skew_join(sized.where(~is_large), classed, ["member"], "left")
+        tagged = checkpoint(listed.select("group", "size", F.struct("member", "large").alias("member")))
+        parts.append(_reach(tagged, *limits, weight=_unless_met_in_a_large_group).select("member.member", "reach"))
 
     partners = F.greatest(F.sum("reach") - 1, F.lit(0)).alias("partners")
     return reduce(DataFrame.unionByName, parts).groupBy(F.col("member").alias(member)).agg(partners)
 
 
-def _reach_by_mask(masks: DataFrame, bits: int) -> DataFrame:
-    """For each mask in use, how many members have a mask that overlaps it. At most ``2 ** bits`` rows."""
-    histogram = dict(masks.groupBy("mask").count().collect())
-    within = np.zeros(2**bits, np.int64)
-    within[list(histogram)] = list(histogram.values())
-    # A running sum along each bit's axis leaves, at every mask, the total over all its subsets.
-    within = reduce(np.cumsum, range(bits), within.reshape([2] * bits)).ravel()
-    every_bit = 2**bits - 1
-    rows = [(mask, int(within[every_bit] - within[every_bit ^ mask])) for mask in histogram]
-    return values_table(masks.sparkSession, rows, "mask int, reach bigint")
-
-
-def _reach_by_rosters(edges: DataFrame, roster_length: int, names_per_task: int) -> DataFrame:
-    """For each member, the different names in its groups whose masks do not overlap its own."""
-    edges = checkpoint(edges.distinct().withColumn("pages", F.ceil(F.col("size") / roster_length)))
-    rosters = (
-        edges.groupBy("group", F.pmod(F.xxhash64("member"), "pages").alias("page"))
-        .agg(F.collect_list(F.struct("member", "mask")).alias("roster"))
-        .select("group", "page", F.col("roster.member").alias("names"), F.col("roster.mask").alias("masks"))
-    )
+def _unless_met_in_a_large_group(name: Column) -> Column:
+    return F.when(F.arrays_overlap(name["large"], "member.large"), 0).otherwise(1)
+
+
+def _reach_of_classes(classed: DataFrame, roster_length: int, names_per_task: int) -> DataFrame:
+    """For each set of ``large`` groups in use, how many members belong to at least one of them."""
+    classes = checkpoint(classed.groupBy("large").agg(F.struct(F.min("member"), F.count("*").alias("n")).alias("member")))
+    edges = classes.select(F.explode("large").alias("group"), "member")
+    sized = checkpoint(skew_join(edges, edges.groupBy("group").agg(F.count("*").alias("size")), ["group"]))
+    return classes.join(_reach(sized, roster_length, names_per_task, lambda name: name["n"]), "member").drop("member")
+
+
+def _reach(
+    edges: DataFrame, roster_length: int, names_per_task: int, weight: Callable[[Column], Column] | None = None
+) -> DataFrame:
+    """For each member, the number of different names in its groups, or the sum of their ``weight``.
+
+    A group is cut into pages. Each page's roster meets the members of each page apart, so no join key is hot.
+    """
+    pages = F.ceil(F.col("size") / roster_length)
+    paged = edges.withColumn("page", F.pmod(F.xxhash64("member"), pages))
+    every_page = F.explode(F.sequence(F.lit(0), pages - 1))
+    rosters = paged.groupBy("group", "size", "page").agg(F.collect_list("member").alias("names"))
+    offered = rosters.select("group", "names", F.col("page").alias("roster"), every_page.alias("page"))
     busy = edges.groupBy("member").agg((F.sum("size") > names_per_task).alias("is_busy")).where("is_busy")
-    received = (
-        measured_join(edges, busy, ["member"], "left")
-        .withColumn("page", F.explode(F.sequence(F.lit(0), F.col("pages") - 1)))
-        .join(rosters.hint("merge"), ["group", "page"])
-        .withColumn("names", F.expr("IF(mask = 0, names, filter(names, (name, at) -> (masks[at] & mask) = 0))"))
-    )
-    merged = F.array_size(F.array_distinct(F.flatten(F.collect_list("names"))))
-    in_one_task = received.where(F.col("is_busy").isNull()).groupBy("member").agg(merged.alias("reach"))
-    in_many_tasks = received.where("is_busy").select("member", F.explode("names")).distinct()
-    return in_one_task.unionByName(in_many_tasks.select("member", F.lit(1).alias("reach")))
+    asking = measured_join(paged, busy, ["member"], "left").withColumn("roster", every_page)
+    received = asking.join(offered.hint("merge"), ["group", "page", "roster"])
+
+    def total(names: Column) -> Column:
+        if weight is None:
+            return F.array_size(names).alias("reach")
+        return F.aggregate(names, F.lit(0).cast("long"), lambda so_far, name: so_far + weight(name)).alias("reach")
+
+    merged = F.array_distinct(F.flatten(F.collect_list("names"))).alias("names")
+    in_one_task = received.where(F.col("is_busy").isNull()).groupBy("member").agg(merged)
+    in_many_tasks = received.where("is_busy").select("member", F.explode("names").alias("name")).distinct()
+    return in_one_task.union(in_many_tasks.select("member", F.array("name"))).select("member", total(F.col("names")))

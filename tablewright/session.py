@@ -1,11 +1,12 @@
 """Start a Spark session, and run independent Spark actions side by side in it."""
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -29,6 +30,16 @@ def get_session(app_name: str = "tablewright", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def in_session(df: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows in another session of this application, so that its settings plan what is done with them."""
+    view = f"handover_{uuid.uuid4().hex}"
+    df.createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
+
+
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply ``action`` to every item from its own thread, and return the results in order.
 

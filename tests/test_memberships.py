@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.operators.memberships import hop_counts, one_hop, partner_counts
-from tests.support import assert_rows
+from tests.support import assert_rows, counted_jobs
 
 SCHEMA = "team int, person int"
 
@@ -25,7 +25,7 @@ def partners_by_brute_force(links):
 
 @pytest.fixture
 def links():
-    """More large teams than are masked, a person who is nearly everywhere, repeats and nulls."""
+    """Many large teams, a person who is nearly everywhere, repeats and nulls."""
     rng = random.Random(5)
     teams = [rng.sample(range(300), rng.choice([1, 2, 3, 6, 40, 90])) for _ in range(80)]
     pairs = [(team, person) for team, people in enumerate(teams) for person in people]
@@ -48,6 +48,20 @@ def test_huge_overlapping_groups_are_counted_without_their_pairs(spark):
     assert_rows(counts.groupBy("partners").count(), [(100_000, 100_000), (149_999, 50_000)])
 
 
+def test_forty_large_groups_in_a_chain_are_counted_without_their_pairs(spark):
+    """Each team of 20,000 shares 5,000 people with the next; their pairs would number sixteen billion."""
+    teams = spark.range(800_000).selectExpr("id DIV 20000 AS team", "id - 5000 * (id DIV 20000) AS person")
+    counts = partner_counts(teams, "team", "person")
+    assert_rows(counts.groupBy("partners").count(), [(34_999, 39 * 5_000), (19_999, 800_000 - 78 * 5_000)])
+
+
+def test_a_long_chain_takes_few_jobs_per_hop(spark, table):
+    chain = table([(team, team + step) for team in range(40) for step in (0, 1)], SCHEMA)
+    with counted_jobs(spark) as jobs:
+        assert_rows(hop_counts(chain, ["team"], "person", 0), [(person, person) for person in range(41)])
+    assert len(jobs) <= 115
+
+
 def test_one_hop_keeps_the_seed_and_drops_repeats(table):
     calls = table([(1, 5), (1, 5), (1, 6), (1, None), (2, 6), (2, 7)], SCHEMA)
     assert_rows(one_hop(calls, ["team"], "person", table([(5,)], "person int")), [(1, 5), (1, 6)])
