@@ -50,10 +50,14 @@ class Salting:
         return lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), last_piece)))
 
 
-def skew_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def skew_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", keys_from: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` of any size that has few rows per key.
 
-    The result is that of ``rows.join(lookup, on, how)``. Unless a side is small, hot keys are salted.
+    The result is that of ``rows.join(lookup, on, how)``. Unless a side is small, hot keys are salted. Finding them
+    takes a pass over ``rows``; where those are costly to compute, pass the table that their keys come from as
+    ``keys_from``. A right join needs its rows three times, and checkpoints them instead.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"how must be one of {JOIN_TYPES}, not {how!r}")
@@ -61,9 +65,11 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
     if is_small(rows) or (how != "right" and is_small(lookup)):
         return rows.join(lookup, on, how)
     if how == "right":
+        rows = checkpoint(rows)
         unmatched = lookup.join(rows.select(*on).distinct(), on, "left_anti")
         return skew_join(rows, lookup, on).unionByName(unmatched, allowMissingColumns=True)
-    salting, salt = Salting.measure(rows, on), unused_name(rows.join(lookup, on), SALT)
+    salting = Salting.measure(rows if keys_from is None else keys_from, on)
+    salt = unused_name(rows.join(lookup, on), SALT)
     return salting.scatter(rows, salt).join(salting.replicate(lookup, salt), [*on, salt], how).drop(salt)
 
 

@@ -21,6 +21,16 @@ def nulls_last(*columns: str) -> list[Column]:
     return [F.asc_nulls_last(name) for name in columns]
 
 
+def matching_first(condition: Column) -> Column:
+    """A sort key that puts the rows which meet ``condition`` before all others. Unknown does not meet it."""
+    return ~matching_last(condition)
+
+
+def matching_last(condition: Column) -> Column:
+    """A sort key that puts the rows which meet ``condition`` after all others. Unknown does not meet it."""
+    return condition.eqNullSafe(True)
+
+
 def number_rows(df: DataFrame, order: SortKeys, by: Sequence[str] = (), name: str = "position") -> DataFrame:
     """Number the rows from 1 in ``order``, afresh for every value of ``by`` (null is a value).
 

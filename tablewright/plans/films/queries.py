@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.text import split_at_spaces
 from tablewright.operators.joins import measured_join, skew_join
 from tablewright.operators.memberships import one_hop, partner_counts
-from tablewright.operators.ordering import nulls_last, number_rows
+from tablewright.operators.ordering import matching_first, matching_last, nulls_last, number_rows
 from tablewright.operators.subqueries import not_in
 from tablewright.sources.tables import load_table
 
@@ -39,12 +39,28 @@ def supporting_roles(spark: SparkSession, data_dir: str, actor: str = DEFAULT_AC
 
 def film_casts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cast list of every film: one row per known actor, with their highest billing in it."""
-    roles = load_table(spark, data_dir, "castings").groupBy("movie_id", "actor_id").agg(F.min("ord").alias("ord"))
-    named = skew_join(roles, load_table(spark, data_dir, "actors"), ["actor_id"])
-    titled = skew_join(named, load_table(spark, data_dir, "movies"), ["movie_id"])
+    castings = load_table(spark, data_dir, "castings")
+    roles = castings.groupBy("movie_id", "actor_id").agg(F.min("ord").alias("ord"))
+    named = skew_join(roles, load_table(spark, data_dir, "actors"), ["actor_id"], keys_from=castings)
+    titled = skew_join(named, load_table(spark, data_dir, "movies"), ["movie_id"], keys_from=castings)
     return titled.select("movie_id", "title", "actor_id", "actor_name", "ord")
 
 
+def cast_of_title(spark: SparkSession, data_dir: str, title: str = "The") -> DataFrame:
+    """The known actors of every film that has exactly this title."""
+    films = load_table(spark, data_dir, "movies").where(F.col("title") == title).drop("title")
+    roles = measured_join(load_table(spark, data_dir, "castings").drop("ord"), films, ["movie_id"]).distinct()
+    named = measured_join(load_table(spark, data_dir, "actors"), roles, ["actor_id"])
+    return named.select("movie_id", "yr", "actor_id", "actor_name")
+
+
+def search_film_titles(spark: SparkSession, data_dir: str, text: str = "mar", year: int = 1970) -> DataFrame:
+    """The films whose title holds a text in any case, numbered by year, and again with those before ``year`` last."""
+    found = load_table(spark, data_dir, "movies").where(F.lower("title").contains(F.lower(F.lit(text))))
+    by_year = number_rows(found, nulls_last("yr", "movie_id"))
+    return number_rows(by_year, [matching_last(F.col("yr") < year), "position"], name="position_old_last")
+
+
 def films_without_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films for which no role is recorded."""
     return not_in(load_table(spark, data_dir, "movies"), load_table(spark, data_dir, "castings"), "movie_id")
@@ -108,8 +124,8 @@ def co_star_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def film_catalogue_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all films by title, newest first among equals, with the titles that start with an X at the front."""
-    at_the_back = F.when(F.substring("title", 1, 1).isin("x", "X"), False).otherwise(True)
-    order = [at_the_back, F.asc_nulls_last("title"), F.desc_nulls_last("yr"), "movie_id"]
+    starts_with_x = F.substring("title", 1, 1).isin("x", "X")
+    order = [matching_first(starts_with_x), F.asc_nulls_last("title"), F.desc_nulls_last("yr"), "movie_id"]
     return number_rows(load_table(spark, data_dir, "movies"), order)
 
 

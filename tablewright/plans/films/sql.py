@@ -71,3 +71,16 @@ SELECT movie_id, regexp_extract_all(title, '[^ ]+')[-1] AS last_word,
        row_number() OVER (ORDER BY last_word NULLS LAST, movie_id) AS position
 FROM movies
 """
+
+CAST_OF_TITLE = """
+SELECT DISTINCT movie_id, yr, actor_id, actor_name
+FROM movies JOIN castings USING (movie_id) JOIN actors USING (actor_id)
+WHERE title = 'The'
+"""
+
+SEARCH_FILM_TITLES = """
+SELECT *, row_number() OVER (ORDER BY yr, movie_id) AS position,
+       row_number() OVER (ORDER BY coalesce(yr < 1970, false), yr, movie_id) AS position_old_last
+FROM movies
+WHERE title ILIKE '%mar%'
+"""

@@ -1,12 +1,14 @@
 """Reports on ``games`` and ``goals``. Every goal row counts, repeats too; goals of unknown games are ignored."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import skew_join
+from tablewright.operators.joins import measured_join, skew_join
+from tablewright.operators.normalization import stack_tables
 from tablewright.sources.tables import load_table
 
 DEFAULT_TEAM = "ZOR"
+DEFAULT_SEARCHES = ("Mar%", "Old Ground, %")
 EARLY_MINUTES = 10
 
 
@@ -34,6 +36,25 @@ def team_goal_details(spark: SparkSession, data_dir: str, team: str = DEFAULT_TE
     return skew_join(goals, load_table(spark, data_dir, "games"), ["game_id"])
 
 
+def search_goals(
+    spark: SparkSession, data_dir: str, player: str | None = None, stadium: str | None = None
+) -> DataFrame:
+    """Goals found by a pattern for the scorer or for the stadium, each with the details of its match.
+
+    ``%`` stands for any run of characters, and all else for itself. A goal that passes both searches appears under
+    both. Without any pattern, both default searches are run.
+    """
+    if player is None and stadium is None:
+        player, stadium = DEFAULT_SEARCHES
+    games, goals = load_table(spark, data_dir, "games"), load_table(spark, data_dir, "goals")
+    found = {}
+    if player is not None:
+        found["player"] = skew_join(goals.where(_matches("player", player)), games, ["game_id"])
+    if stadium is not None:
+        found["stadium"] = measured_join(goals, games.where(_matches("stadium", stadium)), ["game_id"])
+    return stack_tables(found).select(F.col("table_name").alias("search"), *games.columns, "team", "player", "gtime")
+
+
 def goals_per_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every team that has scored, its goals and how many different players scored them."""
     goals = load_table(spark, data_dir, "goals").where(F.col("team").isNotNull()).drop("gtime")
@@ -66,6 +87,10 @@ def goals_per_stadium(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _matches(column: str, pattern: str) -> Column:
+    return F.col(column).like(pattern.replace("\\", "\\\\").replace("_", "\\_"))
+
+
 def _scores(games: DataFrame, goals: DataFrame) -> DataFrame:
     """Goals are counted first, so each join has one row per key on both sides, however many goals a game has."""
     per_team = goals.groupBy("game_id", "team").count()

@@ -41,3 +41,10 @@ SELECT stadium, count(DISTINCT games.game_id) AS n_games, count(goals.game_id) A
 FROM games LEFT JOIN goals ON goals.game_id = games.game_id
 GROUP BY stadium
 """
+
+SEARCH_GOALS = """
+SELECT search, game_id, mdate, stadium, team1, team2, team, player, gtime
+FROM goals JOIN games USING (game_id)
+JOIN (VALUES ('player'), ('stadium')) AS searches(search)
+    ON CASE search WHEN 'player' THEN player LIKE 'Mar%' ELSE stadium LIKE 'Old Ground, %' END
+"""

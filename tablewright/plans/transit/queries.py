@@ -42,6 +42,13 @@ def fewest_buses(spark: SparkSession, data_dir: str, origin: int = DEFAULT_STOP)
     return hops.withColumnRenamed("hops", "buses")
 
 
+def stops_of_service(spark: SparkSession, data_dir: str, company: str = "QVT", num: str = "1") -> DataFrame:
+    """The known stops of one service, each with the first position at which the service calls there."""
+    is_wanted = (F.col("company") == company) & (F.col("num") == num) & F.col("stop_id").isNotNull()
+    calls = load_table(spark, data_dir, "route_stops").where(is_wanted)
+    return calls.groupBy("stop_id").agg(F.min("pos").alias("first_pos"))
+
+
 def stops_per_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every service, its recorded calls at a known stop and the number of different stops among them."""
     services = load_table(spark, data_dir, "route_stops").groupBy(*SERVICE)

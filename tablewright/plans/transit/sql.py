@@ -29,3 +29,10 @@ SELECT DISTINCT stop_id, buses FROM route_stops LEFT JOIN reached USING (stop_id
 STOPS_PER_SERVICE = """
 SELECT company, num, count(stop_id) AS n_calls, count(DISTINCT stop_id) AS n_stops FROM route_stops GROUP BY ALL
 """
+
+STOPS_OF_SERVICE = """
+SELECT DISTINCT ON (stop_id) stop_id, pos AS first_pos
+FROM route_stops
+WHERE company = 'QVT' AND num = '1' AND stop_id IS NOT NULL
+ORDER BY pos
+"""

@@ -1,9 +1,13 @@
 """Used-car adverts, seller phones and market values from the pages of a car site."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.codes import first_keyword
+from tablewright.functions.expressions import let
 from tablewright.functions.markup import Element, parse_html
 from tablewright.functions.numbers import parse_count, strict_int
 from tablewright.functions.text import NO_BREAK_SPACE, clean_text, empty_to_null, first_word, remove_white_space
@@ -37,72 +41,21 @@ PAGES_PER_RUN = 10_000
 
 def adverts(responses: DataFrame) -> DataFrame:
     """One typed row per advert in the result list of each listing page. Sponsored adverts lie outside the list."""
-
-    def read(advert: Element) -> Column:
-        link = advert.find("a")
-        texts = (link.find(selector).text.alias(name) for name, selector in ADVERT_FIELDS.items())
-        return F.struct(link.attribute("href").alias("href"), *texts)
-
-    def amount(name: str) -> Column:
-        return parse_count(F.regexp_replace(remove_white_space(f"advert.{name}"), "km|€", "")).alias(name)
-
-    found = Element(F.col("page")).find("div.resultListContainer").each("div.adContainer", read)
-    search = {name: empty_to_null(LISTING.part(group)) for group, name in enumerate(SEARCH_FIELDS, 1)}
-    return (
-        latest_pages(responses, LISTING.matches())
-        .withColumns({"page": parse_html("body", ("div", "a")), **search})
-        .select("*", F.posexplode(found).alias("index", "advert"))
-        .select(
-            F.col("url").alias("page_url"),
-            (F.col("index") + 1).alias("position"),
-            *SEARCH_FIELDS,
-            empty_to_null("advert.href").alias("href"),
-            *map(amount, ("yr", "km", "price")),
-            first_word("advert.vendor_type").alias("vendor_type"),
-        )
-    )
-
-
-def seller_phones(responses: DataFrame) -> DataFrame:
-    """The phone number ``tel`` on each advert's own page, by the ``href`` that listings use for that page."""
-    number = Element(F.col("page")).find("div.phoneNumberContent").find("span.bold").text
-    pages = _linked_pages(responses, CARS_SITE, "phoneNumberContent")
-    return pages.select("href", F.substring(clean_text(number), 1, PHONE_LENGTH).alias("tel"))
+    listings = latest_pages(responses, LISTING.matches()).withColumn("page", parse_html("body", ("div", "a")))
+    return _typed_adverts(listings, _listed_adverts(Element(F.col("page"))))
 
 
 def valuations(responses: DataFrame) -> DataFrame:
     """Count, minimum, maximum and mean of the values that index pages link to, per car. Repeated links count."""
-    hrefs = Element(F.col("page")).find("div.listingResult").each("a", lambda link: link.attribute("href"))
-    links = (
-        latest_pages(responses, VALUATION_INDEX.matches())
-        .withColumn("page", parse_html("body", ("div", "a")))
-        .select(
-            VALUATION_INDEX.part(1).alias("brand"),
-            VALUATION_INDEX.part(2).alias("model"),
-            strict_int(VALUATION_INDEX.part(3)).alias("yr"),
-            F.explode(hrefs).alias("href"),
-        )
-        .withColumn("version", first_keyword(F.col("href"), VERSIONS))
-        .dropna(subset=["version"])
-    )
-    value = parse_count(remove_white_space(Element(F.col("page")).find("div.boxQuotTitle").find("span").text))
-    values = _linked_pages(responses, f"{CARS_SITE}/", "boxQuotTitle").select("href", value.alias("value")).dropna()
-    return (
-        skew_join(checkpoint(links), values, ["href"])
-        .groupBy(*CAR)
-        .agg(
-            F.count("*").alias("n_values"),
-            F.min("value").alias("argus_min"),
-            F.max("value").alias("argus_max"),
-            F.avg("value").alias("argus_mean"),
-        )
-    )
+    return _value_ranges(_read_site(responses, "links", "value"))
 
 
 def valued_adverts(responses: DataFrame) -> DataFrame:
     """The adverts of cars that have a valuation, with the value range and, where it is known, the seller's phone."""
-    valued = measured_join(checkpoint(adverts(responses)), valuations(responses), CAR)
-    return skew_join(valued, seller_phones(responses), ["href"], "left").select(
+    site = _read_site(responses, "adverts", "tel", "links", "value")
+    valued = measured_join(_typed_adverts(site, F.col("adverts")), _value_ranges(site), CAR)
+    hrefs = site.select(F.explode("adverts.href").alias("href")).select(empty_to_null("href").alias("href"))
+    return skew_join(valued, _by_href(site, CARS_SITE, "tel"), ["href"], "left", keys_from=hrefs).select(
         *("page_url", "position", "href", "brand", "model", "version", "yr", "km", "price", "vendor_type"),
         *("tel", "argus_min", "argus_max", "argus_mean"),
     )
@@ -129,12 +82,83 @@ def search_pages(responses: DataFrame) -> DataFrame:
     )
 
 
-def _linked_pages(responses: DataFrame, base: str, css_class: str) -> DataFrame:
-    """The parsed ``page`` of every URL ``base + href`` whose latest response mentions ``css_class``.
+def _read_site(responses: DataFrame, *wanted: str) -> DataFrame:
+    """The ``url`` and the ``wanted`` parts of the site's latest pages, from one scan and one parse of each.
 
-    Other bodies are blanked before the shuffle, not filtered out, since they still supersede older responses.
+    Bodies without any such part are blanked before the shuffle, not filtered out, since they still supersede older
+    responses.
     """
-    relevant = responses.withColumn("body", F.when(F.col("body").contains(css_class), F.col("body")))
-    pages = latest_pages(relevant, F.col("url").startswith(base)).dropna(subset=["body"])
-    href = F.substr("url", F.lit(len(base) + 1))
-    return pages.select(href.alias("href"), parse_html("body", ("div", "span")).alias("page"))
+    page = Element(F.col("page"))
+    holders = {
+        "adverts": LISTING.matches(),
+        "links": VALUATION_INDEX.matches(),
+        "tel": F.col("body").contains("phoneNumberContent"),
+        "value": F.col("body").contains("boxQuotTitle"),
+    }
+    readers = {"adverts": _listed_adverts, "links": _valuation_links, "tel": _phone_number, "value": _market_value}
+    relevant = responses.withColumn("body", F.when(reduce(or_, (holders[part] for part in wanted)), F.col("body")))
+    pages = latest_pages(relevant, F.col("url").startswith(CARS_SITE)).dropna(subset=["body"])
+    parts = (F.when(holders[part], readers[part](page)).alias(part) for part in wanted)
+    return checkpoint(pages.withColumn("page", parse_html("body", ("div", "a", "span"))).select("url", *parts))
+
+
+def _listed_adverts(page: Element) -> Column:
+    def read(advert: Element) -> Column:
+        link = advert.find("a")
+        texts = (link.find(selector).text.alias(name) for name, selector in ADVERT_FIELDS.items())
+        return F.struct(link.attribute("href").alias("href"), *texts)
+
+    return page.find("div.resultListContainer").each("div.adContainer", read)
+
+
+def _valuation_links(page: Element) -> Column:
+    return page.find("div.listingResult").each("a", lambda link: link.attribute("href"))
+
+
+def _phone_number(page: Element) -> Column:
+    return F.substring(clean_text(page.find("div.phoneNumberContent").find("span.bold").text), 1, PHONE_LENGTH)
+
+
+def _market_value(page: Element) -> Column:
+    return let(remove_white_space(page.find("div.boxQuotTitle").find("span").text), parse_count)
+
+
+def _by_href(site: DataFrame, base: str, part: str) -> DataFrame:
+    """One part of the pages that have it, by the ``href`` that follows ``base`` in their URL."""
+    having = site.where(F.col("url").startswith(base) & F.col(part).isNotNull())
+    return having.select(F.substr("url", F.lit(len(base) + 1)).alias("href"), part)
+
+
+def _typed_adverts(listings: DataFrame, found: Column) -> DataFrame:
+    def amount(name: str) -> Column:
+        return parse_count(F.regexp_replace(remove_white_space(f"advert.{name}"), "km|€", "")).alias(name)
+
+    search = (empty_to_null(LISTING.part(group)).alias(name) for group, name in enumerate(SEARCH_FIELDS, 1))
+    return listings.select("url", *search, F.posexplode(found).alias("index", "advert")).select(
+        F.col("url").alias("page_url"),
+        (F.col("index") + 1).alias("position"),
+        *SEARCH_FIELDS,
+        empty_to_null("advert.href").alias("href"),
+        *map(amount, ("yr", "km", "price")),
+        first_word("advert.vendor_type").alias("vendor_type"),
+    )
+
+
+def _value_ranges(site: DataFrame) -> DataFrame:
+    links = site.select(
+        VALUATION_INDEX.part(1).alias("brand"),
+        VALUATION_INDEX.part(2).alias("model"),
+        strict_int(VALUATION_INDEX.part(3)).alias("yr"),
+        F.explode("links").alias("href"),
+    )
+    tagged = links.withColumn("version", first_keyword(F.col("href"), VERSIONS)).dropna(subset=["version"])
+    return (
+        skew_join(tagged, _by_href(site, f"{CARS_SITE}/", "value"), ["href"])
+        .groupBy(*CAR)
+        .agg(
+            F.count("*").alias("n_values"),
+            F.min("value").alias("argus_min"),
+            F.max("value").alias("argus_max"),
+            F.avg("value").alias("argus_mean"),
+        )
+    )

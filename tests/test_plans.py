@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.cli import reports
-from tests.support import assert_rows, physical_plan
+from tablewright.plans.web.cars import valued_adverts
+from tablewright.sources.tables import load_table
+from tests.support import assert_rows, counted_jobs, physical_plan
 
 
 @pytest.fixture
@@ -34,6 +37,10 @@ def test_scans_read_only_the_needed_columns(plan_of, name, scans):
         ("connecting_services", "In(stop_id, [149,53])"),
         ("vintage_wines_by_sql", "EqualTo(nb,2)"),
         ("film_leads", "EqualTo(ord,1)"),
+        ("cast_of_title", "EqualTo(title,The)"),
+        ("search_goals", "StringStartsWith(player,Mar)"),
+        ("search_goals", "StringStartsWith(stadium,Old Ground, )"),
+        ("stops_of_service", "EqualTo(company,QVT), EqualTo(num,1)"),
         ("quote_snapshot", "EqualTo(http_status,200)"),
         ("quote_snapshot", "StringStartsWith(url,https://quotes.example/stocks/)"),
     ],
@@ -65,3 +72,24 @@ def test_results_outlive_all_shuffle_files_and_cached_blocks(spark, messy_dir, n
     for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
         environment.blockManager().master().removeRdd(cached, True)
     assert_rows(result, expected)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("name", "most"), [("film_casts", 11), ("film_leads", 14)])
+def test_salted_joins_do_not_recompute_their_inputs(spark, small_dir, name, most):
+    with counted_jobs(spark) as jobs:
+        reports()[name](spark, small_dir).toArrow()
+    assert len(jobs) <= most
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_valued_adverts_read_each_response_once(spark, small_dir):
+    responses, reads = load_table(spark, small_dir, "web_responses"), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    assert valued_adverts(responses.mapInArrow(count, responses.schema)).agg(F.count("tel")).first()[0] > 0
+    assert reads.value == responses.count()
