@@ -7,6 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.sources.scratch import checkpoint
+
+# More distinct labels than this mean that the wrong column was named.
+MAX_CLASSES = 1_000
+
 
 @dataclass(frozen=True)
 class Evaluation:
@@ -51,13 +56,19 @@ class Evaluation:
         return "\n".join(" ".join(f"{cell!s:>9}" for cell in line) for line in lines)
 
 
+def require_classes(df: DataFrame, *columns: str) -> None:
+    """Refuse columns with more than ``MAX_CLASSES`` values in all, since scores gather the classes in one row."""
+    if df.select(F.explode(F.array(*columns))).distinct().count() > MAX_CLASSES:
+        raise ValueError(f"{' and '.join(columns)} have more than {MAX_CLASSES} distinct values.")
+
+
 def confusion_matrix(df: DataFrame, label: str, prediction: str) -> DataFrame:
     """The count ``n`` for every ordered pair of the classes that occur on either side, zero cells included."""
-    observed = _outcomes(df, label, prediction).agg(F.collect_list(F.struct("actual", "predicted", "n")).alias("cells"))
-    zeros = F.expr("transform(classes, actual -> transform(classes, predicted -> struct(actual, predicted, 0L AS n)))")
+    observed = checkpoint(_outcomes(df, label, prediction))
+    classes = observed.agg(F.array_union(F.collect_set("actual"), F.collect_set("predicted")).alias("classes"))
+    zeros = classes.withColumn("actual", F.explode("classes")).select("actual", F.explode("classes"), F.lit(0))
     return (
-        observed.withColumn("classes", F.array_union("cells.actual", "cells.predicted"))
-        .select(F.inline(F.concat("cells", F.flatten(zeros))))
+        observed.union(zeros)
         .groupBy(F.col("actual").alias(label), F.col("predicted").alias(prediction))
         .agg(F.sum("n").alias("n"))
     )

@@ -5,6 +5,8 @@ trees, after Louppe and Geurts, "Ensembles on Random Patches" (2012). A fit shuf
 scoring does not shuffle at all.
 """
 
+import io
+import logging
 import math
 import pickle
 from collections.abc import Iterator, Sequence
@@ -17,17 +19,23 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol, HasSeed
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tablewright.learning.splits import uniform_draw
 from tablewright.learning.tree_arrays import Trees, find_leaves, grow_trees, join_trees, leaf_votes
+from tablewright.sources.tables import values_table
 
-# The rows that choose splits, summed over all trees. A row adds two nodes of 16 bytes at most, which bounds the
-# broadcast model, however large the table. No task holds more rows than the second limit.
-MAX_TREE_ROWS = 2**22
-MAX_PATCH_ROWS = 2**18
+log = logging.getLogger(__name__)
+
+DEFAULT_SPLIT_ROWS = 10_000
+
+# A row is drawn into a bootstrap sample a Poisson(1) number of times; this is that distribution, cumulated.
+DRAW_SHARES = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(16)])
+
+SAVED_PIECE_BYTES = 2**20
 
 # Trees are grown and walked in groups of about this many (tree, row) pairs, which fit a processor's cache.
 PAIRS_PER_GROUP = 2**16
@@ -39,8 +47,9 @@ class ExtraTreesClassifier(Estimator, HasFeaturesCol, HasLabelCol, HasPrediction
     Features are vectors or arrays of numbers, and labels count from 0. Equal inputs give equal models, whatever
     the partitioning. A table of up to ``patchRows`` rows is one patch, which every tree sees whole.
 
-    Every row is used. Past ``MAX_TREE_ROWS`` the trees cannot grow further: a part of each patch chooses the
-    splits, and a second pass over all rows decides the class shares in the leaves.
+    ``splitRows`` bounds the rows from which one tree chooses its splits. That bounds a task's memory, and the model
+    at 32 bytes per such row and tree. If patches are larger, a hash sample of each chooses the splits, and a second
+    pass over all rows, weighted by their bootstrap draws, decides the class shares in the leaves.
     """
 
     idCol = Param(Params._dummy(), "idCol", "column that identifies a row", TypeConverters.toString)
@@ -49,11 +58,12 @@ class ExtraTreesClassifier(Estimator, HasFeaturesCol, HasLabelCol, HasPrediction
     bootstrap = Param(Params._dummy(), "bootstrap", "draw rows with replacement", TypeConverters.toBoolean)
     patchRows = Param(Params._dummy(), "patchRows", "preferred most rows in a patch", TypeConverters.toInt)
     maxPatches = Param(Params._dummy(), "maxPatches", "this many first trees see every row", TypeConverters.toInt)
+    splitRows = Param(Params._dummy(), "splitRows", "most rows that choose a tree's splits", TypeConverters.toInt)
 
     def __init__(self, **params):
         super().__init__()
         self._setDefault(idCol="id", numTrees=100, maxDepth=2**30, bootstrap=False, seed=0)
-        self._setDefault(patchRows=8_192, maxPatches=2**30)._set(**params)
+        self._setDefault(patchRows=8_192, maxPatches=2**30, splitRows=DEFAULT_SPLIT_ROWS)._set(**params)
 
     def _fit(self, dataset: DataFrame) -> "ExtraTreesModel":
         spark, n_trees = dataset.sparkSession, self.getOrDefault(self.numTrees)
@@ -70,7 +80,8 @@ class ExtraTreesClassifier(Estimator, HasFeaturesCol, HasLabelCol, HasPrediction
         # A power of two fills the cores evenly.
         wanted = 2 ** ((n_rows - 1) // self.getOrDefault(self.patchRows)).bit_length()
         patches = min(wanted, n_trees, self.getOrDefault(self.maxPatches))
-        patch_rows = min(n_rows / patches, MAX_TREE_ROWS / n_trees, MAX_PATCH_ROWS)
+        patch_rows = min(n_rows / patches, self.getOrDefault(self.splitRows))
+        log.info("About %d of %d rows choose the splits of %d trees", round(patch_rows * patches), n_rows, n_trees)
         growth = _Growth(
             n_classes=last_class + 1,
             n_trees=n_trees,
@@ -86,11 +97,11 @@ class ExtraTreesClassifier(Estimator, HasFeaturesCol, HasLabelCol, HasPrediction
             trees = growth.run(rows)
         else:
             splits = growth.run(rows.where(uniform_draw("id", ~growth.seed) < patch_rows * patches / n_rows))
-            trees = _count_leaves(splits, rows, patches)
+            trees = _count_leaves(splits, rows, growth)
         return self._copyValues(ExtraTreesModel(spark, trees))
 
 
-class ExtraTreesModel(Model, HasFeaturesCol, HasPredictionCol):
+class ExtraTreesModel(Model, HasFeaturesCol, HasPredictionCol, MLReadable, MLWritable):
     """Predicts the class with the highest mean share over the trees; ties go to the lowest class."""
 
     def __init__(self, spark: SparkSession, trees: Trees):
@@ -115,6 +126,35 @@ class ExtraTreesModel(Model, HasFeaturesCol, HasPredictionCol):
         prediction = self.staged_predictions(dataset, [self.numTrees])[0]
         return dataset.withColumn(self.getPredictionCol(), prediction.cast("double"))
 
+    def write(self) -> DefaultParamsWriter:
+        return _ModelWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _ModelReader(cls)
+
+    def to_bytes(self) -> bytes:
+        """The trees as a NumPy archive."""
+        archive = io.BytesIO()
+        np.savez(archive, **Trees(*self._arrays.value)._asdict())
+        return archive.getvalue()
+
+
+class _ModelWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        data = self.instance.to_bytes()
+        pieces = ((start, data[start : start + SAVED_PIECE_BYTES]) for start in range(0, len(data), SAVED_PIECE_BYTES))
+        values_table(self.sparkSession, pieces, "start bigint, piece binary").write.parquet(f"{path}/stages/trees")
+
+
+class _ModelReader(DefaultParamsReader):
+    def load(self, path: str) -> ExtraTreesModel:
+        pieces = self.sparkSession.read.parquet(f"{path}/stages/trees").toArrow().sort_by("start")["piece"]
+        model = ExtraTreesModel(self.sparkSession, Trees(**np.load(io.BytesIO(b"".join(pieces.to_pylist())))))
+        self.getAndSetParams(model, self.loadMetadata(path, self.sparkSession))
+        return model
+
 
 @dataclass(frozen=True)
 class _Growth:
@@ -155,22 +195,29 @@ class _Growth:
         return pa.table({"numbers": pa.array(groups, pa.list_(pa.int32())), "arrays": arrays})
 
 
-def _count_leaves(trees: Trees, rows: DataFrame, patches: int) -> Trees:
+def _count_leaves(trees: Trees, rows: DataFrame, growth: _Growth) -> Trees:
     """Send every row down the trees of its patch where it lies, and take the leaves' class shares from the counts."""
     arrays = rows.sparkSession.sparkContext.broadcast(tuple(trees))
 
     def reach_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forest = Trees(*arrays.value)
         for batch in batches:
-            numbers = batch["patch"].to_numpy()[:, None] + np.arange(0, len(forest.roots), patches)
+            numbers = batch["patch"].to_numpy()[:, None] + np.arange(0, len(forest.roots), growth.patches)
             row, turn = np.nonzero(numbers < len(forest.roots))
             leaves = find_leaves(forest, _matrix(batch["features"]), row, forest.roots[numbers[row, turn]])
-            yield pa.record_batch({"leaf": leaves, "label": batch["label"].take(row)})
-
-    counts = rows.drop("id").mapInArrow(reach_leaves, "leaf int, label int").groupBy("leaf", "label").count().toArrow()
+            yield batch.select(["key", "label"]).take(row).append_column("leaf", pa.array(leaves))
+
+    keyed = rows.select(F.xxhash64("id", F.lit(growth.seed)).alias("key"), "label", "features", "patch")
+    reached = keyed.mapInArrow(reach_leaves, "key bigint, label int, leaf int")
+    # A leaf belongs to one tree, so a row is drawn anew for every tree.
+    drawn = reached.withColumn("key", F.xxhash64("key", "leaf")).withColumn("draw", uniform_draw("key", growth.seed))
+    times = sum((F.col("draw") > share).cast("int") for share in DRAW_SHARES.tolist()) if growth.bootstrap else F.lit(1)
+    counts = drawn.groupBy("leaf", "label").agg(F.sum(times), F.count("*")).toArrow()
     arrays.unpersist()
-    leaves, labels, n_rows = (column.to_numpy() for column in counts.columns)
-    outcome, votes = leaf_votes(len(trees.left), trees.votes.shape[1], leaves, labels, n_rows)
+    leaves, labels, draws, n_rows = (column.to_numpy() for column in counts.columns)
+    # A leaf of which no row was drawn falls back on all its rows.
+    weights = np.where(np.bincount(leaves, draws)[leaves] > 0, draws, n_rows)
+    outcome, votes = leaf_votes(len(trees.left), trees.votes.shape[1], leaves, labels, weights)
     return trees._replace(outcome=outcome, votes=votes)
 
 

@@ -1,26 +1,27 @@
 """The models that predict a plot's cover type. Whatever they learn, means included, comes from the fitting rows."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Mapping
+from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.learning.extra_trees import ExtraTreesClassifier, ExtraTreesModel
+from tablewright.learning.evaluation import MAX_CLASSES
+from tablewright.learning.extra_trees import DEFAULT_SPLIT_ROWS, ExtraTreesClassifier, ExtraTreesModel
 from tablewright.learning.fitting import VectorTable
 from tablewright.operators.imputation import column_means
 from tablewright.operators.sizing import spread
 from tablewright.plans.forest.plots import ID, LABEL, PLAIN, RAW_FEATURES, REPAIRED, WITH_DISTANCE, FeatureSet
+from tablewright.sources.files import write_model
+from tablewright.sources.tables import values_table
 
 SEED = 42
-FOREST_DEPTH = 7
-
-# More distinct labels than this mean that the wrong column was loaded.
-MAX_CLASSES = 1_000
+DEFAULT_FOREST_DEPTH = 7
 
 
 def logistic_regression() -> Estimator:
@@ -28,14 +29,14 @@ def logistic_regression() -> Estimator:
     return LogisticRegression(family="multinomial", regParam=1e-3, tol=1e-4)
 
 
-def random_forest(n_trees: int) -> Estimator:
+def random_forest(n_trees: int, max_depth: int = DEFAULT_FOREST_DEPTH) -> Estimator:
     """Bootstrapped trees that take the best Gini split among a random third of the features.
 
     Most features are rare indicators. Offered a third instead of the usual square root, shallow trees are more
     accurate than much deeper ones, and every level costs a pass over the rows.
     """
     return RandomForestClassifier(
-        numTrees=n_trees, maxDepth=FOREST_DEPTH, featureSubsetStrategy="onethird", seed=SEED, cacheNodeIds=True
+        numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="onethird", seed=SEED, cacheNodeIds=True
     )
 
 
@@ -52,15 +53,21 @@ class Recipe:
     features: FeatureSet = PLAIN
 
 
-CANDIDATES = {
-    "logistic": Recipe(logistic_regression),
-    "forest_10": Recipe(partial(random_forest, 10)),
-    "forest_100": Recipe(partial(random_forest, 100)),
-    "extra_100": Recipe(partial(extra_trees, 100)),
-    "extra_100_distance": Recipe(partial(extra_trees, 100), WITH_DISTANCE),
-    "extra_400_repaired": Recipe(partial(extra_trees, 400), REPAIRED),
-}
-SUBMISSION = Recipe(partial(extra_trees, 450), REPAIRED)
+def candidates(forest_depth: int = DEFAULT_FOREST_DEPTH, split_rows: int = DEFAULT_SPLIT_ROWS) -> dict[str, Recipe]:
+    """The models that are compared, by name. ``split_rows`` is the most rows that choose an extra tree's splits."""
+    return {
+        "logistic": Recipe(logistic_regression),
+        "forest_10": Recipe(partial(random_forest, 10, forest_depth)),
+        "forest_100": Recipe(partial(random_forest, 100, forest_depth)),
+        "extra_100": Recipe(partial(extra_trees, 100, splitRows=split_rows)),
+        "extra_100_distance": Recipe(partial(extra_trees, 100, splitRows=split_rows), WITH_DISTANCE),
+        "extra_400_repaired": Recipe(partial(extra_trees, 400, splitRows=split_rows), REPAIRED),
+    }
+
+
+def final_recipe(n_trees: int = 450, max_depth: int = 350, **params) -> Recipe:
+    """Extra trees on the repaired features; ``params`` are the estimator's."""
+    return Recipe(partial(extra_trees, n_trees, max_depth, **params), REPAIRED)
 
 
 class TrainingSet:
@@ -77,34 +84,47 @@ class TrainingSet:
     def fit(self, recipe: Recipe) -> "CoverModel":
         """Train the recipe's classifier on all rows."""
         classifier, features = recipe.classifier(), recipe.features
-        label = F.array_position(self.class_array(), F.col(LABEL)) - 1
+        label = F.array_position(_class_array(self.classes), F.col(LABEL)) - 1
         rows = features.assemble(self.plots, self.means).withColumn("label", label)
         if isinstance(classifier, ExtraTreesClassifier):
-            return CoverModel(self, features, classifier.fit(rows))
+            return CoverModel(self.means, self.classes, features, classifier.fit(rows))
         vectors = VectorTable.store(_with_vectors(rows), ID, self.n_rows, len(features.names), len(self.classes))
-        return CoverModel(self, features, vectors.fit(classifier))
-
-    def class_array(self) -> Column:
-        """The cover types in the order in which classifiers number them."""
-        return F.lit(self.classes).cast("array<int>")
+        return CoverModel(self.means, self.classes, features, vectors.fit(classifier))
 
 
 @dataclass(frozen=True)
 class CoverModel:
-    """A fitted classifier together with the means and classes that it was trained with."""
+    """A fitted classifier together with the means and classes that it was trained with.
+
+    ``summary`` holds whatever else should be kept with it, such as its settings and scores.
+    """
 
-    training: TrainingSet
+    means: Mapping[str, float | None]
+    classes: list[int]
     features: FeatureSet
     classifier: Model
+    summary: Mapping[str, float] = field(default_factory=dict)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Replace ``path`` with this extra-trees model. Its recipe is written last, so half a model never loads."""
+        write_model(spark, self.classifier, path)
+        recipe = {"means": self.means, "classes": self.classes, "features": asdict(self.features), "summary": self.summary}
+        values_table(spark, [(json.dumps(recipe),)], "value string").write.text(f"{path}/stages/recipe")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "CoverModel":
+        """The model that :meth:`save` wrote."""
+        recipe = json.loads(spark.read.text(f"{path}/stages/recipe").first()[0])
+        return cls(**recipe | {"features": FeatureSet(**recipe["features"]), "classifier": ExtraTreesModel.load(path)})
 
     def assemble(self, plots: DataFrame) -> DataFrame:
         """The plots with their ``features`` prepared as in training."""
-        rows = self.features.assemble(spread(plots), self.training.means)
+        rows = self.features.assemble(spread(plots), self.means)
         return rows if isinstance(self.classifier, ExtraTreesModel) else _with_vectors(rows)
 
     def cover_type(self, index: Column) -> Column:
         """The cover type that a class number stands for."""
-        return F.get(self.training.class_array(), index.cast("int"))
+        return F.get(_class_array(self.classes), index.cast("int"))
 
     def predict(self, plots: DataFrame) -> DataFrame:
         """Replace the measures and indicators by the predicted cover type, ``prediction``."""
@@ -113,5 +133,10 @@ class CoverModel:
         return self.classifier.transform(self.assemble(plots)).select(*others, prediction)
 
 
+def _class_array(classes: list[int]) -> Column:
+    """The cover types in the order in which classifiers number them."""
+    return F.lit(classes).cast("array<int>")
+
+
 def _with_vectors(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.col("features")))

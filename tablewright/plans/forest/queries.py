@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import equal_width_bin
+from tablewright.learning.extra_trees import DEFAULT_SPLIT_ROWS
 from tablewright.operators.imputation import impute_global_mean, impute_group_mean, is_negative
 from tablewright.operators.profiling import approx_quantiles, count_violations, histogram, pair_profile, value_ranges
 from tablewright.plans.forest import plots, training, tuning
-from tablewright.plans.forest.models import CANDIDATES, TrainingSet
+from tablewright.plans.forest.models import DEFAULT_FOREST_DEPTH, TrainingSet, candidates
 from tablewright.plans.forest.plots import ID, LABEL, REPAIRED_MEASURES
+from tablewright.sources.scratch import scratch_folder
 from tablewright.sources.tables import PLOT_MEASURES, load_table, values_table
 
 # The measures in which negative values occur.
@@ -72,33 +74,36 @@ def forest_impute_global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test a multiclass logistic regression. One row per training plot, with its prediction."""
-    return training.train_and_test(_training_plots(spark, data_dir), CANDIDATES["logistic"])
+    return training.train_and_test(_training_plots(spark, data_dir), candidates()["logistic"])
 
 
-def forest_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_random_forest(spark: SparkSession, data_dir: str, depth: int = DEFAULT_FOREST_DEPTH) -> DataFrame:
     """Train and test a random forest of 100 trees. One row per training plot, with its prediction."""
-    return training.train_and_test(_training_plots(spark, data_dir), CANDIDATES["forest_100"])
+    return training.train_and_test(_training_plots(spark, data_dir), candidates(depth)["forest_100"])
 
 
-def forest_extra_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_extra_trees(spark: SparkSession, data_dir: str, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """Train and test 100 extremely randomized trees. One row per training plot, with its prediction."""
-    return training.train_and_test(_training_plots(spark, data_dir), CANDIDATES["extra_100"])
+    return training.train_and_test(_training_plots(spark, data_dir), candidates(split_rows=split_rows)["extra_100"])
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_feature_importance(spark: SparkSession, data_dir: str, depth: int = DEFAULT_FOREST_DEPTH) -> DataFrame:
     """The features ranked by their share of the impurity decrease in the random forest of 100 trees."""
-    model = TrainingSet(_training_plots(spark, data_dir).where(~training.is_test())).fit(CANDIDATES["forest_100"])
+    fitting = TrainingSet(_training_plots(spark, data_dir).where(~training.is_test()))
+    model = fitting.fit(candidates(depth)["forest_100"])
     importances = zip(model.features.names, model.classifier.featureImportances.toArray().tolist())
     ranked = sorted(importances, key=lambda item: (-item[1], item[0]))
     rows = [(*item, position) for position, item in enumerate(ranked, 1)]
     return values_table(spark, rows, "feature string, importance double, position int")
 
 
-def forest_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_compare_models(
+    spark: SparkSession, data_dir: str, depth: int = DEFAULT_FOREST_DEPTH, split_rows: int = DEFAULT_SPLIT_ROWS
+) -> DataFrame:
     """Score model families, the distance feature and the repair of negative values on one shared test split."""
-    everything = _training_plots(spark, data_dir)
+    everything, recipes = _training_plots(spark, data_dir), candidates(depth, split_rows)
     fitting = TrainingSet(everything.where(~training.is_test()))
-    tests = training.compare(fitting, everything.where(training.is_test()), list(CANDIDATES.values()))
+    tests = training.compare(fitting, everything.where(training.is_test()), list(recipes.values()))
     most_correct = max(test.n_correct for test in tests)
     rows = [
         (
@@ -111,7 +116,7 @@ def forest_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
             test.weighted_f1,
             test.n_correct == most_correct,
         )
-        for (name, recipe), test in zip(CANDIDATES.items(), tests)
+        for (name, recipe), test in zip(recipes.items(), tests)
     ]
     schema = (
         "candidate string, n_features int, n_rows bigint, n_test bigint, n_correct bigint, accuracy double, "
@@ -120,10 +125,10 @@ def forest_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return values_table(spark, rows, schema)
 
 
-def forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_cross_validation(spark: SparkSession, data_dir: str, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """Two-fold accuracy of every size, depth and bootstrap choice of the extra trees; the best is refitted."""
-    trials, best, refitted = tuning.cross_validate(_training_plots(spark, data_dir))
-    n_rows = refitted.training.n_rows
+    trials, best, refitted = tuning.cross_validate(_training_plots(spark, data_dir), split_rows)
+    n_rows = refitted.summary["n_rows"]
     rows = [
         (trial.n_trees, trial.max_depth, trial.bootstrap, n_rows, *trial.accuracies, trial.mean_accuracy, trial is best)
         for trial in trials
@@ -135,6 +140,14 @@ def forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return values_table(spark, rows, schema)
 
 
+def forest_saved_model_scores(spark: SparkSession, data_dir: str, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+    """Tune and save the cover type model, then predict the unlabelled plots from the saved copy alone."""
+    folder = scratch_folder(spark, "cover-model")
+    training.run_tuning(_all_plots(spark, data_dir), f"{folder}/model", split_rows)
+    scores = training.run_scoring(_all_plots(spark, data_dir), f"{folder}/model", f"{folder}/predictions")
+    return scores.withColumn("n_rows", F.col("n_rows").cast("long"))
+
+
 def _all_plots(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "forest_plots")
 

@@ -1,4 +1,4 @@
-"""Testing cover type models on held-out plots, and the job that writes the final predictions."""
+"""Testing cover type models on held-out plots, and the jobs that keep a model and write predictions."""
 
 import logging
 from collections.abc import Sequence
@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.learning.evaluation import Evaluation
+from tablewright.learning.extra_trees import DEFAULT_SPLIT_ROWS
 from tablewright.learning.splits import held_out
-from tablewright.plans.forest.models import SEED, SUBMISSION, Recipe, TrainingSet
-from tablewright.plans.forest.plots import ID, LABEL, training_plots
+from tablewright.plans.forest.models import SEED, CoverModel, Recipe, TrainingSet, final_recipe
+from tablewright.plans.forest.plots import ID, LABEL, RAW_FEATURES, scoring_plots, training_plots
+from tablewright.plans.forest.tuning import cross_validate
 from tablewright.session import map_concurrently
 from tablewright.sources.files import read_csv, write_csv
 from tablewright.sources.scratch import checkpoint
@@ -43,13 +45,38 @@ def compare(training: TrainingSet, test_plots: DataFrame, recipes: Sequence[Reci
     return map_concurrently(test_plots.sparkSession, evaluate, recipes)
 
 
-def run_submission(spark: SparkSession, training_path: str, scoring_path: str, output_path: str) -> DataFrame:
+def run_submission(
+    spark: SparkSession, training_path: str, scoring_path: str, output_path: str, split_rows: int = DEFAULT_SPLIT_ROWS
+) -> DataFrame:
     """Train the final ensemble on one CSV table, and replace ``output_path`` with its predictions for another.
 
     The submission is CSV with the header ``Id,Cover_Type``. Returns what it holds, as ``plot_id`` and ``cover_type``.
     """
     labelled = read_csv(spark, training_path, SCHEMAS["forest_plots"], multi_line=False)
     unlabelled = read_csv(spark, scoring_path, UNLABELLED_PLOT_SCHEMA, multi_line=False)
-    model = TrainingSet(checkpoint(training_plots(labelled))).fit(SUBMISSION)
-    write_csv(model.predict(unlabelled).toDF("Id", "Cover_Type"), output_path)
-    return read_csv(spark, output_path, f"{ID} bigint, {LABEL} int", multi_line=False)
+    model = TrainingSet(checkpoint(training_plots(labelled))).fit(final_recipe(splitRows=split_rows))
+    return _submit(model, unlabelled, output_path)
+
+
+def run_tuning(plots: DataFrame, model_path: str, split_rows: int = DEFAULT_SPLIT_ROWS) -> CoverModel:
+    """Cross-validate on the training plots, and replace ``model_path`` with the winner, refitted on them all."""
+    _, _, model = cross_validate(training_plots(plots), split_rows)
+    model.save(plots.sparkSession, model_path)
+    log.info("Saved the best cover type model to %s: %s", model_path, model.summary)
+    return model
+
+
+def run_scoring(plots: DataFrame, model_path: str, output_path: str) -> DataFrame:
+    """Predict the plots that have no cover type with a saved model, and replace ``output_path`` with the submission.
+
+    Returns what it holds, as ``plot_id`` and ``prediction``, beside the model's settings and scores.
+    """
+    model = CoverModel.load(plots.sparkSession, model_path)
+    unlabelled = scoring_plots(plots) if LABEL in plots.columns else plots
+    predictions = _submit(model, unlabelled, output_path).withColumnRenamed(LABEL, "prediction")
+    return predictions.withColumns({name: F.lit(value) for name, value in model.summary.items()})
+
+
+def _submit(model: CoverModel, plots: DataFrame, output_path: str) -> DataFrame:
+    write_csv(model.predict(plots.select(ID, *RAW_FEATURES)).toDF("Id", "Cover_Type"), output_path)
+    return read_csv(plots.sparkSession, output_path, f"{ID} bigint, {LABEL} int", multi_line=False)

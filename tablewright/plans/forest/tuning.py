@@ -1,7 +1,7 @@
 """Choosing the size, depth and bootstrap of the extra trees by cross-validation."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import product
 from statistics import fmean
@@ -9,9 +9,10 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.learning.extra_trees import DEFAULT_SPLIT_ROWS
 from tablewright.learning.splits import stratified_folds
-from tablewright.plans.forest.models import SEED, CoverModel, Recipe, TrainingSet, extra_trees
-from tablewright.plans.forest.plots import ID, LABEL, REPAIRED
+from tablewright.plans.forest.models import SEED, CoverModel, TrainingSet, final_recipe
+from tablewright.plans.forest.plots import ID, LABEL
 from tablewright.session import map_concurrently
 
 FOLDS = 2
@@ -36,33 +37,38 @@ class Trial:
         return fmean(self.accuracies)
 
 
-def cross_validate(plots: DataFrame) -> tuple[list[Trial], Trial, CoverModel]:
+def cross_validate(plots: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> tuple[list[Trial], Trial, CoverModel]:
     """Score every extra-trees setting on stratified folds. Returns all trials, the best, and its refit on all rows."""
     dealt, folds = stratified_folds(plots, ID, LABEL, FOLDS, SEED), range(1, FOLDS + 1)
 
     def score_fold(fold: int) -> dict[tuple, float]:
         training, held_back = TrainingSet(dealt.where(F.col("fold") != fold)), dealt.where(F.col("fold") == fold)
-        parts = map_concurrently(plots.sparkSession, partial(_score_settings, training, held_back), BOOTSTRAP_CHOICES)
+        score = partial(_score_settings, training, held_back, split_rows)
+        parts = map_concurrently(plots.sparkSession, score, BOOTSTRAP_CHOICES)
         return {setting: accuracy for part in parts for setting, accuracy in part.items()}
 
     scores = map_concurrently(plots.sparkSession, score_fold, folds)
     settings = product(TREE_COUNTS, DEPTH_LIMITS, BOOTSTRAP_CHOICES)
     trials = [Trial(*setting, [fold[setting] for fold in scores]) for setting in settings]
     best = max(trials, key=lambda trial: trial.mean_accuracy)
-    winner = Recipe(partial(extra_trees, best.n_trees, best.max_depth, bootstrap=best.bootstrap), REPAIRED)
-    return trials, best, TrainingSet(plots).fit(winner)
+    everything = TrainingSet(plots)
+    chosen = {"n_trees": best.n_trees, "max_depth": best.max_depth, "bootstrap": best.bootstrap}
+    summary = chosen | {"n_rows": everything.n_rows, "mean_accuracy": best.mean_accuracy}
+    return trials, best, replace(everything.fit(final_recipe(**chosen, splitRows=split_rows)), summary=summary)
 
 
-def _score_settings(training: TrainingSet, held_back: DataFrame, bootstrap: bool) -> dict[tuple, float]:
+def _score_settings(
+    training: TrainingSet, held_back: DataFrame, split_rows: int, bootstrap: bool
+) -> dict[tuple, float]:
     """The accuracy of every tree count and depth limit, from as few forests as give the same answer.
 
     A smaller forest is the first trees of the largest, and a depth limit that no tree reached changes nothing.
     """
-    largest = partial(extra_trees, max(TREE_COUNTS), bootstrap=bootstrap, maxPatches=min(TREE_COUNTS))
+    params = {"bootstrap": bootstrap, "maxPatches": min(TREE_COUNTS), "splitRows": split_rows}
     scores, depth_reached = {}, None
     for max_depth in sorted(DEPTH_LIMITS, reverse=True):
         if depth_reached is None or depth_reached > max_depth:
-            model = training.fit(Recipe(partial(largest, max_depth), REPAIRED))
+            model = training.fit(final_recipe(max(TREE_COUNTS), max_depth, **params))
             depth_reached, accuracies = model.classifier.depth, _staged_accuracies(model, held_back)
         scores |= {(n_trees, max_depth, bootstrap): accuracy for n_trees, accuracy in zip(TREE_COUNTS, accuracies)}
     return scores

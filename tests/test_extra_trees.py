@@ -1,5 +1,7 @@
 """Extremely randomized trees: single trees, the distributed fit and its bound on model size."""
 
+import io
+
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -7,10 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.tuning import TrainValidationSplit
 from pyspark.sql import functions as F
 
-from tablewright.learning import extra_trees
 from tablewright.learning.evaluation import Evaluation
 from tablewright.learning.extra_trees import ExtraTreesClassifier
-from tablewright.learning.tree_arrays import VOTE_UNITS, find_leaves, grow_trees
+from tablewright.learning.tree_arrays import VOTE_UNITS, Trees, find_leaves, grow_trees
 from tests.support import assert_rows
 
 SCHEMA = "id bigint, features array<double>, label int"
@@ -88,17 +89,25 @@ def test_staged_predictions_are_those_of_the_first_trees(board):
     assert any(row[0] != row[2] for row in results)
 
 
-def test_rows_beyond_the_size_bound_still_decide_the_leaves(spark, monkeypatch):
+def test_rows_beyond_the_size_bound_still_decide_the_leaves(spark):
     """Sixty rows choose the splits, too few to show a 55% majority; all twenty thousand show it."""
-    monkeypatch.setattr(extra_trees, "MAX_TREE_ROWS", 60)
     point, is_usual = F.col("id") % 8, (F.col("id") / 8).cast("int") % 20 < 11
     label = (point + F.when(is_usual, 0).otherwise(1)) % 2
     features = F.array(point.cast("double")).alias("features")
     rows = spark.range(20_000).select("id", features, (2 * point + label).alias("label"))
-    predicted = ExtraTreesClassifier(numTrees=1).fit(rows).transform(rows.where("id < 8"))
+    predicted = ExtraTreesClassifier(numTrees=1, splitRows=60).fit(rows).transform(rows.where("id < 8"))
     assert_rows(predicted.select("id", "prediction"), [(n, 2 * n + n % 2) for n in range(8)])
 
 
+@pytest.mark.parametrize("bootstrap", [False, True])
+def test_bootstrap_draws_weigh_the_leaves_beyond_the_size_bound(spark, bootstrap):
+    rows = spark.range(400).selectExpr("id", "array(1.0D) AS features", "id % 2 AS label")
+    model = ExtraTreesClassifier(numTrees=30, splitRows=50, bootstrap=bootstrap).fit(rows)
+    trees = Trees(**np.load(io.BytesIO(model.to_bytes())))
+    found = [shares(trees, np.float32([[1]]), tree)[0, 0] for tree in range(30)]
+    assert np.std(found) == pytest.approx(0.5 / 400**0.5 * bootstrap, abs=0.01)
+
+
 def test_missing_and_extreme_values_end_the_growth(table):
     values = [0.0, -0.0, None, float("nan"), float("inf"), -3e38, 3e38]
     rows = table([(n, [value], n % 2) for n, value in enumerate(values)], SCHEMA)

@@ -56,7 +56,7 @@ def test_a_forest_ignores_file_layout_and_held_out_rows(spark, messy_dir):
     changes = {name: F.when(training.is_test(), 99).otherwise(F.col(name)) for name in ("cover_type", "slope")}
     tampered = original.withColumns(changes)
     first, second = (
-        training.train_and_test(rows, models.CANDIDATES["forest_10"]).where("NOT is_test").drop("test_accuracy")
+        training.train_and_test(rows, models.candidates()["forest_10"]).where("NOT is_test").drop("test_accuracy")
         for rows in (original, tampered.repartition(5))
     )
     assert_rows(first, second)
@@ -96,6 +96,21 @@ def test_a_depth_limit_that_trees_reach_gets_its_own_forest(spark, small_dir, mo
     assert all(trial.mean_accuracy < best.mean_accuracy for trial in trials if trial.max_depth == 1)
 
 
+def test_the_forest_is_as_deep_as_asked(labelled):
+    model = models.TrainingSet(labelled).fit(models.candidates(forest_depth=2)["forest_10"])
+    assert max(tree.depth for tree in model.classifier.trees) == 2
+
+
+def test_the_saved_winner_replaces_an_older_model_and_scores_like_the_fitted_one(spark, small_dir, tmp_path):
+    everything = load_table(spark, small_dir, "forest_plots")
+    (tmp_path / "model" / "stages" / "recipe").mkdir(parents=True)
+    fitted = training.run_tuning(everything, str(tmp_path / "model"))
+    scores = training.run_scoring(plots.scoring_plots(everything), str(tmp_path / "model"), str(tmp_path / "scores"))
+    expected = [(*row, *fitted.summary.values()) for row in fitted.predict(plots.scoring_plots(everything)).collect()]
+    assert scores.columns == ["plot_id", "prediction", "n_trees", "max_depth", "bootstrap", "n_rows", "mean_accuracy"]
+    assert_rows(scores, expected)
+
+
 def test_the_submission_predicts_unseen_plots_and_replaces_an_older_one(spark, labelled, floor, tmp_path):
     paths = [str(tmp_path / name) for name in ("training", "scoring", "submission")]
     held_back = labelled.where(training.is_test())
@@ -112,5 +127,5 @@ def test_the_submission_predicts_unseen_plots_and_replaces_an_older_one(spark, l
 def test_models_survive_degenerate_training_sets(spark, tmp_path, name, labels):
     records = [{"plot_id": n, "cover_type": label} for n, label in enumerate([*labels, None])]
     everything = load_table(spark, write_tables(tmp_path, forest_plots=records), "forest_plots")
-    model = models.TrainingSet(plots.training_plots(everything)).fit(models.CANDIDATES[name])
+    model = models.TrainingSet(plots.training_plots(everything)).fit(models.candidates()[name])
     assert_rows(model.predict(plots.scoring_plots(everything)), [(len(labels), -4 if labels else None)])
