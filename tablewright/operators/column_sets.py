@@ -66,11 +66,6 @@ class Candidates:
                 grown = {old | 1 << at for old in refuted for at in members(self._extensions[target] & ~agreement)}
                 candidates |= {new for new in grown if not any(kept & new == kept for kept in candidates)}
 
-    def discard(self, column_sets: set[int]) -> None:
-        """Give up on some candidates without extending them."""
-        for candidates in self.by_target.values():
-            candidates -= column_sets
-
     def settle(self, find_agreements: Callable[[list[Claim]], Iterable[int]]) -> None:
         """Test until every candidate has passed. ``find_agreements`` must refute each false claim at least in part."""
         tested: set[Claim] = set()

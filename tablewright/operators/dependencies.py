@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.expressions import quoted
 from tablewright.operators.column_sets import Candidates, Claim, members
 from tablewright.operators.sizing import blocks, for_sketching, spread
+from tablewright.session import map_concurrently
 from tablewright.sources.tables import values_table
 
 Columns = tuple[str, ...]
@@ -37,6 +38,9 @@ GROUPS_PER_CLAIM = 128
 BLOCK_BYTES = 32 * 2**20
 WARM_UP_ROWS = (2_000, 20_000)
 
+# Quick counterexamples only spare exact tests, so the result is the same if just the strongest ones are used.
+MAX_HINTS = 2**16
+
 # Distinct counts are estimated with 2 ** 14 registers, for a standard error below 1%.
 SKETCH_BITS = 14
 
@@ -78,20 +82,26 @@ def attribute_closures(df: DataFrame, column_sets: Sequence[Columns]) -> dict[Co
     return {columns: _decode(df, sum(y for y in found if x in found[y])) for columns, x in encoded.items()}
 
 
-def discover_dependencies(df: DataFrame, min_rows_per_value: float | None = None) -> list[Dependency]:
-    """All minimal dependencies with a non-empty left side of any size.
-
-    Columns that are nearly unique together determine the others by accident. With ``min_rows_per_value``, a left
-    side is only considered if its values are shared by that many distinct rows on average (an estimate).
-    """
+def discover_dependencies(df: DataFrame) -> list[Dependency]:
+    """All minimal dependencies with a non-empty left side of any size."""
     if len(df.columns) < 2:
         return []
     candidates = Candidates.minimal(_all_columns(df), [1 << at for at in range(len(df.columns))])
-    found = _settle(df, candidates, min_rows_per_value)
+    found = _settle(df, candidates)
     pairs = sorted((lhs.bit_count(), lhs, target) for target, determinants in found.items() for lhs in determinants)
     return [Dependency(_decode(df, lhs), *_decode(df, target)) for _, lhs, target in pairs]
 
 
+def rarely_repeated(df: DataFrame, dependencies: Sequence[Dependency], min_rows_per_value: float) -> list[Dependency]:
+    """Those dependencies whose left side has, by exact count, fewer distinct rows per value than given on average."""
+    if min_rows_per_value <= 1:
+        return []
+    sides = [tuple(df.columns), *{lhs for lhs, _ in dependencies}]
+    counts = map_concurrently(df.sparkSession, lambda side: df.select(*map(quoted, side)).distinct().count(), sides)
+    distinct = dict(zip(sides, counts))
+    return [dependency for dependency in dependencies if distinct[dependency.lhs] * min_rows_per_value > counts[0]]
+
+
 def find_keys(df: DataFrame) -> list[Columns]:
     """All minimal non-empty column sets that determine the whole row. There is always at least one."""
     return [_decode(df, key) for key in _keys(df)]
@@ -145,18 +155,14 @@ def _keys(df: DataFrame) -> list[int]:
     return sorted(_settle(df, Candidates.minimal(everything, [everything]))[everything])
 
 
-def _settle(df: DataFrame, candidates: Candidates, min_rows_per_value: float | None = None) -> dict[int, set[int]]:
+def _settle(df: DataFrame, candidates: Candidates) -> dict[int, set[int]]:
     """Rule out most candidates within blocks of rows, without a shuffle, then test the rest on the whole table."""
     nearby = df.mapInArrow(partial(_agreements_within_blocks, candidates), "agreement bigint")
-    candidates.refute(row.agreement for row in nearby.distinct().collect())
+    strongest = nearby.distinct().orderBy(F.desc(F.bit_count("agreement")), "agreement").limit(MAX_HINTS)
+    candidates.refute(row.agreement for row in strongest.collect())
     rows = spread(df).toDF(*(f"c{at}" for at in range(len(df.columns))))
 
     def test(claims: list[Claim]) -> list[int]:
-        if min_rows_per_value:
-            distinct = _estimate_distinct(df, [*(lhs for lhs, _ in claims), _all_columns(df)])
-            too_unique = {lhs for lhs, _ in claims if distinct[lhs] * min_rows_per_value > distinct[_all_columns(df)]}
-            candidates.discard(too_unique)
-            claims = [claim for claim in claims if claim.lhs not in too_unique]
         return [agreement for some in batched(claims, CLAIMS_PER_JOB) for agreement in _counterexamples(rows, some)]
 
     candidates.settle(test)

@@ -7,11 +7,14 @@ vineyard, ``degre`` the alcohol content, ``mill`` the vintage, ``qte`` a number
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablewright.operators.dependencies import discover_dependencies, nearly_determined
+from tablewright.operators.dependencies import discover_dependencies, nearly_determined, rarely_repeated
+from tablewright.operators.joins import skew_join
 from tablewright.operators.normalization import Design, Relation, repeated_keys, stack_tables, synthesize_design
 from tablewright.sources.catalog import Database, expose
 from tablewright.sources.files import write_parquet
+from tablewright.sources.scratch import checkpoint
 from tablewright.sources.tables import values_table
 
 log = logging.getLogger(__name__)
@@ -34,9 +37,6 @@ SALES = Design(
     fact=Relation("purchases", ("nv", "nb"), ("dates", "lieu", "qte")),
 )
 
-# A discovered dependency earns a table only if that table is at most a quarter as long as the wide one.
-MIN_ROWS_PER_KEY = 4
-
 
 def normalize(wide: DataFrame, design: Design, database: Database) -> dict[str, DataFrame]:
     """Replace the design's tables in the database and return them. Each is rebuilt whole, so any rerun is safe.
@@ -53,20 +53,50 @@ def normalize(wide: DataFrame, design: Design, database: Database) -> dict[str,
     return tables
 
 
+def store_database(harvests: DataFrame, purchases: DataFrame, database: Database) -> dict[str, DataFrame]:
+    """Replace the three production tables and the four sales tables in one database, and return them."""
+    return database.replace_tables(PRODUCTION.split(harvests) | SALES.split(purchases))
+
+
+def merged_catalogue(produced: DataFrame, sold: DataFrame) -> DataFrame:
+    """Every variant of a wine that either table has, flagged ``in_production`` and ``in_sales``; none is preferred.
+
+    ``status`` is that of the whole wine: ``production_only``, ``sales_only``, ``same`` if both have all its variants,
+    or else ``different``.
+    """
+    tagged = produced.withColumn("is_sold", F.lit(False)).unionByName(sold.withColumn("is_sold", F.lit(True)))
+    flags = F.bool_or(~F.col("is_sold")).alias("in_production"), F.bool_or("is_sold").alias("in_sales")
+    variants = checkpoint(tagged.groupBy(*produced.columns).agg(*flags))
+    status = (
+        F.when(~F.bool_or("in_sales"), "production_only")
+        .when(~F.bool_or("in_production"), "sales_only")
+        .when(F.bool_and(F.col("in_production") & F.col("in_sales")), "same")
+        .otherwise("different")
+    )
+    return skew_join(variants, variants.groupBy("nv").agg(status.alias("status")), ["nv"])
+
+
 def stack_sales(tables: dict[str, DataFrame]) -> DataFrame:
     """The four sales tables as one, with the columns of wine, buyer, purchase and place in that order."""
     return stack_tables({name: tables[name] for name in ("wines_sold", "buyers", "purchases", "regions")})
 
 
-def design_and_store(wide: DataFrame, name: str, database: Database) -> DataFrame:
+def design_and_store(wide: DataFrame, name: str, database: Database, min_rows_per_key: float = 1.0) -> DataFrame:
     """Derive a third-normal-form design from the rows alone, store its tables and describe each in one row.
 
     Only dependencies without any exception are used, so joining the tables back, null-safely, gives the wide table
     exactly. A column that has conflicting values for even one key stays in the fact table; if they are rare it is
     listed under ``nearly_dependent_columns``, as a hint of what to clean.
+
+    Every dependency that holds is preserved, also those that nearly unique columns have by accident. To ignore such
+    ones, raise ``min_rows_per_key``: the distinct rows that a left side's values must have on average. Whatever that
+    leaves out is logged.
     """
-    dependencies = discover_dependencies(wide, min_rows_per_value=MIN_ROWS_PER_KEY)
-    design = synthesize_design(name, wide.columns, dependencies)
+    dependencies = discover_dependencies(wide)
+    left_out = rarely_repeated(wide, dependencies, min_rows_per_key)
+    for lhs, rhs in left_out:
+        log.info("Left out %s -> %s, which has fewer than %s rows per key", ",".join(lhs), rhs, min_rows_per_key)
+    design = synthesize_design(name, wide.columns, [found for found in dependencies if found not in left_out])
     tables = database.replace_tables(design.split(wide))
     sizes = dict(stack_tables(tables).groupBy("table_name").count().collect())
     near_misses = nearly_determined(wide, [dimension.key for dimension in design.dimensions], design.fact.columns)

@@ -1,17 +1,29 @@
-"""Reports on the wide tables ``wine_harvests`` and ``wine_purchases``."""
+"""Reports on the wide tables ``wine_harvests`` and ``wine_purchases``.
+
+The questions about wines, producers and buyers also accept the folder of a stored wine database, and then read
+nothing but its normalized tables.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import dependencies
-from tablewright.operators.normalization import audit_split, repeated_keys, stack_tables
+from tablewright.operators.normalization import Design, audit_split, repeated_keys, stack_tables
 from tablewright.operators.ordering import merge_sorted, nulls_last, top_rows
 from tablewright.operators.sizing import spread
 from tablewright.plans.wine import questions
-from tablewright.plans.wine.design import PRODUCTION, SALES, design_and_store, normalize, stack_sales
+from tablewright.plans.wine.design import (
+    PRODUCTION,
+    SALES,
+    design_and_store,
+    merged_catalogue,
+    normalize,
+    stack_sales,
+    store_database,
+)
 from tablewright.session import map_concurrently
-from tablewright.sources.catalog import Database, run_sql
-from tablewright.sources.files import read_csv, write_csv
+from tablewright.sources.catalog import Database, run_sql, stored_tables
+from tablewright.sources.files import finished_folders, read_csv, write_csv
 from tablewright.sources.scratch import scratch_folder
 from tablewright.sources.tables import SCHEMAS, load_table, values_table
 
@@ -24,13 +36,34 @@ CLOSURE_SETS = (("nv",), ("nb",), ("lieu",), ("nv", "nb"), ("nv", "dates", "lieu
 
 def normalize_wine_harvests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the wine, producer and bottle tables in a new database, and return their rows stacked."""
-    database = Database.scratch(spark, "wine_production")
-    return stack_tables(normalize(load_table(spark, data_dir, HARVESTS), PRODUCTION, database))
+    with Database.scratch(spark, "wine_production") as database:
+        return stack_tables(normalize(load_table(spark, data_dir, HARVESTS), PRODUCTION, database))
 
 
 def normalize_wine_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the wine, buyer, region and purchase tables in a new database, and return their rows stacked."""
-    return stack_sales(normalize(load_table(spark, data_dir, PURCHASES), SALES, Database.scratch(spark, "wine_sales")))
+    with Database.scratch(spark, "wine_sales") as database:
+        return stack_sales(normalize(load_table(spark, data_dir, PURCHASES), SALES, database))
+
+
+def wine_database_questions(
+    spark: SparkSession,
+    data_dir: str,
+    vintages: tuple[int, ...] = questions.DEFAULT_VINTAGES,
+    buyer: int = questions.DEFAULT_BUYER,
+    crus: tuple[str, ...] = questions.DEFAULT_CRUS,
+) -> DataFrame:
+    """Store all seven normalized tables as one database, and answer the twelve wine questions from it."""
+    with Database.scratch(spark, "wine") as database:
+        tables = store_database(load_table(spark, data_dir, HARVESTS), load_table(spark, data_dir, PURCHASES), database)
+        return questions.all_answers(tables, vintages, buyer, crus)
+
+
+def merge_wine_catalogues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one wine table from what production and sales know, showing where the two disagree, and return it."""
+    produced, sold = _production(spark, data_dir)["wines_produced"], _sales(spark, data_dir)["wines_sold"]
+    with Database.scratch(spark, "wine_catalogue") as database:
+        return database.replace_tables({"wines": merged_catalogue(produced, sold)})["wines"]
 
 
 def repeated_wine_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +77,10 @@ def normalization_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_split(load_table(spark, data_dir, PURCHASES), SALES)
 
 
-def design_third_normal_form(spark: SparkSession, data_dir: str) -> DataFrame:
+def design_third_normal_form(spark: SparkSession, data_dir: str, min_rows_per_key: float = 1.0) -> DataFrame:
     """Discover the dependencies of the purchase table, store a design that follows from them and list its tables."""
-    return design_and_store(load_table(spark, data_dir, PURCHASES), "purchases", Database.scratch(spark, "wine_design"))
+    with Database.scratch(spark, "wine_design") as database:
+        return design_and_store(load_table(spark, data_dir, PURCHASES), "purchases", database, min_rows_per_key)
 
 
 def check_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,17 +141,17 @@ def approx_dependency_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both wide tables in a new database and list its tables and columns from the catalog."""
-    database = Database.scratch(spark, "wine_wide")
-    database.replace_tables({name: load_table(spark, data_dir, name) for name in (HARVESTS, PURCHASES)})
-    return database.describe()
+    with Database.scratch(spark, "wine_wide") as database:
+        database.replace_tables({name: load_table(spark, data_dir, name) for name in (HARVESTS, PURCHASES)})
+        return database.describe()
 
 
 def store_alcohol_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the known alcohol contents as a lookup table without nulls or repeats, and return it."""
     levels = load_table(spark, data_dir, HARVESTS).select("degre").dropna().distinct()
-    database = Database.scratch(spark, "wine_lookups")
-    database.create_table_as("alcohol_levels", levels)
-    return database["alcohol_levels"]
+    with Database.scratch(spark, "wine_lookups") as database:
+        database.create_table_as("alcohol_levels", levels)
+        return database["alcohol_levels"]
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +187,7 @@ def wines_of_vintage(spark: SparkSession, data_dir: str, vintage: int = DEFAULT_
 
 
 def regions_producing_crus(
-    spark: SparkSession, data_dir: str, crus: tuple[str, str] = ("Valdorne", "Brumelac")
+    spark: SparkSession, data_dir: str, crus: tuple[str, str] = questions.DEFAULT_CRUS
 ) -> DataFrame:
     """The production regions that grow either of two crus, and whether they grow both."""
     flags = {f"grows_{cru.lower()}": cru for cru in crus}
@@ -199,7 +233,7 @@ def buyers_of_whole_vintage(spark: SparkSession, data_dir: str, vintage: int = D
 def vintage_wines_by_sql(
     spark: SparkSession,
     data_dir: str,
-    buyer: int = 2,
+    buyer: int = questions.DEFAULT_BUYER,
     vintage: int = DEFAULT_VINTAGE,
     text: str = questions.BOUGHT_WINES_OF_VINTAGE,
 ) -> DataFrame:
@@ -208,8 +242,15 @@ def vintage_wines_by_sql(
 
 
 def _production(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return PRODUCTION.split(load_table(spark, data_dir, HARVESTS))
+    return _normalized(spark, data_dir, PRODUCTION, HARVESTS)
 
 
 def _sales(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return SALES.split(load_table(spark, data_dir, PURCHASES))
+    return _normalized(spark, data_dir, SALES, PURCHASES)
+
+
+def _normalized(spark: SparkSession, data_dir: str, design: Design, wide: str) -> dict[str, DataFrame]:
+    """The design's tables: the stored ones if the folder holds them, else views of the wide table."""
+    if {relation.name for relation in design.relations} <= set(finished_folders(spark, data_dir)):
+        return stored_tables(spark, data_dir)
+    return design.split(load_table(spark, data_dir, wide))

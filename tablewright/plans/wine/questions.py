@@ -4,17 +4,24 @@ A key may have several variants. A wine then has every vintage and cru that any
 two spellings appears once under each.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import measured_join, skew_join
 from tablewright.operators.subqueries import divide, only_matching
-from tablewright.sources.catalog import Database
+from tablewright.sources.catalog import Database, run_sql
 
 Tables = Mapping[str, DataFrame] | Database
 
+DEFAULT_VINTAGES = (1980, 1991)
+DEFAULT_BUYER = 2
+DEFAULT_CRUS = ("Valdorne", "Brumelac")
+
+ANSWER_COLUMNS = "question vintage nv cru mill degre np nb nom prenom buyer_type prod_region bottles producers".split()
+
 BOUGHT_WINES_OF_VINTAGE = """
 SELECT nv, cru, mill, degre
 FROM wines_sold
@@ -22,6 +29,49 @@ WHERE mill = :vintage AND nv IN (SELECT DISTINCT nv FROM purchases WHERE nb = :b
 """
 
 
+def all_answers(
+    tables: Tables,
+    vintages: Sequence[int] = DEFAULT_VINTAGES,
+    buyer: int = DEFAULT_BUYER,
+    crus: Sequence[str] = DEFAULT_CRUS,
+) -> DataFrame:
+    """The answers to twelve questions, stacked and numbered in ``question``, with null in the columns of the others.
+
+    They are: the buyer types (1), which region grows which of the ``crus`` (2) and which grow them all (3), bottles
+    sold (4), wines with over three producers (5) and idle producers (6). For each of the ``vintages`` follow the buyers
+    of some (7), none (8), only (9) and all (12) of its wines, those produced (10) and those that ``buyer`` bought (11).
+    """
+    flags = {f"grows_{number}": cru for number, cru in enumerate(dict.fromkeys(crus))}
+    regions = regions_growing(tables, flags)
+    grown = F.array_compact(F.array(*(F.when(F.col(flag), cru) for flag, cru in flags.items())))
+    general = {
+        1: tables["buyers"].select("buyer_type").distinct(),
+        2: regions.select("prod_region", F.explode(grown).alias("cru")),
+        3: regions.where(F.size(grown) == len(flags)).select("prod_region"),
+        4: bottles_sold(tables),
+        5: shared_wines(tables, more_than=3),
+        6: producers_without_bottles(tables),
+    }
+    sales = {name: tables[name] for name in ("wines_sold", "purchases")}
+
+    def about(vintage: int) -> dict[int, DataFrame]:
+        return {
+            7: buyers_of_some(tables, vintage),
+            8: buyers_of_none(tables, vintage),
+            9: buyers_of_only(tables, vintage),
+            10: tables["wines_produced"].where(F.col("mill") == vintage),
+            11: run_sql(regions.sparkSession, BOUGHT_WINES_OF_VINTAGE, sales, {"buyer": buyer, "vintage": vintage}),
+            12: buyers_of_all(tables, vintage),
+        }
+
+    answers = (
+        answer.withColumns({"question": F.lit(number), "vintage": F.lit(vintage).cast("int")})
+        for vintage, numbered in ({None: general} | {vintage: about(vintage) for vintage in vintages}).items()
+        for number, answer in numbered.items()
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), answers).select(*ANSWER_COLUMNS)
+
+
 def regions_growing(tables: Tables, crus: Mapping[str, str]) -> DataFrame:
     """The production regions that grow any of the crus. ``crus`` maps the name of a flag column to its cru."""
     wines = tables["wines_produced"].where(F.col("cru").isin(*crus.values())).select("nv", "cru").distinct()

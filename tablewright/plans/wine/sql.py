@@ -220,3 +220,48 @@ FROM wine_purchases SEMI JOIN (FROM wine_purchases WHERE nb = 2) USING (nv)
 WHERE mill = 1980
 GROUP BY ALL
 """
+
+MERGE_WINE_CATALOGUES = f"""
+WITH {_PRODUCTION}, {_SALES},
+variants AS (
+    SELECT *, true AS in_production, true AS in_sales FROM (FROM wines_produced INTERSECT FROM wines_sold)
+    UNION ALL SELECT *, true, false FROM (FROM wines_produced EXCEPT FROM wines_sold)
+    UNION ALL SELECT *, false, true FROM (FROM wines_sold EXCEPT FROM wines_produced)
+)
+SELECT *, CASE WHEN nv NOT IN (SELECT nv FROM wines_sold) THEN 'production_only'
+               WHEN nv NOT IN (SELECT nv FROM wines_produced) THEN 'sales_only'
+               WHEN nv IN (SELECT nv FROM variants WHERE in_production <> in_sales) THEN 'different'
+               ELSE 'same' END AS status
+FROM variants
+"""
+
+_ANSWERS = [
+    (1, "NULL", "*", BUYER_TYPES),
+    (2, "NULL", "prod_region, 'Valdorne' AS cru", f"FROM ({REGIONS_PRODUCING_CRUS}) WHERE grows_valdorne"),
+    (2, "NULL", "prod_region, 'Brumelac' AS cru", f"FROM ({REGIONS_PRODUCING_CRUS}) WHERE grows_brumelac"),
+    (3, "NULL", "prod_region", f"FROM ({REGIONS_PRODUCING_CRUS}) WHERE grows_both"),
+    (4, "NULL", "cru, mill, bottles", BOTTLES_BY_CRU_VINTAGE),
+    (5, "NULL", "nv, producers", WINES_WITH_MANY_PRODUCERS),
+    (6, "NULL", "*", IDLE_PRODUCERS),
+] + [
+    (question, vintage, columns, text.replace("1980", vintage))
+    for vintage in ("1980", "1991")
+    for question, columns, text in (
+        (7, "*", BUYERS_OF_VINTAGE),
+        (8, "*", BUYERS_WITHOUT_VINTAGE),
+        (9, "*", BUYERS_ONLY_VINTAGE),
+        (10, "*", WINES_OF_VINTAGE),
+        (11, "*", VINTAGE_WINES_BY_SQL),
+        (12, "nb, nom, prenom", BUYERS_OF_WHOLE_VINTAGE),
+    )
+]
+
+WINE_DATABASE_QUESTIONS = """
+SELECT question, vintage, nv, cru, mill, degre, np, nb, nom, prenom, buyer_type, prod_region, bottles, producers
+FROM ({})
+""".format(
+    " UNION ALL BY NAME ".join(
+        f"SELECT {question} AS question, {vintage}::INT AS vintage, {columns} FROM ({text})"
+        for question, vintage, columns, text in _ANSWERS
+    )
+)

@@ -73,9 +73,11 @@ def test_closures_hold_exactly_the_determined_columns(wide, records):
     assert dependencies.attribute_closures(wide, list(expected)) == expected
 
 
-def test_nearly_unique_left_sides_can_be_ignored(table):
-    numbers = table([(n, n % 10, n % 5) for n in range(200)], "id int, tenth int, fifth int")
-    assert dependencies.discover_dependencies(numbers, min_rows_per_value=4) == [(("tenth",), "fifth")]
+def test_nearly_unique_left_sides_are_told_by_exact_counts(table):
+    numbers = table([(n, n % 10, n % 5) for n in range(200)] * 2, "id int, tenth int, fifth int")
+    found = dependencies.discover_dependencies(numbers)
+    assert set(found) - set(dependencies.rarely_repeated(numbers, found, 20)) == {(("tenth",), "fifth")}
+    assert dependencies.rarely_repeated(numbers, found, 20.01) == found
 
 
 def test_both_zeros_and_all_nans_are_one_value(table):

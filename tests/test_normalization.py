@@ -77,7 +77,15 @@ def test_a_discovered_design_joins_back_to_the_wide_table(spark, table, tmp_path
     assert_rows(rejoined.select(*wide.columns), wide)
 
 
+def test_a_key_with_only_three_rows_gets_its_table(spark, table, tmp_path):
+    wide = table([(nv, f"cru {nv % 4}", nb) for nv in range(20) for nb in range(3)], "nv int, cru string, nb int")
+    database = Database(spark, "three_rows", str(tmp_path))
+    described = design_and_store(wide, "t", database).select("key_columns", "dependent_columns")
+    assert_rows(described, [("nv", "cru"), ("nv,nb", "")])
+    assert_rows(database["t_by_nv"].join(database["t_facts"], "nv"), wide)
+
+
 def test_wines_buyers_and_places_are_discovered_in_the_purchases(spark, medium_dir):
-    described = design_third_normal_form(spark, medium_dir).where("role = 'dimension'")
+    described = design_third_normal_form(spark, medium_dir, min_rows_per_key=4).where("role = 'dimension'")
     expected = [("nv", "cru,mill", "degre"), ("nb", "nom,prenom", "buyer_type"), ("lieu", "admin_region", "")]
     assert_rows(described.select("key_columns", "dependent_columns", "nearly_dependent_columns"), expected)
