@@ -7,21 +7,25 @@ import pkgutil
 from argparse import ArgumentParser, Namespace, RawTextHelpFormatter
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright import plans
-from tablewright.learning.evaluation import class_scores, confusion_matrix
+from tablewright.learning.evaluation import class_scores, confusion_matrix, require_classes
+from tablewright.learning.extra_trees import DEFAULT_SPLIT_ROWS
 from tablewright.operators.normalization import Design
 from tablewright.plans.campaigns import cleaning as campaign_cleaning
 from tablewright.plans.campaigns import training as campaign_training
-from tablewright.plans.forest.training import run_submission
+from tablewright.plans.forest import training as forest_training
 from tablewright.plans.web.quotes import latest_quotes
 from tablewright.plans.wine import design as wine_design
+from tablewright.plans.wine import questions as wine_questions
 from tablewright.plans.words.counting import run_word_count
 from tablewright.session import get_session
-from tablewright.sources.catalog import Database, run_sql
-from tablewright.sources.files import finished_folders, write_parquet
+from tablewright.sources.catalog import Database, run_sql, stored_tables
+from tablewright.sources.files import write_parquet
+from tablewright.sources.tables import load_table
 from tablewright.streaming import jobs as streaming_jobs
 from tablewright.streaming.feed import FORMAT_OPTIONS, Feed
 
@@ -66,8 +70,9 @@ def build_parser() -> ArgumentParser:
     table, replaced = "Parquet table", "Parquet folder to replace"
 
     job = add_job("report", _report, "Store the result of one report.", "folder of NAME.parquet tables", replaced)
-    listed = "\n".join(f"{name}: {_summary(report)}" for name, report in reports().items())
+    listed = "\n".join(f"{name}: {_summary(report)}{_usage(report)}" for name, report in reports().items())
     job.add_argument("name", choices=reports(), metavar="NAME", help=listed.replace("%", "%%"))
+    job.add_argument("--param", nargs="+", action="append", default=[], metavar=("NAME", "VALUE"), help="see above")
 
     add_job("word_count", _word_count, "Count the words of text files.", "UTF-8 text files", replaced)
     add_job("prepare_campaigns", _prepare, "Clean the campaign export.", "CSV files with a header", replaced)
@@ -81,6 +86,13 @@ def build_parser() -> ArgumentParser:
 
     job = add_job("forest_cover_submission", _submit, "Predict cover types.", "CSV training set", "CSV to replace")
     job.add_argument("--scoring", required=True, help="CSV scoring set, without the label column")
+    tuning = add_job("tune_cover_model", _tune_cover, "Tune and save the cover type model.", table, "model to replace")
+    for fitting in (job, tuning):
+        meaning = "most rows that choose the splits of one tree; all rows decide its leaves"
+        fitting.add_argument("--split-rows", type=int, default=DEFAULT_SPLIT_ROWS, help=meaning)
+
+    job = add_job("score_cover_plots", _score_cover, "Predict with the saved cover model.", table, "CSV to replace")
+    job.add_argument("--model", required=True, help="folder that tune_cover_model wrote")
 
     job = add_job("evaluate", _evaluate, "Score predictions.", table, "folder for class_scores and confusion_matrix")
     job.add_argument("--label", required=True, help="column of true classes")
@@ -97,6 +109,14 @@ def build_parser() -> ArgumentParser:
         job = add_job(name, run, summary, table, "folder that holds the database's tables")
         job.add_argument("--database", default="wine", help="name in the catalog")
 
+    job = add_job("wine_database", _store_wines, "Store all seven wine tables.", "folder of wide tables", "database")
+    job.add_argument("--database", default="wine", help="name in the catalog")
+
+    job = add_job("wine_database_questions", _ask_wines, "Ask a stored wine database.", "database folder", replaced)
+    job.add_argument("--vintages", nargs="+", type=int, default=wine_questions.DEFAULT_VINTAGES)
+    job.add_argument("--buyer", type=int, default=wine_questions.DEFAULT_BUYER)
+    job.add_argument("--crus", nargs="+", default=wine_questions.DEFAULT_CRUS)
+
     job = add_job("sql", _sql, "Run SQL text over stored tables.", "folder that holds a database's tables", replaced)
     job.add_argument("text", help="query, with markers such as :buyer")
     job.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
@@ -106,6 +126,7 @@ def build_parser() -> ArgumentParser:
         job = add_job(name, run, _summary(maintain), "folder in which files arrive", "folder for tables and progress")
         job.add_argument("--format", choices=FORMAT_OPTIONS, default=Feed.file_format)
         job.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
+        job.add_argument("--buckets", type=int, default=Feed.table_buckets, help="of a keyed table; never change it")
         job.add_argument("--poll-seconds", type=int, help="keep running; default: stop when all files are read")
     return parser
 
@@ -114,8 +135,31 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].split(". ")[0].rstrip(".") + "."
 
 
+def _parameters(report: Callable) -> dict[str, type]:
+    """The type of each parameter that follows the session and the data folder."""
+    return {parameter.name: parameter.annotation for parameter in [*inspect.signature(report).parameters.values()][2:]}
+
+
+def _usage(report: Callable) -> str:
+    return f" Parameters: {', '.join(_parameters(report))}." if _parameters(report) else ""
+
+
+def _typed_value(report: Callable, name: str, texts: Sequence[str]) -> object:
+    if name not in _parameters(report):
+        raise SystemExit(f"{report.__name__} has no parameter {name}.{_usage(report)}")
+    declared = _parameters(report)[name]
+    convert = (*get_args(declared), declared)[0]
+    if get_origin(declared) is tuple:
+        return tuple(map(convert, texts))
+    if len(texts) != 1:
+        raise SystemExit(f"{name} takes exactly one value.")
+    return convert(texts[0])
+
+
 def _report(spark: SparkSession, args: Namespace) -> None:
-    write_parquet(reports()[args.name](spark, args.input), args.output)
+    report = reports()[args.name]
+    parameters = {name: _typed_value(report, name, texts) for name, *texts in args.param}
+    write_parquet(report(spark, args.input, **parameters), args.output)
 
 
 def _word_count(spark: SparkSession, args: Namespace) -> None:
@@ -137,11 +181,20 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 
 
 def _submit(spark: SparkSession, args: Namespace) -> None:
-    run_submission(spark, args.input, args.scoring, args.output)
+    forest_training.run_submission(spark, args.input, args.scoring, args.output, args.split_rows)
+
+
+def _tune_cover(spark: SparkSession, args: Namespace) -> None:
+    forest_training.run_tuning(spark.read.parquet(args.input), args.output, args.split_rows)
+
+
+def _score_cover(spark: SparkSession, args: Namespace) -> None:
+    forest_training.run_scoring(spark.read.parquet(args.input), args.model, args.output)
 
 
 def _evaluate(spark: SparkSession, args: Namespace) -> None:
     predictions = spark.read.parquet(args.input).dropna(subset=[args.label, args.prediction])
+    require_classes(predictions, args.label, args.prediction)
     write_parquet(class_scores(predictions, args.label, args.prediction), f"{args.output}/class_scores")
     write_parquet(confusion_matrix(predictions, args.label, args.prediction), f"{args.output}/confusion_matrix")
 
@@ -159,10 +212,20 @@ def _design(spark: SparkSession, args: Namespace) -> None:
     wine_design.design_and_store(spark.read.parquet(args.input), args.database, database).show(truncate=False)
 
 
+def _store_wines(spark: SparkSession, args: Namespace) -> None:
+    wide = (load_table(spark, args.input, name) for name in ("wine_harvests", "wine_purchases"))
+    wine_design.store_database(*wide, Database(spark, args.database, args.output))
+
+
+def _ask_wines(spark: SparkSession, args: Namespace) -> None:
+    answers = wine_questions.all_answers(stored_tables(spark, args.input), args.vintages, args.buyer, args.crus)
+    write_parquet(answers, args.output)
+
+
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    tables = {name: spark.read.parquet(f"{args.input}/{name}") for name in finished_folders(spark, args.input)}
-    write_parquet(run_sql(spark, args.text, tables, dict(args.param)), args.output)
+    write_parquet(run_sql(spark, args.text, stored_tables(spark, args.input), dict(args.param)), args.output)
 
 
 def _stream(maintain: Callable[[SparkSession, Feed], DataFrame], spark: SparkSession, args: Namespace) -> None:
-    maintain(spark, Feed(args.input, args.output, args.files_per_batch, args.format, args.poll_seconds))
+    timing = {"files_per_batch": args.files_per_batch, "poll_seconds": args.poll_seconds}
+    maintain(spark, Feed(args.input, args.output, file_format=args.format, table_buckets=args.buckets, **timing))

@@ -8,9 +8,10 @@ from tablewright.cli import main, reports
 from tablewright.plans.web.queries import quote_snapshot
 from tablewright.plans.wine.queries import vintage_wines_by_sql
 from tablewright.plans.wine.questions import BOUGHT_WINES_OF_VINTAGE
+from tablewright.plans.wine.sql import WINE_DATABASE_QUESTIONS
 from tablewright.sources.files import write_csv
 from tablewright.sources.tables import load_table
-from tests.support import assert_rows
+from tests.support import assert_matches_sql, assert_rows, write_tables
 
 
 @pytest.fixture
@@ -36,6 +37,29 @@ def test_a_report_is_stored(spark, run, small_dir):
     assert_rows(stored, reports()["continent_totals"](spark, small_dir))
 
 
+def test_a_report_takes_typed_parameters(spark, run, tmp_path):
+    calls = [("A", "01", 1, 5), ("A", "01", 2, 6), ("A", "1", 1, 6)]
+    folder = write_tables(tmp_path, route_stops=calls, countries=[("X", "Asia"), ("Y", "Africa"), ("Z", "Europe")])
+    stops = run("report", folder, "stops_of_service", "--param", "company", "A", "--param", "num", "01")
+    assert_rows(spark.read.parquet(stops), [(5, 1), (6, 2)])
+    services = run("report", folder, "connecting_services", "--param", "origin", "6", "--param", "destination", "5")
+    assert_rows(spark.read.parquet(services), [("A", "01", 2, 1)])
+    countries = run("report", folder, "countries_sharing_continent", "--param", "names", "X", "Y")
+    assert_rows(spark.read.parquet(countries), [("X", "Asia"), ("Y", "Africa")])
+    with pytest.raises(SystemExit, match="company, num"):
+        run("report", folder, "stops_of_service", "--param", "line", "1")
+
+
+def test_a_stored_wine_database_answers_without_the_wide_tables(spark, run, small_dir):
+    database = run("wine_database", small_dir, "--database", "cellar")
+    answers = run("wine_database_questions", database, "--vintages", "1975", "1991", "--buyer", "3")
+    expected = WINE_DATABASE_QUESTIONS.replace("1980", "1975").replace("nb = 2", "nb = 3")
+    assert_matches_sql(spark.read.parquet(answers), expected, small_dir)
+    one_answer = reports()["buyers_of_vintage"](spark, database)
+    assert all(database in file for file in one_answer.inputFiles())
+    assert_rows(one_answer, reports()["buyers_of_vintage"](spark, small_dir))
+
+
 def test_words_are_counted_and_the_commonest_reported(spark, run, tmp_path, caplog):
     (tmp_path / "text.txt").write_text("Été  été,\nété été\tx été", encoding="utf-8")
     with caplog.at_level(logging.INFO, "tablewright"):
