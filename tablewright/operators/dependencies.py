@@ -7,7 +7,7 @@ no row is ever collected.
 
 from collections.abc import Iterator, Mapping, Sequence
 from copy import deepcopy
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from itertools import batched, combinations, permutations
 from typing import NamedTuple
 
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import quoted
 from tablewright.operators.column_sets import Candidates, Claim, members
-from tablewright.operators.sizing import blocks, for_sketching, spread
+from tablewright.operators.joins import SALT, Salting
+from tablewright.operators.sizing import blocks, for_sketching, is_small, spread
 from tablewright.session import map_concurrently
 from tablewright.sources.tables import values_table
 
@@ -28,8 +29,11 @@ Columns = tuple[str, ...]
 # Column sets are 64-bit integers inside Spark.
 MAX_COLUMNS = 62
 
-# Each claim under test adds a copy of its columns to a shuffle; this bounds the copies of one job.
-CLAIMS_PER_JOB = 32
+# Each claim under test copies every row within its task; this bounds the copies of one job.
+CLAIMS_PER_JOB = 64
+
+# What names the rows that one claim compares with each other.
+GROUP = ("group_hash", "lhs", "rhs", "lhs_values")
 
 # One violating group refutes a claim. Up to this many are inspected, since each may rule out other claims too.
 GROUPS_PER_CLAIM = 128
@@ -161,20 +165,46 @@ def _settle(df: DataFrame, candidates: Candidates) -> dict[int, set[int]]:
     strongest = nearby.distinct().orderBy(F.desc(F.bit_count("agreement")), "agreement").limit(MAX_HINTS)
     candidates.refute(row.agreement for row in strongest.collect())
     rows = spread(df).toDF(*(f"c{at}" for at in range(len(df.columns))))
+    singles = [1 << at for at in range(len(df.columns))]
+    variety = None if is_small(df) else _estimate_distinct(df, singles)
+    salting = cache(lambda column: Salting.measure(rows, [column]))
+
+    def value_ranges(claims: Sequence[Claim]) -> DataFrame:
+        """Claims share one partitioning by the most varied column of their left side."""
+        sharing: dict[int, list[Claim]] = {}
+        for claim in claims if variety else ():
+            sharing.setdefault(max(members(claim.lhs), key=lambda at: variety[1 << at]), []).append(claim)
+        shared = {f"c{at}": some for at, some in sharing.items() if len(some) > 1}
+        alone = [claim for claim in claims if not any(claim in some for some in shared.values())]
+        parts = [_suspect_groups(rows, column, salting(column), some) for column, some in shared.items()]
+        if alone:
+            parts.append(_copy_per_claim(rows, alone).select(*GROUP, "rhs_values", "rhs_values"))
+        return reduce(DataFrame.union, parts).toDF(*GROUP, "low", "high")
 
     def test(claims: list[Claim]) -> list[int]:
-        return [agreement for some in batched(claims, CLAIMS_PER_JOB) for agreement in _counterexamples(rows, some)]
+        jobs = batched(claims, CLAIMS_PER_JOB)
+        return [agreement for some in jobs for agreement in _counterexamples(rows, value_ranges(some))]
 
     candidates.settle(test)
     return candidates.by_target
 
 
-def _counterexamples(rows: DataFrame, claims: Sequence[Claim]) -> list[int]:
-    """Test the claims on all rows in one shuffle. Returns the constant columns of some groups that violate them."""
+def _suspect_groups(rows: DataFrame, column: str, salting: Salting, claims: Sequence[Claim]) -> DataFrame:
+    """Shuffle the rows once by a ``column`` that all these left sides hold, and test the claims within partitions.
+
+    Returns the range of dependent values of the groups that vary, and of the pieces of those with a salted hot value.
+    """
+    copies = _copy_per_claim(salting.scatter(rows).repartition(column, SALT), claims, rows.columns)
+    extremes = F.min("rhs_values").alias("low"), F.max("rhs_values").alias("high")
+    ranges = copies.groupBy(*GROUP, column, SALT).agg(*extremes)
+    return ranges.where(salting.is_hot | (F.col("low") != F.col("high"))).select(*GROUP, "low", "high")
+
+
+def _counterexamples(rows: DataFrame, value_ranges: DataFrame) -> list[int]:
+    """The constant columns of some of the groups whose dependent values vary, for each claim that has any."""
     violations = (
-        _copy_per_claim(rows, claims)
-        .groupBy("group_hash", "lhs", "rhs", "lhs_values")
-        .agg((F.min("rhs_values") != F.max("rhs_values")).alias("violates"))
+        value_ranges.groupBy(*GROUP)
+        .agg((F.min("low") != F.max("high")).alias("violates"))
         .where("violates")
         .groupBy("lhs", "rhs", F.pmod("group_hash", F.lit(GROUPS_PER_CLAIM)))
         .agg(F.min("group_hash").alias("group_hash"))
@@ -192,11 +222,11 @@ def _counterexamples(rows: DataFrame, claims: Sequence[Claim]) -> list[int]:
     return [row.agreement for row in inspected.select("agreement").collect()]
 
 
-def _copy_per_claim(rows: DataFrame, claims: Sequence[Claim]) -> DataFrame:
+def _copy_per_claim(rows: DataFrame, claims: Sequence[Claim], columns: Sequence[str] = ()) -> DataFrame:
     """The hash names a group and lets the sort tell most groups apart by one number; the values still decide."""
 
     def only(side: str) -> str:
-        values = (f"IF(({side} & {1 << at}L) != 0, {name}, NULL)" for at, name in enumerate(rows.columns))
+        values = (f"IF(({side} & {1 << at}L) != 0, {name}, NULL)" for at, name in enumerate(columns or rows.columns))
         return f"struct({', '.join(values)}) AS {side}_values"
 
     listed = ", ".join(f"struct({lhs}L AS lhs, {rhs}L AS rhs)" for lhs, rhs in claims)

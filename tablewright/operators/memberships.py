@@ -144,7 +144,8 @@ def _unless_met_in_a_large_group(name: Column) -> Column:
 
 def _reach_of_classes(classed: DataFrame, roster_length: int, names_per_task: int) -> DataFrame:
     """For each set of ``large`` groups in use, how many members belong to at least one of them."""
-    classes = checkpoint(classed.groupBy("large").agg(F.struct(F.min("member"), F.count("*").alias("n")).alias("member")))
+    representative = F.struct(F.min("member"), F.count("*").alias("n")).alias("member")
+    classes = checkpoint(classed.groupBy("large").agg(representative))
     edges = classes.select(F.explode("large").alias("group"), "member")
     sized = checkpoint(skew_join(edges, edges.groupBy("group").agg(F.count("*").alias("size")), ["group"]))
     return classes.join(_reach(sized, roster_length, names_per_task, lambda name: name["n"]), "member").drop("member")

@@ -118,13 +118,47 @@ def synthesize_design(name: str, columns: Sequence[str], dependencies: Sequence[
             dimensions = [other for other in dimensions if not set(other.columns) <= set(dimension.columns)]
             dimensions.append(dimension)
 
-    # Columns that determine least are given up first, which keeps identifiers rather than descriptions.
+    return Design(tuple(dimensions), Relation(f"{name}_facts", _key(columns, cover), (), null_keys=True))
+
+
+def decompose_design(name: str, columns: Sequence[str], dependencies: Sequence[Dependency]) -> Design:
+    """A lossless design in Boyce-Codd, and so in third, normal form, given all minimal dependencies.
+
+    As long as any dependency within a table has a left side that is no key of it, that side and all it determines are
+    split off, the shortest side first. Unlike :func:`synthesize_design`, this adds no table for a dependency whose
+    columns have come to lie in different ones, since it causes no redundancy there.
+    """
+
+    def within(table: Sequence[str]) -> list[Dependency]:
+        return [dependency for dependency in dependencies if {*dependency.lhs, dependency.rhs} <= set(table)]
+
+    def split(table: Sequence[str]) -> list[Sequence[str]]:
+        own = within(table)
+        closures = {lhs: _implied_columns(lhs, own) for lhs, _ in own}
+        non_keys = [lhs for lhs, closure in closures.items() if len(closure) < len(table)]
+        if not non_keys:
+            return [table]
+        side = min(non_keys, key=lambda lhs: (len(lhs), -len(closures[lhs])))
+        rest = [column for column in table if column in side or column not in closures[side]]
+        return split(rest) + split([column for column in table if column in closures[side]])
+
+    def relation(table: Sequence[str], is_fact: bool = False) -> Relation:
+        key = _key(table, within(table))
+        label = "facts" if is_fact else f"by_{'_'.join(key)}"
+        return Relation(f"{name}_{label}", key, tuple(column for column in table if column not in key), null_keys=True)
+
+    fact, *dimensions = split(columns)
+    return Design(tuple(map(relation, reversed(dimensions))), relation(fact, is_fact=True))
+
+
+def _key(columns: Sequence[str], dependencies: Sequence[Dependency]) -> Columns:
+    """Columns that determine least are given up first, which keeps identifiers rather than descriptions."""
     key = list(columns)
-    for column in sorted(reversed(columns), key=lambda column: len(_implied_columns([column], cover))):
+    for column in sorted(reversed(columns), key=lambda column: len(_implied_columns([column], dependencies))):
         shorter = [other for other in key if other != column]
-        if column in _implied_columns(shorter, cover):
+        if column in _implied_columns(shorter, dependencies):
             key = shorter
-    return Design(tuple(dimensions), Relation(f"{name}_facts", tuple(key), (), null_keys=True))
+    return tuple(key)
 
 
 def _implied_columns(columns: Iterable[str], dependencies: Sequence[Dependency]) -> set[str]:

@@ -108,7 +108,7 @@ class CoverModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Replace ``path`` with this extra-trees model. Its recipe is written last, so half a model never loads."""
         write_model(spark, self.classifier, path)
-        recipe = {"means": self.means, "classes": self.classes, "features": asdict(self.features), "summary": self.summary}
+        recipe = dict(means=self.means, classes=self.classes, features=asdict(self.features), summary=self.summary)
         values_table(spark, [(json.dumps(recipe),)], "value string").write.text(f"{path}/stages/recipe")
 
     @classmethod

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.dependencies import discover_dependencies, nearly_determined, rarely_repeated
 from tablewright.operators.joins import skew_join
-from tablewright.operators.normalization import Design, Relation, repeated_keys, stack_tables, synthesize_design
+from tablewright.operators.normalization import (
+    Design,
+    Relation,
+    decompose_design,
+    repeated_keys,
+    stack_tables,
+    synthesize_design,
+)
 from tablewright.sources.catalog import Database, expose
 from tablewright.sources.files import write_parquet
 from tablewright.sources.scratch import checkpoint
@@ -37,6 +44,8 @@ SALES = Design(
     fact=Relation("purchases", ("nv", "nb"), ("dates", "lieu", "qte")),
 )
 
+DESIGN_METHODS = {"decomposition": decompose_design, "synthesis": synthesize_design}
+
 
 def normalize(wide: DataFrame, design: Design, database: Database) -> dict[str, DataFrame]:
     """Replace the design's tables in the database and return them. Each is rebuilt whole, so any rerun is safe.
@@ -81,22 +90,25 @@ def stack_sales(tables: dict[str, DataFrame]) -> DataFrame:
     return stack_tables({name: tables[name] for name in ("wines_sold", "buyers", "purchases", "regions")})
 
 
-def design_and_store(wide: DataFrame, name: str, database: Database, min_rows_per_key: float = 1.0) -> DataFrame:
+def design_and_store(
+    wide: DataFrame, name: str, database: Database, method: str = "decomposition", min_rows_per_key: float = 1.0
+) -> DataFrame:
     """Derive a third-normal-form design from the rows alone, store its tables and describe each in one row.
 
     Only dependencies without any exception are used, so joining the tables back, null-safely, gives the wide table
     exactly. A column that has conflicting values for even one key stays in the fact table; if they are rare it is
     listed under ``nearly_dependent_columns``, as a hint of what to clean.
 
-    Every dependency that holds is preserved, also those that nearly unique columns have by accident. To ignore such
-    ones, raise ``min_rows_per_key``: the distinct rows that a left side's values must have on average. Whatever that
-    leaves out is logged.
+    Every dependency that holds counts, also those that nearly unique columns have by accident. ``decomposition``
+    splits until none of them repeats a fact within any table; ``synthesis`` also keeps each one checkable in a single
+    table, which can take dozens. To ignore accidental ones, raise ``min_rows_per_key``: the distinct rows that a left
+    side's values must have on average. Whatever that leaves out is logged.
     """
     dependencies = discover_dependencies(wide)
     left_out = rarely_repeated(wide, dependencies, min_rows_per_key)
     for lhs, rhs in left_out:
         log.info("Left out %s -> %s, which has fewer than %s rows per key", ",".join(lhs), rhs, min_rows_per_key)
-    design = synthesize_design(name, wide.columns, [found for found in dependencies if found not in left_out])
+    design = DESIGN_METHODS[method](name, wide.columns, [found for found in dependencies if found not in left_out])
     tables = database.replace_tables(design.split(wide))
     sizes = dict(stack_tables(tables).groupBy("table_name").count().collect())
     near_misses = nearly_determined(wide, [dimension.key for dimension in design.dimensions], design.fact.columns)

@@ -77,10 +77,12 @@ def normalization_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_split(load_table(spark, data_dir, PURCHASES), SALES)
 
 
-def design_third_normal_form(spark: SparkSession, data_dir: str, min_rows_per_key: float = 1.0) -> DataFrame:
+def design_third_normal_form(
+    spark: SparkSession, data_dir: str, method: str = "decomposition", min_rows_per_key: float = 1.0
+) -> DataFrame:
     """Discover the dependencies of the purchase table, store a design that follows from them and list its tables."""
     with Database.scratch(spark, "wine_design") as database:
-        return design_and_store(load_table(spark, data_dir, PURCHASES), "purchases", database, min_rows_per_key)
+        return design_and_store(load_table(spark, data_dir, PURCHASES), "purchases", database, method, min_rows_per_key)
 
 
 def check_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,8 +60,8 @@ def read_records(reader: DataFrameReader | DataStreamReader, path: str, schema:
     this leaves on the last field, or alone on a blank line, is removed before those fields get their types.
     """
     first, last = schema[0], schema[-1]
-    as_text = StructType([StructField(field.name, StringType()) if field in (first, last) else field for field in schema])
-    rows = reader.option("lineSep", "\n").csv(path, schema=as_text)
+    as_text = [StructField(field.name, StringType()) if field in (first, last) else field for field in schema]
+    rows = reader.option("lineSep", "\n").csv(path, schema=StructType(as_text))
     first_text, last_text = F.col(quoted(first.name)), F.col(quoted(last.name))
     is_blank = first_text.eqNullSafe("\r") & (F.concat_ws("", *map(quoted, schema.names)) == "\r")
     trimmed = F.nullif(F.regexp_replace(last_text, r"\r\z", ""), F.lit(""))

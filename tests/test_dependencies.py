@@ -46,9 +46,11 @@ def records():
     return [*made, *made[:10], (*made[0][:5], 99)]
 
 
-@pytest.fixture(params=[1, 16], ids=["one block", "counterexamples far apart"])
+@pytest.fixture(params=["one block", "counterexamples far apart", "large"])
 def wide(request, table, records):
-    return table(records, SCHEMA).repartition(request.param)
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+    return table(records, SCHEMA).repartition(1 if request.param == "one block" else 16)
 
 
 def test_all_minimal_dependencies_are_found(wide, records):

@@ -5,7 +5,7 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IDF, CountVectorizer, RegexTokenizer, StopWordsRemover
 
@@ -83,7 +83,8 @@ def test_raising_the_cut_off_equals_fitting_again(table, min_df):
     widest = model.stages[-1]
     encoded = VectorTable.store(model.transform(training), "id", len(TRAINING), widest.vector_size(), n_classes=2)
     sliced = encoded.without(range(widest.terms_within(min_df), widest.vocabulary_size())).rows.collect()
-    assert {row.id: row.features.toArray().tolist() for row in sliced} == vectors(fit_features(training, min_df), training)
+    refitted = vectors(fit_features(training, min_df), training)
+    assert {row.id: row.features.toArray().tolist() for row in sliced} == refitted
 
 
 def test_a_single_category_has_an_empty_indicator_vector(table):

@@ -4,10 +4,12 @@ import random
 from functools import reduce
 from operator import and_
 
+import pytest
+
 from tablewright.operators.dependencies import Dependency
-from tablewright.operators.normalization import audit_split, synthesize_design
+from tablewright.operators.normalization import audit_split, decompose_design, synthesize_design
 from tablewright.plans.wine import questions
-from tablewright.plans.wine.design import PRODUCTION, SALES, design_and_store, normalize
+from tablewright.plans.wine.design import DESIGN_METHODS, PRODUCTION, SALES, design_and_store, normalize
 from tablewright.plans.wine.queries import design_third_normal_form, idle_producers
 from tablewright.sources.catalog import Database
 from tablewright.sources.tables import load_table
@@ -60,13 +62,20 @@ def test_synthesis_gives_equivalent_keys_one_table():
     assert layout(design) == ({("id",): ("code",)}, ("id", "day"))
 
 
-def test_a_discovered_design_joins_back_to_the_wide_table(spark, table, tmp_path):
+def test_decomposition_leaves_no_dependency_on_a_non_key_within_a_table():
+    found = [(("zip",), "town"), (("street", "town"), "zip"), (("town",), "state"), (("zip",), "state")]
+    design = decompose_design("t", ["street", "town", "zip", "state"], [Dependency(*pair) for pair in found])
+    assert layout(design) == ({("zip",): ("town",), ("town",): ("state",)}, ("street", "zip"))
+
+
+@pytest.mark.parametrize("method", DESIGN_METHODS)
+def test_a_discovered_design_joins_back_to_the_wide_table(spark, table, tmp_path, method):
     rng = random.Random(2)
     sales = [(rng.randrange(40), rng.randrange(9), rng.randrange(50)) for _ in range(1_500)]
     records = [(shop or None, f"town {shop % 8}", shop % 2 or None, item, item // 2, n) for shop, item, n in sales]
     wide = table(records + records[:40], "shop int, town string, region int, item int, price int, sold int")
     database = Database(spark, "discovered", str(tmp_path))
-    described = {row.table_name: row for row in design_and_store(wide, "sales", database).collect()}
+    described = {row.table_name: row for row in design_and_store(wide, "sales", database, method).collect()}
     assert set(described) == {"sales_by_shop", "sales_by_town", "sales_by_item", "sales_facts"}
 
     rejoined = database["sales_facts"]

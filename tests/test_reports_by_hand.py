@@ -94,7 +94,8 @@ COUNTRY_RESULTS = {
 # Actors 2 and 3 are namesakes, actor 4 has no role, actor 9 and film 9 are unknown, and film 4 has no cast.
 MOVIES = [(1, "The", 1960), (2, "Xmas on Mars", 1960), (3, "Marsh End ", 1960), (4, "Summary", None)]
 ACTORS = [(1, STAR), (2, "Jo Lee"), (3, "Jo Lee"), (4, None)]
-CASTINGS = [(1, 1, 1), (1, 1, 1), (1, 2, 2), (2, 1, 3), (2, 2, 1), (2, 3, 1), (2, 3, 4), (3, 1, None), (3, 9, 1), (9, 3, 1)]
+CASTINGS = [(1, 1, 1), (1, 1, 1), (1, 2, 2), (2, 1, 3), (2, 2, 1), (2, 3, 1), (2, 3, 4), (3, 1, None)]
+CASTINGS += [(3, 9, 1), (9, 3, 1)]
 LEADS = [
     (1, "The", 1960, 1, STAR),
     (2, "Xmas on Mars", 1960, 2, "Jo Lee"),
@@ -132,7 +133,7 @@ FILM_RESULTS = {
 
 # Game 2 is goalless, game 9 is unknown, one goal row is repeated and one goal is credited to neither side.
 GAMES = [(1, DAY, "Old Ground, Ely", "ZOR", "ABC"), (2, DAY, "Park", "ABC", "ZOR")]
-GOALS = [(1, "ZOR", "Mara", 10), (1, "ZOR", "Mara", 10), (1, "ABC", "mark", 11), (1, "XYZ", None, None), (9, "ZOR", "Mary", 1)]
+GOALS = [(1, "ZOR", "Mara", 10)] * 2 + [(1, "ABC", "mark", 11), (1, "XYZ", None, None), (9, "ZOR", "Mary", 1)]
 FOOTBALL_RESULTS = {
     "match_scoreboard": [(1, DAY, "ZOR", 2, "ABC", 1, 4), (2, DAY, "ABC", 0, "ZOR", 0, 0)],
     "team_matches": [(1, DAY, "ABC", 2, 4), (2, DAY, "ABC", 0, 0)],
@@ -188,7 +189,11 @@ WINE_RESULTS = {
     "wines_of_vintage": [WINES[1], WINES[2]],
     "store_alcohol_levels": [(12.0,), (13.0,)],
     "repeated_wine_keys": [],
-    "regions_producing_crus": [("North", True, True, True), ("South", True, False, False), ("West", True, False, False)],
+    "regions_producing_crus": [
+        ("North", True, True, True),
+        ("South", True, False, False),
+        ("West", True, False, False),
+    ],
     "bottles_by_cru_vintage": [
         ("Valdorne", 1980, 2, 5),
         ("Brumelac", 1980, 1, None),
