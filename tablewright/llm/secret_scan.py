@@ -1,13 +1,13 @@
 """Find credentials in texts, also under any nesting of URL, Unicode, base64 and compressed encodings."""
 
 import re
-from collections import deque
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from xxhash import xxh3_128_intdigest
 
 from tablewright.llm.decoding import ANY_ENCODING, Decoded, Span, unwrap
 from tablewright.llm.texts import per_batch
@@ -21,7 +21,9 @@ PATTERNS = {
 KINDS = tuple(PATTERNS)
 MIN_VALUE_LENGTH = 8
 
+# What the layers of one text may add up to: far more than honest encodings need, and an end to decompression bombs.
 MAX_DECODED_BYTES = 64 * 2**20
+DECODED_PER_TEXT_BYTE = 32
 
 SCAN_TYPE = (
     "struct<findings: array<struct<kind: string, start: bigint, end: bigint, encodings: array<string>>>, "
@@ -47,6 +49,20 @@ class Layer(NamedTuple):
             start, end = step.source(start, end)
         return start, end
 
+    def identity(self) -> tuple[int, int, int]:
+        return xxh3_128_intdigest(self.content), *self.original_span(0, len(self.content))
+
+    def secrets(self) -> Iterator[tuple[int, int, int]]:
+        """Start, number of the kind, and end in the original text of each match in this layer."""
+        for kind, pattern in enumerate(PATTERNS.values()):
+            for match in pattern.finditer(self.content):
+                if len(match[1]) >= MIN_VALUE_LENGTH:
+                    start, end = self.original_span(*match.span())
+                    yield start, kind, end
+
+    def inner_layers(self, max_bytes: int) -> Iterator["Layer"]:
+        return (Layer(step.content, (*self.steps, step)) for step in unwrap(self.content, max_bytes))
+
 
 def find_secrets(
     docs: DataFrame, text: str = "text", output: str = "secrets", max_decoded_bytes: int = MAX_DECODED_BYTES
@@ -57,8 +73,9 @@ def find_secrets(
     and the ``encodings`` around it, outermost first. Findings are ordered by start, kind and end. The secret itself is
     not copied into the result. Null and empty texts have no findings, and every row is treated alone.
 
-    ``complete`` is false for a text, such as a decompression bomb, whose layers together exceed ``max_decoded_bytes``.
-    It has the findings made until then and should not be taken for clean.
+    ``complete`` is false for a text, such as a decompression bomb, whose layers exceed ``DECODED_PER_TEXT_BYTE``
+    times its size by ``max_decoded_bytes``. It has all plain findings and the others made until then, and should not be
+    taken for clean.
     """
     # One pass of a finite automaton tells which texts hold anything to find or to decode.
     anything = b"|".join([*(pattern.pattern for pattern in PATTERNS.values()), ANY_ENCODING]).decode()
@@ -71,28 +88,25 @@ def find_secrets(
 
 
 def scan_text(text: bytes, max_decoded_bytes: int = MAX_DECODED_BYTES) -> tuple[list[Finding], bool]:
-    """Scan layer after layer, outermost first, until decoding brings up nothing new.
+    """Scan the text and all its layers, until decoding brings up nothing new.
 
     A layer is new unless the same content has already come from the same span of the text. That merges different
-    orders of decoding, and ends cycles such as an archive that holds itself.
+    orders of decoding, and ends cycles such as an archive that holds itself. The worklist holds, for each layer on the
+    way to the current one, the inner layers still to come, so they are decoded one at a time.
     """
-    worklist, seen = deque([Layer(text, ())]), {(text, (0, len(text)))}
-    found, allowance = {}, max_decoded_bytes
-    while worklist:
-        layer = worklist.popleft()
-        for kind, pattern in enumerate(PATTERNS.values()):
-            for match in pattern.finditer(layer.content):
-                if len(match[1]) >= MIN_VALUE_LENGTH:
-                    start, end = layer.original_span(*match.span())
-                    found.setdefault((start, kind, end), [step.encoding for step in layer.steps])
-        for step in unwrap(layer.content, allowance + 1) if allowance >= 0 else ():
-            inner = Layer(step.content, (*layer.steps, step))
-            if inner.content and (origin := (inner.content, inner.original_span(0, len(inner.content)))) not in seen:
-                seen.add(origin)
-                worklist.append(inner)
-                allowance -= len(inner.content)
-                if allowance < 0:
-                    break
+    found, seen, allowance = {}, set(), max_decoded_bytes + DECODED_PER_TEXT_BYTE * len(text)
+    worklist = [iter([Layer(text, ())])]
+    while worklist and allowance >= 0:
+        layer = next(worklist[-1], None)
+        if layer is None:
+            worklist.pop()
+        elif layer.content and (identity := layer.identity()) not in seen:
+            seen.add(identity)
+            allowance -= len(layer.content)
+            for place in layer.secrets():
+                encodings = [step.encoding for step in layer.steps]
+                found[place] = min(found.get(place, encodings), encodings, key=len)
+            worklist.append(layer.inner_layers(allowance + 1))
     position = _code_points(text, (offset for start, _, end in found for offset in (start, end)))
     findings = [Finding(KINDS[kind], position[a], position[b], found[a, kind, b]) for a, kind, b in sorted(found)]
     return findings, allowance >= 0

@@ -89,7 +89,7 @@ def test_a_decompression_bomb_is_flagged_and_its_beginning_still_scanned():
     assert not complete and ["base64", "gzip"] in [finding.encodings for finding in findings]
 
 
-@given(st.lists(st.sampled_from(["%", "25", "\\", "ud800", "U99999999", "&#", "0;", "x^", "é", "A" * 19, "\n", SECRET])))
+@given(st.lists(st.sampled_from([*"% 25 \\ ud800 U99999999 &# 0; x^ é".split(), "A" * 19, "\n", SECRET])))
 def test_damaged_encodings_never_fail(pieces):
     text = "".join(pieces)
     assert all(0 <= finding.start < finding.end <= len(text) for finding in scan_text(text.encode())[0])
