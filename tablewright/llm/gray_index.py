@@ -65,7 +65,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, shard_size: in
 
 
 def with_gray_rank(fingerprints: DataFrame) -> DataFrame:
-    """Add ``rank``: the place of ``fingerprint`` in the reflected binary code, less 2**63 so that it sorts as a long."""
+    """Add ``rank``: the place of ``fingerprint`` in the reflected binary code, less 2**63 to fit a long."""
     ranked = fingerprints.withColumn("rank", F.col("fingerprint"))
     for shift in (1, 2, 4, 8, 16, 32):
         ranked = ranked.withColumn("rank", F.col("rank").bitwiseXOR(F.shiftrightunsigned("rank", shift)))

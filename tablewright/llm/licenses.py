@@ -42,7 +42,7 @@ GRAMS_PER_BUCKET = 4
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """Calibrated logits: the ``intercepts`` plus the ``weights`` of each n-gram present, in the order of ``families``."""
+    """The calibrated logits of the ``families`` are the ``intercepts`` plus the ``weights`` of each n-gram present."""
 
     families: list[str]
     intercepts: list[float]
@@ -122,8 +122,8 @@ def scan_licenses(
     ``family``, its ``probability``, and its ``similarity``: the largest share of a template's word pairs that the
     paragraph holds, among the ``templates`` of that family. From ``min_similarity`` it is ``confirmed``.
 
-    ``licenses`` lists the confirmed families in alphabetical order. ``license`` is the most probable of them (of equally
-    probable ones the last), or ``unknown``, as it is for null and empty texts. Every row is treated alone.
+    ``licenses`` lists the confirmed families in alphabetical order. ``license`` is the most probable of them (the last
+    on a tie), or ``unknown``, as it is for null and empty texts. Every row is treated alone.
     """
     if not docs.inputFiles():
         # Spark evaluates literal rows before it folds constants, and would parse the model anew for every n-gram.

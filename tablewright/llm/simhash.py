@@ -59,7 +59,9 @@ def near_duplicate_groups(
     return group_fingerprints(stored(printed, "fingerprints"), max_distance).withColumnRenamed("id", id_column)
 
 
-def group_fingerprints(printed: DataFrame, max_distance: int = MAX_DISTANCE, shard_size: int | None = None) -> DataFrame:
+def group_fingerprints(
+    printed: DataFrame, max_distance: int = MAX_DISTANCE, shard_size: int | None = None
+) -> DataFrame:
     """Add ``component_id`` to a stored table of ``id`` and ``fingerprint``."""
     merged = printed.groupBy("fingerprint").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
     distinct = stored(merged, "distinct-fingerprints")

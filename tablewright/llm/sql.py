@@ -3,7 +3,7 @@
 ARCHIVED_PAGES = """
 WITH payloads AS (
     SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
-           CASE WHEN strlen(payload) >= 100 THEN nullif(min(page_id) OVER (PARTITION BY payload), page_id) END AS original
+           if(strlen(payload) >= 100, nullif(min(page_id) OVER (PARTITION BY payload), page_id), NULL) AS original
     FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
 )
 SELECT page_id, payload_bytes, payload_digest,

@@ -78,9 +78,9 @@ def write_warc(
 ) -> None:
     """Write one record per row of ``pages`` (``page_id``, ``url``, ``html``) into a new or empty ``folder``.
 
-    The payload is the HTML in UTF-8, empty for null. Of equal payloads with at least ``min_revisit_bytes``, the one with
-    the smallest id is a response and the others are revisit records that refer to it. Rows that repeat this smallest
-    id are all responses, and a null id is never referred to. A null or empty URL is written as ``about:blank``.
+    The payload is the HTML in UTF-8, empty for null. Of equal payloads with at least ``min_revisit_bytes``, the one
+    with the smallest id is a response and the others are revisit records that refer to it. Rows that repeat this id
+    are all responses, and a null id is never referred to. A null or empty URL is written as ``about:blank``.
 
     Each task writes one file under a hidden name and then renames it, so a rerun task replaces its own earlier file.
     """

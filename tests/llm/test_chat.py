@@ -16,7 +16,8 @@ def trained(examples):
 
 
 def test_each_participant_is_the_assistant_once(table):
-    turns = [(1, 3, "Cy Lee", "Tea"), (1, 1, "ann", "😀 Hi"), (1, 0, "system", "Be kind"), (1, 2, "bo", "Yo"), (1, 4, "ann", "Ok")]
+    turns = [(1, 3, "Cy Lee", "Tea"), (1, 1, "ann", "😀 Hi"), (1, 0, "system", "Be kind")]
+    turns += [(1, 2, "bo", "Yo"), (1, 4, "ann", "Ok")]
     examples = rotate_perspectives(table(turns, TURNS))
     assert trained(examples) == {(1, 0, "ann"): ["😀 Hi", "Ok"], (1, 0, "bo"): ["Yo"], (1, 0, "Cy Lee"): ["Tea"]}
     view = examples.where("assistant = 'bo'").first()

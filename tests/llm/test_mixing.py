@@ -32,7 +32,8 @@ def test_sources_without_weight_get_nothing(table):
 
 
 def test_copies_follow_the_rate_and_not_the_partitioning(spark, table, as_if_large):
-    docs = spark.range(8_000).selectExpr("id AS doc_id", "array('a', 'b', NULL, 'other')[id % 4] AS source", "1 AS _salt")
+    source = "array('a', 'b', NULL, 'other')[id % 4] AS source"
+    docs = spark.range(8_000).selectExpr("id AS doc_id", source, "1 AS _salt")
     rates = table([("a", 1, 1.0, 0.25), ("b", 1, 1.0, 2.0), (None, 1, 1.0, 1.6)], RATES)
     counted = count_copies(docs, rates).select("doc_id", "source", "_salt", "mix.copies").collect()
     seen = Counter((row.source, row.copies) for row in counted)

@@ -12,7 +12,7 @@ VECTORS = "vec_id bigint, embedding array<double>"
 
 def brute_force(points, query_ids, k):
     for query in query_ids:
-        others = sorted((math.dist(points[query], point), other) for other, point in enumerate(points) if other != query)
+        others = sorted((math.dist(points[query], point), at) for at, point in enumerate(points) if at != query)
         yield from ((query, rank, other, distance) for rank, (distance, other) in enumerate(others[:k], start=1))
 
 

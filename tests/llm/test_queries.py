@@ -10,7 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tablewright.llm import queries, sql
+from tablewright.llm.__main__ import main
 from tests.llm.test_decontamination import words_of
+from tests.llm.test_line_dedup import brute_force as without_repeated_runs
 from tests.llm.test_simhash import are_close, smallest_reachable
 from tests.support import assert_matches_sql, assert_rows
 
@@ -38,12 +40,27 @@ def test_document_licenses(spark, medium_dir, texts):
 def test_quality_scores(spark, medium_dir, texts):
     labels, scored = column(medium_dir, "labels", "quality"), queries.quality_scores(spark, medium_dir).collect()
     assert {row.doc_id: row.held_out for row in scored} == {key: zlib.crc32(b"%d" % key) % 5 == 0 for key in texts}
-    assert np.mean([row.predicted == labels[row.doc_id] for row in scored if row.held_out and row.doc_id in labels]) > 0.95
+    right = [row.predicted == labels[row.doc_id] for row in scored if row.held_out and row.doc_id in labels]
+    assert np.mean(right) > 0.95
+
+
+def test_chat_perspectives_from_the_command_line(spark, medium_dir, tmp_path):
+    main(["chat_perspectives", "--input", medium_dir, "--output", str(tmp_path)])
+    examples = spark.read.parquet(str(tmp_path)).collect()
+    trained = [(row.conv_id, row.assistant, row.text[start:end]) for row in examples for start, end in row.loss_spans]
+    turns = pq.read_table(f"{medium_dir}/conversations.parquet").to_pylist()
+    assert_rows(trained, [(turn["conv_id"], turn["role"], turn["text"] + "<|im_end|>") for turn in turns])
+
+
+def test_deduplicated_lines(spark, small_dir):
+    expected = without_repeated_runs(column(small_dir, "documents", "text").items(), min_lines=3, min_words=50)
+    assert_rows(queries.deduplicated_lines(spark, small_dir).drop("removed_runs"), expected)
 
 
 def test_secret_spans(spark, medium_dir, texts):
+    assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = {
-        "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+        "assign": (assignment, 2, 8),
         "access": ("AKIA[A-Z0-9]+", 0, 16),
         "hex": ("[0-9a-f]+", 0, 32),
     }
