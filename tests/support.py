@@ -103,6 +103,14 @@ def counted_jobs(spark: SparkSession) -> Iterator[list[int]]:
     jobs += context.statusTracker().getJobIdsForGroup(group)
 
 
+def lose_executor_data(spark: SparkSession) -> None:
+    """Forget all shuffle files and cached blocks, as if their executors were gone."""
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(cached, True)
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

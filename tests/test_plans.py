@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.cli import reports
 from tablewright.plans.web.cars import valued_adverts
 from tablewright.sources.tables import load_table
-from tests.support import assert_rows, counted_jobs, physical_plan
+from tests.support import assert_rows, counted_jobs, lose_executor_data, physical_plan
 
 
 @pytest.fixture
@@ -66,11 +66,7 @@ def test_pages_are_parsed_once_and_chosen_without_a_window(plan_of, name):
 def test_results_outlive_all_shuffle_files_and_cached_blocks(spark, messy_dir, name):
     expected = reports()[name](spark, messy_dir).toArrow()
     result = reports()[name](spark, messy_dir)
-
-    environment = spark.sparkContext._jsc.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
-        environment.blockManager().master().removeRdd(cached, True)
+    lose_executor_data(spark)
     assert_rows(result, expected)
 
 
