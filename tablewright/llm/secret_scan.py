@@ -22,9 +22,12 @@ KINDS = tuple(PATTERNS)
 MIN_VALUE_LENGTH = 8
 
 # What the layers of one text may add up to: far more than honest encodings need, and an end to decompression bombs.
-MAX_DECODED_BYTES = 64 * 2**20
+MAX_DECODED_BYTES = 16 * 2**20
 DECODED_PER_TEXT_BYTE = 32
 
+# Mapping a span back through one step takes about as long as scanning this many bytes.
+BYTES_PER_STEP = 16
+
 SCAN_TYPE = (
     "struct<findings: array<struct<kind: string, start: bigint, end: bigint, encodings: array<string>>>, "
     "complete: boolean>"
@@ -102,7 +105,7 @@ def scan_text(text: bytes, max_decoded_bytes: int = MAX_DECODED_BYTES) -> tuple[
             worklist.pop()
         elif layer.content and (identity := layer.identity()) not in seen:
             seen.add(identity)
-            allowance -= len(layer.content)
+            allowance -= len(layer.content) + BYTES_PER_STEP * len(layer.steps)
             for place in layer.secrets():
                 encodings = [step.encoding for step in layer.steps]
                 found[place] = min(found.get(place, encodings), encodings, key=len)
