@@ -25,6 +25,9 @@ MIN_VALUE_LENGTH = 8
 MAX_DECODED_BYTES = 16 * 2**20
 DECODED_PER_TEXT_BYTE = 32
 
+# Spans take longer to map back from deep layers, so these count once more for every so many levels.
+LEVELS_PER_SURCHARGE = 64
+
 SCAN_TYPE = (
     "struct<findings: array<struct<kind: string, start: bigint, end: bigint, encodings: array<string>>>, "
     "complete: boolean>"
@@ -102,7 +105,7 @@ def scan_text(text: bytes, max_decoded_bytes: int = MAX_DECODED_BYTES) -> tuple[
             worklist.pop()
         elif layer.content and (identity := layer.identity()) not in seen:
             seen.add(identity)
-            allowance -= len(layer.content)
+            allowance -= len(layer.content) * (1 + len(layer.steps) // LEVELS_PER_SURCHARGE)
             for place in layer.secrets():
                 encodings = [step.encoding for step in layer.steps]
                 found[place] = min(found.get(place, encodings), encodings, key=len)
