@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import unused_name
+from tablewright.learning.splits import uniform_draw
 from tablewright.operators.joins import measured_join
 from tablewright.operators.ordering import number_rows
 from tablewright.sources.scratch import stored
@@ -69,8 +70,7 @@ def count_copies(
     lookup = rates.select(F.struct("source").alias(key), F.struct("source_size", "target", "rate").alias(plan))
     joined = measured_join(docs.withColumn(key, F.struct(F.col(source).alias("source"))), lookup, [key], "left")
     rate = F.coalesce(F.col(plan)["rate"], F.lit(0.0))
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_column), 11) / 2.0**53
-    copies = F.floor(rate) + (uniform < rate - F.floor(rate)).cast("long")
+    copies = F.floor(rate) + (uniform_draw(id_column, seed) < rate - F.floor(rate)).cast("long")
     figures = (F.col(plan)[name].alias(name) for name in ("source_size", "target"))
     return joined.withColumn(output, F.struct(*figures, rate.alias("rate"), copies.alias("copies"))).drop(key, plan)
 
