@@ -76,7 +76,8 @@ def remove_repeated_runs(
     repeats = _repeated_lines(stored(_extensions(positions, reach, min_lines, min_words), "extensions"))
 
     doc, variant, repeated = (unused_name(docs, f"{output}_{name}") for name in repeats.columns)
-    repeats = stored(repeats, "repeated-lines").toDF(doc, variant, repeated)
+    # The repeats grow with the corpus, so they are never broadcast. A hash join at least spares the texts a sort.
+    repeats = stored(repeats, "repeated-lines").toDF(doc, variant, repeated).hint("shuffle_hash")
     joined = docs.join(repeats, [identity[0] == F.col(doc), identity[1] == F.col(variant)], "left")
     cleaned = F.when(F.col(repeated).isNull(), F.col(text)).otherwise(_without_lines(F.col(text), F.col(repeated)))
     runs = _as_runs(F.coalesce(F.col(repeated), F.array()))
