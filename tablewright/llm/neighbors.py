@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tablewright.llm.kmeans_tree import KMeansTree
 from tablewright.llm.vectors import as_matrix, squared_distances
@@ -32,6 +33,9 @@ SEED = 42
 MAX_SAMPLE_NUMBERS = 2**22
 QUERIES_AT_ONCE = 256
 
+# Cells aim at one per shuffle partition between these sizes; the larger they are, the fewer a query is copied to.
+MIN_CELL_ROWS, MAX_CELL_ROWS = 2**7, 2**14
+
 # Bounds the relative rounding error of a matrix product; whatever may be among the nearest is measured exactly.
 ROUNDING_SLACK = 1e-9
 
@@ -97,7 +101,7 @@ class VectorIndex:
         sample_rows: int = 32_768,
         branching: int = 16,
         leaf_size: int = 32,
-        cell_rows: int = 8_192,
+        cell_rows: int | None = None,
     ) -> "VectorIndex":
         """Index all :func:`usable_vectors`.
 
@@ -117,6 +121,8 @@ class VectorIndex:
         sizes = np.zeros(len(tree.children), np.int64)
         for leaf, size in rows.groupBy("leaf").count().collect():
             sizes[leaf] = size
+        if cell_rows is None:
+            cell_rows = min(max(count // _shuffle_partitions(rows), MIN_CELL_ROWS), MAX_CELL_ROWS)
         return cls(Layout.pack(tree, sizes, cell_rows), rows)
 
     def calibrate(self, queries: DataFrame, k: int, recall: float, sample_rows: int = QUERIES_AT_ONCE) -> Calibration:
@@ -162,9 +168,10 @@ class VectorIndex:
                 yield pa.RecordBatch.from_pylist(probes, PROBE_SCHEMA)
 
         filed = self.rows.withColumn("cell", F.arrow_udf(cell_of, "bigint")("leaf", F.xxhash64("id", "vector")))
-        probes = queries.mapInArrow(route, "id bigint, vector array<double>, cell bigint, visited array<int>")
+        tasks = _shuffle_partitions(queries)
+        probes = queries.repartition(tasks, "id").mapInArrow(route, from_arrow_schema(PROBE_SCHEMA))
         both = filed.unionByName(probes, allowMissingColumns=True).withColumn("is_query", F.isnull("leaf"))
-        cells = both.repartition("cell").sortWithinPartitions("cell", "is_query", "leaf")
+        cells = both.repartitionById(tasks, F.col("cell").cast("int")).sortWithinPartitions("cell", "is_query", "leaf")
         found = cells.mapInArrow(lambda batches: _search_cells(batches, width, k), NEIGHBOR_SCHEMA)
         return _top(found, k).select("query_id", "rank", "id", "distance")
 
@@ -236,6 +243,10 @@ def nearest_neighbors(
     return index.search(asked, k, calibration.visits)
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _sample(vectors: DataFrame, count: int, limit: int) -> pa.Table:
     """At most ``limit`` of the ``count`` rows: those with the smallest hashes, in that order."""
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(SEED), "id", "vector"), 11) / 2.0**53
