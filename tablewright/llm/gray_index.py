@@ -6,6 +6,10 @@ both masks cover and in which two patterns differ separate everything under one
 Masks only grow downwards, so these differences accumulate, and a pair of nodes is dropped once it has too many
 (the HA-index of Tang et al., 2015).
 
+Close fingerprints have at most half their differences in one of their two halves. So the index is built twice, with
+either half leading, and each descent allows only that many in its leading half. This loses no link, and at a distance
+of three bits it leaves a node a logarithmic number of partners instead of the cube of that.
+
 Levels above the shards are tables, descended by joins. Levels within a shard are arrays, descended by one task per
 surviving pair of shards, which returns a spanning forest of the links it finds instead of all of them.
 """
@@ -16,14 +20,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.components import LINK_SCHEMA, Forest
+from tablewright.session import map_concurrently
 from tablewright.sources.scratch import stored
 
 # Shards aim at one per core between these sizes; the larger they are, the fewer partners each is copied to.
 MIN_SHARD_SIZE, MAX_SHARD_SIZE = 2**12, 2**20
+HALF_BITS = 32
 TABLE_FAN_OUT = 32
 ARRAY_FAN_OUT = 4
 NODE_PAIRS_AT_ONCE = 2**12
@@ -48,20 +54,9 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, shard_size: in
     if shard_size is None:
         per_core = fingerprints.count() // spark.sparkContext.defaultParallelism
         shard_size = min(max(per_core, MIN_SHARD_SIZE), MAX_SHARD_SIZE)
-    shards, n_shards = _shards(fingerprints, shard_size)
-    pairs = _close_shards(shards, n_shards, max_distance)
-    sides = pairs.withColumn("shard", F.explode(F.array_distinct(F.array("left", "right")))).join(shards, "shard")
-
-    def link_shards(pair: pa.Table) -> pa.Table:
-        members = [np.frombuffer(side, np.int64) for side in pair["fingerprints"].to_pylist()]
-        forest = Forest(np.sort(np.concatenate(members)))
-        for left, right in close_pairs(members[0], members[-1], max_distance):
-            forest.unite(np.searchsorted(forest.nodes, left), np.searchsorted(forest.nodes, right))
-        return pa.table(forest.links())
-
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = sides.select("left", "right", "fingerprints").repartition(tasks, "left", "right")
-    return dealt.groupBy("left", "right").applyInArrow(link_shards, LINK_SCHEMA)
+    orders = fingerprints, fingerprints.select(_swap_halves("fingerprint"))
+    plain, swapped = map_concurrently(spark, lambda order: _links(order, max_distance, shard_size), orders)
+    return plain.union(swapped.select(_swap_halves("node"), _swap_halves("parent")))
 
 
 def with_gray_rank(fingerprints: DataFrame) -> DataFrame:
@@ -72,8 +67,13 @@ def with_gray_rank(fingerprints: DataFrame) -> DataFrame:
     return ranked.withColumn("rank", F.col("rank").bitwiseXOR(F.lit(-(2**63))))
 
 
-def close_pairs(left: np.ndarray, right: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The close pairs between two shards, or within one that is passed twice, in pieces of bounded size."""
+def close_pairs(
+    left: np.ndarray, right: np.ndarray, max_distance: int, max_leading: int = HALF_BITS
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The close pairs between two shards, or within one that is passed twice, in pieces of bounded size.
+
+    At most ``max_leading`` of a pair's differences lie in the leading half.
+    """
     depth = next(d for d in itertools.count(1) if ARRAY_FAN_OUT**d >= max(len(left), len(right)))
     left_levels, right_levels = _levels(left, depth), _levels(right, depth)
     pending = [(0, np.zeros(1, np.int64), np.zeros(1, np.int64))]
@@ -84,7 +84,9 @@ def close_pairs(left: np.ndarray, right: np.ndarray, max_distance: int) -> Itera
         if level + 1 < depth:
             differing &= ours.mask.take(a, axis=1)[:, None]
             differing &= theirs.mask.take(b, axis=1)
-        children, pair = np.divmod(np.flatnonzero(np.bitwise_count(differing) <= max_distance), len(a))
+        close = np.bitwise_count(differing) <= max_distance
+        close &= np.bitwise_count(differing >> HALF_BITS) <= max_leading
+        children, pair = np.divmod(np.flatnonzero(close), len(a))
         a, b = a[pair] * ARRAY_FAN_OUT + children // ARRAY_FAN_OUT, b[pair] * ARRAY_FAN_OUT + children % ARRAY_FAN_OUT
         wanted = (b < theirs.count) & (a <= b if left is right else a < ours.count)
         a, b = a[wanted], b[wanted]
@@ -95,6 +97,28 @@ def close_pairs(left: np.ndarray, right: np.ndarray, max_distance: int) -> Itera
             pending += [(level + 1, a[piece], b[piece]) for piece in pieces]
 
 
+def _swap_halves(name: str) -> Column:
+    return F.shiftleft(name, HALF_BITS).bitwiseOR(F.shiftrightunsigned(name, HALF_BITS)).alias(name)
+
+
+def _links(fingerprints: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
+    """Spanning forests of the close pairs that have at most half of ``max_distance`` in their leading half."""
+    shards, n_shards = _shards(fingerprints, shard_size)
+    pairs = _close_shards(shards, n_shards, max_distance)
+    sides = pairs.withColumn("shard", F.explode(F.array_distinct(F.array("left", "right")))).join(shards, "shard")
+
+    def link_shards(pair: pa.Table) -> pa.Table:
+        members = [np.frombuffer(side, np.int64) for side in pair["fingerprints"].to_pylist()]
+        forest = Forest(np.sort(np.concatenate(members)))
+        for left, right in close_pairs(members[0], members[-1], max_distance, max_distance // 2):
+            forest.unite(np.searchsorted(forest.nodes, left), np.searchsorted(forest.nodes, right))
+        return pa.table(forest.links())
+
+    tasks = int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = sides.select("left", "right", "fingerprints").repartition(tasks, "left", "right")
+    return dealt.groupBy("left", "right").applyInArrow(link_shards, LINK_SCHEMA)
+
+
 def _levels(fingerprints: np.ndarray, depth: int) -> list[Level]:
     """From the children of a shard's root down to its single fingerprints."""
     ones = fingerprints.view(np.uint64)
@@ -140,6 +164,9 @@ def _cut(batches: Iterator[pa.RecordBatch], shard_size: int) -> Iterator[np.ndar
 
 def _close_shards(shards: DataFrame, n_shards: int, max_distance: int) -> DataFrame:
     """Descend from the root to the pairs ``left <= right`` of shards whose shared bits still allow a link."""
+    differing = F.expr("(a.pattern ^ b.pattern) & a.mask & b.mask")
+    leading = F.shiftrightunsigned(differing, HALF_BITS)
+    close = (F.bit_count(differing) <= max_distance) & (F.bit_count(leading) <= max_distance // 2)
     spans = [1]
     while spans[-1] * TABLE_FAN_OUT < n_shards:
         spans.append(spans[-1] * TABLE_FAN_OUT)
@@ -152,7 +179,7 @@ def _close_shards(shards: DataFrame, n_shards: int, max_distance: int) -> DataFr
         pairs = (
             pairs.join(nodes.toDF("left", "a"), "left")
             .join(nodes.toDF("right", "b"), "right")
-            .where(f"a.id <= b.id AND bit_count((a.pattern ^ b.pattern) & a.mask & b.mask) <= {max_distance}")
+            .where(close & (F.col("a.id") <= F.col("b.id")))
             .selectExpr("a.id AS left", "b.id AS right")
         )
     return pairs
