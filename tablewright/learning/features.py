@@ -144,9 +144,13 @@ class FeatureEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         """How many rows the model was learned from."""
         return self.getOrDefault(self.numRows)
 
-    def terms_within(self, min_df: int) -> int:
-        """How many terms a higher ``minDF`` would have kept. They are the first ones, and their scales the same."""
-        return self.vocabulary_size() - self.table.where(_is_rare_term(min_df)).count()
+    def with_min_df(self, min_df: int) -> "FeatureEncoderModel":
+        """The model that a higher ``minDF`` would have given. Its terms are the first of this one's."""
+        dropped = self.table.where(_is_rare_term(min_df)).count()
+        position = F.col("position") - F.when(F.col("block") > 0, dropped).otherwise(0)
+        narrowed = self.copy({self.numTerms: self.vocabulary_size() - dropped})
+        narrowed.table = self.table.where(~_is_rare_term(min_df)).withColumn("position", position)
+        return narrowed
 
     def explode(self, dataset: DataFrame) -> DataFrame:
         """The vectors in long form: ``feature``, ``position`` and ``feature_value`` for each value that is not 0."""

@@ -7,7 +7,9 @@ once per job, and encoded once per split: a higher vocabulary cut-off only slice
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
+from operator import call
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
@@ -124,7 +126,7 @@ def run_trials(training: DataFrame, family: Family) -> list[Trial]:
     encoded = _vectorize(training, widest)
 
     def try_cut_off(min_df: int) -> list[Trial]:
-        n_terms = widest.terms_within(min_df)
+        n_terms = widest.with_min_df(min_df).vocabulary_size()
         vectors = encoded.without(range(n_terms, widest.vocabulary_size()))
 
         def try_setting(setting: Mapping[str, float]) -> Trial:
@@ -171,9 +173,20 @@ def tune_and_test(prepared: DataFrame, family: Family) -> tuple[PipelineModel, D
     Returns the model, and its prediction for every example beside the chosen settings and the test score.
     """
     examples = list_examples(prepared)
-    best = best_trial(run_trials(examples.where(~is_test()), family))
-    model, vectors = fit_model(examples, family.build(**best.setting), best.min_df, fit_on=~is_test())
-    scored = model.stages[-1].transform(vectors).withColumns({"final_status": F.col("label"), "is_test": is_test()})
+    training = examples.where(~is_test())
+
+    def encode_for_refit() -> tuple[FeatureEncoderModel, VectorTable]:
+        features = learn_features(training, min(MIN_DFS))
+        return features, _vectorize(examples, features)
+
+    steps = partial(run_trials, training, family), encode_for_refit
+    trials, (widest, encoded) = map_concurrently(prepared.sparkSession, call, steps)
+    best = best_trial(trials)
+    encoder = widest.with_min_df(best.min_df)
+    vectors = encoded.without(range(encoder.vocabulary_size(), widest.vocabulary_size()))
+    classifier = fit_classifier(vectors, family.build(**best.setting), on=~is_test())
+    model = PipelineModel([_feature_lister(), encoder, classifier])
+    scored = classifier.transform(vectors.rows).withColumns({"final_status": F.col("label"), "is_test": is_test()})
     predictions = checkpoint(scored.select(ID, "final_status", "is_test", *_outputs()))
     test = Evaluation.of(predictions.where("is_test"), "final_status")
     summary = {"min_df": best.min_df, **best.setting, "test_f1": test.weighted_f1}

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -87,7 +87,7 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
+def write_model(spark: SparkSession, model: MLWritable, path: str) -> None:
     """Replace ``path`` with the saved model."""
     require_replaceable(spark, path, MODEL_ENTRIES)
     model.write().overwrite().save(path)

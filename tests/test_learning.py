@@ -5,7 +5,7 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IDF, CountVectorizer, RegexTokenizer, StopWordsRemover
 
@@ -80,11 +80,13 @@ def test_vectors_hold_terms_then_numbers_then_all_but_the_last_category(table):
 def test_raising_the_cut_off_equals_fitting_again(table, min_df):
     training = table(TRAINING, SCHEMA)
     model = fit_features(training, min_df=1)
-    widest = model.stages[-1]
+    lister, widest = model.stages
+    narrowed = widest.with_min_df(min_df)
     encoded = VectorTable.store(model.transform(training), "id", len(TRAINING), widest.vector_size(), n_classes=2)
-    sliced = encoded.without(range(widest.terms_within(min_df), widest.vocabulary_size())).rows.collect()
+    sliced = encoded.without(range(narrowed.vocabulary_size(), widest.vocabulary_size())).rows.collect()
     refitted = vectors(fit_features(training, min_df), training)
     assert {row.id: row.features.toArray().tolist() for row in sliced} == refitted
+    assert vectors(PipelineModel([lister, narrowed]), training) == refitted
 
 
 def test_a_single_category_has_an_empty_indicator_vector(table):
