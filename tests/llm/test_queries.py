@@ -48,7 +48,7 @@ def test_chat_perspectives_from_the_command_line(spark, medium_dir, tmp_path):
     main(["chat_perspectives", "--input", medium_dir, "--output", str(tmp_path)])
     examples = spark.read.parquet(str(tmp_path)).collect()
     trained = [(row.conv_id, row.assistant, row.text[start:end]) for row in examples for start, end in row.loss_spans]
-    turns = pq.read_table(f"{medium_dir}/conversations.parquet").to_pylist()
+    turns = pq.read_table(f"{medium_dir}/conversations.parquet", filters=[("role", "!=", "system")]).to_pylist()
     assert_rows(trained, [(turn["conv_id"], turn["role"], turn["text"] + "<|im_end|>") for turn in turns])
 
 
