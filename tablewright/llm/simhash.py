@@ -4,7 +4,7 @@ from functools import partial
 from itertools import repeat
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -86,16 +86,29 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Keep, unchanged, the document with the smallest id in each of the :func:`near_duplicate_groups`.
+    """Keep, unchanged, exactly one row of each of the :func:`near_duplicate_groups`: that with the smallest id.
 
-    Of rows that repeat an id, at most the first by text stays. Rows without an id all stay.
+    A document is an id with a text, so different texts under one id are judged apart, in the order of their hashes.
+    Null ids come last. Of the rows that repeat a document one stays, the same in every run.
+
+    Only the list of rows to drop is joined to the texts. They are shuffled, with hot documents salted, only where that
+    list is too large to broadcast.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance, id_column, text)
-    later = groups.where(F.col(id_column) != F.col("component_id")).select(id_column)
-    place = unused_name(docs, "place")
-    return (
-        docs.join(later, id_column, "left_anti")
-        .withColumn(place, F.row_number().over(Window.partitionBy(id_column).orderBy(text)))
-        .where((F.col(place) == 1) | F.col(id_column).isNull())
-        .select(*map(quoted, docs.columns))
-    )
+    identity = F.struct(F.isnull(id_column).alias("last"), F.col(id_column).alias("id"), F.xxhash64(text).alias("hash"))
+    printed = docs.select(identity.alias("id"), fingerprint(text, shingle_words).alias("fingerprint"))
+    printed = stored(printed, "fingerprints")
+    stays = (F.col("id") == F.col("component_id")).alias("stays")
+    counted = group_fingerprints(printed, max_distance).groupBy("id", stays).count()
+    surplus = stored(counted.where(~F.col("stays") | (F.col("count") > 1)), "surplus-documents")
+    key = unused_name(docs, "identity")
+
+    def rows(documents: DataFrame, how: str) -> DataFrame:
+        listed, everyone = (table.select(F.col("id").alias(key)) for table in (documents, printed))
+        return skew_join(docs.withColumn(key, identity), listed, [key], how, keys_from=everyone)
+
+    kept, repeated = rows(surplus, "left_anti").drop(key), surplus.where("stays")
+    if repeated.isEmpty():
+        return kept
+    row = F.struct(*map(quoted, docs.columns))
+    chosen = rows(repeated, "left_semi").groupBy(key).agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias("row"))
+    return kept.union(chosen.select("row.*"))

@@ -91,6 +91,15 @@ def test_one_document_of_each_group_stays(odd_docs, table):
     assert_rows(drop_near_duplicates(docs), docs.where("doc_id IN (1, 4, 6, 8) OR doc_id IS NULL").distinct())
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_shared_and_missing_ids_leave_each_group_exactly_one_row(table, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    first, second, third, nameless = (prose(seed, 80) for seed in range(4))
+    kept = [(1, first), (2, second), (2, third), (None, nameless)]
+    copies = [(2, first), (None, second), *[(None, nameless)] * 40, *[(3, third)] * 40]
+    assert_rows(drop_near_duplicates(table(kept + copies, DOCS)), kept)
+
+
 def test_an_empty_table_has_no_groups(table):
     groups = near_duplicate_groups(table([], DOCS))
     assert (groups.columns, groups.collect()) == (["doc_id", "fingerprint", "component_id"], [])
