@@ -11,6 +11,8 @@ from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
+import zstandard
+
 Span = tuple[int, int]
 
 # The shortest secret, "token=" and eight characters, takes this many base64 digits.
@@ -24,6 +26,9 @@ UNICODE_ESCAPE = re.compile(
     rb"|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};|&(?:amp|quot|apos|equals|colon);"
     rb"|\xef\xbc[\x81-\xbf]|\xef\xbd[\x80-\x9e]|\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xef\xbb\xbf|\xc2\xad"
 )
+# ASCII as UTF-16 in either byte order, which is how Windows tools encode scripts and settings.
+UTF16 = re.compile(rb"(?:[\t\n\r -~]\x00){13,}[ -~]?")
+ZERO_BYTE = re.compile(rb"\x00")
 # Both alphabets; as lines of the width that mail or PEM files use, or as one stretch.
 BASE64_DIGIT = rb"[A-Za-z0-9+/_-]"
 BASE64_STRETCH = rb"%b{%d,}" % (BASE64_DIGIT, MIN_BASE64_DIGITS)
@@ -33,18 +38,37 @@ LINE_BREAK = re.compile(rb"\r?\n")
 
 COMPRESSED = re.compile(
     rb"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9]1AY&SY)|(?P<xz>\xfd7zXZ\x00)"
+    rb"|(?P<zstd>\x28\xb5\x2f\xfd)"
 )
+
+
+class ZstdStream:
+    """Zstandard with the interface of the other decompressors. ``FEED_BYTES`` of input give at most about 2 MB."""
+
+    def __init__(self) -> None:
+        self._frame = zstandard.ZstdDecompressor().decompressobj()
+        self.eof, self.unused_data = False, b""
+
+    def decompress(self, data: bytes, max_length: int) -> bytes:
+        content = self._frame.decompress(data)
+        self.eof, self.unused_data = self._frame.eof, self._frame.unused_data
+        return content[:max_length]
+
+
 DECOMPRESSORS = {
     "gzip": lambda: zlib.decompressobj(zlib.MAX_WBITS + 16),
     "zlib": zlib.decompressobj,
     "bzip2": bz2.BZ2Decompressor,
     "xz": lzma.LZMADecompressor,
+    "zstd": ZstdStream,
 }
 # Streams are fed in pieces, so that a damaged one still gives up what lies before the damage.
 FEED_BYTES = 64
 
 # Matches every text in which some decoder finds work.
-ANY_ENCODING = b"|".join((PERCENT_ESCAPE.pattern, UNICODE_ESCAPE.pattern, BASE64_STRETCH, COMPRESSED.pattern))
+ANY_ENCODING = b"|".join(
+    (PERCENT_ESCAPE.pattern, UNICODE_ESCAPE.pattern, UTF16.pattern, BASE64_STRETCH, COMPRESSED.pattern)
+)
 
 
 class Decoded(NamedTuple):
@@ -63,6 +87,9 @@ def unwrap(data: bytes, max_bytes: int) -> Iterator[Decoded]:
             yield _substitute("url", FORM_ESCAPE, _unquote, data, start, end)
     for start, end in _lines_with(UNICODE_ESCAPE, data):
         yield _substitute("unicode", UNICODE_ESCAPE, _unescape, data, start, end)
+    if ZERO_BYTE.search(data):
+        for match in UTF16.finditer(data):
+            yield _substitute("utf-16", ZERO_BYTE, lambda _: b"", data, *match.span())
     for match in BASE64.finditer(data):
         digits = _substitute("base64", LINE_BREAK, lambda _: b"", data, *match.span())
         # A stretch may begin with foreign characters, as in a URL path, so all four alignments are read.
@@ -130,7 +157,7 @@ def _inflate(encoding: str, data: bytes, start: int, max_bytes: int) -> Decoded:
         piece = data[end : end + FEED_BYTES]
         try:
             content += stream.decompress(piece, max_bytes - len(content))
-        except (zlib.error, lzma.LZMAError, OSError):
+        except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
             break
         end += len(piece) - len(stream.unused_data)
     return Decoded(encoding, bytes(content), lambda low, high: (start, end))

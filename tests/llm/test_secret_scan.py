@@ -7,24 +7,30 @@ from itertools import product
 from urllib.parse import quote, quote_plus
 
 import pytest
+import zstandard
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablewright.llm.secret_scan import find_secrets, scan_text
-from tests.llm.corpora import DOCS, LONG_TEXT
+from tests.llm.corpora import DOCS, LONG_TEXT, prose
 from tests.support import assert_rows
 
 # All credentials here are made up for the tests.
 SECRET = "password=not-a-real-one"
 ACCESS_KEY = "AKIA" + "MADEUP00" * 2
 
+# Zstandard leaves the characters of a short text readable; it codes them only in a longer one.
+FILLER = prose("filler", 200)
+
 WRAPPERS = {
     ("url",): lambda text: "".join(f"%{byte:02X}" for byte in text.encode()),
     ("unicode",): lambda text: "".join(f"\\u{ord(character):04x}" for character in text),
     ("base64",): lambda text: base64.b64encode(text.encode()).decode(),
     ("base64", "gzip"): lambda text: base64.urlsafe_b64encode(gzip.compress(text.encode(), mtime=0)).decode(),
     ("base64", "zlib"): lambda text: base64.b64encode(zlib.compress(text.encode())).decode(),
+    ("base64", "zstd"): lambda text: base64.b64encode(zstandard.compress(f"{text} {FILLER}".encode())).decode(),
+    ("base64", "utf-16"): lambda text: base64.b64encode(text.encode("utf-16-le")).decode(),
     ("url", "bzip2"): lambda text: quote(bz2.compress(text.encode())),
     ("base64", "xz"): lambda text: base64.encodebytes(lzma.compress(f"{text}{' ' * 99}".encode())).decode().strip(),
 }
@@ -83,10 +89,23 @@ def test_orders_of_decoding_that_meet_are_followed_once():
     assert excerpts(text) == [("assign", text)]
 
 
-def test_a_decompression_bomb_is_flagged_and_its_beginning_still_scanned():
-    bomb = base64.b64encode(gzip.compress(SECRET.encode() + b" " * 5_000_000))
+@pytest.mark.parametrize("name, compress", [("gzip", gzip.compress), ("zstd", zstandard.compress)])
+def test_a_decompression_bomb_is_flagged_and_its_beginning_still_scanned(name, compress):
+    bomb = base64.b64encode(compress(SECRET.encode() + b" " * 5_000_000))
     findings, complete = scan_text(bomb, max_decoded_bytes=100_000)
-    assert not complete and ["base64", "gzip"] in [finding.encodings for finding in findings]
+    assert not complete and ["base64", name] in [finding.encodings for finding in findings]
+
+
+@pytest.mark.parametrize("codec", ["utf-16", "utf-16-le", "utf-16-be"])
+def test_the_shortest_secret_is_found_in_either_byte_order(codec):
+    findings, _ = scan_text(base64.b64encode("token=abcd1234".encode(codec)))
+    assert [(finding.kind, finding.encodings) for finding in findings] == [("assign", ["base64", "utf-16"])]
+
+
+@given(st.integers(4, 60), st.binary(max_size=80))
+def test_damaged_zstandard_frames_never_fail(cut, rest):
+    text = base64.b64encode(zstandard.compress(SECRET.encode() * 9)[:cut] + rest)
+    assert all(0 <= finding.start < finding.end <= len(text) for finding in scan_text(text)[0])
 
 
 @given(st.lists(st.sampled_from([*"% 25 \\ ud800 U99999999 &# 0; x^ é".split(), "A" * 19, "\n", SECRET])))
