@@ -78,7 +78,10 @@ def count_copies(
 def mix_sources(
     docs: DataFrame, rates: DataFrame, seed: int = SEED, id_column: str = "doc_id", source: str = "source"
 ) -> DataFrame:
-    """Each row of ``docs`` as often as :func:`count_copies` says, with ``copy`` numbering its copies from 0."""
+    """Each row of ``docs`` as often as :func:`count_copies` says, with ``copy`` numbering its copies from 0.
+
+    That replaces a column of the same name; all others pass unchanged, and an empty table gives an empty mix.
+    """
     mix = unused_name(docs, "mix")
     counted = count_copies(docs, rates, seed, id_column, source, mix)
     copies = F.col(mix)["copies"]
