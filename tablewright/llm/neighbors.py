@@ -3,7 +3,8 @@
 The tree is fitted on a bounded sample, and every vector is then filed under a leaf. A query visits its most promising
 leaves; how many is raised until a sample of the queries finds the wanted share of its true neighbours. Neighbouring
 leaves are packed into cells of bounded size, and an overfull leaf is spread over several. A query travels once to
-each cell in which it visits a leaf, and streams past that cell's vectors.
+each cell in which it visits a leaf, and streams past that cell's vectors. Of many equal vectors it meets only those
+that can win the tie, so a huge group of copies is not compared with itself.
 
 Vectors that are null or zero, hold a null or non-finite number, differ from the commonest length or have a null id
 take no part. Rows that repeat an id are separate candidates; as queries, only the smallest of their vectors counts.
@@ -25,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tablewright.llm.kmeans_tree import KMeansTree
 from tablewright.llm.vectors import as_matrix, squared_distances
+from tablewright.operators.joins import skew_join
 from tablewright.sources.scratch import stored
 
 log = logging.getLogger(__name__)
@@ -93,6 +95,7 @@ class VectorIndex:
 
     layout: Layout
     rows: DataFrame
+    cell_rows: int
 
     @classmethod
     def build(
@@ -118,12 +121,37 @@ class VectorIndex:
             return pa.array(tree.leaves_of(as_matrix(batch, width)))
 
         rows = stored(vectors.withColumn("leaf", F.arrow_udf(leaf_of, "int")("vector")), "vector-index")
+        if cell_rows is None:
+            cell_rows = min(max(count // _shuffle_partitions(rows), MIN_CELL_ROWS), MAX_CELL_ROWS)
+        return cls._laid_out(tree, rows, cell_rows)
+
+    @classmethod
+    def _laid_out(cls, tree: KMeansTree, rows: DataFrame, cell_rows: int) -> "VectorIndex":
         sizes = np.zeros(len(tree.children), np.int64)
         for leaf, size in rows.groupBy("leaf").count().collect():
             sizes[leaf] = size
-        if cell_rows is None:
-            cell_rows = min(max(count // _shuffle_partitions(rows), MIN_CELL_ROWS), MAX_CELL_ROWS)
-        return cls(Layout.pack(tree, sizes, cell_rows), rows)
+        return cls(Layout.pack(tree, sizes, cell_rows), rows, cell_rows)
+
+    def with_ties_settled(self, k: int) -> "VectorIndex":
+        """An index in which every query has the same ``k`` nearest, but meets few of any group of equal vectors.
+
+        Ties go to the smaller id and a query skips only its own, so it can find no more of such a group than the
+        ``k + 1`` smallest ids, each ``k`` times. Hashes merely pick the groups; the vectors themselves are compared.
+        """
+        hashed = self.rows.withColumn("hash", F.xxhash64("vector"))
+        crowded = stored(hashed.groupBy("hash").count().where(F.col("count") > k + 1).select("hash"), "vector-copies")
+        if crowded.isEmpty():
+            return self
+        others, copies = (skew_join(hashed, crowded, ["hash"], how).drop("hash") for how in ("left_anti", "left_semi"))
+        winners = (
+            copies.groupBy("id", "vector", "leaf")
+            .count()
+            .withColumn("place", F.row_number().over(Window.partitionBy("vector").orderBy("id")))
+            .where(F.col("place") <= k + 1)
+            .withColumn("repeat", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k)))))
+        )
+        rows = others.unionByName(stored(winners.select(others.columns), "vector-winners"))
+        return self._laid_out(self.layout.tree, rows, self.cell_rows)
 
     def calibrate(self, queries: DataFrame, k: int, recall: float, sample_rows: int = QUERIES_AT_ONCE) -> Calibration:
         """Widen the visits until a hash sample of at most ``sample_rows`` queries reaches ``recall``.
@@ -234,7 +262,7 @@ def nearest_neighbors(
     A vector with the query's own id is no candidate, ties go to the smaller id, and a query with fewer than ``k``
     candidates gets them all. ``index_options`` are those of :meth:`VectorIndex.build`.
     """
-    index = VectorIndex.build(usable_vectors(vectors, id_column, vector), **index_options)
+    index = VectorIndex.build(usable_vectors(vectors, id_column, vector), **index_options).with_ties_settled(k)
     fitting = usable_vectors(queries, id_column, vector).where(F.size("vector") == index.layout.tree.width)
     asked = stored(fitting.groupBy("id").agg(F.min("vector").alias("vector")), "vector-queries")
     calibration = index.calibrate(asked, k, recall)

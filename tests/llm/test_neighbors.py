@@ -40,14 +40,25 @@ def test_calibrated_recall_holds_for_other_queries_with_few_leaves(table):
     assert index.layout.sizes.sum() == 3_000 and visits < np.count_nonzero(index.layout.sizes) / 5
 
 
-def test_full_recall_is_exact_with_ties_and_a_hot_vector_spread_over_cells(table):
+@pytest.mark.parametrize("cell_rows", [10, 50])
+def test_full_recall_is_exact_with_ties_a_hot_vector_and_leaves_spread_over_cells(table, cell_rows):
     points = np.random.default_rng(2).integers(1, 4, size=(600, 5)).astype(float)
     points[::3] = 2
     vectors = table(enumerate(points.tolist()), VECTORS)
-    found = nearest_neighbors(vectors, vectors.where("vec_id % 20 = 0"), recall=1.0, cell_rows=50)
+    found = nearest_neighbors(vectors, vectors.where("vec_id % 20 = 0"), recall=1.0, cell_rows=cell_rows)
     assert_rows(found, brute_force(points.tolist(), range(0, 600, 20), 10))
 
 
+def test_settling_ties_shrinks_a_group_of_copies_and_changes_no_result(table, as_if_large):
+    rows = [(0, [1.0, 1.0])] * 50 + [(n, [1.0, 1.0]) for n in range(1, 200)] + [(200, [1.0, 2.0]), (201, [5.0, 1.0])]
+    vectors = usable_vectors(table(rows, VECTORS))
+    index = VectorIndex.build(vectors)
+    settled, queries = index.with_ties_settled(3), vectors.distinct()
+    assert_rows(settled.rows.select("id"), [(n,) for n in (0, 0, 0, 1, 2, 3, 200, 201)])
+    assert settled.layout.sizes.sum() == 8
+    assert_rows(settled.search(queries, 3, visits=99), index.search(queries, 3, visits=99))
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(table):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 1.0, 1.0]]
     rows = [(0, [1.0, 0.0]), (1, [1.0, 3.0]), (1, [1.0, 3.0]), (None, [1.0, 1.0]), *enumerate(unusable, start=2)]
