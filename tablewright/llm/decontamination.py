@@ -4,20 +4,22 @@ Tasks cut the corpus into shards of whole documents, build a suffix array over t
 every suffix of the benchmark. Words are compared exactly, not by hash, and the corpus is never shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import unused_name
-from tablewright.llm.suffix_array import Words, longest_matches, split_words
+from tablewright.llm.suffix_array import Words, build_suffix_array, longest_matches, split_words
 from tablewright.llm.texts import per_batch, sized_groups, utf8
 from tablewright.sources.scratch import stored
 
 WINDOW = 10
 SHARD_BYTES = 4 * 2**20
-BLOCK_BYTES = 8 * 2**20
+BLOCK_BYTES = 4 * 2**20
+BLOCKS_PER_PASS = 16
 
 # What a text takes up besides its bytes, so that empty ones also fill a shard or a block.
 TEXT_OVERHEAD = 16
@@ -31,6 +33,7 @@ def find_overlaps(
     output: str = "overlap",
     shard_bytes: int = SHARD_BYTES,
     block_bytes: int = BLOCK_BYTES,
+    blocks_per_pass: int = BLOCKS_PER_PASS,
 ) -> DataFrame:
     """Add the struct ``output``, with each document's ``n_words`` and its verbatim ``matches`` with benchmark items.
 
@@ -38,7 +41,10 @@ def find_overlaps(
     A to Z in lower case. A match has ``window`` words or more, or is a whole shorter item, and cannot be extended. It
     is given as ``start`` (the document's word, from 0), ``length``, ``item_id`` and ``item_start``.
 
-    The benchmark is broadcast in blocks of at most ``block_bytes``, each of which takes one pass over the corpus.
+    The benchmark is cut into blocks of at most ``block_bytes``, which bounds the memory of a search. Up to
+    ``blocks_per_pass`` of them are broadcast together and sought in the same suffix arrays; a larger benchmark takes
+    further passes over the corpus.
+
     Null texts have no words and match nothing. Every row is treated alone, whatever its id; the same goes for items.
     """
     if window < 1:
@@ -48,8 +54,8 @@ def find_overlaps(
         f"item_id: {benchmark.select('item_id').dtypes[0][1]}, item_start: bigint>>>"
     )
     searches = (
-        per_batch(_searcher(docs, block, window, shard_bytes), text, result_type)
-        for block in _blocks(benchmark, block_bytes)
+        per_batch(_searcher(docs, blocks, window, shard_bytes), text, result_type)
+        for blocks in batched(_blocks(benchmark, block_bytes), blocks_per_pass)
     )
     searched = docs.withColumn(output, next(searches))
     for search in searches:
@@ -77,25 +83,33 @@ def covered_words(matches: Column) -> Column:
     return F.aggregate(F.sort_array(matches), nothing, add)["words"]
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple]]:
-    """At least one list of ``(item_id, text)``; a benchmark without items gives one empty item."""
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[tuple]:
+    """At least one block: its item ids, then the fields of its ``Words``. No items at all give one empty item."""
+
+    def encode(items: list[tuple]) -> tuple:
+        ids, texts = zip(*items)
+        return ids, *split_words(texts)
+
     items = ((row[0], bytes(row[1])) for row in benchmark.select("item_id", utf8("text")).toLocalIterator())
-    blocks = sized_groups(items, lambda item: len(item[1]) + TEXT_OVERHEAD, block_bytes)
-    yield next(blocks, [(None, b"")])
-    yield from blocks
+    groups = sized_groups(items, lambda item: len(item[1]) + TEXT_OVERHEAD, block_bytes)
+    yield encode(next(groups, [(None, b"")]))
+    yield from map(encode, groups)
 
 
-def _searcher(docs: DataFrame, block: list[tuple], window: int, shard_bytes: int):
-    ids, item_texts = zip(*block)
-    shared = docs.sparkSession.sparkContext.broadcast((ids, tuple(split_words(item_texts))))
+def _searcher(
+    docs: DataFrame, blocks: tuple[tuple, ...], window: int, shard_bytes: int
+) -> Callable[[pa.Array], Iterator[tuple]]:
+    shared = docs.sparkSession.sparkContext.broadcast(blocks)
 
     def search(batch: pa.Array) -> Iterator[tuple]:
-        item_ids, items = shared.value[0], Words(*shared.value[1])
         for texts in sized_groups((one.as_py() for one in batch), lambda one: len(one) + TEXT_OVERHEAD, shard_bytes):
             shard, matches = split_words(texts), [[] for _ in texts]
-            here, there, lengths = longest_matches(shard, items, window)
-            for doc, start, item, item_start, length in zip(*shard.locate(here), *items.locate(there), lengths):
-                matches[doc].append((start, length, item_ids[item], item_start))
+            order = build_suffix_array(shard.tokens)
+            for item_ids, *fields in shared.value:
+                items = Words(*fields)
+                here, there, lengths = longest_matches(shard, order, items, window)
+                for doc, start, item, item_start, length in zip(*shard.locate(here), *items.locate(there), lengths):
+                    matches[doc].append((start, length, item_ids[item], item_start))
             yield from zip(shard.lengths, matches)
 
     return search

@@ -66,16 +66,17 @@ def build_suffix_array(tokens: np.ndarray) -> np.ndarray:
     return order
 
 
-def longest_matches(shard: Words, items: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def longest_matches(
+    shard: Words, order: np.ndarray, items: Words, window: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Position in the shard, position in the items and length of every match that cannot be extended.
 
-    A match counts from ``window`` words, or from the whole item where that is shorter.
+    ``order`` is the shard's suffix array. A match counts from ``window`` words, or from the whole of a shorter item.
     """
     known = pc.index_in(items.vocabulary, shard.vocabulary).fill_null(-1).to_numpy()
     sought = np.append(known, np.full(len(items.ends), -1))[items.tokens]
     needed = np.repeat(np.clip(items.lengths, 1, window), items.lengths + 1)
     suffixes = np.flatnonzero(np.arange(len(sought)) + needed <= np.repeat(items.ends, items.lengths + 1))
-    order = build_suffix_array(shard.tokens)
     low, high = _search(shard.tokens, order, sought, suffixes, needed[suffixes])
 
     # Consecutive windows of one match lie on one diagonal; only its first and its last are kept.

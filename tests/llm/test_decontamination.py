@@ -13,6 +13,7 @@ from tests.llm.corpora import DOCS, LONG_TEXT
 from tests.support import assert_rows, physical_plan
 
 ITEMS = "item_id bigint, text string"
+SMALL_PIECES = {"shard_bytes": 200, "block_bytes": 100}
 
 
 def words_of(text):
@@ -42,7 +43,7 @@ few_texts = st.lists(st.text("aAbÉ ,|\n", max_size=40), min_size=1, max_size=4)
 @given(few_texts, few_texts, st.integers(1, 4))
 def test_longest_matches_equal_brute_force(docs, items, window):
     shard, sought = (split_words([text.encode() for text in texts]) for texts in (docs, items))
-    here, there, lengths = longest_matches(shard, sought, window)
+    here, there, lengths = longest_matches(shard, build_suffix_array(shard.tokens), sought, window)
     assert shard.lengths.tolist() == [len(words_of(doc)) for doc in docs]
     assert sorted(zip(*shard.locate(here), *sought.locate(there), lengths)) == sorted(
         (d, start, i, item_start, length)
@@ -52,7 +53,7 @@ def test_longest_matches_equal_brute_force(docs, items, window):
     )
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 200, "block_bytes": 100}])
+@pytest.mark.parametrize("sizes", [{}, SMALL_PIECES, {**SMALL_PIECES, "blocks_per_pass": 2}])
 def test_overlaps_do_not_depend_on_shards_or_blocks(table, sizes):
     rng = random.Random(1)
     docs = [(n, " ".join(rng.choices("abcd", k=n))) for n in range(40)]
@@ -68,6 +69,13 @@ def test_overlaps_do_not_depend_on_shards_or_blocks(table, sizes):
         assert n_hit == len({at for start, length, *_ in expected for at in range(start, start + length)})
 
 
+def test_several_blocks_share_one_pass_over_the_corpus(table):
+    items = table([(n, f"item {n} " * 9) for n in range(5)], ITEMS)
+    found = find_overlaps(table([(1, "item 4 " * 9)], DOCS), items, **SMALL_PIECES)
+    assert found.inputFiles() == [] and physical_plan(found).count("ArrowEvalPython") == 1
+    assert {match.item_id for match in found.first().overlap.matches} == {4}
+
+
 def test_a_match_never_spans_two_documents(table):
     docs = table([(1, "one two"), (2, "three four")], DOCS).coalesce(1)
     assert remove_contaminated(docs, table([(1, "two three")], ITEMS)).count() == 2
