@@ -4,6 +4,7 @@ import random
 from collections.abc import Iterator
 
 UNKNOWN = "unknown"
+PROPRIETARY = "proprietary"
 
 # The usual names of the licences in each family.
 NAMES = {
@@ -60,7 +61,7 @@ CLAUSES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
         "not distributed with this file, You can obtain one.",
     ),
-    "proprietary": (
+    PROPRIETARY: (
         "All rights reserved.",
         "Proprietary and confidential.",
         "Unauthorized copying of this file, via any medium, is strictly prohibited.",
@@ -106,7 +107,9 @@ NON_NOTICES = (
     "Send a copy by mail and cc the project office.",
 )
 
-EXAMPLES_PER_FAMILY = 160
+# Examples are counted by wording, so that a family with many names does not have few of each.
+EXAMPLES_PER_WORDING = 40
+EXAMPLES_PER_KIND_OF_UNKNOWN = 320
 
 
 def templates() -> dict[str, tuple[str, ...]]:
@@ -118,21 +121,20 @@ def labelled_paragraphs(seed: int = 42) -> Iterator[tuple[str, str]]:
     """``(text, family)`` pairs: notices in varied frames and with words missing, and paragraphs that are none."""
     choose = random.Random(seed)
 
-    def grant(names: tuple[str, ...]) -> str:
-        return choose.choice(GRANTS).format(choose.choice(names) + choose.choice(VERSIONS))
+    def grant(name: str) -> str:
+        return choose.choice(GRANTS).format(name + choose.choice(VERSIONS))
 
     def worn(sentence: str) -> str:
         words = sentence.split()
         return " ".join(word for word in words if len(words) < 10 or choose.random() > 0.15)
 
     stray_words = " ".join(wording for wordings in (*templates().values(), NON_NOTICES) for wording in wordings).split()
-    for family in templates():
-        for _ in range(EXAMPLES_PER_FAMILY):
-            named = family not in CLAUSES or (family in NAMES and choose.random() < 0.7)
-            notice = grant(NAMES[family]) if named else worn(choose.choice(CLAUSES[family]))
+    for family, wordings in templates().items():
+        for wording in wordings * EXAMPLES_PER_WORDING:
+            notice = grant(wording) if wording in NAMES.get(family, ()) else worn(wording)
             before = choose.choice(("", "", "", choose.choice(NON_NOTICES), *COPYRIGHTS))
             yield " ".join([before, notice, *choose.choices(stray_words, k=choose.randrange(3))]), family
-    for _ in range(2 * EXAMPLES_PER_FAMILY):
-        yield grant(OTHER_NAMES), UNKNOWN
+    for _ in range(EXAMPLES_PER_KIND_OF_UNKNOWN):
+        yield grant(choose.choice(OTHER_NAMES)), UNKNOWN
         yield worn(" ".join(choose.sample([*NON_NOTICES, COPYRIGHTS[0]], choose.randint(1, 2)))), UNKNOWN
         yield " and ".join(choose.choices(stray_words, k=choose.randint(1, 6))), UNKNOWN

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import let
 from tablewright.llm import license_notices
-from tablewright.llm.license_notices import UNKNOWN
+from tablewright.llm.license_notices import PROPRIETARY, UNKNOWN
 
 # A paragraph ends at a blank line, or at a line break after the end of a sentence; wrapped lines stay together.
 PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\n)|(?<=[.!?]\r\n))"
@@ -32,6 +32,9 @@ FUNCTION_WORDS = frozenset(
     "this to was which who will with you".split()
 )
 
+# Open licences often begin with copyright lines that reserve all rights, at most this many paragraphs above the grant.
+HEADING_PARAGRAPHS = 3
+
 HELD_OUT_ONE_IN = 5
 TEMPERATURES = (0.5, 0.7, 1.0, 1.4, 2.0, 3.0)
 UNKNOWN_BIASES = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
@@ -122,8 +125,9 @@ def scan_licenses(
     ``family``, its ``probability``, and its ``similarity``: the largest share of a template's word pairs that the
     paragraph holds, among the ``templates`` of that family. From ``min_similarity`` it is ``confirmed``.
 
-    ``licenses`` lists the confirmed families in alphabetical order. ``license`` is the most probable of them (the last
-    on a tie), or ``unknown``, as it is for null and empty texts. Every row is treated alone.
+    ``licenses`` lists the confirmed families in alphabetical order, without ``proprietary`` if all such notices only
+    head an open licence. ``license`` is the one stated first, since a licence names itself before those that it refers
+    to or bundles. Without any it is ``unknown``, as for null and empty texts. Every row is treated alone.
     """
     if not docs.inputFiles():
         # Spark evaluates literal rows before it folds constants, and would parse the model anew for every n-gram.
@@ -152,16 +156,24 @@ def scan_licenses(
 
     paragraphs = F.split(F.coalesce(text, F.lit("")), PARAGRAPH_BREAK)
     classified = F.transform(paragraphs, lambda one, number: let(_words(one), lambda words: classify(words, number)))
-    confirmed = F.filter("notices", lambda one: one["confirmed"])
-    ranked = F.transform(confirmed, lambda one: F.struct(one["probability"], one["family"].alias("name")))
+    stated = let(F.filter("notices", lambda one: one["confirmed"]), _stated_families)
     return docs.withColumn("notices", F.filter(classified, F.isnotnull)).withColumns(
-        {
-            "licenses": F.sort_array(F.array_distinct(confirmed["family"])),
-            "license": F.coalesce(F.array_max(ranked)["name"], F.lit(UNKNOWN)),
-        }
+        {"licenses": F.sort_array(stated), "license": F.coalesce(F.get(stated, 0), F.lit(UNKNOWN))}
     )
 
 
+def _stated_families(notices: Column) -> Column:
+    """The distinct families of a text's notices in their order, without a reservation of rights that grants lift."""
+    reservations = F.filter(notices, lambda one: one["family"] == PROPRIETARY)
+    grants = F.filter(notices, lambda one: one["family"] != PROPRIETARY)
+    headings = F.flatten(F.transform(grants["paragraph"], lambda at: F.sequence(at - HEADING_PARAGRAPHS, at)))
+
+    def standing(first_reserved: Column) -> Column:
+        return F.filter(notices, lambda one: (one["family"] != PROPRIETARY) | (one["paragraph"] == first_reserved))
+
+    return F.array_distinct(let(F.array_min(F.array_except(reservations["paragraph"], headings)), standing)["family"])
+
+
 def _constant(value: object, data_type: str) -> Column:
     """A nested literal that reaches Spark in one piece and is parsed once, when the query is optimized."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)

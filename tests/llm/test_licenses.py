@@ -1,6 +1,6 @@
 import pytest
 
-from tablewright.llm.license_notices import labelled_paragraphs
+from tablewright.llm.license_notices import CLAUSES, labelled_paragraphs
 from tablewright.llm.licenses import fit_license_model, notice_examples, scan_licenses
 from tests.llm.corpora import DOCS, LONG_TEXT, prose
 from tests.support import assert_rows, physical_plan
@@ -50,6 +50,20 @@ def test_a_prediction_counts_only_if_a_template_confirms_it(table, model):
     assert (row.license, row.licenses) == ("gpl", ["gpl"])
 
 
+def test_the_first_licence_leads_and_its_copyright_lines_do_not_make_it_proprietary(table, model):
+    # The copyright holder and the documents are made up for the test.
+    reserved, grant = "Copyright 2011 Someone.\nAll rights reserved.", CLAUSES["bsd"][0]
+    expected = [
+        (f"{reserved}\n{reserved}\n\n{grant}", "bsd", ["bsd"]),
+        (f"{reserved}\n{prose(1, 60)}\n\n{grant}", "proprietary", ["bsd", "proprietary"]),
+        (f"{grant}\n\n{reserved}", "bsd", ["bsd", "proprietary"]),
+        (f"{reserved}\n\n{grant}\n\n{reserved}", "bsd", ["bsd", "proprietary"]),
+        (f"GNU GENERAL PUBLIC LICENSE\n\n{CLAUSES['lgpl'][0]}", "gpl", ["gpl", "lgpl"]),
+    ]
+    docs = table(enumerate(text for text, *_ in expected), DOCS)
+    assert_rows(scan_licenses(docs, model).select("text", "license", "licenses"), expected)
+
+
 def test_odd_rows_and_the_end_of_a_long_text(odd_docs, model):
     docs = odd_docs.replace(LONG_TEXT, f"{LONG_TEXT} All rights reserved.", ["text"])
     expected = docs.selectExpr("*", "if(doc_id = 6, 'proprietary', 'unknown')")
