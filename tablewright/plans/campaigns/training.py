@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tablewright.learning.evaluation import Evaluation
 from tablewright.learning.features import FeatureEncoder, FeatureEncoderModel, FeatureLister
 from tablewright.learning.fitting import VectorTable, partition_by_id
+from tablewright.learning.sparse_trees import fit_sparse_trees
 from tablewright.learning.splits import held_out
 from tablewright.operators.sizing import spread
 from tablewright.plans.campaigns.cleaning import ID
@@ -46,6 +47,9 @@ FUNDED_THRESHOLD = 0.3
 DEFAULT_PENALTY = 0.1
 TREE_DEPTH = 5
 
+# MLlib's trees hold four bytes per row and feature. Beyond this many cells, all rows are fitted as sparse ones.
+MAX_DENSE_CELLS = 2**25
+
 
 def logistic_regression(reg_param: float = DEFAULT_PENALTY) -> Estimator:
     """Logistic regression with an intercept and an L2 penalty on standardized features."""
@@ -63,17 +67,27 @@ def random_forest(n_trees: int) -> Estimator:
 
 
 def fit_classifier(vectors: VectorTable, classifier: Estimator, on: Column | bool = True) -> Model:
-    """Fit on the rows where ``on`` is true.
+    """Fit on the rows where ``on`` is true."""
+    return fit_classifiers(vectors, [classifier], on)[0]
+
+
+def fit_classifiers(vectors: VectorTable, classifiers: Sequence[Estimator], on: Column | bool = True) -> list[Model]:
+    """Fit classifiers of one kind, side by side, on the rows where ``on`` is true.
 
     Most words say nothing, so the mean of many shallow trees stays close to the overall share of funded campaigns
     and seldom reaches a half. A forest therefore predicts a campaign as funded when it lies above that share.
     """
-    model = vectors.fit(classifier, on)
-    if isinstance(classifier, RandomForestClassifier):
+    grows_trees = isinstance(classifiers[0], RandomForestClassifier)
+    if grows_trees and vectors.n_rows * vectors.n_features > MAX_DENSE_CELLS:
+        models = fit_sparse_trees(vectors, ID, classifiers, on)
+    else:
+        models = map_concurrently(vectors.rows.sparkSession, partial(vectors.fit, on=on), classifiers)
+    if isinstance(classifiers[0], RandomForestClassifier):
         funded, n_rows = vectors.rows.where(F.lit(on)).agg(F.count_if(F.col("label") == 1), F.count("*")).first()
         share = (funded + 1) / (n_rows + 2)
-        model.setThresholds([1 - share, share])
-    return model
+        for model in models:
+            model.setThresholds([1 - share, share])
+    return models
 
 
 @dataclass(frozen=True)
@@ -129,12 +143,12 @@ def run_trials(training: DataFrame, family: Family) -> list[Trial]:
         n_terms = widest.with_min_df(min_df).vocabulary_size()
         vectors = encoded.without(range(n_terms, widest.vocabulary_size()))
 
-        def try_setting(setting: Mapping[str, float]) -> Trial:
-            model = fit_classifier(vectors, family.build(**setting), on=~validates)
-            validation = Evaluation.of(model.transform(vectors.rows.where(validates)), "label")
-            return Trial(min_df, setting, widest.fitted_rows(), n_terms, validation)
+        def validate(model: Model) -> Evaluation:
+            return Evaluation.of(model.transform(vectors.rows.where(validates)), "label")
 
-        return map_concurrently(spark, try_setting, family.settings)
+        models = fit_classifiers(vectors, [family.build(**setting) for setting in family.settings], on=~validates)
+        scores = zip(family.settings, map_concurrently(spark, validate, models))
+        return [Trial(min_df, setting, widest.fitted_rows(), n_terms, validation) for setting, validation in scores]
 
     return list(chain.from_iterable(map_concurrently(spark, try_cut_off, MIN_DFS)))
 
