@@ -77,7 +77,7 @@ def fit_classifiers(vectors: VectorTable, classifiers: Sequence[Estimator], on:
     Most words say nothing, so the mean of many shallow trees stays close to the overall share of funded campaigns
     and seldom reaches a half. A forest therefore predicts a campaign as funded when it lies above that share.
     """
-    grows_trees = isinstance(classifiers[0], RandomForestClassifier)
+    grows_trees = isinstance(classifiers[0], DecisionTreeClassifier | RandomForestClassifier)
     if grows_trees and vectors.n_rows * vectors.n_features > MAX_DENSE_CELLS:
         models = fit_sparse_trees(vectors, ID, classifiers, on)
     else:

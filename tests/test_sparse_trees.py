@@ -79,3 +79,10 @@ def test_a_campaign_forest_never_makes_wide_rows_dense(spark, monkeypatch):
     monkeypatch.setattr(RandomForestClassifier, "_fit", lambda *_: pytest.fail("The rows were made dense."))
     model = training.fit_classifier(sparse_table(spark, 1_000, 200_000), training.random_forest(10))
     assert len(trees(model)) == 10 and model.getThresholds()[1] > 0.5
+
+
+def test_a_campaign_tree_never_makes_wide_rows_dense(spark, monkeypatch):
+    monkeypatch.setattr(DecisionTreeClassifier, "_fit", lambda *_: pytest.fail("The rows were made dense."))
+    vectors = sparse_table(spark, 1_000, 200_000)
+    model = training.fit_classifier(vectors, training.decision_tree())
+    assert Evaluation.of(model.transform(vectors.rows), "label").accuracy > 0.8
