@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tablewright.plans.wine.design import SALES, stack_sales
 from tablewright.plans.words.counting import count_lower_case_words
 from tablewright.sources.tables import SCHEMAS, load_table
 from tablewright.streaming import jobs
-from tablewright.streaming.feed import STATE_STORE_SETTING, Feed
+from tablewright.streaming.feed import STATE_STORE_SETTING, Feed, _drop_nearby_copies
 from tablewright.streaming.keyed_table import KeyedTable
 from tests.support import assert_rows
 
@@ -73,6 +74,14 @@ def test_tables_catch_up_after_a_stop_between_them(spark, small_dir, feed):
     assert_rows(jobs.maintain_sales(spark, feed), expected)
 
 
+def test_copies_are_dropped_without_holding_batches_back():
+    batch = pa.record_batch({"key": [7, None, 7, None, 8], "n": range(5)})
+    arriving = iter([batch] * 3)
+    first = next(_drop_nearby_copies(["key"], arriving))
+    assert sorted(first["n"].to_pylist()) == [0, 1, 4]
+    assert len(list(arriving)) == 2
+
+
 @pytest.fixture
 def totals(tmp_path):
     def add_up(rows):
