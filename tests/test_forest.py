@@ -79,6 +79,14 @@ def test_candidates_are_compared_on_one_split(spark, learnable_dir, labelled, fl
     assert all(row.is_best == (row.accuracy == max(other.accuracy for other in results)) for row in results)
 
 
+def test_candidates_with_the_same_features_store_them_once(labelled, monkeypatch):
+    stored, store = [], models.VectorTable.store
+    monkeypatch.setattr(models.VectorTable, "store", lambda *args: stored.append(args) or store(*args))
+    recipe = models.candidates(forest_depth=1)["forest_10"]
+    first, second = training.compare(models.TrainingSet(labelled), labelled, [recipe, recipe])
+    assert len(stored) == 1 and first == second
+
+
 def test_cross_validation_scores_the_whole_grid(spark, learnable_dir, labelled, floor):
     trials = queries.forest_cross_validation(spark, learnable_dir).collect()
     assert {trial[:3] for trial in trials} == set(product((425, 450), (350, 400, 450), (True, False)))
