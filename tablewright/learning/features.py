@@ -7,15 +7,14 @@ size that is joined to the rows, and ties are broken by name, so that positions
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model, Transformer
-from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tablewright.functions.codes import map_lookup
 from tablewright.functions.text import remove_stop_words, term_counts, tokenize
+from tablewright.learning.vectors import sparse_vector
 from tablewright.operators.joins import measured_join
 from tablewright.operators.ordering import number_rows
 from tablewright.sources.scratch import checkpoint
@@ -160,7 +159,7 @@ class FeatureEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         kept = [name for name in dataset.columns if name != "entries"]
         cell = F.when(F.col("feature_value") != 0, F.struct("position", "feature_value"))
         rows = self._look_up(dataset).groupBy(*kept).agg(F.sort_array(F.collect_list(cell)).alias("cells"))
-        vector = _sparse_vector(self.vector_size(), F.col("cells.position"), F.col("cells.feature_value"))
+        vector = sparse_vector(self.vector_size(), F.col("cells.position"), F.col("cells.feature_value"))
         return rows.select(*kept, vector.alias("features"))
 
     def _look_up(self, dataset: DataFrame) -> DataFrame:
@@ -200,10 +199,3 @@ def _is_rare_term(min_df: int) -> Column:
 
 def _inverse_document_frequency(n_documents: int) -> Column:
     return F.ln((n_documents + 1) / (F.col("df") + 1))
-
-
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """An MLlib vector, built inside the JVM. Spark has no function for sparse ones, but reads them from JSON."""
-    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
-    stored = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
-    return F.from_json(F.to_json(F.struct(stored)), StructType().add("vector", VectorUDT()))["vector"]

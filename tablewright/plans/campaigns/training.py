@@ -232,7 +232,7 @@ def _feature_lister() -> FeatureLister:
 
 
 def _vectorize(examples: DataFrame, encoder: FeatureEncoderModel) -> VectorTable:
-    # Partitioned first, the rows need no further exchange for encoding and storing if the vocabulary is broadcast.
+    # Partitioned first, the rows need no further exchange for encoding if the vocabulary is broadcast.
     encoded = encoder.transform(partition_by_id(examples, ID, encoder.fitted_rows()))
     return VectorTable.store(encoded, ID, encoder.fitted_rows(), encoder.vector_size(), n_classes=2)
 

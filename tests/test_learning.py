@@ -2,12 +2,14 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IDF, CountVectorizer, RegexTokenizer, StopWordsRemover
+from pyspark.ml.linalg import Vectors
 
 from tablewright.learning.evaluation import Evaluation, class_scores, confusion_matrix
 from tablewright.learning.features import FeatureEncoder, FeatureLister, encode_categories, tf_idf
@@ -89,6 +91,21 @@ def test_raising_the_cut_off_equals_fitting_again(table, min_df):
     assert vectors(PipelineModel([lister, narrowed]), training) == refitted
 
 
+def test_cutting_out_features_does_not_list_the_vocabulary(spark):
+    size = 300_000
+    wide = [(1, Vectors.sparse(size, {4: 1.0, 5: 2.0, 7: 3.0, 8: 4.0, size - 1: 5.0})), (2, Vectors.sparse(size, []))]
+    encoded = VectorTable(spark.createDataFrame(wide, ["id", "features"]), 2, size, n_classes=2)
+    tracemalloc.start()
+    try:
+        narrowed = encoded.without(range(5, 8))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 8 * size
+    expected = {1: Vectors.sparse(size - 3, {4: 1.0, 5: 4.0, size - 4: 5.0}), 2: Vectors.sparse(size - 3, [])}
+    assert dict(narrowed.rows.collect()) == expected
+
+
 def test_a_single_category_has_an_empty_indicator_vector(table):
     values = table([(1, "x", None), (2, None, None)], "id int, one string, none string")
     expected = [(1, "one", "x", 0, 0, None), (2, "one", None, None, 0, None)]
