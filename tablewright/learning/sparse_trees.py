@@ -8,6 +8,7 @@ and Spark sums their counts and picks each node's best split. Only that one row
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -129,7 +130,9 @@ def _grow(index: "_Index", n_trees: int, max_depth: int, rng: np.random.Generato
     for _ in range(max_depth):
         requests, opened = [], []
         for tree, nodes in enumerate(level):
-            if slots := [slot for slot, node in nodes.items() if max(node.counts) < sum(node.counts)]:
+            mixed = [slot for slot, node in nodes.items() if max(node.counts) < sum(node.counts)]
+            # A request tries no more features than there are, so a task gathers about one block at most for it.
+            for slots in batched(mixed, n_features // n_tried):
                 tried = np.array([rng.choice(n_features, n_tried, replace=False) for _ in slots], np.int32)
                 requests.append(_Request(routes[tree], len(opened) + np.arange(len(slots)), np.array(slots), tried))
                 opened += [(tree, slot, nodes[slot]) for slot in slots]
