@@ -103,13 +103,20 @@ def _searcher(
 
     def search(batch: pa.Array) -> Iterator[tuple]:
         for texts in sized_groups((one.as_py() for one in batch), lambda one: len(one) + TEXT_OVERHEAD, shard_bytes):
-            shard, matches = split_words(texts), [[] for _ in texts]
-            order = build_suffix_array(shard.tokens)
-            for item_ids, *fields in shared.value:
-                items = Words(*fields)
-                here, there, lengths = longest_matches(shard, order, items, window)
-                for doc, start, item, item_start, length in zip(*shard.locate(here), *items.locate(there), lengths):
-                    matches[doc].append((start, length, item_ids[item], item_start))
-            yield from zip(shard.lengths, matches)
+            yield from _search_shard(texts, shared.value, window)
 
     return search
+
+
+def _search_shard(texts: list[bytes], blocks: tuple[tuple, ...], window: int) -> Iterator[tuple]:
+    """The number of words and the matches of each text. The shard's index is freed before the next one is built."""
+    shard, matches = split_words(texts), [[] for _ in texts]
+    # Arrow would keep the pages it has just freed, where NumPy cannot reuse them, for as long as the worker idles.
+    pa.default_memory_pool().release_unused()
+    order = build_suffix_array(shard.tokens)
+    for item_ids, *fields in blocks:
+        items = Words(*fields)
+        here, there, lengths = longest_matches(shard, order, items, window)
+        for doc, start, item, item_start, length in zip(*shard.locate(here), *items.locate(there), lengths):
+            matches[doc].append((start, length, item_ids[item], item_start))
+    return zip(shard.lengths, matches)

@@ -171,7 +171,9 @@ def keep_good_documents(
     The statistics are computed a second time for the filter, which spares the corpus a shuffle.
     """
     described = docs.select(id_column, document_statistics(text).alias("statistics"))
-    model = fit_quality_model(described.join(labels.select(id_column, "label").distinct(), id_column))
+    examples = described.join(labels.select(id_column, "label").distinct(), id_column).select("statistics", "label")
+    # A task that both describes and fits starts two Python workers, and its executor keeps both for all later jobs.
+    model = fit_quality_model(stored(examples, "examples"))
     return docs.where(model.score(document_statistics(text)) >= threshold)
 
 

@@ -51,14 +51,11 @@ def build_suffix_array(tokens: np.ndarray) -> np.ndarray:
 
     Prefix doubling: each pass orders by twice as many tokens, and touches only suffixes that are still tied.
     """
-    order, tied, rank = np.arange(len(tokens)), np.arange(len(tokens)), tokens.copy()
     base, step = max(len(tokens), int(tokens.max()) + 1), 1
+    index = np.int32 if 2 * base <= np.iinfo(np.int32).max else np.int64
+    order, tied, rank = np.arange(len(tokens), dtype=index), np.arange(len(tokens), dtype=index), tokens.astype(index)
     while tied.size:
-        suffixes = order[tied]
-        keys = rank[suffixes] * base + rank.take(suffixes + step, mode="clip")
-        by_key = np.argsort(keys)
-        suffixes, keys = suffixes[by_key], keys[by_key]
-        opens_group = np.append(True, keys[1:] != keys[:-1])
+        suffixes, opens_group = _sort_by_rank_pairs(order[tied], rank, step, base)
         order[tied] = suffixes
         rank[suffixes] = np.maximum.accumulate(tied * opens_group)
         tied = tied[~(opens_group & np.append(opens_group[1:], True))]
@@ -90,6 +87,15 @@ def longest_matches(
     return diagonal + start, start, stop - start
 
 
+def _sort_by_rank_pairs(suffixes: np.ndarray, rank: np.ndarray, step: int, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes by their rank and the rank ``step`` tokens on, and whether each differs in these from the last."""
+    keys = rank.take(suffixes + step, mode="clip").astype(np.int64)
+    keys += rank[suffixes] * np.int64(base)
+    by_key = np.argsort(keys)
+    keys = keys[by_key]
+    return suffixes[by_key], np.append(True, keys[1:] != keys[:-1])
+
+
 def _search(
     tokens: np.ndarray, order: np.ndarray, sought: np.ndarray, suffixes: np.ndarray, lengths: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

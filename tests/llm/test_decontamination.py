@@ -1,13 +1,16 @@
 import random
 import re
+import tracemalloc
+import weakref
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tablewright.llm.decontamination import covered_words, find_overlaps, remove_contaminated
+from tablewright.llm.decontamination import _searcher, covered_words, find_overlaps, remove_contaminated
 from tablewright.llm.suffix_array import build_suffix_array, longest_matches, split_words
 from tests.llm.corpora import DOCS, LONG_TEXT
 from tests.support import assert_rows, physical_plan
@@ -36,6 +39,34 @@ def test_the_suffix_array_orders_all_suffixes(tokens):
     assert build_suffix_array(np.array(tokens)).tolist() == sorted(range(len(tokens)), key=lambda at: tokens[at:])
 
 
+def test_the_suffix_array_of_long_copies_takes_few_bytes_per_word():
+    n_words, copies = 70_000, 3
+    tokens = np.append(np.tile(np.arange(n_words), copies), n_words)
+    tracemalloc.start()
+    try:
+        order = build_suffix_array(tokens)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(order, np.argsort(tokens, kind="stable"))
+    assert peak < 56 * len(tokens)
+
+
+def test_a_task_holds_one_suffix_array_at_a_time(table, monkeypatch):
+    built = []
+
+    def build_alone(tokens):
+        assert all(earlier() is None for earlier in built)
+        order = build_suffix_array(tokens)
+        built.append(weakref.ref(order))
+        return order
+
+    monkeypatch.setattr("tablewright.llm.decontamination.build_suffix_array", build_alone)
+    search = _searcher(table([], DOCS), (((7,), *split_words([b"b c"])),), window=2, shard_bytes=1)
+    assert list(search(pa.array([b"a b c", b"c b", b"b c"]))) == [(3, [(1, 2, 7, 0)]), (2, []), (2, [(0, 2, 7, 0)])]
+    assert len(built) == 3
+
+
 few_texts = st.lists(st.text("aAbÉ ,|\n", max_size=40), min_size=1, max_size=4)
 
 

@@ -10,7 +10,7 @@ from tablewright.llm.quality import (
     text_statistics,
 )
 from tests.llm.corpora import DOCS, ODD_ROWS, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 LABELS = "doc_id bigint, label int"
 
@@ -47,6 +47,22 @@ def test_unlabelled_junk_goes_and_unlabelled_prose_stays(table):
     assert_rows(keep_good_documents(table(docs, DOCS), table(labels, LABELS)), [doc for doc in docs if doc[0] % 4])
 
 
+def test_the_filter_fits_with_one_python_worker_per_task(table, monkeypatch):
+    fitted = []
+
+    def recording_fit(examples):
+        fitted.append(examples)
+        return fit_quality_model(examples)
+
+    monkeypatch.setattr("tablewright.llm.quality.fit_quality_model", recording_fit)
+    texts = [prose(n, 40 + n) for n in range(6)]
+    keep_good_documents(table(enumerate(texts), DOCS), table([(n, n % 2) for n in range(4)], LABELS))
+    (examples,) = fitted
+    assert "EvalPython" not in physical_plan(examples)
+    expected = [(text_statistics(texts[n].encode()), n % 2) for n in range(4)]
+    assert sorted(map(tuple, examples.select("statistics", "label").collect())) == sorted(expected)
+
+
 @pytest.mark.parametrize("text", [b"", b" \n", b"a", b"\xff\x00", b"a a a"])
 def test_statistics_are_finite(text):
     assert np.isfinite(text_statistics(text)).sum() == len(STATISTICS)
